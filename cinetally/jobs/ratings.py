@@ -14,7 +14,7 @@ from cinetally.jobs.incremental import RatingTally, ReplaceableLatestVotes
 from cinetally.jobs.publishing import RATINGS_VIEW, RatingsTable
 from cinetally.operators.lookup import attach_lookup
 from cinetally.operators.votes import complete_votes, latest_votes, movie_averages
-from cinetally.sources.header_csv import read_header_csv
+from cinetally.sources.tables import read_lookup
 from cinetally.sources.vote_files import read_votes_leniently
 from cinetally.timing import Stopwatch
 
@@ -76,7 +76,7 @@ class RatingsJob:
         with self.stopwatch.measure("ratings job"):
             self.load(votes_root, day_pattern, separator)
             self.refresh()
-            return self.publish(read_header_csv(self.spark, lookup_path))
+            return self.publish(read_lookup(self.spark, lookup_path))
 
     def publish_during(
         self, loads: Sequence[Callable[[], object]], lookup: DataFrame | None = None, threads: int = 4

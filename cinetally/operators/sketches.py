@@ -16,7 +16,8 @@ HLL_PRECISION = 14
 VOTER_SKETCH_SCHEMA = "movie_id string, voters binary"
 
 AGE_QUANTILES = {"p50_age": 0.5, "p90_age": 0.9, "p99_age": 0.99}
-GREATEST_AGE = 2**63 - 1
+# A quantile sketch of about 200 KB, whose ranks are off by about 0.04%.
+QUANTILE_PRECISION = 8_192
 
 # The summaries of all tasks are merged in this many groups before they meet in one task.
 MERGE_GROUPS = 256
@@ -38,12 +39,7 @@ def cumulative_reach(votes: DataFrame) -> DataFrame:
 
     The windows run over one row of summaries per calendar day.
     """
-    days = (
-        valid_votes(votes)
-        .groupBy("day_label")
-        .agg(_sketch("user_id").alias("voters"), _sketch("movie_id").alias("movies"))
-        .join(_dated_labels(votes), "day_label")
-    )
+    days = _per_dated_day(votes, voters=_sketch("user_id"), movies=_sketch("movie_id"))
     so_far = Window.orderBy("day")
 
     def distinct(sketch: str, window: WindowSpec) -> Column:
@@ -58,19 +54,17 @@ def cumulative_reach(votes: DataFrame) -> DataFrame:
     )
 
 
-def lateness_quantiles(votes: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def lateness_quantiles(votes: DataFrame) -> DataFrame:
     """Quantiles of how many seconds before the end of its dated delivery day a vote was cast."""
+    # -1 - ts sorts like the age, needs no date for each vote, and cannot overflow.
+    mirrored = F.kll_sketch_agg_bigint(F.bitwise_not("ts"), QUANTILE_PRECISION)
+    days = _per_dated_day(votes, vote_count=F.count("*"), mirrored=mirrored)
     day_end = (F.col("day") + 1) * SECONDS_PER_DAY
-    age = F.coalesce(F.try_subtract(day_end, "ts"), F.lit(GREATEST_AGE))
-    ages = F.percentile_approx(age, list(AGE_QUANTILES.values()), math.ceil(1 / rank_error))
-    days = (
-        valid_votes(votes)
-        .join(_dated_labels(votes), "day_label")
-        .groupBy("day_label")
-        .agg(F.count("*").alias("vote_count"), ages.alias("ages"))
-    )
-    quantiles = [F.col("ages")[i].alias(name) for i, name in enumerate(AGE_QUANTILES)]
-    return days.select("day_label", "vote_count", *quantiles)
+    ages = [
+        F.try_add(day_end + 1, F.kll_sketch_get_quantile_bigint("mirrored", F.lit(share))).alias(name)
+        for name, share in AGE_QUANTILES.items()
+    ]
+    return days.select("day_label", "vote_count", *ages)
 
 
 def heavy_keys(votes: DataFrame, min_share: float = 0.003, max_error: float = 0.0005) -> DataFrame:
@@ -119,7 +113,9 @@ def _sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(column), HLL_PRECISION)
 
 
-def _dated_labels(votes: DataFrame) -> DataFrame:
-    """The labels that are dates, each parsed once. The calendar bounds what is broadcast."""
-    labels = votes.groupBy("day_label").agg(label_day(F.any_value("day_label")).alias("day"))
-    return F.broadcast(labels.where(F.col("day").isNotNull()))
+def _per_dated_day(votes: DataFrame, **aggregates: Column) -> DataFrame:
+    """Aggregate the valid votes of each delivery whose label is a date, beside that ``day``."""
+    # Taking the label from an aggregate stops Spark from moving the date check down to every vote.
+    day = label_day(F.any_value("day_label")).alias("day")
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return valid_votes(votes).groupBy("day_label").agg(day, *named).where(F.isnotnull("day"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.jobs.history import list_resends
 from cinetally.jobs.side_tables import VoterSketches
 from cinetally.models import budgets, rings, segments
 from cinetally.models.prediction import fit_rating_model, hold_out
@@ -12,7 +13,6 @@ from cinetally.operators import sketches
 from cinetally.operators.films import film_genres
 from cinetally.operators.similarity import audience_overlap
 from cinetally.plans.ratings import latest_vote
-from cinetally.plans.storage import read_resends
 from cinetally.sources.tables import read_table
 from cinetally.store.scratch import materialize, scratch_path
 
@@ -21,7 +21,8 @@ def approx_movie_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's voters after all resends, from stored daily summaries alone."""
     summaries = VoterSketches(spark, scratch_path(spark, "voter-sketches"))
     summaries.load_votes(read_table(spark, data_dir, "daily_votes"))
-    summaries.apply_resends(*read_resends(spark, data_dir))
+    notices = list_resends(read_table(spark, data_dir, "resend_log"))
+    summaries.apply_resends(notices, read_table(spark, data_dir, "resent_votes"))
     return summaries.estimate()
 
 

@@ -26,7 +26,7 @@ def replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after every resent day has been replaced."""
     history = VoteHistory(spark, scratch_path(spark, "history"))
     history.load_votes(read_table(spark, data_dir, "daily_votes"))
-    history.apply_resends(*read_resends(spark, data_dir))
+    history.apply_resends(*_read_resends(spark, data_dir))
     return history.read()
 
 
@@ -35,7 +35,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RatingsJob(spark, scratch_path(spark, "ratings"), incremental=True)
     job.history.load_votes(read_table(spark, data_dir, "daily_votes"))
     job.refresh()
-    notices, resent_votes = read_resends(spark, data_dir)
+    notices, resent_votes = _read_resends(spark, data_dir)
     for notice in notices:
         job.history.apply_resends([notice], resent_votes)
         job.refresh()
@@ -46,7 +46,7 @@ def refresh_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all resends at once while refreshing, publishing and querying; the last publication."""
     job = RatingsJob(spark, scratch_path(spark, "ratings"))
     job.history.load_votes(read_table(spark, data_dir, "daily_votes"))
-    notices, resent_votes = read_resends(spark, data_dir)
+    notices, resent_votes = _read_resends(spark, data_dir)
     loads = [partial(job.history.apply_resends, [notice], resent_votes) for notice in notices]
     for ratings in job.publish_during(loads, read_table(spark, data_dir, "movie_lookup")):
         logger.info("published ratings with %d well-rated movies", well_rated(ratings).count())
@@ -86,8 +86,7 @@ def compact_small_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_numbered(spark, path)
 
 
-def read_resends(spark: SparkSession, data_dir: str) -> tuple[list[Resend], DataFrame]:
-    """The logged resends, oldest first, and the votes that they deliver."""
+def _read_resends(spark: SparkSession, data_dir: str) -> tuple[list[Resend], DataFrame]:
     notices = list_resends(read_table(spark, data_dir, "resend_log"))
     return notices, read_table(spark, data_dir, "resent_votes")
 

@@ -17,9 +17,11 @@ DEFAULT_SETTINGS = {
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and those of ``spark-submit`` beat the defaults."""
-    spark = SparkSession.builder.appName("cinetally").config(map=dict(settings or {})).getOrCreate()
+    # The web page opens a port, which a batch command has no use for.
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName("cinetally").config(map=settings).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
-        if name not in (settings or {}) and not submitted.contains(name):
+        if name not in settings and not submitted.contains(name):
             spark.conf.set(name, value)
     return spark

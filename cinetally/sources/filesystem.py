@@ -38,7 +38,7 @@ class Folder:
     def subfolders(self, name: str = ".") -> list[str]:
         """Sorted names of the folders in ``name``. A missing folder raises FileNotFoundError."""
         if not self.exists(name):
-            raise FileNotFoundError(self._resolve(name).toString())
+            raise FileNotFoundError(f"there is no folder {self._resolve(name).toString()}")
         entries = self._fs.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 

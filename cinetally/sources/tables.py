@@ -1,12 +1,22 @@
-"""The named Parquet tables that the ready-made queries read."""
+"""Whole input tables: the named ones that the ready-made queries read, and the lookup."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.sources.filesystem import literal_path
+from cinetally.sources.header_csv import read_header_csv
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
     return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+
+
+def read_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup as it is on disk now: Parquet if ``path`` ends in ``.parquet``, else header CSV."""
+    # If anyone has cached an earlier read of this path, Spark would answer from that cache.
+    spark.catalog.refreshByPath(str(path))
+    if str(path).endswith(".parquet"):
+        return spark.read.parquet(literal_path(str(path)))
+    return read_header_csv(spark, path)
