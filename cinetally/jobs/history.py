@@ -26,11 +26,6 @@ def list_resends(resend_log: DataFrame) -> list[Resend]:
     return sorted(Resend(*row) for row in resend_log.select(*Resend._fields).collect())
 
 
-def grouped_by_day(rows: DataFrame) -> DataFrame:
-    """Bring mixed days together, so that each is written as few files. Large days stay split."""
-    return rows.hint("rebalance", "day_label")
-
-
 class DeliveryTable(DayTable):
     """A table by day that is derived from each delivery's votes alone, through :meth:`derive`."""
 
@@ -71,7 +66,7 @@ class DeliveryTable(DayTable):
 
     def load_votes(self, votes: DataFrame) -> None:
         """Add or replace every day that occurs in ``votes``, dropping invalid votes."""
-        self.replace_days(grouped_by_day(self.derive(valid_votes(votes))), day_labels(votes))
+        self.replace_days(self.derive(valid_votes(votes)), day_labels(votes))
 
     def apply_resends(self, resends: Sequence[Resend], resent_votes: DataFrame) -> list[Resend]:
         """Replace each announced day by the votes under its ``resend_id``, even if there are none.
@@ -96,6 +91,7 @@ class VoteHistory(DeliveryTable):
     """Every valid vote of every loaded day, repeats and superseded votes included.
 
     Superseded votes are needed: replacing a day can withdraw a vote and bring an older one back.
+    Loading shuffles nothing, so a day is written by as many tasks as read it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

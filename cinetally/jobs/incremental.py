@@ -80,13 +80,22 @@ class ReplaceableLatestVotes(KeyedTable):
             return
         old = history.read(seen, days).withColumn("is_new", F.lit(False))
         new = history.read(version, days).withColumn("is_new", F.lit(True))
-        edited = changed_winners(old.unionByName(new), ["day_label"], ~F.col("is_new"), F.col("is_new"))
-        # At most one edit per changed day. An edit without a time withdraws that day's vote.
-        edit = F.struct("new.ts", "new.rating", "day_label")
-        edits = edited.groupBy(VOTE_KEY).agg(F.collect_list(edit).alias("edits"))
+        edits = _edits(old.unionByName(new), days)
         self.merge(edits, _apply_edits, delete_where=F.isnull("ts"), history_version=version)
 
 
+def _edits(deliveries: DataFrame, days: list[str]) -> DataFrame:
+    """Per pair, its new best vote on each day where that changed; one without a time if it is gone."""
+    sides = ~F.col("is_new"), F.col("is_new")
+    edit = F.struct("new.ts", "new.rating", "day_label")
+    if len(days) == 1:
+        # The usual case needs only one shuffle.
+        edited = changed_winners(deliveries, [], *sides).withColumn("day_label", F.lit(days[0]))
+        return edited.select(*VOTE_KEY, F.array(edit).alias("edits"))
+    edited = changed_winners(deliveries, ["day_label"], *sides)
+    return edited.groupBy(VOTE_KEY).agg(F.collect_list(edit).alias("edits"))
+
+
 def _apply_edits(matched: DataFrame) -> DataFrame:
     winner = F.struct("stored.ts", "stored.rating", "stored.day_label")
     held = F.coalesce(F.array_prepend("stored.fallbacks", winner), F.array().cast(DAY_VOTES_TYPE))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.jobs.history import DeliveryTable, grouped_by_day
+from cinetally.jobs.history import DeliveryTable
 from cinetally.operators.sketches import VOTER_SKETCH_SCHEMA, daily_voter_sketches, estimate_voters
 from cinetally.operators.votes import compact_days, day_labels
 from cinetally.schemas import VOTE_SCHEMA
@@ -31,7 +31,7 @@ class VoterSketches(DeliveryTable):
         super().__init__(spark, path, VOTER_SKETCH_SCHEMA)
 
     def derive(self, votes: DataFrame) -> DataFrame:
-        return daily_voter_sketches(votes)
+        return _in_few_files(daily_voter_sketches(votes))
 
     def estimate(self, day_pattern: str = ".*") -> DataFrame:
         """Each movie's approximate number of voters over the matching days."""
@@ -48,8 +48,13 @@ class Quarantine(DayTable):
         """Replace the findings for the matching day folders. A day that was fixed becomes empty."""
         days = list_days(self.spark, votes_root, day_pattern)
         lines = read_vote_lines(self.spark, votes_root, days)
-        self.replace_days(grouped_by_day(rejected_lines(lines, separator)), days)
+        self.replace_days(_in_few_files(rejected_lines(lines, separator)), days)
 
     def check_lines(self, lines: DataFrame, separator: str = ",") -> None:
         """The same for a table of ``day_label, file_no, line_no, line_text``."""
-        self.replace_days(grouped_by_day(rejected_lines(lines, separator)), day_labels(lines))
+        self.replace_days(_in_few_files(rejected_lines(lines, separator)), day_labels(lines))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather each day of a small result, which would otherwise leave a tiny file per task."""
+    return rows.hint("rebalance", "day_label")

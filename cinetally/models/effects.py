@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.operators.skew import HOT_KEY_ROWS, is_hot_key
 from cinetally.operators.votes import movie_averages
-from cinetally.store.scratch import materialize
+from cinetally.schemas import VOTE_KEY
+from cinetally.store.scratch import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -26,27 +28,47 @@ class Effects:
         return known.select(*pairs.columns, expected.alias("expected"))
 
 
-def fit_effects(votes: DataFrame, iterations: int = 10, damping: float = 5.0) -> Effects:
+def fit_effects(
+    votes: DataFrame, iterations: int = 10, damping: float = 5.0, hot_key_rows: int = HOT_KEY_ROWS
+) -> Effects:
     """Estimate movie and user effects in turn, starting from users without any.
 
-    ``damping`` is a number of imagined neutral votes that keeps rarely seen ids near zero. ``votes``
-    has one row per movie and user, and should be a stored table since every iteration reads it.
+    ``votes`` is a stored table with one row per movie and user. ``damping`` is a number of imagined
+    neutral votes that keeps the effect of a rarely seen id near zero.
+
+    The votes are grouped by user once. An iteration then finds the user effects in place and
+    shuffles only partial sums by movie. Users with more than about ``hot_key_rows`` votes are not
+    grouped, and get their effect from an aggregate instead.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     mean = votes.select(F.avg("rating")).first()[0] or 0.0
-    centred = votes.select("user_id", "movie_id", (F.col("rating") - mean).alias("rating"))
-
-    def effect_of(side: str, rows: DataFrame, other: str) -> DataFrame:
-        effect = F.sum(F.col("rating") - F.col(f"{other}_effect")) / (F.count("*") + damping)
-        return materialize(rows.groupBy(f"{side}_id").agg(effect.alias(f"{side}_effect")), "effects")
-
-    movies = effect_of("movie", centred.withColumn("user_effect", F.lit(0.0)), "user")
-    for iteration in range(1, iterations + 1):
-        users = effect_of("user", centred.join(movies, "movie_id"), "movie")
-        if iteration < iterations:
-            movies = effect_of("movie", centred.join(users, "user_id"), "user")
-    return Effects(mean, movies, users)
+    centred = votes.select(*VOTE_KEY, (F.col("rating") - mean).alias("rating"))
+    beyond_movie = F.sum(F.col("rating") - F.col("movie_effect"))
+    beyond_user = F.sum(F.col("rating") - F.col("user_effect"))
+
+    def movie_effects(rows: DataFrame) -> DataFrame:
+        effect = (beyond_user / (F.count("*") + damping)).alias("movie_effect")
+        return materialize(rows.groupBy("movie_id").agg(effect), "movie-effects")
+
+    def user_effects(rows: DataFrame, movies: DataFrame) -> DataFrame:
+        effect = (beyond_movie / (F.count("*") + damping)).alias("user_effect")
+        return rows.join(movies, "movie_id").groupBy("user_id").agg(effect)
+
+    is_hot = is_hot_key(centred, ["user_id"], hot_key_rows)
+    hot = centred.where(is_hot)
+    by_user = centred.where(~is_hot).repartition("user_id").sortWithinPartitions("user_id")
+    own_votes = Window.partitionBy("user_id")
+    in_place = beyond_movie.over(own_votes) / (F.count("*").over(own_votes) + damping)
+
+    movies = movie_effects(centred.withColumn("user_effect", F.lit(0.0)))
+    with cached(by_user):
+        for _ in range(iterations - 1):
+            of_ordinary = by_user.join(movies, "movie_id").withColumn("user_effect", in_place)
+            # There are never more than MAX_HOT_KEYS hot users.
+            of_hot = hot.join(F.broadcast(user_effects(hot, movies)), "user_id")
+            movies = movie_effects(of_ordinary.drop("movie_effect").unionByName(of_hot))
+    return Effects(mean, movies, user_effects(centred, movies))
 
 
 def debiased_ratings(latest: DataFrame, iterations: int = 10, damping: float = 5.0) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -54,6 +54,7 @@ def fit_rating_model(
 ) -> RatingModel:
     """Learn from a stored table with one vote per movie and user, by alternating least squares."""
     effects = fit_effects(votes, EFFECT_ITERATIONS)
+    effects = replace(effects, users=materialize(effects.users, "user-effects"))
     users, movies = _replicas(votes, "user_id"), _replicas(votes, "movie_id")
     residuals = effects.expect(votes).withColumn("rating", F.col("rating") - F.col("expected"))
     numbered = _with_number(residuals, users, "user_id", "movie_id", "user")

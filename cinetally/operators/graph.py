@@ -18,16 +18,16 @@ from cinetally.store.scratch import materialize, scratch_path
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with the least member of its ``component`` and that component's ``size``.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): each pass merges every node into
-    a random one of its neighbours, so even a long chain takes a logarithmic number of passes.
-    ``memberships`` is read several times.
+    Each pass contracts the graph by renaming every node after the neighbour with the least hash
+    (after Bögeholz, Brand and Todor, 2020). A hub absorbs its neighbours in two passes, and even a
+    long chain takes only a logarithmic number. ``memberships`` is read several times.
     """
     anchors = memberships.groupBy("group").agg(F.min("member").alias("anchor"))
     anchored = memberships.join(materialize(anchors, "anchors"), "group")
     edges = _edges(anchored.select("member", "anchor"))
     merges = []
     while not edges.isEmpty():
-        merged = materialize(_pick_representatives(edges, seed=len(merges)), "representatives")
+        merged = materialize(_pick_representatives(edges), "representatives")
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = materialize(_edges(moved.select("new_a", "new_b")).distinct(), "edges")
@@ -73,9 +73,9 @@ def _edges(pairs: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b"))
 
 
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
+def _pick_representatives(edges: DataFrame) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the least hash."""
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    hash_a, hash_b = F.xxhash64("a"), F.xxhash64("b")
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),

@@ -16,7 +16,7 @@ PACKED_VOTE = np.dtype([("voter", "<i4"), ("slot", "<i2"), ("rating", "<f8")])
 STRIP_SCHEMA = "left_block int, right_block int, chunk bigint, left binary, right binary"
 MOMENTS = ("n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 MOMENT_SCHEMA = "left_no bigint, right_no bigint, " + ", ".join(f"{m} double" for m in MOMENTS)
-PRODUCTS_PER_STEP = 1 << 18
+PRODUCTS_PER_STEP = 1 << 15
 
 
 def pack_strips(chunk: int, votes: pa.Table, block_movies: int) -> Iterator[pa.RecordBatch]:
@@ -71,11 +71,13 @@ def _co_ratings(
     right_ends = np.cumsum(np.bincount(right["voter"] + 1))
     first = np.arange(1, len(left) + 1) if diagonal else right_ends[left["voter"]]
     partners = right_ends[left["voter"] + 1] - first
-    ends = np.cumsum(partners)
+    # Going through the tile row by row keeps the totals that are being added to in the cache.
+    by_row = np.argsort(left["slot"], kind="stable")
+    ends = np.cumsum(partners[by_row])
     rows, x = left["slot"].astype(np.intp) * block_movies, left["rating"].copy()
     columns, y = right["slot"].astype(np.intp), right["rating"].copy()
     cuts = np.searchsorted(ends, np.arange(PRODUCTS_PER_STEP, ends[-1], PRODUCTS_PER_STEP))
-    for step in np.split(np.arange(len(left)), cuts):
+    for step in np.split(by_row, cuts):
         repeats = partners[step]
         skipped = np.cumsum(repeats) - repeats
         other = np.arange(repeats.sum()) + np.repeat(first[step] - skipped, repeats)

@@ -72,7 +72,7 @@ class Folder:
         ancestor = F.substring_index("_metadata.file_path", "/", depth + level)
         encoded = F.substring_index(ancestor, "/", -1)
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(F.col("_metadata.file_path").contains("%"), decoded).otherwise(encoded)
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
     def _resolve(self, name: str):
         return self._to_path(self.child(name))

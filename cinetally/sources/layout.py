@@ -52,7 +52,8 @@ def write_by_movie(votes: DataFrame, table: str, path: str, buckets: int = MOVIE
     several tasks, as several files.
     """
     bucket = F.pmod(F.hash("movie_id"), F.lit(buckets))
-    balanced = votes.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    tagged = votes.withColumn("_origin", F.spark_partition_id())
+    balanced = tagged.repartitionByRange(bucket, "_origin").drop("_origin")
     writer = balanced.write.bucketBy(buckets, "movie_id").sortBy("movie_id", "user_id")
     writer.saveAsTable(table, format="parquet", path=Folder(votes.sparkSession, path).path)
 

@@ -32,6 +32,9 @@ def read_votes(
 ) -> DataFrame:
     """The valid votes of ``days``, by default all, with their ``day_label``."""
     lines = _with_origin(_read_text(spark, votes_root, days), Folder(spark, votes_root))
+    if days is not None and len(days) == 1:
+        # A constant label saves taking each row's path apart, and sorting by day when writing.
+        lines = lines.withColumn("day_label", F.lit(days[0]))
     return accepted_votes(lines, separator).select(*VOTE_COLUMNS, "day_label")
 
 

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cinetally.sources.filesystem import literal_path, unique_name
 from cinetally.store.commits import State
@@ -125,7 +126,7 @@ class DayTable(VersionedTable):
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write ``rows`` where no reader looks yet, and return the new folders by day."""
         folder = f"write_id={unique_name()}"
-        typed = rows.to(no_rows(self.spark, self._schema).schema)
+        typed = rows.to(StructType.fromDDL(self._schema))
         typed.write.partitionBy("day_label").parquet(self._folder.child(folder))
         written = {
             unquote(name.removeprefix("day_label=")): [f"{folder}/{name}"]

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cinetally.sources.filesystem import Folder
@@ -16,8 +15,8 @@ from cinetally.store.commits import CommitLog, State
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that it prunes work on it."""
     fields = StructType.fromDDL(schema).fields
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(nulls).limit(0)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 class VersionedTable(ABC):
