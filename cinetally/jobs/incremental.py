@@ -90,9 +90,9 @@ def _edits(deliveries: DataFrame, days: list[str]) -> DataFrame:
     edit = F.struct("new.ts", "new.rating", "day_label")
     if len(days) == 1:
         # The usual case needs only one shuffle.
-        edited = changed_winners(deliveries, [], *sides).withColumn("day_label", F.lit(days[0]))
-        return edited.select(*VOTE_KEY, F.array(edit).alias("edits"))
-    edited = changed_winners(deliveries, ["day_label"], *sides)
+        edited = changed_winners(deliveries.groupBy(VOTE_KEY), *sides)
+        return edited.withColumn("day_label", F.lit(days[0])).select(*VOTE_KEY, F.array(edit).alias("edits"))
+    edited = changed_winners(deliveries.groupBy(*VOTE_KEY, "day_label"), *sides)
     return edited.groupBy(VOTE_KEY).agg(F.collect_list(edit).alias("edits"))
 
 

@@ -29,6 +29,7 @@ class RatingsTable:
         lookup_schema = ", ".join(f"{name} string" for name in LOOKUP_COLUMNS)
         self.publications = SnapshotTable(spark, f"{root}/publications", lookup_schema)
         self._view = view
+        self._cached: DataFrame | None = None
         self._publishing = threading.Lock()
 
     def store(self, averages: DataFrame, **notes: Any) -> None:
@@ -39,17 +40,21 @@ class RatingsTable:
         """The newest stored averages, published or not, with a reader's own lookup."""
         return attach_lookup(self.averages.read(), lookup)
 
-    def publish(self, lookup: DataFrame | None = None) -> DataFrame:
+    def publish(self, lookup: DataFrame | None = None, cache: bool = False) -> DataFrame:
         """Publish the stored averages with ``lookup``, by default that of the last publication.
 
         This also replaces the application-wide view ``global_temp.ratings``. No average is
-        recomputed. Returns the published ratings.
+        recomputed. With ``cache``, the ratings stay in the executors' memory between queries until
+        the next publication. Returns the published ratings.
         """
         with self._publishing:
             lookup = self.publications.read() if lookup is None else prefix_columns(lookup)
             version = self.publications.write(lookup, averages_version=self.averages.version())
             ratings = self.published(version)
             ratings.createOrReplaceGlobalTempView(self._view)
+            if self._cached is not None:
+                self._cached.unpersist()
+            self._cached = ratings.persist() if cache else None
             return ratings
 
     def published(self, version: int | None = None) -> DataFrame:

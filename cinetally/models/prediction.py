@@ -43,8 +43,8 @@ class RatingModel:
         predicted = F.greatest(lowest, F.least(highest, F.col("expected") + taste))
         return (
             self.effects.expect(pairs)
-            .join(self.user_factors, "user_id", "left")
             .join(self.movie_factors, "movie_id", "left")
+            .join(self.user_factors, "user_id", "left")
             .select(*pairs.columns, predicted.alias("predicted_rating"))
         )
 
@@ -57,8 +57,8 @@ def fit_rating_model(
     effects = replace(effects, users=materialize(effects.users, "user-effects"))
     users, movies = _replicas(votes, "user_id"), _replicas(votes, "movie_id")
     residuals = effects.expect(votes).withColumn("rating", F.col("rating") - F.col("expected"))
-    numbered = _with_number(residuals, users, "user_id", "movie_id", "user")
-    numbered = _with_number(numbered, movies, "movie_id", "user_id", "item")
+    numbered = _with_number(residuals, movies, "movie_id", "user_id", "item")
+    numbered = _with_number(numbered, users, "user_id", "movie_id", "user")
     # No taste moves a rating by more than the scale is wide; junk ratings must not either.
     width = RATING_SCALE[1] - RATING_SCALE[0]
     clipped = F.greatest(F.lit(-width), F.least(F.lit(width), "rating")).alias("rating")
@@ -89,13 +89,13 @@ def _replicas(votes: DataFrame, key: str) -> DataFrame:
     counts = votes.groupBy(key).count().where(F.col("count") >= MIN_VOTES_FOR_FACTORS)
     replicas = counts.select(key, F.ceil(F.col("count") / VOTES_PER_REPLICA).alias("replicas"))
     each = replicas.withColumn("replica", F.explode(F.sequence(F.lit(1), "replicas")))
-    return number_rows(each, [key, "replica"])
+    return materialize(number_rows(each, [key, "replica"]), "replicas")
 
 
 def _with_number(votes: DataFrame, replicas: DataFrame, key: str, salt: str, name: str) -> DataFrame:
     firsts = replicas.where(F.col("replica") == 1)
     number = F.col("row_no") + F.pmod(F.xxhash64(salt), "replicas")
-    return votes.join(materialize(firsts, "numbers"), key).select(*votes.columns, number.alias(name))
+    return votes.join(firsts, key).select(*votes.columns, number.alias(name))
 
 
 def _mean_factors(features: DataFrame, replicas: DataFrame, key: str, rank: int) -> DataFrame:

@@ -7,14 +7,15 @@ not with users times movies.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import number_rows, top_k_per_group
 from cinetally.schemas import VOTE_KEY
-from cinetally.store.scratch import cached, materialize
+from cinetally.store.scratch import materialize
 from cinetally.store.table import no_rows
 
 RECOMMENDATION_SCHEMA = "user_id string, place int, movie_id string, score double"
@@ -30,11 +31,14 @@ def recommend(votes: DataFrame, k: int = 10, min_votes: int = 10, tastes: int =
 
     ``score`` estimates the share of like-minded voters who watched and liked the movie.
     """
-    activity = votes.groupBy("user_id").agg(F.count("*").alias("seen"))
-    regulars = materialize(activity.where(F.col("seen") >= min_votes), "regulars")
+    dimension = F.pmod(F.xxhash64("movie_id"), F.lit(TASTE_DIMENSIONS))
+    voters = votes.groupBy("user_id").agg(
+        F.count("*").alias("seen"), F.collect_set(dimension).alias("chosen")
+    )
+    regulars = materialize(voters.where(F.col("seen") >= min_votes), "regulars")
     if regulars.isEmpty():
         return no_rows(votes.sparkSession, RECOMMENDATION_SCHEMA)
-    members = _cluster_voters(votes.join(regulars, "user_id"), tastes)
+    members = materialize(_cluster_voters(regulars, tastes), "tastes")
     charts = materialize(_charts(votes, members), "charts")
 
     # Among its first k + seen movies, a chart has at least k that the user has not seen.
@@ -48,17 +52,18 @@ def recommend(votes: DataFrame, k: int = 10, min_votes: int = 10, tastes: int =
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _cluster_voters(votes: DataFrame, tastes: int) -> DataFrame:
+def _cluster_voters(regulars: DataFrame, tastes: int) -> DataFrame:
     """Each user's ``taste`` cluster. Rare movies tell more about a voter than blockbusters."""
-    dimension = F.pmod(F.xxhash64("movie_id"), F.lit(TASTE_DIMENSIONS))
-    choices = votes.groupBy("user_id", "seen").agg(F.collect_set(dimension).alias("chosen"))
-    hashing = HashingTF(numFeatures=TASTE_DIMENSIONS, binary=True, inputCol="chosen", outputCol="raw")
-    with cached(hashing.transform(choices).drop("chosen")) as vectors:
-        weighted = IDF(inputCol="raw", outputCol="weighted").fit(vectors).transform(vectors)
-        points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-        kmeans = KMeans(k=tastes, initMode="random", maxIter=10, distanceMeasure="cosine", seed=0, predictionCol="taste")
-        members = kmeans.fit(points).transform(points)
-        return materialize(members.select("user_id", "seen", "taste"), "tastes")
+    kmeans = KMeans(k=tastes, initMode="random", maxIter=10, distanceMeasure="cosine", seed=0)
+    stages = [
+        HashingTF(numFeatures=TASTE_DIMENSIONS, binary=True, inputCol="chosen", outputCol="raw"),
+        IDF(inputCol="raw", outputCol="weighted"),
+        # The small constant gives a direction even to a voter who chose only what everyone chose.
+        VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
+        kmeans.setPredictionCol("taste"),
+    ]
+    regulars = regulars.withColumn("constant", F.lit(1e-6))
+    return Pipeline(stages=stages).fit(regulars).transform(regulars).select("user_id", "seen", "taste")
 
 
 def _charts(votes: DataFrame, members: DataFrame) -> DataFrame:
@@ -66,16 +71,16 @@ def _charts(votes: DataFrame, members: DataFrame) -> DataFrame:
     sizes = dict(members.groupBy("taste").count().collect())
     liked = F.col("rating") >= LIKED_RATING
     overall = F.count_if(liked & F.isnotnull("taste")) / sum(sizes.values())
-    scores = [
-        F.struct(
-            F.lit(taste).alias("taste"),
-            (
-                (F.count_if(liked & (F.col("taste") == taste)) + PRIOR_VOTERS * overall)
-                / (size + PRIOR_VOTERS)
-            ).alias("score"),
-        )
-        for taste, size in sizes.items()
-    ]
-    movies = votes.join(members, "user_id", "left").groupBy("movie_id").agg(F.array(scores).alias("scores"))
-    entries = movies.select("movie_id", F.inline("scores"))
+
+    def entry(taste: int) -> Column:
+        likes = F.count_if(liked & (F.col("taste") == taste))
+        score = (likes + PRIOR_VOTERS * overall) / (sizes[taste] + PRIOR_VOTERS)
+        return F.struct(F.lit(taste).alias("taste"), score.alias("score"))
+
+    entries = (
+        votes.join(members, "user_id", "left")
+        .groupBy("movie_id")
+        .agg(F.array(*map(entry, sizes)).alias("entries"))
+        .select("movie_id", F.inline("entries"))
+    )
     return number_rows(entries, [F.desc("score"), "movie_id"], within=["taste"])

@@ -16,8 +16,10 @@ from cinetally.operators.credits import (
     cast_entries,
     crew_jobs,
     eligible_credits,
+    with_budgets,
 )
 from cinetally.operators.ranking import top_k_per_group
+from cinetally.operators.skew import join_splittable
 from cinetally.store.scratch import materialize
 
 # The gender codes of the credit files: unknown or non-binary, female, male.
@@ -57,8 +59,8 @@ def top_actors(eligible: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Data
 def credits_with_stats(eligible: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
     """The films behind each qualifying actor's mean, each beside the actor's statistics."""
     eligible = materialize(eligible, "eligible-credits")
-    stats = materialize(qualifying_actors(eligible, rules), "actor-stats")
-    return eligible.select(*CREDIT_KEY, "billing_order", "budget").join(stats, "id")
+    films = eligible.select(*CREDIT_KEY, "billing_order", "budget")
+    return join_splittable(films, qualifying_actors(eligible, rules), "id")
 
 
 def top_actors_by_trimmed_geomean(
@@ -125,7 +127,8 @@ def unfiltered_top_actors(
     kept = best_billed(actor_credits(credits, "order", "gender"))
     eligible_count = F.count_if(rules.is_top_billed() & rules.has_plausible_budget())
     stats = (
-        kept.join(budgets.where(F.col("budget").isNotNull()), "movie_id")
+        with_budgets(kept, budgets)
+        .where(F.isnotnull("budget"))
         .groupBy("id")
         .agg(*budget_measures(), eligible_count.alias("eligible_count"))
     )
@@ -136,8 +139,8 @@ def unfiltered_top_actors(
 def top_crew(credits: DataFrame, budgets: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
     """For each job, the people with the highest mean budget."""
     stats = (
-        crew_jobs(credits)
-        .join(budgets.where(rules.has_plausible_budget()), "movie_id")
+        with_budgets(crew_jobs(credits), budgets)
+        .where(rules.has_plausible_budget())
         .groupBy("job", "id")
         .agg(F.avg("budget").alias("avg_budget"), F.count("*").alias("movie_count"))
         .where(rules.has_enough_movies())
@@ -177,8 +180,8 @@ def credit_exclusions(
         cast_entries(credits, ["id", "order"])
         .groupBy(CREDIT_KEY)
         .agg(F.count("*").alias("entries"), F.min("billing_order").alias("billing_order"))
-        .join(budgets.withColumn("is_listed", F.lit(True)), "movie_id", "left")
     )
+    roles = with_budgets(roles, budgets.withColumn("is_listed", F.lit(True)))
     roles = materialize(roles.select(*CREDIT_KEY, "entries", removed_by.alias("removed_by")), "roles")
     careers = roles.where(F.isnull("removed_by")).groupBy("id").agg(F.count("*").alias("movie_count"))
 
@@ -189,7 +192,7 @@ def credit_exclusions(
         F.struct(F.lit("repeated").alias("outcome"), repeats.alias("entries")),
     )
     return (
-        roles.join(materialize(careers, "careers"), "id", "left")
+        join_splittable(roles, careers, "id", how="left")
         .select("movie_id", F.inline(outcomes))
         .where(F.col("entries") > 0)
         .groupBy("outcome")

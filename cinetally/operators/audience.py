@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.operators.ranking import top_k
-from cinetally.operators.skew import with_running_total
+from cinetally.operators.skew import join_splittable, with_running_total
 from cinetally.operators.votes import movie_averages, tally_ratings, valid_votes, vote_order
 from cinetally.schemas import VOTE_KEY
 from cinetally.store.scratch import materialize
@@ -33,7 +33,7 @@ def rating_distribution(latest: DataFrame) -> DataFrame:
     placed = with_running_total(tally, "movie_id", "rating", "votes", F.rint(rating * BLOCKS_PER_STAR))
     squares = F.sum(votes * (rating - F.col("mean")) ** 2)
     return (
-        placed.join(means, "movie_id")
+        join_splittable(placed, means, "movie_id")
         .groupBy("movie_id")
         .agg(
             F.sum(votes).alias("number_of_votes"),
@@ -104,7 +104,7 @@ def genre_decade_ratings(averages: DataFrame, genre_decades: DataFrame) -> DataF
 def actor_audience_ratings(averages: DataFrame, leads: DataFrame, min_movies: int = 5) -> DataFrame:
     """How the films that an actor leads are rated, weighing each film and each vote equally."""
     actors = (
-        leads.join(averages, "movie_id")
+        join_splittable(leads, averages, "movie_id")
         .groupBy("id")
         .agg(
             F.count("*").alias("movie_count"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.candidates import match_candidates
 from cinetally.operators.credits import DEFAULT_RULES, RankingRules, with_budgets
 from cinetally.operators.graph import connected_components, distances_from
+from cinetally.operators.skew import join_splittable
 from cinetally.store.scratch import materialize
 
 LINKS_PER_SHARD = 100_000
@@ -102,7 +103,7 @@ def actor_centrality(
 def _with_cast_sizes(leads: DataFrame) -> DataFrame:
     leads = materialize(leads, "leads")
     sizes = leads.groupBy("movie_id").agg(F.count("*").alias("cast_size"))
-    return materialize(leads.join(materialize(sizes, "cast-sizes"), "movie_id"), "sized-leads")
+    return materialize(join_splittable(leads, sizes, "movie_id"), "sized-leads")
 
 
 def _films_of_repeat_candidates(leads: DataFrame) -> DataFrame:
@@ -114,9 +115,7 @@ def _films_of_repeat_candidates(leads: DataFrame) -> DataFrame:
     film remain in the result.
     """
     largest = leads.groupBy("id").agg(F.max(F.struct("cast_size", "movie_id")).alias("largest"))
-    lesser_films = leads.join(materialize(largest, "largest-films"), "id").where(
-        F.col("movie_id") != F.col("largest.movie_id")
-    )
+    lesser_films = join_splittable(leads, largest, "id").where("movie_id != largest.movie_id")
     a_is_smaller = F.col("a.largest") <= F.col("b.largest")
     candidates = match_candidates(lesser_films, "movie_id", "id", "cast_size").select(
         F.col("a.id").alias("id_a"),

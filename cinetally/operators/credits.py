@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.json_lists import decode_objects, object_field
 from cinetally.operators.ranking import best_per_key
+from cinetally.operators.skew import join_splittable
 from cinetally.schemas import CAST_FIELDS, CREW_FIELDS
 
 # JSON fields whose names are SQL keywords.
@@ -54,6 +55,12 @@ def cast_entries(credits: DataFrame, fields: Sequence[str] = tuple(CAST_FIELDS))
     return _entries(credits, "cast_json", {name: CAST_FIELDS[name] for name in fields})
 
 
+def cast_sizes(credits: DataFrame) -> DataFrame:
+    """Each record's number of ``cast_entries``; null where its list cannot be decoded."""
+    entries = decode_objects(F.col("cast_json"), {"id": CAST_FIELDS["id"]})
+    return credits.select("movie_id", "title", F.array_size(entries).alias("cast_entries"))
+
+
 def actor_credits(credits: DataFrame, *fields: str) -> DataFrame:
     """The cast entries that name an actor, with ``id`` and ``fields``."""
     return cast_entries(credits, ["id", *fields]).where(F.col("id").isNotNull()).drop("title")
@@ -61,7 +68,7 @@ def actor_credits(credits: DataFrame, *fields: str) -> DataFrame:
 
 def with_budgets(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """Add each row's film ``budget``. Rows without a film stay, with null."""
-    return rows.join(budgets, "movie_id", "left")
+    return join_splittable(rows, budgets, "movie_id", how="left")
 
 
 def best_billed(entries: DataFrame, *tie_breaks: str) -> DataFrame:
@@ -79,7 +86,7 @@ def eligible_credits(
     """
     top_billed = actor_credits(credits, "order", "gender", "name").where(rules.is_top_billed())
     plausible = budgets.where(rules.has_plausible_budget())
-    return best_billed(top_billed, "name").join(plausible, "movie_id")
+    return join_splittable(best_billed(top_billed, "name"), plausible, "movie_id")
 
 
 def film_leads(credits: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:
@@ -102,7 +109,8 @@ def upsert_credits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     newest = best_per_key(identified, ["movie_id"], [F.desc("arrival")]).select(stored.columns)
     known = stored.select("movie_id").distinct().withColumn("merge_action", F.lit("updated"))
     merged = newest.join(known, "movie_id", "left").fillna({"merge_action": "inserted"})
-    untouched = stored.join(identified.select("movie_id").distinct(), "movie_id", "left_anti")
+    replaced = identified.select("movie_id").distinct()
+    untouched = join_splittable(stored, replaced, "movie_id", how="left_anti")
     return merged.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
 
 

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.skew import join_splittable
 from cinetally.sources.filesystem import literal_path
 from cinetally.store.scratch import materialize, scratch_path
 
@@ -23,8 +24,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     long chain takes only a logarithmic number. ``memberships`` is read several times.
     """
     anchors = memberships.groupBy("group").agg(F.min("member").alias("anchor"))
-    anchored = memberships.join(materialize(anchors, "anchors"), "group")
-    edges = _edges(anchored.select("member", "anchor"))
+    anchored = join_splittable(memberships, anchors, "group")
+    edges = materialize(_edges(anchored.select("member", "anchor")), "edges")
     merges = []
     while not edges.isEmpty():
         merged = materialize(_pick_representatives(edges), "representatives")
@@ -40,7 +41,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         labels = relabelled.select("node", F.coalesce("final", "label").alias("label"))
     labels = materialize(labels, "labels")
     summary = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    named = labels.join(materialize(summary, "components"), "label")
+    named = join_splittable(labels, summary, "label")
     return named.select(F.col("node").alias("member"), "component", "size")
 
 
@@ -61,8 +62,8 @@ def distances_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         level = reader.parquet(literal_path(path))
         if level.isEmpty():
             break
-        groups = materialize(memberships.join(level, "member").select("group").distinct(), "frontier")
-        reached = memberships.join(groups, "group").select("member").distinct()
+        groups = memberships.join(level, "member").select("group").distinct()
+        reached = join_splittable(memberships, groups, "group").select("member").distinct()
         found = reached.join(level.union(previous), "member", "left_anti")
         previous = level
     return spark.read.schema(f"{found.schema.toDDL()}, hops int").parquet(literal_path(root))

@@ -84,18 +84,17 @@ def _co_ratings(
         yield np.repeat(rows[step], repeats) + columns[other], np.repeat(x[step], repeats), y[other]
 
 
-def band_keys(samples: pa.ListArray, bins: int, bands: int, band_rows: int) -> pa.ListArray:
+def band_keys(samples: pa.ListArray, bins: int, bands: int, band_voters: int) -> pa.ListArray:
     """Locality-sensitive keys of audience samples that hold the least voter hash of each bin.
 
-    Each signature position tries the bins in its own fixed random order and takes the first that is
-    filled, so two audiences agree on it with the probability of their overlap.
+    Each band ranks the bins in its own fixed random order and combines the first ``band_voters``
+    that are filled. These are different voters, so a bot that votes on everything matches nothing.
     """
-    generator = np.random.RandomState(0)
-    preference = generator.random_sample((bins, bands * band_rows)).astype(np.float32)
-    mixers = generator.randint(1, 2**62, (bands, band_rows), dtype=np.int64) * 2 + 1
+    preference = np.random.RandomState(0).random_sample((bands, bins))
     keys = np.empty((len(samples), bands), np.int64)
     for row, sample in enumerate(samples):
-        hashes = np.sort(sample.values.to_numpy())
-        signature = hashes[preference[hashes % bins].argmin(axis=0)]
-        keys[row] = (signature.reshape(bands, band_rows) * mixers).sum(axis=1)
+        hashes = sample.values.to_numpy()
+        taken = min(band_voters, len(hashes))
+        first = np.argpartition(preference[:, hashes % bins], taken - 1)[:, :taken]
+        keys[row] = hashes[first].sum(axis=1) + np.arange(bands)
     return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, np.int32), keys.ravel())

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.sources.layout import read_numbered
+from cinetally.sources.layout import read_numbered, write_in_order
 from cinetally.store.scratch import scratch_path
 
 Order = Sequence[Column | str]
@@ -43,5 +43,5 @@ def number_rows(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> Da
     spark = rows.sparkSession
     path = scratch_path(spark, "sorted")
     ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*within, *order, "_origin")
-    ordered.drop("_origin").write.option("maxRecordsPerFile", 0).parquet(path)
+    write_in_order(ordered.drop("_origin"), path)
     return read_numbered(spark, path, within)

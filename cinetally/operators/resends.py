@@ -7,11 +7,10 @@ votes under their ``resend_id``; those of a resend that is not logged are ignore
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cinetally.operators.skew import join_splittable
 from cinetally.operators.votes import valid_votes, vote_order
 from cinetally.schemas import VOTE_COLUMNS, VOTE_KEY
 from cinetally.store.scratch import materialize
@@ -31,22 +30,22 @@ def vote_lifetimes(votes: DataFrame, resend_log: DataFrame, resent_votes: DataFr
     return both.select(*VOTE_COLUMNS, "day_label", F.col("resend_id").alias("added_by"), "removed_by")
 
 
-def compare_winners(votes: DataFrame, per: Sequence[str], in_old: Column, in_new: Column) -> DataFrame:
-    """For each movie, user and ``per``, the ``old`` and ``new`` counted vote of two sets of rows."""
-    return votes.groupBy(*VOTE_KEY, *per).agg(
+def compare_winners(pairs: GroupedData, in_old: Column, in_new: Column) -> DataFrame:
+    """For each group of votes, the ``old`` and the ``new`` one that counts among two sets of rows."""
+    return pairs.agg(
         F.max(F.when(in_old, vote_order())).alias("old"),
         F.max(F.when(in_new, vote_order())).alias("new"),
     )
 
 
-def changed_winners(votes: DataFrame, per: Sequence[str], in_old: Column, in_new: Column) -> DataFrame:
+def changed_winners(pairs: GroupedData, in_old: Column, in_new: Column) -> DataFrame:
     """The rows of :func:`compare_winners` whose two votes differ."""
-    return compare_winners(votes, per, in_old, in_new).where(~F.col("old").eqNullSafe(F.col("new")))
+    return compare_winners(pairs, in_old, in_new).where(~F.col("old").eqNullSafe(F.col("new")))
 
 
 def replacement_impact(lifetimes: DataFrame) -> DataFrame:
     """The movies for which the resends change someone's counted rating, before and after."""
-    pairs = compare_winners(lifetimes, [], F.isnull("added_by"), F.isnull("removed_by"))
+    pairs = compare_winners(lifetimes.groupBy(VOTE_KEY), F.isnull("added_by"), F.isnull("removed_by"))
     before, after = F.col("old.rating"), F.col("new.rating")
     impact = pairs.groupBy("movie_id").agg(
         F.count_if(~before.eqNullSafe(after)).alias("changed_voters"),
@@ -66,14 +65,15 @@ def latest_vote_changes(lifetimes: DataFrame) -> DataFrame:
     """
     added, removed, resend = F.col("added_by"), F.col("removed_by"), F.col("resend_id")
     involved = lifetimes.withColumn("resend_id", F.explode(F.array(added, removed)))
-    edits = changed_winners(
-        involved.where(resend.isNotNull()), ["resend_id"], removed == resend, added == resend
-    )
-    touched = materialize(edits.select("resend_id", *VOTE_KEY), "touched-pairs")
+    key = [*VOTE_KEY, "resend_id"]
+    deliveries = involved.where(resend.isNotNull()).groupBy(key)
+    edits = changed_winners(deliveries, removed == resend, added == resend)
+    touched = materialize(edits.select(key), "touched-pairs")
 
     held_before = (added.isNull() | (added < resend)) & (removed.isNull() | (removed >= resend))
     held_after = (added.isNull() | (added <= resend)) & (removed.isNull() | (removed > resend))
-    changes = changed_winners(lifetimes.join(touched, VOTE_KEY), ["resend_id"], held_before, held_after)
+    histories = join_splittable(lifetimes, touched, *VOTE_KEY).groupBy(key)
+    changes = changed_winners(histories, held_before, held_after)
     change_type = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     return changes.select(
         "resend_id",

@@ -21,8 +21,8 @@ VOTES_PER_TASK = 20_000_000
 CONSTANT_TOLERANCE = 1e-12
 
 AUDIENCE_BINS = 2_048
-# Pairs that overlap by 0.4 share one of 64 bands of 3 with probability 0.985, and by 0.05 with 0.008.
-BANDS, BAND_ROWS = 64, 3
+# Audiences that overlap by 0.4 share a band at least 98% of the time, and by 0.05 about 1% at most.
+BANDS, BAND_VOTERS = 96, 3
 
 
 def similar_movies(
@@ -125,7 +125,7 @@ def audience_overlap(votes: DataFrame, min_voters: int = 10, min_overlap: float
 
     @F.arrow_udf("array<bigint>")
     def bands_of(samples: pa.Array) -> pa.Array:
-        return kernels.band_keys(samples, AUDIENCE_BINS, BANDS, BAND_ROWS)
+        return kernels.band_keys(samples, AUDIENCE_BINS, BANDS, BAND_VOTERS)
 
     banded = audiences.select("movie_id", "voters", F.explode(bands_of("sample")).alias("band"))
     banded = materialize(banded, "bands")

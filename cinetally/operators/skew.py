@@ -1,7 +1,7 @@
-"""Window computations for keys that may hold a large share of all rows.
+"""Joins and windows on keys that may hold a large share of all rows.
 
-A window sends all rows of a key to one task, and adaptive execution cannot split it as it does a
-join. These operators give the same results by cutting each key's rows into blocks and passing only
+Adaptive execution can split a hot key in a join, but a window sends all rows of a key to one task.
+The window operators here give the same results by cutting each key's rows into blocks and passing only
 block edges or block totals on to a second step.
 """
 
@@ -22,6 +22,17 @@ MAX_HOT_KEYS = 10_000
 BLOCK_BITS = 20
 
 
+def join_splittable(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An ordinary join, arranged so that adaptive execution can split the hot keys of ``rows``.
+
+    Spark declines to split a join that shares its shuffle with an aggregate on the same keys, before
+    or after it. Passing the keys through an identity expression hides that they are the same. This
+    costs nothing when ``other`` is small enough to be broadcast.
+    """
+    same_keys = {key: F.least(key, key) for key in keys}
+    return rows.join(other.withColumns(same_keys), list(keys), how).withColumns(same_keys)
+
+
 def is_hot_key(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> Column:
     """A test for the heaviest keys with about ``min_rows`` rows or more, judged from a sample.
 

@@ -20,6 +20,11 @@ def join_credits_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.with_budgets(*_records_and_budgets(spark, data_dir)).drop("cast_json", "crew_json")
 
 
+def parse_cast_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length of each record's cast list, which is null for the lists that are broken."""
+    return credits.cast_sizes(read_table(spark, data_dir, "film_credits"))
+
+
 def flatten_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cast entry, beside the film's title and budget."""
     records, budgets = _records_and_budgets(spark, data_dir)

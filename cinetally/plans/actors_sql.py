@@ -40,6 +40,11 @@ FROM typed"""
 RECORD_BUDGETS = f"""
 WITH {BUDGETS} SELECT movie_id, title, budget FROM film_credits LEFT JOIN budgets USING (movie_id)"""
 
+CAST_SIZES = """
+SELECT movie_id, title,
+       CASE WHEN json_type(list) = 'ARRAY' THEN json_array_length(list)::INTEGER END AS cast_entries
+FROM (SELECT *, CASE WHEN json_valid(cast_json) THEN cast_json END AS list FROM film_credits)"""
+
 CAST_ENTRIES = f"""
 WITH {ENTRIES}, {BUDGETS}
 SELECT movie_id, title, budget, billing_order, cast_id, id, gender, name, character_name, credit_id

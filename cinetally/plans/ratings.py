@@ -55,6 +55,16 @@ def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_lookup(movie_averages(spark, data_dir), lookup)
 
 
+def order_by_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every movie's average, best-rated first."""
+    return movie_averages(spark, data_dir).orderBy(queries.best_rated_first())
+
+
+def result_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated movie as a JSON object, for a feed with one object per line."""
+    return with_json(join_metadata(spark, data_dir)).select("json_text")
+
+
 def filter_rating_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies rated at least 3.5 by at least three voters, best-rated first."""
     return queries.well_rated(join_metadata(spark, data_dir)).orderBy(queries.best_rated_first())
@@ -70,6 +80,12 @@ def refresh_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_ratings(spark, data_dir).publish().select("movie_id", *AVERAGE_COLUMNS)
 
 
+def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ratings, and return them as any SQL in this application finds them."""
+    _published_ratings(spark, data_dir)
+    return spark.sql("SELECT * FROM global_temp.ratings")
+
+
 def write_ratings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the averages, and return what a reader gets from them and the lookup alone."""
     return _stored_ratings(spark, data_dir).with_lookup(read_table(spark, data_dir, "movie_lookup"))

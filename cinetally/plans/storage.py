@@ -22,6 +22,13 @@ from cinetally.store.scratch import scratch_path
 logger = logging.getLogger(__name__)
 
 
+def store_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the valid votes by day, and report what each day holds."""
+    history = VoteHistory(spark, scratch_path(spark, "history"))
+    history.load_votes(read_table(spark, data_dir, "daily_votes"))
+    return history.summary().select("day_label", "stored_votes", "rating_sum")
+
+
 def replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after every resent day has been replaced."""
     history = VoteHistory(spark, scratch_path(spark, "history"))

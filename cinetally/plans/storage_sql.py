@@ -2,6 +2,11 @@
 
 from cinetally.plans.common_sql import IS_VALID, MEASURES, RATING_COLUMNS, REPLACED, VALID, latest
 
+STORED_DAYS = f"""
+SELECT day_label, count(*) FILTER ({IS_VALID}) AS stored_votes,
+       coalesce(sum(rating) FILTER ({IS_VALID}), 0) AS rating_sum
+FROM daily_votes GROUP BY day_label"""
+
 VOTES_AFTER_RESENDS = f"WITH {REPLACED} SELECT * FROM replaced"
 
 AVERAGES_AFTER_RESENDS = f"""

@@ -23,7 +23,12 @@ def write_compact(
     one task but becomes several files that are sorted from first to last.
     """
     files = max(1, math.ceil(rows.count() / rows_per_file))
-    rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(str(path))
+    write_in_order(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), path)
+
+
+def write_in_order(ordered: DataFrame, path: str) -> None:
+    """Write sorted rows as one file per partition, which is what :func:`read_numbered` expects."""
+    ordered.write.option("maxRecordsPerFile", 0).parquet(str(path))
 
 
 def read_numbered(spark: SparkSession, path: str, within: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,7 @@ from cinetally.store.table import VersionedTable, no_rows
 
 # The folder name that Spark gives to a null or empty partition value.
 UNLABELLED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_FOLDERS_PER_DAY = 16
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,11 @@ class DayTable(VersionedTable):
         self._log.commit(swap)
 
     def append_batch(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
-        """Add the rows of a stream's batch to their days, unless that batch is already stored."""
+        """Add the rows of a stream's batch to their days, unless that batch is already stored.
+
+        Every batch leaves a folder. Once the stream has moved on from a day with many of them, they
+        are rewritten as one, which keeps both the commits and the file listings short.
+        """
         note = f"last batch of {stream_id}"
         if self.notes().get(note, -1) >= batch_id:
             return
@@ -117,12 +122,25 @@ class DayTable(VersionedTable):
                 held[day] = replace(stored, folders=stored.folders + folders)
             return _with_notes(_with_days(state, held), {note: batch_id})
 
-        self._log.commit(extend)
+        version = self._log.commit(extend)
+        for label, day in self.days(version).items():
+            if label not in written and len(day.folders) > MAX_FOLDERS_PER_DAY:
+                self._consolidate(label, version)
 
     def add_notes(self, **notes: object) -> None:
         """Commit ``notes`` without changing any day."""
         self._log.commit(lambda state: _with_notes(state, notes))
 
+    def _consolidate(self, label: str, version: int) -> None:
+        scattered = self.days(version)[label]
+        merged = replace(scattered, folders=self._write(self.read(version, [label]))[label])
+
+        def swap(state: State) -> State:
+            held = _stored_days(state)
+            return _with_days(state, held | {label: merged}) if held[label] == scattered else state
+
+        self._log.commit(swap)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write ``rows`` where no reader looks yet, and return the new folders by day."""
         folder = f"write_id={unique_name()}"

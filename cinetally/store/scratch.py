@@ -41,10 +41,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
-    This cuts the lineage and survives the loss of executors. It also makes joining a per-key result
-    back to its skewed input safe. Spark knows the size of a table, so it broadcasts a small one and
-    never shuffles the input. A large one gets a plain shuffle join, whose hot keys adaptive
-    execution can split, which it cannot do when one side is an aggregate on the join key.
+    This cuts the lineage and survives the loss of executors. It also tells Spark the true size, so
+    that a small result is broadcast in a later join before the other side is shuffled for nothing.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)

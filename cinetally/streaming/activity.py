@@ -24,7 +24,7 @@ class HourlyVoteStream(StreamJob):
     """Each movie's votes and mean rating per hour of voting time. A late vote updates its hour."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "hours")
         keys = ["movie_id", "hour_start"]
         self._hours = KeyedTable(spark, f"{root}/hours", HOUR_SCHEMA, keys, buckets)
 
@@ -57,7 +57,7 @@ class VotingSessionStream(StreamJob):
         gap: int = SESSION_GAP_SECONDS,
         buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "sessions")
         self._slots = KeyedTable(spark, f"{root}/slots", SLOT_SCHEMA, ["user_id", "slot"], buckets)
         self._gap = gap
 

@@ -31,7 +31,7 @@ class ActorBudgetStream(StreamJob):
         rules: RankingRules = DEFAULT_RULES,
         buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "actor_budgets")
         self._budgets = materialize(film_budgets(films), "budgets")
         self._rules = rules
         self._credits = KeyedTable(spark, f"{root}/actor_credits", CREDIT_SCHEMA, CREDIT_KEY, buckets)

@@ -23,14 +23,14 @@ _starting = threading.Lock()
 
 
 class StreamJob(ABC):
-    """A stream into tables under ``root``, which also holds the checkpoint.
+    """A stream into tables under ``root``, which also holds its checkpoint under ``name``.
 
     A job that is opened again on the same ``root`` and the same source goes on where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str) -> None:
         self.spark = spark
-        self._checkpoint = f"{root}/_checkpoints/{type(self).__name__}"
+        self._checkpoint = f"{root}/_checkpoints/{name}"
 
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming part of the job. Its new and updated rows go to :meth:`store_batch`."""

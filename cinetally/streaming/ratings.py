@@ -26,7 +26,7 @@ class VoteIngest(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, separator: str = ",") -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "ingest")
         self._votes = DayTable(spark, f"{root}/votes", f"{VOTE_SCHEMA}, file_no bigint")
         self._separator = separator
 
@@ -55,7 +55,7 @@ class LatestVoteStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "latest_votes")
         self._latest = KeyedTable(spark, f"{root}/latest_votes", VOTE_SCHEMA, VOTE_KEY, buckets)
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ class MovieRatingStream(StreamJob):
         buckets: int | None = None,
         view: str = RATINGS_VIEW,
     ) -> None:
-        super().__init__(spark, root)
+        super().__init__(spark, root, "movie_ratings")
         self.ratings = RatingsTable(spark, root, view)
         self._latest = LatestVotes(spark, f"{root}/streamed_latest", buckets)
         self._tally = RatingTally(spark, f"{root}/streamed_tally")
@@ -106,7 +106,7 @@ class DayReplacementStream(StreamJob):
     """
 
     def __init__(self, job: RatingsJob, read_resent_votes: Callable[[], DataFrame]) -> None:
-        super().__init__(job.spark, job.root)
+        super().__init__(job.spark, job.root, "resends")
         self._job = job
         self._read_resent_votes = read_resent_votes
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -52,8 +52,14 @@ def tables(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Plan as if no table were small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Sets options below ``spark.sql.`` until the test ends."""
+    changed = []
+
+    def set_option(name: str, value: object) -> None:
+        changed.append(f"spark.sql.{name}")
+        spark.conf.set(changed[-1], value)
+
+    yield set_option
+    for name in changed:
+        spark.conf.unset(name)

@@ -26,7 +26,8 @@ def huge_film(spark):
 
 def test_a_huge_cast_counts_as_a_shared_film(spark, huge_film):
     films = huge_film.union(leads(spark, [1, 2, -1], [1, 2, 3], [-1, -2], [-1, -2]))
-    budgets = frame(spark, "movie_id string, budget bigint", [("huge", 4000), ("film 0", 2000), ("film 1", 5)])
+    known = {"huge": 4000, "film 0": 2000, "film 1": 5}
+    budgets = frame(spark, "movie_id string, budget bigint", known.items())
     assert_rows(
         co_stars.co_star_pairs(films, budgets),
         [(1, 2, 3, 3000.0), (1, 3, 2, 4000.0), (2, 3, 2, 4000.0), (-2, -1, 2, None)],
@@ -39,7 +40,8 @@ def test_everyone_in_a_huge_cast_is_equally_central(spark, huge_film):
 
 
 def test_salting_does_not_change_centrality(spark, odd_tables):
-    scores = co_stars.actor_centrality(film_leads(read_table(spark, odd_tables, "film_credits")), links_per_shard=3)
+    credits = read_table(spark, odd_tables, "film_credits")
+    scores = co_stars.actor_centrality(film_leads(credits), links_per_shard=3)
     assert_matches_sql(scores, actors_sql.ACTOR_CENTRALITY, odd_tables)
 
 

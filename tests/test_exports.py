@@ -19,12 +19,9 @@ def read_json_array(folder):
 
 
 @pytest.mark.parametrize("size", [0, 1, 500])
-def test_json_parts_join_into_one_ordered_array(spark, tmp_path, size):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_json_array(spark.range(size), [F.desc("id")], tmp_path / "out")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_json_parts_join_into_one_ordered_array(spark, configure, tmp_path, size):
+    configure("adaptive.coalescePartitions.enabled", False)
+    write_json_array(spark.range(size), [F.desc("id")], tmp_path / "out")
     assert read_json_array(tmp_path / "out") == [{"id": n} for n in reversed(range(size))]
 
 
@@ -44,6 +41,12 @@ def test_json_answer_holds_the_matching_rows_without_nulls(spark, tables, tmp_pa
     assert averages == sorted(averages, reverse=True)
 
 
+def test_json_objects_decode_back_to_the_ratings(spark, tables):
+    rated = ratings.join_metadata(spark, tables)
+    objects = [json.loads(row.json_text) for row in ratings.result_json(spark, tables).collect()]
+    assert_rows([[entry.get(name) for name in rated.columns] for entry in objects], rated)
+
+
 @pytest.mark.parametrize(("rows_per_file", "files"), [(100, 1), (2, 3)])
 def test_compact_export_is_one_sorted_file_until_it_is_too_large(spark, tmp_path, rows_per_file, files):
     ids = [None, "01", "1", "10", "10", "2"]

@@ -11,16 +11,15 @@ from tests.builders import frame
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
-def check(spark, request):
+def check(spark, configure, request):
     """Asserts that a function maps each key to its value, with ANSI mode on and off."""
 
     def check_cases(function, cases, kind="string"):
         values = frame(spark, f"value {kind}", [(value,) for value in cases]).repartition(1)
         assert dict(values.select("value", function(F.col("value"))).collect()) == cases
 
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield check_cases
-    spark.conf.unset("spark.sql.ansi.enabled")
+    configure("ansi.enabled", request.param)
+    return check_cases
 
 
 def test_integers_are_a_sign_and_digits_within_64_bits(check):

@@ -14,7 +14,23 @@ from cinetally.operators.timeline import validity_intervals
 from cinetally.schemas import VOTE_KEY, VOTE_SCHEMA
 from tests import brute_force
 from tests.builders import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
+
+
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure):
+    configure("autoBroadcastJoinThreshold", -1)
+    configure("adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = spark.range(90_000, numPartitions=8).selectExpr("if(id % 9 > 0, 0, id) AS key", "id")
+    totals = rows.groupBy("key").count()
+
+    def outcome(joined):
+        result = joined.groupBy("key").agg(F.max("id"), F.max("count"))
+        return sorted(result.collect()), "skew=true" in plan_of(result)
+
+    expected, plain_was_split = outcome(rows.join(totals, "key"))
+    assert not plain_was_split
+    assert outcome(skew.join_splittable(rows, totals, "key")) == (expected, True)
 
 
 def test_a_hot_pair_gets_the_same_intervals_blockwise(spark):
@@ -57,14 +73,11 @@ def test_running_totals_reach_across_blocks(spark):
     assert_rows(totals, [(key, n, n, sum(range(n)), 190) for key in "ab" for n in range(20)])
 
 
-def test_row_numbers_run_on_through_many_files_and_copies(spark):
+def test_row_numbers_run_on_through_many_files_and_copies(spark, configure):
     random = Random(3)
     rows = [(random.choice(["a", "b", None]), max(0, random.randrange(-500, 500))) for _ in range(900)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = number_rows(frame(spark, "part string, n int", rows), [F.desc("n")], ["part"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("adaptive.coalescePartitions.enabled", False)
+    numbered = number_rows(frame(spark, "part string, n int", rows), [F.desc("n")], ["part"])
 
     assert len(numbered.inputFiles()) > 4
     parts = [sorted((row for row in rows if row[0] == part), reverse=True) for part in ("a", "b", None)]

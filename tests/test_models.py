@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from cinetally.models import budgets, prediction, rings
-from cinetally.plans import estimates
+from cinetally.models.effects import fit_effects
+from cinetally.models.recommendation import recommend
+from cinetally.plans import estimates, ratings
 from cinetally.plans.common_sql import BUDGETS, COUNTED, json_entries, json_text
 from cinetally.schemas import VOTE_SCHEMA
 from cinetally.sources.tables import read_table
@@ -35,6 +37,11 @@ def genre_profiles(tables):
     return movies[movies >= 10], shares[movies >= 10]
 
 
+def test_effects_are_the_same_when_some_users_count_as_hot(spark, odd_tables):
+    votes = ratings.latest_vote(spark, odd_tables)
+    assert_rows(fit_effects(votes, 3, hot_key_rows=24).movies, fit_effects(votes, 3).movies)
+
+
 @pytest.mark.parametrize("votes_per_replica", [prediction.VOTES_PER_REPLICA, 300])
 def test_predictions_beat_the_movie_mean(spark, sample_tables, monkeypatch, votes_per_replica):
     monkeypatch.setattr(prediction, "VOTES_PER_REPLICA", votes_per_replica)
@@ -90,6 +97,11 @@ def test_voters_with_few_candidates_get_all_of_them(spark, odd_tables):
     check_recommendations(rows, split_votes(odd_tables)[0])
 
 
+def test_regulars_who_all_chose_the_same_still_get_recommendations(spark):
+    votes = [(user, str(movie), 4.0, 1) for user in "ab" for movie in range(10)] + [("c", "new", 1.0, 1)]
+    assert_rows(recommend(frame(spark, VOTE_SCHEMA, votes)), [(user, 1, "new", 0.0) for user in "ab"])
+
+
 def test_budget_estimates_beat_the_geometric_mean(spark, sample_tables):
     films = estimates.impute_budgets(spark, sample_tables).toPandas()
     train, test = (films[films.sample_role == role] for role in ("train", "test"))

@@ -26,7 +26,8 @@ def test_votes_are_shuffled_once_and_never_by_movie_alone(spark, sample_tables):
     assert "BroadcastHashJoin" in plan
 
 
-def test_a_lookup_above_the_threshold_is_not_broadcast(spark, sample_tables, no_broadcast):
+def test_a_lookup_above_the_threshold_is_not_broadcast(spark, sample_tables, configure):
+    configure("autoBroadcastJoinThreshold", 1_000)
     assert "Broadcast" not in plan_of(ratings.join_metadata(spark, sample_tables))
 
 
@@ -48,7 +49,8 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample_tabl
 
 
 def test_the_actor_ranking_reads_only_what_it_needs(spark, sample_tables):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(actors.top_actors_per_gender(spark, sample_tables)))
+    plan = plan_of(actors.top_actors_per_gender(spark, sample_tables))
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert sorted(schemas) == ["id:string,budget:string", "movie_id:string,cast_json:string"]
 
 

@@ -23,6 +23,8 @@ STATEMENTS = {
     ratings.join_metadata: ratings_sql.MOVIE_RATINGS,
     ratings.filter_rating_thresholds: ratings_sql.WELL_RATED_MOVIES,
     ratings.like_title: ratings_sql.S_TITLES,
+    ratings.order_by_measure: ratings_sql.MOVIE_AVERAGES,
+    ratings.publish_view: ratings_sql.MOVIE_RATINGS,
     ratings.refresh_averages: ratings_sql.MOVIE_AVERAGES,
     ratings.write_ratings_table: ratings_sql.MOVIE_RATINGS,
     ratings.query_ratings: ratings_sql.WELL_RATED_S_TITLES,
@@ -30,6 +32,7 @@ STATEMENTS = {
     ratings.select_days: ratings_sql.AVERAGES_BY_DAY_PATTERN,
     ratings.flexible_metadata: ratings_sql.RATINGS_BY_LOOKUP,
     ratings.most_voted_movies: ratings_sql.MOST_VOTED_MOVIES,
+    storage.store_day: storage_sql.STORED_DAYS,
     storage.replace_day: storage_sql.VOTES_AFTER_RESENDS,
     storage.incremental_refresh: storage_sql.AVERAGES_AFTER_RESENDS,
     storage.refresh_during_load: storage_sql.RATINGS_AFTER_RESENDS,
@@ -51,6 +54,7 @@ STATEMENTS = {
     quality.metadata_changes: quality_sql.LOOKUP_CHANGES,
     actors.coerce_numeric: actors_sql.TYPED_FILMS,
     actors.join_credits_movies: actors_sql.RECORD_BUDGETS,
+    actors.parse_cast_json: actors_sql.CAST_SIZES,
     actors.flatten_cast: actors_sql.CAST_ENTRIES,
     actors.best_billed_credit: actors_sql.BEST_BILLED_CREDITS,
     actors.filter_eligible_credits: actors_sql.ELIGIBLE_CREDITS,

@@ -15,7 +15,7 @@ from cinetally.schemas import AVERAGES_SCHEMA, DAILY_VOTE_SCHEMA, VOTE_SCHEMA
 from cinetally.sources.tables import read_lookup
 from tests import brute_force
 from tests.builders import LOOKUP_SCHEMA, RESENT_SCHEMA, frame, write_lines
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.fixture(params=[False, True], ids=["full", "incremental"])
@@ -82,6 +82,16 @@ def test_a_new_lookup_shows_when_published_and_recomputes_nothing(spark, tmp_pat
     assert pq.read_table(stored)["movie_id"].to_pylist() == ["10", "2"]
 
 
+def test_a_cached_publication_serves_queries_until_it_is_superseded(spark, tmp_path):
+    table = RatingsTable(spark, tmp_path)
+    table.store(frame(spark, AVERAGES_SCHEMA, [("1", 3.0, 1)]))
+    first = table.publish(cache=True)
+    assert "InMemoryTableScan" in plan_of(table.query("true"))
+
+    table.publish()
+    assert not first.storageLevel.useMemory
+
+
 def test_incremental_refresh_equals_a_recomputation_after_every_resend(spark, tmp_path):
     random = Random(3)
 
@@ -111,7 +121,8 @@ def test_incremental_refresh_equals_a_recomputation_after_every_resend(spark, tm
 def test_incremental_refresh_reads_no_other_day_and_recovers_midway(spark, tmp_path, monkeypatch):
     open_job = partial(RatingsJob, spark, tmp_path, incremental=True, buckets=2)
     job = open_job()
-    job.history.load_votes(frame(spark, DAILY_VOTE_SCHEMA, [("u", "m", 2.0, 1, "d1"), ("u", "m", 5.0, 2, "d2")]))
+    votes = [("u", "m", 2.0, 1, "d1"), ("u", "m", 5.0, 2, "d2")]
+    job.history.load_votes(frame(spark, DAILY_VOTE_SCHEMA, votes))
     job.refresh()
     for file in tmp_path.glob("votes/*/day_label=d1/part-*"):
         file.write_text("made unreadable for this test")

@@ -1,3 +1,5 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinetally.operators import kernels
@@ -37,6 +39,12 @@ def test_constant_opposed_and_rarely_shared_movies_are_not_similar(spark):
     )
 
 
+def test_two_bots_in_every_audience_make_no_candidates():
+    bots, *audiences = np.random.default_rng(0).integers(-(2**63), 2**63, (501, 8)).tolist()
+    keys = kernels.band_keys(pa.array([bots[:2] + voters for voters in audiences]), 2_048, 96, 3)
+    assert len(keys.flatten().unique()) == 500 * 96
+
+
 def test_large_overlaps_are_found_and_small_ones_are_not(spark, tables):
     exact = {(a, b): overlap for a, b, overlap in connect(tables).sql(EXACT_OVERLAPS).fetchall()}
     rows = estimates.approx_audience_overlap(spark, tables).collect()

@@ -95,7 +95,8 @@ def test_heavy_keys_stand_out_among_more_ids_than_are_tracked(crowd):
 
 
 def test_the_sample_is_a_tenth_and_close_to_the_averages(spark, sample_tables):
-    sql = f"WITH {COUNTED} SELECT movie_id, count(*), avg(rating), stddev_pop(rating) FROM counted GROUP BY ALL"
+    sql = f"""
+    WITH {COUNTED} SELECT movie_id, count(*), avg(rating), stddev_pop(rating) FROM counted GROUP BY ALL"""
     sample = {row[0]: row[1:] for row in estimates.sampled_movie_averages(spark, sample_tables).collect()}
     for movie, votes, mean, deviation in exact(sample_tables, sql):
         sampled, sampled_mean = sample.get(movie, (0, None))

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.store import day_table
 from cinetally.store.commits import CommitLog, ConcurrentUpdateError
 from cinetally.store.day_table import DayTable
 from cinetally.store.keyed_table import KeyedTable
@@ -50,7 +51,7 @@ def test_readers_keep_a_snapshot_through_later_and_failed_writes(spark, tmp_path
     opened = table.read()
 
     table.write(spark.range(5, 6))
-    failing = spark.range(99).select(F.when(F.col("id") < 98, F.col("id")).otherwise(F.raise_error("halt")).alias("id"))
+    failing = spark.range(99).selectExpr("if(id < 98, id, raise_error('halt')) AS id")
     with pytest.raises(Exception, match="halt"):
         table.write(failing)
 
@@ -96,11 +97,23 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_rows(table.read(), [(0, "d"), (1, "d"), (0, "d")])
 
 
+def test_a_scattered_day_is_consolidated_once_the_stream_moves_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(day_table, "MAX_FOLDERS_PER_DAY", 1)
+    table = DayTable(spark, tmp_path, "n bigint")
+    rows = list(enumerate(["old", "old", "new", "new"]))
+    for batch, day in rows:
+        table.append_batch(by_day(spark, (batch, day)), "stream", batch)
+
+    assert {label: len(day.folders) for label, day in table.days().items()} == {"old": 1, "new": 2}
+    assert_rows(table.read(), rows)
+
+
 @pytest.mark.parametrize("initial_keys", [3, 20_000], ids=["folds all", "keeps the first layer"])
 def test_upserts_and_deletes_survive_folding(spark, tmp_path, initial_keys):
     table = KeyedTable(spark, tmp_path / "it's here", KEYED, ["key"], buckets=2, max_layers=2)
     expected = {}
-    batches = [{str(n): n for n in range(initial_keys)}, {"0": None, "a": 1}, {}, {"1": 7}, {"0": 9, "a": None}]
+    initial = {str(n): n for n in range(initial_keys)}
+    batches = [initial, {"0": None, "a": 1}, {}, {"1": 7}, {"0": 9, "a": None}]
     for batch in batches:
         table.upsert(frame(spark, KEYED, batch.items()), delete_where=F.isnull("value"))
         expected = {key: value for key, value in (expected | batch).items() if value is not None}

@@ -82,15 +82,12 @@ def test_lenient_reading_nulls_only_the_bad_fields(spark, tmp_path):
     assert_rows(one_file.select("day_label"), [("d2",), ("d2",)])
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     lines = [str(number) if number % 7 else "" for number in range(1, 3_001)]
     write_lines(tmp_path / "d/partition4/a.csv", *lines)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        expected = [("d", 4, number, text) for number, text in enumerate(lines, start=1)]
-        assert_rows(read_vote_lines(spark, tmp_path), expected)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure("files.maxPartitionBytes", 2_000)
+    expected = [("d", 4, number, text) for number, text in enumerate(lines, start=1)]
+    assert_rows(read_vote_lines(spark, tmp_path), expected)
 
 
 def test_quarantine_names_place_and_reason_until_the_day_is_fixed(spark, tmp_path):
