@@ -12,6 +12,8 @@ from cinetally.operators.votes import movie_averages
 from cinetally.schemas import VOTE_KEY
 from cinetally.store.scratch import cached, materialize
 
+VOTES_PER_TASK = 10_000_000
+
 
 @dataclass(frozen=True)
 class Effects:
@@ -42,7 +44,7 @@ def fit_effects(
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    mean = votes.select(F.avg("rating")).first()[0] or 0.0
+    mean, size = votes.select(F.zeroifnull(F.avg("rating")), F.count("*")).first()
     centred = votes.select(*VOTE_KEY, (F.col("rating") - mean).alias("rating"))
     beyond_movie = F.sum(F.col("rating") - F.col("movie_effect"))
     beyond_user = F.sum(F.col("rating") - F.col("user_effect"))
@@ -57,7 +59,8 @@ def fit_effects(
 
     is_hot = is_hot_key(centred, ["user_id"], hot_key_rows)
     hot = centred.where(is_hot)
-    by_user = centred.where(~is_hot).repartition("user_id").sortWithinPartitions("user_id")
+    tasks = max(votes.sparkSession.sparkContext.defaultParallelism, size // VOTES_PER_TASK)
+    by_user = centred.where(~is_hot).repartition(tasks, "user_id").sortWithinPartitions("user_id")
     own_votes = Window.partitionBy("user_id")
     in_place = beyond_movie.over(own_votes) / (F.count("*").over(own_votes) + damping)
 

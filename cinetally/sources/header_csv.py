@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.text import QUOTE, last_number
 from cinetally.sources.filesystem import Folder, literal_path
 
+CREDIT_FILE_SCHEMA = "movie_id string, title string, cast string, crew string"
 CREDIT_RENAMES = {"cast": "cast_json", "crew": "crew_json"}
 
 
-def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_header_csv(spark: SparkSession, path: str, schema_if_no_files: str | None = None) -> DataFrame:
     """Read a file or a folder of files, plain or gzip, with every column as text.
 
     Inner quotes are doubled and a backslash is an ordinary character. Nothing is trimmed. Empty or
     missing fields are null; extra fields and blank lines are ignored. Files whose headers differ
     fail the read instead of putting values under the wrong names.
     """
-    return spark.read.csv(
-        literal_path(str(path)),
-        header=True,
-        quote=QUOTE,
-        escape=QUOTE,
-        enforceSchema=False,
-        recursiveFileLookup=True,
+    reader = spark.read.options(
+        header=True, quote=QUOTE, escape=QUOTE, enforceSchema=False, recursiveFileLookup=True
     )
+    try:
+        return reader.csv(literal_path(str(path)))
+    except AnalysisException as error:
+        if schema_if_no_files is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return reader.csv(literal_path(str(path)), schema=schema_if_no_files)
 
 
 def read_credits(spark: SparkSession, path: str) -> DataFrame:
-    """Credit records as ``movie_id, title, cast_json, crew_json``."""
-    return read_header_csv(spark, path).withColumnsRenamed(CREDIT_RENAMES)
+    """Credit records as ``movie_id, title, cast_json, crew_json``; none from an empty folder."""
+    return read_header_csv(spark, path, CREDIT_FILE_SCHEMA).withColumnsRenamed(CREDIT_RENAMES)
 
 
 def read_credits_in_order(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ class KeyedTable(VersionedTable):
             matched = incoming.withColumn("stored", F.lit(None).cast(self._empty.schema))
             self._add_layer(before, resolve(matched), delete_where, notes)
             return
-        with cached(incoming):
+        with cached(self._by_bucket(incoming)) as incoming:
             current = self._live_rows(before["layers"], incoming.select(self._keys))
             stored = current.select(*self._keys, F.struct(*current.columns).alias("stored"))
             matched = incoming.join(stored, self._keys, "left")
@@ -95,13 +95,16 @@ class KeyedTable(VersionedTable):
         self, before: State, rows: DataFrame, delete_where: Column | None, notes: dict[str, Any]
     ) -> None:
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        by_bucket = rows.repartition(self._buckets, *self._keys)
-        new = self._write_layer(by_bucket.withColumn("is_deleted", deleted))
+        new = self._write_layer(self._by_bucket(rows).withColumn("is_deleted", deleted))
         layers = before.get("layers", []) + new
         self._commit(before, layers=layers, upserted=new, notes=notes)
         if len(layers) > self._max_layers:
             self._fold_layers()
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """One partition per bucket. Spark skips the shuffle for rows that are already so."""
+        return rows.repartition(self._buckets, *self._keys)
+
     def _fold_layers(self) -> None:
         """Merge the later layers, and the first too once they have grown to a quarter of its size."""
         before = self._log.state()

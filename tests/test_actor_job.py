@@ -71,6 +71,8 @@ def test_a_films_last_record_replaces_all_its_stored_ones(spark, tmp_path):
     table.merge_files(tmp_path / "new")
     merged = table.read()
     table.merge_files(tmp_path / "new")
+    (tmp_path / "nothing arrived").mkdir()
+    table.merge_files(tmp_path / "nothing arrived")
 
     expected = [("1", "last", None, None, "updated"), ("3", "new", "[]", "[]", "inserted")]
     assert_rows(merged, expected + [("2", "twice", None, None, "unchanged")] * 2)
