@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import inspect
 import logging
+import re
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs.actors import top_actors_from_files
+from cinetally.jobs.publishing import RatingsTable
 from cinetally.jobs.ratings import RatingsJob
 from cinetally.jobs.side_tables import Quarantine
 from cinetally.operators.credits import RankingRules
@@ -46,7 +49,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
     try:
         with Stopwatch().measure(f"the {args.command} command"):
             args.handler(spark, args)
-    except (PredicateError, FileNotFoundError) as error:
+    except (PredicateError, FileNotFoundError, AnalysisException) as error:
         print(f"cinetally: {error}", file=sys.stderr)
         return 2
     return 0
@@ -92,7 +95,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Answer a SQL predicate from the published ratings, best-rated first."""
-    matches = filter_by_predicate(RatingsJob(spark, args.store).ratings.published(), args.predicate)
+    table = RatingsTable(spark, args.store)
+    if table.publications.version() == 0:
+        raise FileNotFoundError(f"no ratings have been published in {args.store}")
+    matches = filter_by_predicate(table.published(), args.predicate)
     if not args.json:
         _deliver(matches.orderBy(best_rated_first()), args)
     elif args.output:
@@ -137,7 +143,7 @@ def build_parser() -> ArgumentParser:
     store.add_argument("--store", required=True, help="folder of the job's tables")
     votes.add_argument("--votes", required=True, help="folder with one subfolder per day")
     votes.add_argument("--separator", default=",", type=_separator, help="a character, or 'tab'")
-    days.add_argument("--days", default=".*", help="regular expression for whole day labels")
+    days.add_argument("--days", default=".*", type=_pattern, help="regular expression for whole day labels")
     refresh.add_argument("--incremental", action="store_true", help="read only changed days")
     refresh.add_argument("--buckets", type=int, help="buckets of the incremental state")
     output.add_argument("--output", help="new folder for the whole result, instead of printing")
@@ -193,5 +199,14 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _pattern(text: str) -> str:
+    try:
+        return re.compile(text).pattern
+    except re.error as error:
+        raise ArgumentTypeError(f"{text!r} is no regular expression: {error}") from error
+
+
 def _separator(text: str) -> str:
+    if text != "tab" and len(text) != 1:
+        raise ArgumentTypeError(f"{text!r} is neither one character nor 'tab'")
     return "\t" if text == "tab" else text

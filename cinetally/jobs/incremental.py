@@ -101,7 +101,9 @@ def _apply_edits(matched: DataFrame) -> DataFrame:
     held = F.coalesce(F.array_prepend("stored.fallbacks", winner), F.array().cast(DAY_VOTES_TYPE))
     untouched = F.filter(held, lambda vote: ~F.array_contains("edits.day_label", vote["day_label"]))
     delivered = F.filter("edits", lambda vote: vote["ts"].isNotNull())
-    ranked = matched.withColumn("ranked", F.sort_array(F.concat(untouched, delivered), asc=False))
+    # Most pairs are new, and a new pair has nothing to withdraw.
+    votes = F.when(F.isnull("stored"), F.col("edits")).otherwise(F.concat(untouched, delivered))
+    ranked = matched.withColumn("ranked", F.sort_array(votes, asc=False))
     best = F.get("ranked", 0)
     return ranked.select(
         *VOTE_KEY,

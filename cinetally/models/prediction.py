@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from cinetally.models.effects import Effects, fit_effects
 from cinetally.operators.ranking import number_rows
 from cinetally.store.scratch import materialize
+from cinetally.store.table import no_rows
 
 RATING_SCALE = (0.5, 5.0)
 EFFECT_ITERATIONS = 2
 # Fewer votes than this say too little about a taste to be worth factorizing.
 MIN_VOTES_FOR_FACTORS = 5
 VOTES_PER_REPLICA = 200_000
-VOTES_PER_BLOCK = 100_000
+# The factorization uses one block per core, as far as that keeps a block within these sizes.
+MIN_BLOCK_VOTES, MAX_BLOCK_VOTES = 100_000, 20_000_000
 
 
 def hold_out(latest: DataFrame, one_in: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -63,16 +65,8 @@ def fit_rating_model(
     width = RATING_SCALE[1] - RATING_SCALE[0]
     clipped = F.greatest(F.lit(-width), F.least(F.lit(width), "rating")).alias("rating")
     training = materialize(numbered.select("user", "item", clipped), "residuals")
-
-    size = training.count()
-    if size == 0:
-        nothing = training.select(F.col("user").alias("id"), F.array(F.lit(0.0)).alias("features"))
-        user_features = movie_features = nothing
-    else:
-        blocks = min(size // VOTES_PER_BLOCK + 1, votes.sparkSession.sparkContext.defaultParallelism)
-        als = ALS(rank=rank, regParam=regularization, maxIter=iterations, seed=0).setNumBlocks(blocks)
-        model = als.fit(training)
-        user_features, movie_features = model.userFactors, model.itemFactors
+    als = ALS(rank=rank, regParam=regularization, maxIter=iterations, seed=0)
+    user_features, movie_features = _factorize(training, als)
     return RatingModel(
         effects,
         _mean_factors(user_features, users, "user_id", rank).toDF("user_id", "user_factors"),
@@ -80,6 +74,17 @@ def fit_rating_model(
     )
 
 
+def _factorize(training: DataFrame, als: ALS) -> tuple[DataFrame, DataFrame]:
+    """The ``id, features`` of the users and of the items; none if there is nothing to learn from."""
+    spark, size = training.sparkSession, training.count()
+    if size == 0:
+        nothing = no_rows(spark, "id int, features array<float>")
+        return nothing, nothing
+    blocks = min(size // MIN_BLOCK_VOTES + 1, spark.sparkContext.defaultParallelism)
+    model = als.setNumBlocks(max(blocks, size // MAX_BLOCK_VOTES)).fit(training)
+    return model.userFactors, model.itemFactors
+
+
 def _replicas(votes: DataFrame, key: str) -> DataFrame:
     """Number the ids with enough votes. A hot id gets several numbers, which share its votes.
 

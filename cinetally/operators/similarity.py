@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from cinetally.operators.ranking import number_rows, top_k_per_group
 from cinetally.operators.votes import valid_votes
 from cinetally.store.scratch import materialize
 
+GroupKey = tuple[pa.Scalar, ...]
+Batches = Iterator[pa.RecordBatch]
+
 # A tile keeps six totals for each pair of its two blocks of movies: 200 MB at the largest.
 MAX_BLOCK_MOVIES = 2_048
 VOTES_PER_CHUNK = 200_000
@@ -41,7 +45,8 @@ def similar_movies(
     numbered = number_rows(comparable, ["movie_id"]).withColumn("movie_no", F.col("row_no") - 1)
     movies = materialize(numbered.select("movie_no", "movie_id", "votes"), "movies")
 
-    moments = _pair_moments(votes, movies, min_common, votes_per_task)
+    tiling = _choose_tiling(movies, votes_per_task)
+    moments = _pair_moments(votes.join(movies, "movie_id"), tiling, min_common)
     pairs = (
         moments.where(F.col("n") >= min_common)
         .select("left_no", "right_no", F.col("n").cast("bigint").alias("common_voters"), _pearson())
@@ -62,46 +67,61 @@ def similar_movies(
     )
 
 
-def _pair_moments(
-    votes: DataFrame, movies: DataFrame, min_common: int, votes_per_task: int
-) -> DataFrame:
+@dataclass(frozen=True)
+class _Tiling:
+    """How the matrix of movie pairs is cut up. ``shards`` has one entry per block of movies."""
+
+    block_movies: int
+    voter_chunks: int
+    shards: list[int]
+    tasks: int
+
+
+def _choose_tiling(movies: DataFrame, votes_per_task: int) -> _Tiling:
+    """Enough tiles to keep all cores busy, and enough shards to bound the votes of each task."""
+    cores = movies.sparkSession.sparkContext.defaultParallelism
+    block_movies = min(MAX_BLOCK_MOVIES, movies.count() // math.ceil(math.sqrt(4 * cores)) + 1)
+    totals = movies.groupBy(F.floor(F.col("movie_no") / block_movies)).agg(F.sum("votes"))
+    block_votes = [votes for _, votes in sorted(totals.collect())]
+
+    voter_chunks = sum(block_votes) // min(VOTES_PER_CHUNK, votes_per_task) + 1
+    shards = [votes // votes_per_task + 1 for votes in block_votes]
+    # Every block's votes go to one tile per block.
+    tasks = max(2 * cores, sum(block_votes) * len(block_votes) // votes_per_task)
+    return _Tiling(block_movies, voter_chunks, shards, tasks)
+
+
+def _pair_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFrame:
     """Sums over the common voters of movie pairs, as a blocked sparse matrix product.
 
     No row is made for a pair of one voter's movies. Movies are cut into blocks, and each tile of two
     blocks adds up packed votes in place, which spreads even the busiest voter over all tiles. A tile
     with too many votes, as around a blockbuster, is shared among tasks by voter.
     """
-    cores = votes.sparkSession.sparkContext.defaultParallelism
-    enough_blocks = math.ceil(math.sqrt(4 * cores))
-    block_movies = min(MAX_BLOCK_MOVIES, movies.count() // enough_blocks + 1)
-    block = F.floor(F.col("movie_no") / block_movies)
-    block_votes = dict(movies.groupBy(block).agg(F.sum("votes")).collect())
-    chunks = sum(block_votes.values()) // min(VOTES_PER_CHUNK, votes_per_task) + 1
-    block_shards = [block_votes[b] // votes_per_task + 1 for b in range(len(block_votes))]
-
-    def pack(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block_movies, shards = tiling.block_movies, tiling.shards
+
+    def pack(key: GroupKey, rows: Batches) -> Batches:
         yield from kernels.pack_strips(key[0].as_py(), pa.Table.from_batches(rows), block_movies)
 
-    def add_up(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(key: GroupKey, rows: Batches) -> Batches:
         left, right, _ = (part.as_py() for part in key)
-        sees_all_voters = block_shards[left] == block_shards[right] == 1
+        sees_all_voters = shards[left] == shards[right] == 1
         yield kernels.tile_moments((left, right), rows, block_movies, min_common if sees_all_voters else 1)
 
-    shards_of = F.lit(block_shards).cast("array<int>")
-    shards = F.greatest(shards_of[F.col("left_block")], shards_of[F.col("right_block")])
+    chunk = F.pmod(F.xxhash64("user_id"), F.lit(tiling.voter_chunks)).alias("chunk")
+    shards_of = F.lit(shards).cast("array<int>")
+    tile_shards = F.greatest(shards_of[F.col("left_block")], shards_of[F.col("right_block")])
     task_key = ["left_block", "right_block", "shard"]
-    tasks = sum(rank * count for rank, count in enumerate(sorted(block_shards), start=1))
     moments = (
-        votes.join(movies, "movie_id")
-        .select("user_id", "movie_no", "rating", F.pmod(F.xxhash64("user_id"), F.lit(chunks)).alias("chunk"))
+        votes.select("user_id", "movie_no", "rating", chunk)
         .groupBy("chunk")
         .applyInArrow(pack, kernels.STRIP_SCHEMA)
-        .withColumn("shard", F.pmod("chunk", shards))
-        .repartition(max(1, min(tasks, 4 * cores)), *task_key)
+        .withColumn("shard", F.pmod("chunk", tile_shards))
+        .repartition(tiling.tasks, *task_key)
         .groupBy(task_key)
         .applyInArrow(add_up, kernels.MOMENT_SCHEMA)
     )
-    if max(block_shards, default=1) == 1:
+    if max(shards, default=1) == 1:
         return moments
     return moments.groupBy("left_no", "right_no").agg(*(F.sum(m).alias(m) for m in kernels.MOMENTS))
 

@@ -16,8 +16,10 @@ DEFAULT_SETTINGS = {
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. ``settings`` and those of ``spark-submit`` beat the defaults."""
-    # The web page opens a port, which a batch command has no use for.
+    """Start or reuse a session. ``settings`` and those of ``spark-submit`` beat the defaults.
+
+    Spark's web page stays off unless ``settings`` turns it on, since it opens a port.
+    """
     settings = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName("cinetally").config(map=settings).getOrCreate()
     submitted = spark.sparkContext.getConf()

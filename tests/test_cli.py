@@ -56,7 +56,7 @@ def test_the_steps_run_as_separate_commands(spark, command, tmp_path, caplog):
     command("ingest", *store, "--votes", tmp_path / "live")
     assert "d3" in command("days", *store)
     command("refresh", *store, "--incremental", "--buckets", 2)
-    assert json.loads(command("query", *store, "--json")) == []
+    assert "no ratings have been published" in command("query", *store, status=2)
     command("publish", *store, "--lookup", lookup)
 
     assert "Stormlight" in command("query", *store, "lower(movie_title) LIKE 's%'")
@@ -67,8 +67,20 @@ def test_the_steps_run_as_separate_commands(spark, command, tmp_path, caplog):
 
 
 def test_mistakes_are_reported_without_a_traceback(command, tmp_path):
-    assert "unusable predicate" in command("query", "--store", tmp_path, "1=1 UNION SELECT 1", status=2)
-    assert "no folder" in command("load", "--store", tmp_path, "--votes", tmp_path / "typo", status=2)
+    store = ("--store", tmp_path)
+    assert "no folder" in command("load", *store, "--votes", tmp_path / "typo", status=2)
+    assert "does not exist" in command("publish", *store, "--lookup", tmp_path / "typo", status=2)
+    command("publish", *store)
+    assert json.loads(command("query", *store, "--json")) == []
+    assert "unusable predicate" in command("query", *store, "1=1 UNION SELECT 1", status=2)
+    assert "already exists" in command("query", *store, "--output", tmp_path, status=2)
+
+
+@pytest.mark.parametrize("option", [["--days", "2024("], ["--separator", "comma"]])
+def test_malformed_options_are_refused_before_spark_starts(capsys, option):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["load", "--store", "s", "--votes", "v", *option])
+    assert repr(option[1]) in capsys.readouterr().err
 
 
 def test_the_actor_rules_are_options(command, tmp_path):
