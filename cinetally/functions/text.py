@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,9 +32,18 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains(QUOTE), quote_aware).otherwise(plain)
 
 
+def unquote(field: Column) -> Column:
+    """Take off a field's double quotes, if it has them, turning doubled inner quotes into one."""
+    quoted = field.startswith(QUOTE) & field.endswith(QUOTE) & (F.length(field) > 1)
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(field)
+
+
 def clean_field(field: Column) -> Column:
-    """Trim a field and take off its double quotes, turning doubled inner quotes into one."""
-    trimmed = F.btrim(field, F.lit(PADDING))
-    quoted = trimmed.startswith(QUOTE) & trimmed.endswith(QUOTE) & (F.length(trimmed) > 1)
-    inner = F.substring(trimmed, 2, F.length(trimmed) - 2)
-    return F.when(quoted, F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))).otherwise(trimmed)
+    """Trim a field, then :func:`unquote` it."""
+    return unquote(F.btrim(field, F.lit(PADDING)))
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line is empty or all white space."""
+    return F.btrim(line, F.lit(string.whitespace)) == ""

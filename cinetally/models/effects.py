@@ -59,6 +59,8 @@ def fit_effects(
 
     is_hot = is_hot_key(centred, ["user_id"], hot_key_rows)
     hot = centred.where(is_hot)
+    if not hot.isEmpty():
+        hot = materialize(hot, "hot-votes")
     tasks = max(votes.sparkSession.sparkContext.defaultParallelism, size // VOTES_PER_TASK)
     by_user = centred.where(~is_hot).repartition(tasks, "user_id").sortWithinPartitions("user_id")
     own_votes = Window.partitionBy("user_id")

@@ -149,10 +149,10 @@ def audience_overlap(votes: DataFrame, min_voters: int = 10, min_overlap: float
 
     banded = audiences.select("movie_id", "voters", F.explode(bands_of("sample")).alias("band"))
     banded = materialize(banded, "bands")
-    shared = materialize(banded.groupBy("band").count().where(F.col("count") > 1), "shared-bands")
+    shared = materialize(_shared_bands(banded), "shared-bands")
     sizes = ("a.voters", "b.voters")
     candidates = (
-        match_candidates(banded.join(shared, "band"), "band", "movie_id", "count")
+        match_candidates(banded.join(shared, "band"), "band", "movie_id", "movies")
         .where(F.least(*sizes) >= min_overlap * F.greatest(*sizes))
         .select(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
         .distinct()
@@ -167,6 +167,18 @@ def audience_overlap(votes: DataFrame, min_voters: int = 10, min_overlap: float
     )
 
 
+def _shared_bands(banded: DataFrame) -> DataFrame:
+    """The bands that several ``movies`` share, one for each set of movies.
+
+    Copies of an audience share all their bands, and would otherwise be matched once for each.
+    """
+    bands = banded.groupBy("band").agg(
+        F.count("*").alias("movies"), F.bit_xor(F.xxhash64("movie_id")).alias("fingerprint")
+    )
+    distinct_sets = bands.where(F.col("movies") > 1).groupBy("movies", "fingerprint")
+    return distinct_sets.agg(F.min("band").alias("band")).select("band", "movies")
+
+
 def _audience_samples(votes: DataFrame, min_voters: int) -> DataFrame:
     """Each movie's ``voters``, its filled ``bins`` and the least voter hash of each as ``sample``."""
     voters = valid_votes(votes).select("movie_id", F.xxhash64("user_id").alias("voter")).distinct()

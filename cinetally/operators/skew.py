@@ -8,18 +8,19 @@ block edges or block totals on to a second step.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.numbers import floor_div
 
-HOT_KEY_ROWS = 200_000
-SAMPLED_ROWS_PER_HOT_KEY = 200
+HOT_KEY_ROWS = 20_000
+SAMPLED_ROWS_PER_HOT_KEY = 40
 MAX_HOT_KEYS = 10_000
 
-# A block spans 2**bits consecutive positions; about twelve days when they are epoch seconds.
-BLOCK_BITS = 20
+# A block spans 2**bits consecutive positions. In epoch seconds, the smaller is about twelve days.
+BLOCK_BITS = (20, 42)
 
 
 def join_splittable(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -62,24 +63,19 @@ def with_neighbours_blockwise(
     in far larger blocks, so no task sees more than a few million rows of a key. ``value`` must not
     be null.
     """
-    done = []
-    pending = rows.withColumns({"previous": F.lit(None), "next": F.lit(None)})
-    settled = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    for bits in (BLOCK_BITS, 2 * BLOCK_BITS + 2, None):
-        block = [] if bits is None else [F.shiftright(position, bits)]
+
+    def look_around(pending: DataFrame, *block: Column) -> DataFrame:
         window = Window.partitionBy(*keys, *block).orderBy(position)
-        pending = pending.withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(value).over(window)),
-                "next": F.coalesce("next", F.lead(value).over(window)),
-            }
-        )
-        if bits is not None:
-            done.append(pending.where(settled))
-            pending = pending.where(~settled)
-    for part in done:
-        pending = pending.unionByName(part)
-    return pending
+        found = {"previous": F.lag(value).over(window), "next": F.lead(value).over(window)}
+        return pending.withColumns({side: F.coalesce(side, found[side]) for side in found})
+
+    settled = F.isnotnull("previous") & F.isnotnull("next")
+    done, pending = [], rows.withColumns({"previous": F.lit(None), "next": F.lit(None)})
+    for bits in BLOCK_BITS:
+        linked = look_around(pending, F.shiftright(position, bits))
+        done.append(linked.where(settled))
+        pending = linked.where(~settled)
+    return reduce(DataFrame.unionByName, done, look_around(pending))
 
 
 def with_running_total(

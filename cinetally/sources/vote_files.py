@@ -7,6 +7,7 @@ should come as many of them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.numbers import parse_decimal, parse_integer
-from cinetally.functions.text import QUOTE, clean_field, last_number, split_fields
+from cinetally.functions.text import clean_field, is_blank, last_number, split_fields, unquote
 from cinetally.schemas import VOTE_COLUMNS, VOTE_SCHEMA
 from cinetally.sources.filesystem import Folder, literal_path
 from cinetally.sources.watch import file_watcher
@@ -43,17 +44,22 @@ def read_votes_leniently(
 ) -> DataFrame:
     """Every non-blank line as a vote with its ``day_label``; unreadable fields become null.
 
-    ``within`` is a glob below ``votes_root`` and can name one day or one file. Nothing is trimmed.
+    ``within`` is a glob below ``votes_root`` and can name one day or one file. Extra fields are
+    ignored. Ids keep their spaces, a rating may be padded or NaN, and a padded time is unreadable.
+    Spark's CSV reader would do much the same, but one line with very many fields fails it.
     """
     root = Folder(spark, votes_root)
-    votes = spark.read.schema(VOTE_SCHEMA).csv(
-        f"{literal_path(root.path)}/{within}",
-        sep=separator,
-        escape=QUOTE,
-        mode="PERMISSIVE",
-        recursiveFileLookup=True,
+    text = spark.read.text(f"{literal_path(root.path)}/{within}", recursiveFileLookup=True)
+    line = F.col("line_text")
+    lines = _with_origin(text, root).where(~is_blank(line))
+    user, movie, rating, ts = (unquote(F.get("fields", i)) for i in range(len(VOTE_COLUMNS)))
+    return lines.withColumn("fields", split_fields(line, separator)).select(
+        F.nullif(user, F.lit("")).alias("user_id"),
+        F.nullif(movie, F.lit("")).alias("movie_id"),
+        F.when(F.trim(rating) == "NaN", math.nan).otherwise(parse_decimal(rating)).alias("rating"),
+        F.when(~ts.contains(" "), parse_integer(ts)).alias("ts"),
+        "day_label",
     )
-    return votes.withColumn("day_label", root.source_name(1))
 
 
 def read_vote_lines(
@@ -103,7 +109,7 @@ def parse_vote_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
         "rating": parse_decimal(F.col("rating_text")),
         "ts": parse_integer(F.col("ts_text")),
     }
-    wrong_shape = F.when(line.rlike(r"\A\s*+\z"), "blank").otherwise("field_count")
+    wrong_shape = F.when(is_blank(line), "blank").otherwise("field_count")
     reason = (
         F.when(F.size(fields) != len(VOTE_COLUMNS), wrong_shape)
         .when(F.least(*texts) == "", "empty_field")

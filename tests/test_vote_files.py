@@ -82,6 +82,12 @@ def test_lenient_reading_nulls_only_the_bad_fields(spark, tmp_path):
     assert_rows(one_file.select("day_label"), [("d2",), ("d2",)])
 
 
+def test_a_line_with_a_huge_number_of_fields_fails_neither_reader(spark, tmp_path):
+    write_lines(tmp_path / "d/a.csv", "u,m,1.0,1" + ",x" * 30_000, "v,m,2.0,2")
+    assert_rows(read_votes(spark, tmp_path), [("v", "m", 2.0, 2, "d")])
+    assert_rows(read_votes_leniently(spark, tmp_path), [("u", "m", 1.0, 1, "d"), ("v", "m", 2.0, 2, "d")])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
     lines = [str(number) if number % 7 else "" for number in range(1, 3_001)]
     write_lines(tmp_path / "d/partition4/a.csv", *lines)
