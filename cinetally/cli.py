@@ -138,7 +138,7 @@ def reports() -> dict[str, Report]:
     }
 
 
-def build_parser() -> ArgumentParser:
+def _shared_options() -> tuple[ArgumentParser, ...]:
     store, votes, days, refresh, output, query = (ArgumentParser(add_help=False) for _ in range(6))
     store.add_argument("--store", required=True, help="folder of the job's tables")
     votes.add_argument("--votes", required=True, help="folder with one subfolder per day")
@@ -151,7 +151,12 @@ def build_parser() -> ArgumentParser:
     output.add_argument("--explain", action="store_true", help="print the plan first")
     query.add_argument("predicate", nargs="?", default="true", help="one SQL expression")
     query.add_argument("--json", action="store_true", help="give all rows as one JSON array")
+    return store, votes, days, refresh, output, query
+
 
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. Each sets ``handler`` to the function that runs it."""
+    store, votes, days, refresh, output, query = _shared_options()
     parser = ArgumentParser(prog="cinetally", description=__doc__)
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting as NAME=VALUE"

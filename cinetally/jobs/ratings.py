@@ -60,10 +60,10 @@ class RatingsJob:
             if self.ratings.averages.notes().get("history_version") != version:
                 self.ratings.store(self._averages(version), history_version=version)
 
-    def publish(self, lookup: DataFrame | None = None) -> DataFrame:
+    def publish(self, lookup: DataFrame | None = None, cache: bool = False) -> DataFrame:
         """Show the refreshed averages to queries, with ``lookup`` or else the last one."""
         with self.stopwatch.measure("publish"):
-            return self.ratings.publish(lookup)
+            return self.ratings.publish(lookup, cache)
 
     def query(self, predicate: str) -> DataFrame:
         """The published ratings that satisfy a SQL predicate, best-rated first."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.skew import HOT_KEY_ROWS, is_hot_key
 from cinetally.operators.votes import movie_averages
 from cinetally.schemas import VOTE_KEY
+from cinetally.session import task_slots
 from cinetally.store.scratch import cached, materialize
 
 VOTES_PER_TASK = 10_000_000
@@ -61,7 +62,7 @@ def fit_effects(
     hot = centred.where(is_hot)
     if not hot.isEmpty():
         hot = materialize(hot, "hot-votes")
-    tasks = max(votes.sparkSession.sparkContext.defaultParallelism, size // VOTES_PER_TASK)
+    tasks = max(task_slots(votes.sparkSession), size // VOTES_PER_TASK)
     by_user = centred.where(~is_hot).repartition(tasks, "user_id").sortWithinPartitions("user_id")
     own_votes = Window.partitionBy("user_id")
     in_place = beyond_movie.over(own_votes) / (F.count("*").over(own_votes) + damping)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinetally.models.effects import Effects, fit_effects
 from cinetally.operators.ranking import number_rows
+from cinetally.session import task_slots
 from cinetally.store.scratch import materialize
 from cinetally.store.table import no_rows
 
@@ -80,7 +81,7 @@ def _factorize(training: DataFrame, als: ALS) -> tuple[DataFrame, DataFrame]:
     if size == 0:
         nothing = no_rows(spark, "id int, features array<float>")
         return nothing, nothing
-    blocks = min(size // MIN_BLOCK_VOTES + 1, spark.sparkContext.defaultParallelism)
+    blocks = min(size // MIN_BLOCK_VOTES + 1, task_slots(spark))
     model = als.setNumBlocks(max(blocks, size // MAX_BLOCK_VOTES)).fit(training)
     return model.userFactors, model.itemFactors
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.session import task_slots
+
 TILE_MEMBERS = 512
 
 
@@ -25,7 +27,7 @@ def match_candidates(
     )
     tile = [key, "tile_row", "tile_column"]
     # A fixed task count, because adaptive execution would size the tasks by their small input.
-    tasks = 2 * members.sparkSession.sparkContext.defaultParallelism
+    tasks = 2 * task_slots(members.sparkSession)
     left = spread.toDF(key, "a", "tile_row", "tile_column").repartition(tasks, *tile)
     right = spread.toDF(key, "b", "tile_column", "tile_row").repartition(tasks, *tile)
     matched = left.join(right.hint("merge"), tile)

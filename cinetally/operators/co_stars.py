@@ -61,26 +61,8 @@ def actor_centrality(
     Scores travel from actors to their groups and back, so an iteration is linear in the credits.
     Both joins are salted: a hot actor or film is spread over shards of ``links_per_shard`` links.
     """
-    groups = materialize(_weighted_groups(_with_cast_sizes(leads)), "groups")
-    actors = materialize(_actor_totals(groups).where(F.col("co_stars") > 0), "actors")
-    # The total of a group includes the actor's own share. A group of one takes that out again.
-    selves = actors.select(
-        "id",
-        F.concat(F.lit("self "), "id").alias("group"),
-        F.lit(1).alias("group_size"),
-        (-F.col("total_weight")).alias("weight"),
-    )
-    actors = actors.select("id", "co_stars", _shards("groups", links_per_shard).alias("id_shards"))
-    links = (
-        groups.unionByName(selves)
-        .join(actors, "id")
-        .withColumn("group_shards", _shards("group_size", links_per_shard))
-        .withColumn("id_salt", F.pmod(F.hash("group"), "id_shards"))
-        .withColumn("group_salt", F.pmod(F.hash("id"), "group_shards"))
-    )
-    links = materialize(links, "links")
-
-    scores = actors.withColumn("score", F.lit(1.0))
+    links = materialize(_salted_links(_with_cast_sizes(leads), links_per_shard), "links")
+    scores = links.select("id", "co_stars", "id_shards").distinct().withColumn("score", F.lit(1.0))
     for iteration in range(1, iterations + 1):
         share = (F.col("score") / F.col("co_stars")).alias("share")
         totals = (
@@ -158,12 +140,28 @@ def _actor_totals(groups: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(leads: DataFrame) -> DataFrame:
-    return leads.select(F.col("movie_id").alias("group"), F.col("id").alias("member"))
+def _salted_links(leads: DataFrame, links_per_shard: int) -> DataFrame:
+    """Each connected actor's weighted groups, with the shard of the actor and of the group."""
+    groups = materialize(_weighted_groups(leads), "groups")
+    actors = _actor_totals(groups).where(F.col("co_stars") > 0)
+    # The total of a group includes the actor's own share. A group of one takes that out again.
+    selves = actors.select(
+        "id",
+        F.concat(F.lit("self "), "id").alias("group"),
+        F.lit(1).alias("group_size"),
+        (-F.col("total_weight")).alias("weight"),
+    )
+    return (
+        join_splittable(groups.unionByName(selves), actors, "id")
+        .withColumn("id_shards", F.ceil(F.col("groups") / links_per_shard))
+        .withColumn("group_shards", F.ceil(F.col("group_size") / links_per_shard))
+        .withColumn("id_salt", F.pmod(F.hash("group"), "id_shards"))
+        .withColumn("group_salt", F.pmod(F.hash("id"), "group_shards"))
+    )
 
 
-def _shards(links: str, links_per_shard: int) -> Column:
-    return F.ceil(F.col(links) / links_per_shard).cast("int")
+def _memberships(leads: DataFrame) -> DataFrame:
+    return leads.select(F.col("movie_id").alias("group"), F.col("id").alias("member"))
 
 
 def _each_salt(key: str) -> Column:

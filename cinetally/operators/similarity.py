@@ -12,6 +12,7 @@ from cinetally.operators import kernels
 from cinetally.operators.candidates import match_candidates
 from cinetally.operators.ranking import number_rows, top_k_per_group
 from cinetally.operators.votes import valid_votes
+from cinetally.session import task_slots
 from cinetally.store.scratch import materialize
 
 GroupKey = tuple[pa.Scalar, ...]
@@ -79,7 +80,7 @@ class _Tiling:
 
 def _choose_tiling(movies: DataFrame, votes_per_task: int) -> _Tiling:
     """Enough tiles to keep all cores busy, and enough shards to bound the votes of each task."""
-    cores = movies.sparkSession.sparkContext.defaultParallelism
+    cores = task_slots(movies.sparkSession)
     block_movies = min(MAX_BLOCK_MOVIES, movies.count() // math.ceil(math.sqrt(4 * cores)) + 1)
     totals = movies.groupBy(F.floor(F.col("movie_no") / block_movies)).agg(F.sum("votes"))
     block_votes = [votes for _, votes in sorted(totals.collect())]

@@ -1,7 +1,8 @@
-"""Session defaults for the command line. The library itself works with any session."""
+"""Facts about a session, and defaults for the command line. The library works with any session."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,18 @@ DEFAULT_SETTINGS = {
     # Runtimes are text. A predicate such as movie_runtime > 120 should skip "n/a", not fail on it.
     "spark.sql.ansi.enabled": "false",
 }
+MIN_CLUSTER_TASKS = 200
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to spread work over. A cluster may not have started its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.session import task_slots
 from cinetally.sources.filesystem import unique_name
 from cinetally.store.commits import ConcurrentUpdateError, State
 from cinetally.store.scratch import cached
@@ -20,7 +21,7 @@ class KeyedTable(VersionedTable):
 
     A key's newest layer holds its row. All layers share the bucketing, so finding that row and
     joining on the keys need no shuffle of the table, and since a layer has one row per key no bucket
-    is hot. ``buckets`` is fixed by the first write and defaults to the number of cores; aim at a
+    is hot. ``buckets`` is fixed by the first write and defaults to one per task slot; aim at a
     few hundred megabytes each. More than ``max_layers`` layers are folded together.
 
     One writer at a time: a second one gets :class:`ConcurrentUpdateError`.
@@ -40,7 +41,7 @@ class KeyedTable(VersionedTable):
         self._keys = list(keys)
         self._max_layers = max_layers
         stored_buckets = self._log.state().get("buckets")
-        self._buckets = stored_buckets or buckets or spark.sparkContext.defaultParallelism
+        self._buckets = stored_buckets or buckets or task_slots(spark)
         identity = f"{self._folder.path} {schema} {self._keys} {self._buckets}"
         self._name = f"cinetally_{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
         self._registered: set[str] = set()
@@ -142,7 +143,8 @@ class KeyedTable(VersionedTable):
     def _write_layer(self, rows: DataFrame) -> list[str]:
         """Write a layer that sorts after all earlier ones. Returns its name, unless it is empty."""
         layer = f"{self.version() + 1:012d}-{unique_name()}"
-        rows.select(*self._empty.columns, "is_deleted", F.lit(layer)).write.insertInto(self._name)
+        insert = f"INSERT INTO {self._name} PARTITION (layer = '{layer}') SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(insert, rows=rows.select(*self._empty.columns, "is_deleted"))
         self._registered.add(layer)
         return [layer] if self._folder.exists(f"layer={layer}") else []
 

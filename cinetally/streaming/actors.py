@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinetally.operators.actors import budget_measures
 from cinetally.operators.credits import CREDIT_KEY, DEFAULT_RULES, RankingRules, eligible_credits
 from cinetally.operators.films import film_budgets
+from cinetally.operators.skew import join_splittable
 from cinetally.store.keyed_table import KeyedTable
 from cinetally.store.scratch import materialize
 from cinetally.streaming.base import StreamJob
@@ -43,8 +44,8 @@ class ActorBudgetStream(StreamJob):
 
         seen, version = self._stats.notes().get("credits_version", 0), self._credits.version()
         touched = self._credits.changes(seen, version).select("id").distinct()
-        careers = self._credits.read(version).groupBy("id").agg(*budget_measures())
-        stats = careers.where(self._rules.has_enough_movies()).join(touched, "id")
+        careers = join_splittable(self._credits.read(version), touched, "id")
+        stats = careers.groupBy("id").agg(*budget_measures()).where(self._rules.has_enough_movies())
         self._stats.upsert(stats, credits_version=version)
 
     def read(self) -> DataFrame:
@@ -52,7 +53,7 @@ class ActorBudgetStream(StreamJob):
 
 
 def _better_billed(matched: DataFrame) -> DataFrame:
-    # Swapping the genders ranks the greater one first, and a null one last.
-    new = F.struct(F.col("billing_order").alias("order"), F.col("stored.gender").alias("gender"))
-    old = F.struct(F.col("stored.billing_order").alias("order"), F.col("gender"))
-    return matched.where(F.isnull("stored") | (new < old))
+    order, stored_order = F.col("billing_order"), F.col("stored.billing_order")
+    greater_gender = F.coalesce(F.col("gender") > F.col("stored.gender"), F.isnotnull("gender"))
+    wins = (order < stored_order) | ((order == stored_order) & greater_gender)
+    return matched.where(F.isnull("stored") | wins)

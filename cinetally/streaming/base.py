@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cinetally.session import task_slots
+
 # Without a watermark, state grows with the history, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,7 +62,7 @@ class StreamJob(ABC):
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings just while a stream starts, which is when it copies them."""
     # State partitions are fixed at the first start and never coalesced, so match them to the cores.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
     defaults = STATE_SETTINGS | partitions
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:

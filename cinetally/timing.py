@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -17,10 +18,10 @@ class StepTime(NamedTuple):
 
 
 class Stopwatch:
-    """Logs how long each finished step took and keeps the times in ``steps``."""
+    """Logs how long each finished step took and keeps the last thousand times in ``steps``."""
 
     def __init__(self) -> None:
-        self.steps: list[StepTime] = []
+        self.steps: deque[StepTime] = deque(maxlen=1_000)
 
     @contextmanager
     def measure(self, step: str) -> Iterator[None]:

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.session import task_slots
 from cinetally.store import day_table
 from cinetally.store.commits import CommitLog, ConcurrentUpdateError
 from cinetally.store.day_table import DayTable
@@ -138,6 +139,21 @@ def test_a_keyed_table_reopens_from_its_files_and_reads_without_a_shuffle(spark,
     assert "Exchange" not in plan_of(reopened.read())
 
 
+def test_a_large_merge_shuffles_only_the_incoming_rows(spark, configure, tmp_path):
+    configure("autoBroadcastJoinThreshold", -1)
+    table = KeyedTable(spark, tmp_path, KEYED, ["key"], buckets=3)
+    table.upsert(frame(spark, KEYED, [("a", 1), ("b", 2)]))
+
+    def add_up(matched):
+        # Spark turns the bucketed scan off wherever it would shuffle the table anyway.
+        assert "Bucketed: true" in plan_of(matched)
+        return matched.withColumn("value", F.col("value") + F.zeroifnull("stored.value"))
+
+    for _ in range(2):
+        table.merge(frame(spark, KEYED, [("a", 10), ("c", 5)]), add_up)
+    assert_rows(table.read(), [("a", 21), ("b", 2), ("c", 10)])
+
+
 def test_a_merge_on_outdated_rows_is_refused(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, KEYED, ["key"], buckets=2)
 
@@ -163,7 +179,16 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert materialize(spark.range(3), "test").count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.fixture
+def starting_cluster():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+def test_a_cluster_must_name_its_shared_folder(starting_cluster):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(starting_cluster)
+
+
+def test_a_cluster_is_not_sized_by_its_first_executors(starting_cluster):
+    assert task_slots(starting_cluster) == 200
