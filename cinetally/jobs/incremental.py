@@ -50,13 +50,13 @@ class LatestVotes(KeyedTable):
 
     def compared_with(self, version: int) -> DataFrame:
         """The current votes, each ``inserted``, ``updated`` or ``unchanged`` since ``version``."""
-        then = self.read(version).select(*VOTE_KEY, vote_order().alias("then"))
+        earlier = self.read(version).select(*VOTE_KEY, vote_order().alias("earlier"))
         action = (
-            F.when(F.isnull("then"), "inserted")
-            .when(F.col("then") != vote_order(), "updated")
+            F.when(F.isnull("earlier"), "inserted")
+            .when(F.col("earlier") != vote_order(), "updated")
             .otherwise("unchanged")
         )
-        compared = self.read().join(then, VOTE_KEY, "left")
+        compared = self.read().join(earlier, VOTE_KEY, "left")
         return compared.select("movie_id", "user_id", "rating", "ts", action.alias("merge_action"))
 
 

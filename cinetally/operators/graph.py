@@ -26,7 +26,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     anchors = memberships.groupBy("group").agg(F.min("member").alias("anchor"))
     anchored = join_splittable(memberships, anchors, "group")
     edges = materialize(_edges(anchored.select("member", "anchor")), "edges")
-    merges = []
+    # Each entry renames nodes to labels. The first keeps every member, even one without neighbours.
+    merges = [memberships.select("member", "member").toDF("node", "label").distinct()]
     while not edges.isEmpty():
         merged = materialize(_pick_representatives(edges), "representatives")
         merges.append(merged)
@@ -34,10 +35,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         edges = materialize(_edges(moved.select("new_a", "new_b")).distinct(), "edges")
 
     # Composing from the last pass backwards keeps every join as small as that pass was.
-    nodes = memberships.select(F.col("member").alias("node")).distinct()
-    *earlier, labels = [nodes.withColumn("label", F.col("node")), *merges]
-    for merged in reversed(earlier):
-        relabelled = merged.join(labels.toDF("label", "final"), "label", "left")
+    labels = merges.pop()
+    while merges:
+        relabelled = merges.pop().join(labels.toDF("label", "final"), "label", "left")
         labels = relabelled.select("node", F.coalesce("final", "label").alias("label"))
     labels = materialize(labels, "labels")
     summary = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))

@@ -15,6 +15,8 @@ from cinetally.store.commits import ConcurrentUpdateError, State
 from cinetally.store.scratch import cached
 from cinetally.store.table import VersionedTable, no_rows
 
+MAX_HASHED_KEYS_PER_BUCKET = 1_000_000
+
 
 class KeyedTable(VersionedTable):
     """A Spark table bucketed by ``keys``, with one partition, or layer, per upsert.
@@ -87,9 +89,12 @@ class KeyedTable(VersionedTable):
             self._add_layer(before, resolve(matched), delete_where, notes)
             return
         with cached(self._by_bucket(incoming)) as incoming:
-            current = self._live_rows(before["layers"], incoming.select(self._keys))
+            # Hashing a bucket's incoming keys saves sorting the whole table, as long as they fit.
+            fits = incoming.count() <= self._buckets * MAX_HASHED_KEYS_PER_BUCKET
+            strategy = "shuffle_hash" if fits else "merge"
+            current = self._live_rows(before["layers"], incoming.select(self._keys).hint(strategy))
             stored = current.select(*self._keys, F.struct(*current.columns).alias("stored"))
-            matched = incoming.join(stored, self._keys, "left")
+            matched = incoming.join(stored.hint(strategy), self._keys, "left")
             self._add_layer(before, resolve(matched), delete_where, notes)
 
     def _add_layer(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetally.session import task_slots
-from cinetally.store import day_table
+from cinetally.store import day_table, keyed_table
 from cinetally.store.commits import CommitLog, ConcurrentUpdateError
 from cinetally.store.day_table import DayTable
 from cinetally.store.keyed_table import KeyedTable
@@ -139,14 +139,15 @@ def test_a_keyed_table_reopens_from_its_files_and_reads_without_a_shuffle(spark,
     assert "Exchange" not in plan_of(reopened.read())
 
 
-def test_a_large_merge_shuffles_only_the_incoming_rows(spark, configure, tmp_path):
-    configure("autoBroadcastJoinThreshold", -1)
+@pytest.mark.parametrize(("max_hashed", "join"), [(10, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_a_merge_shuffles_only_the_incoming_rows(spark, tmp_path, monkeypatch, max_hashed, join):
+    monkeypatch.setattr(keyed_table, "MAX_HASHED_KEYS_PER_BUCKET", max_hashed)
     table = KeyedTable(spark, tmp_path, KEYED, ["key"], buckets=3)
     table.upsert(frame(spark, KEYED, [("a", 1), ("b", 2)]))
 
     def add_up(matched):
         # Spark turns the bucketed scan off wherever it would shuffle the table anyway.
-        assert "Bucketed: true" in plan_of(matched)
+        assert "Bucketed: true" in plan_of(matched) and join in plan_of(matched)
         return matched.withColumn("value", F.col("value") + F.zeroifnull("stored.value"))
 
     for _ in range(2):
