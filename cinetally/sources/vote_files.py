@@ -53,13 +53,13 @@ def read_votes_leniently(
     line = F.col("line_text")
     lines = _with_origin(text, root).where(~is_blank(line))
     user, movie, rating, ts = (unquote(F.get("fields", i)) for i in range(len(VOTE_COLUMNS)))
-    return lines.withColumn("fields", split_fields(line, separator)).select(
+    vote = _evaluated_once(
         F.nullif(user, F.lit("")).alias("user_id"),
         F.nullif(movie, F.lit("")).alias("movie_id"),
         F.when(F.trim(rating) == "NaN", math.nan).otherwise(parse_decimal(rating)).alias("rating"),
         F.when(~ts.contains(" "), parse_integer(ts)).alias("ts"),
-        "day_label",
     )
+    return lines.withColumn("fields", split_fields(line, separator)).select(vote, "day_label")
 
 
 def read_vote_lines(
@@ -121,10 +121,7 @@ def parse_vote_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
         .withColumns(texts)
         .withColumns(values)
     )
-    # Catalyst copies a projection's expressions into any filter that it pushes below it, which would
-    # split each line dozens of times. It does not push filters through a generator.
-    outcome = F.array(F.struct(*VOTE_COLUMNS, reason.alias("reason")))
-    return parsed.select(*lines.columns, F.inline(outcome))
+    return parsed.select(*lines.columns, _evaluated_once(*VOTE_COLUMNS, reason.alias("reason")))
 
 
 def accepted_votes(lines: DataFrame, separator: str = ",") -> DataFrame:
@@ -139,6 +136,15 @@ def rejected_lines(lines: DataFrame, separator: str = ",") -> DataFrame:
     return rejected.select(*lines.columns, "reason")
 
 
+def _evaluated_once(*columns: Column | str) -> Column:
+    """The same columns, behind a generator.
+
+    Catalyst copies a projection's expressions into any filter that it pushes below it, which would
+    split each line dozens of times. It does not push filters through a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _read_text(spark: SparkSession, votes_root: str, days: Sequence[str] | None) -> DataFrame:
     root = Folder(spark, votes_root)
     days = list_days(spark, votes_root) if days is None else days

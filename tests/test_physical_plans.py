@@ -5,9 +5,11 @@ import re
 import pytest
 
 from cinetally.jobs.history import VoteHistory
-from cinetally.operators.votes import select_days
+from cinetally.operators.votes import select_days, valid_votes
 from cinetally.plans import actors, audience, estimates, quality, ratings, storage
 from cinetally.sources.tables import read_table
+from cinetally.sources.vote_files import read_votes, read_votes_leniently
+from tests.builders import write_lines
 from tests.compare import plan_of
 
 
@@ -37,8 +39,10 @@ def test_a_day_pattern_prunes_the_stored_history(spark, odd_tables, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*RLIKE", plan_of(select_days(history.read(), ".*5")))
 
 
-def test_each_line_is_split_in_one_place(spark, sample_tables):
-    assert plan_of(quality.drop_malformed_votes(spark, sample_tables)).count("split(") == 1
+@pytest.mark.parametrize("read", [read_votes, read_votes_leniently])
+def test_each_line_is_split_in_one_place_despite_later_filters(spark, tmp_path, read):
+    write_lines(tmp_path / "d/a.csv", "u,m,4.0,1")
+    assert plan_of(valid_votes(read(spark, tmp_path))).count("split(") == 1
 
 
 @pytest.mark.parametrize(
