@@ -19,30 +19,42 @@ from cinetally.store.scratch import materialize, scratch_path
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with the least member of its ``component`` and that component's ``size``.
 
-    Each pass contracts the graph by renaming every node after the neighbour with the least hash
-    (after Bögeholz, Brand and Todor, 2020). A hub absorbs its neighbours in two passes, and even a
-    long chain takes only a logarithmic number. ``memberships`` is read several times.
+    ``memberships`` is read several times.
     """
     anchors = memberships.groupBy("group").agg(F.min("member").alias("anchor"))
     anchored = join_splittable(memberships, anchors, "group")
-    edges = materialize(_edges(anchored.select("member", "anchor")), "edges")
-    # Each entry renames nodes to labels. The first keeps every member, even one without neighbours.
-    merges = [memberships.select("member", "member").toDF("node", "label").distinct()]
+    linked = component_labels(anchored.select("member", "anchor")).toDF("member", "component")
+    members = memberships.select("member").distinct().join(linked, "member", "left")
+    labels = materialize(members.withColumn("component", F.coalesce("component", "member")), "components")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return join_splittable(labels, sizes, "component").select("member", "component", "size")
+
+
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` that a pair links with another, and as its ``label`` the least node it can reach.
+
+    Each pass contracts the graph by renaming every node after the neighbour with the least hash
+    (after Bögeholz, Brand and Todor, 2020). A hub absorbs its neighbours in two passes, and even a
+    long chain takes only a logarithmic number.
+    """
+    edges = materialize(_edges(pairs), "edges")
+    merges = []
     while not edges.isEmpty():
         merged = materialize(_pick_representatives(edges), "representatives")
         merges.append(merged)
         moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
         edges = materialize(_edges(moved.select("new_a", "new_b")).distinct(), "edges")
+    if not merges:
+        return edges.toDF("node", "label")
 
     # Composing from the last pass backwards keeps every join as small as that pass was.
     labels = merges.pop()
     while merges:
         relabelled = merges.pop().join(labels.toDF("label", "final"), "label", "left")
         labels = relabelled.select("node", F.coalesce("final", "label").alias("label"))
-    labels = materialize(labels, "labels")
-    summary = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    named = join_splittable(labels, summary, "label")
-    return named.select(F.col("node").alias("member"), "component", "size")
+    least = labels.groupBy("label").agg(F.min("node").alias("least"))
+    named = join_splittable(labels, least, "label").select("node", F.col("least").alias("label"))
+    return materialize(named, "labels")
 
 
 def distances_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,17 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Other threads see it, so it must not affect results."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and those of ``spark-submit`` beat the defaults.
 

@@ -4,28 +4,40 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.session import is_local
+from cinetally.session import is_local, setting
 from cinetally.sources.filesystem import TemporaryFolder, literal_path, unique_name
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_steps_folder: ContextVar[TemporaryFolder | None] = ContextVar("steps_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder that all executors share.
+
+    Only a session on a single machine may leave it unset. It then gets a temporary folder that is
+    removed when Python exits.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cinetally-"))
-    return context.getCheckpointDir()
+    return f"file:{_single_machine_folder().name}"
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="cinetally-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -35,7 +47,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
         key = (spark.sparkContext.applicationId, parent)
         if key not in _application_folders:
             _application_folders[key] = TemporaryFolder(spark, parent, "cinetally")
-        return _application_folders[key].child(f"{purpose}-{unique_name()}")
+        return (_steps_folder.get() or _application_folders[key]).child(f"{purpose}-{unique_name()}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -44,10 +56,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage and survives the loss of executors. It also tells Spark the true size, so
     that a small result is broadcast in a later join before the other side is shuffled for nothing.
     """
-    spark = rows.sparkSession
+    return _write_and_reread(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``steps`` returns, and free the scratch tables and shuffles it made on the way."""
     path = scratch_path(spark, purpose)
+    folder = TemporaryFolder(spark, shared_folder(spark), f"cinetally-{purpose}")
+    outer = _steps_folder.set(folder)
+    try:
+        with setting(spark, DROP_SHUFFLE_FILES, "true"):
+            return _write_and_reread(steps(), path)
+    finally:
+        _steps_folder.reset(outer)
+        folder.remove()
+
+
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
 @contextmanager
