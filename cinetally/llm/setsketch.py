@@ -9,6 +9,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +65,15 @@ class SetSketch:
         """The maximum-likelihood similarity of pairs of non-empty sets whose ``sizes`` are two rows."""
         return self._likeliest(_compare(left, right), sizes)
 
-    def may_reach(self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
-        """A likelihood-ratio test of ``similarity`` against the estimate."""
+    def may_reach(
+        self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float
+    ) -> np.ndarray:
+        """A likelihood-ratio test of ``similarity`` against the estimate, where the sizes allow it at all."""
         counts = _compare(left, right)
         estimate = self._likeliest(counts, sizes)
-        ratio = self._log_likelihood(similarity, counts, sizes) - self._log_likelihood(estimate, counts, sizes)
-        return (estimate >= similarity) | (ratio >= math.log(MISS_PROBABILITY))
+        tested, best = (self._log_likelihood(value, counts, sizes) for value in (similarity, estimate))
+        possible = sizes.min(axis=0) / sizes.max(axis=0) >= similarity
+        return possible & ((estimate >= similarity) | (tested - best >= math.log(MISS_PROBABILITY)))
 
     def _likeliest(self, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A ternary search, since the log-likelihood is concave."""
@@ -80,7 +84,7 @@ class SetSketch:
             low, high = np.where(rises, lower, low), np.where(rises, high, upper)
         return (low + high) / 2
 
-    def _log_likelihood(self, similarity: np.ndarray | float, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _log_likelihood(self, similarity: ArrayLike, counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         own_share = (sizes - sizes[::-1] * similarity) / sizes.sum(axis=0)
         greater = -np.log1p(-own_share * (self.base - 1) / self.base) / math.log(self.base)
         chances = np.vstack([greater, 1 - greater.sum(axis=0)])
