@@ -34,7 +34,7 @@ class ChatTemplate:
         return (self.start, self.separator, self.end, *self.reserved)
 
     def escape(self, text: Column) -> Column:
-        openings = "|".join(f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
+        openings = "|".join(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
         return F.regexp_replace(text, rf"\\|{openings}", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
@@ -52,11 +52,17 @@ class ChatTemplate:
 
     def trained_text(self, formatted: Column, loss_spans: Column) -> Column:
         """The original text under the loss mask, end to end."""
-        spans = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
+
+        def covered(span: Column) -> Column:
+            return F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
+
+        spans = F.transform(loss_spans, covered)
         return self.unescape(F.array_join(spans, ""))
 
 
-def format_reply_trees(messages: DataFrame, per_tree: int = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, per_tree: int = 1, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """One conversation for each branch that :func:`best_branches` chooses, which also settles odd trees.
 
     A row has the ``tree_id``, ``branch``, ``leaf_id`` and ``branch_score``, the ``formatted`` text, and the
@@ -64,11 +70,14 @@ def format_reply_trees(messages: DataFrame, per_tree: int = 1, template: ChatTem
     Null roles and texts are empty. No task holds more of a tree than one branch.
     """
     heading = F.concat(F.lit(template.start), template.escape(text_of("role")), F.lit(template.separator))
-    turns = best_branches(messages, per_tree).withColumns({"heading": heading, "text": template.escape(text_of())})
+    parts = {"heading": heading, "text": template.escape(text_of())}
+    turns = best_branches(messages, per_tree).withColumns(parts)
 
     branch = ["tree_id", "branch"]
     turn_chars = F.length("heading") + F.length("text") + len(template.end)
-    end = F.sum(turn_chars).over(Window.partitionBy(*branch).orderBy("position")).cast("int") - len(template.end)
+    so_far = Window.partitionBy(*branch).orderBy("position")
+    end = F.sum(turn_chars).over(so_far).cast("int") - len(template.end)
+    is_trained = F.col("role") == template.trained_role
     span = F.struct((F.col("end") - F.length("text")).alias("start"), "end")
     in_order = F.struct("position", F.concat("heading", "text", F.lit(template.end)).alias("turn"))
     return (
@@ -76,6 +85,6 @@ def format_reply_trees(messages: DataFrame, per_tree: int = 1, template: ChatTem
         .groupBy(*branch, "leaf_id", "branch_score")
         .agg(
             F.array_join(F.sort_array(F.collect_list(in_order))["turn"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(F.when(is_trained, span))).alias("loss_spans"),
         )
     )

@@ -5,8 +5,6 @@ bounds its overlap with any other, and usually rules it out without a single com
 positional filtering: Xiao et al., 2008). Only what is left is compared, in tiles that emit no pairs.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,6 +19,7 @@ from cinetally.store.scratch import materialize
 BLOCK_SHINGLES = 1 << 18
 LEAST_WEIGHT = 1 << 9
 SHINGLES_AT_ONCE = 1 << 12
+TILE_KEY = ["crowd", "left_block", "right_block"]
 
 
 def links_between_classes(sets: DataFrame, percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
@@ -32,9 +31,9 @@ def links_between_classes(sets: DataFrame, percent: int, block_shingles: int = B
     if suspects.isEmpty():
         return suspects
     crowds = sets.join(component_labels(suspects).toDF("doc_id", "crowd"), "doc_id")
-    tiles = _tiles(materialize(crowds, "crowds"), block_shingles).groupBy("crowd", "left_block", "right_block")
-    compare = partial(_compare_tile, percent)
-    return materialize(tiles.applyInArrow(lambda tile: compare(tile), "a bigint, b bigint"), "crowd-links")
+    tiles = _tiles(materialize(crowds, "crowds"), block_shingles).groupBy(TILE_KEY)
+    links = tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), "a bigint, b bigint")
+    return materialize(links, "crowd-links")
 
 
 def _several_classes() -> Column:
@@ -46,7 +45,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     With each comes ``at_most``, the overlap if all the document's more common shingles were shared too.
     """
-    held = sets.select("doc_id", "label", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").cast("bigint").alias("size")
+    held = sets.select("doc_id", "label", size, F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), _several_classes()).where("mixed")
     commonest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)["shingle"]
     return (
@@ -65,8 +65,10 @@ def _suspects(prefixes: DataFrame, percent: int) -> DataFrame:
     cost = percent * F.col("size")
     affordable = (100 + percent) * F.col("at_most") - cost
     best = prefixes.groupBy("shingle").agg(F.min(cost).alias("cheapest"), F.max(affordable).alias("richest"))
-    viable = join_splittable(prefixes, best, "shingle").where((affordable >= F.col("cheapest")) & (cost <= F.col("richest")))
-    anchors = viable.groupBy("shingle").agg(F.min("doc_id").alias("anchor"), _several_classes()).where("mixed")
+    has_partner = (affordable >= F.col("cheapest")) & (cost <= F.col("richest"))
+    viable = join_splittable(prefixes, best, "shingle").where(has_partner)
+    anchor = F.min("doc_id").alias("anchor")
+    anchors = viable.groupBy("shingle").agg(anchor, _several_classes()).where("mixed")
     return join_splittable(viable, anchors, "shingle").select("anchor", "doc_id").distinct()
 
 
@@ -81,7 +83,8 @@ def _tiles(crowds: DataFrame, block_shingles: int) -> DataFrame:
         F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("other_blocks"),
     )
-    in_main, others, mains = F.col("label") == F.col("main_label"), F.col("other_blocks"), F.col("main_blocks")
+    in_main = F.col("label") == F.col("main_label")
+    others, mains = F.col("other_blocks"), F.col("main_blocks")
     draw = F.xxhash64("doc_id")
     block = F.when(in_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
     met = F.sequence(F.lit(0), F.when(in_main, others).otherwise(others + mains) - 1)
@@ -92,7 +95,7 @@ def _tiles(crowds: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _compare_tile(percent: int, tile: pa.Table) -> pa.Table:
+def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Intersect all sets of two blocks as a matrix product, and return a spanning forest of the links."""
     shingles, block = tile["shingles"].combine_chunks(), tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side].to_numpy()) for side in ("left_block", "right_block"))
@@ -109,7 +112,8 @@ def _compare_tile(percent: int, tile: pa.Table) -> pa.Table:
         common += (holds[left] @ holds[right].T).astype(np.int64)
 
     sizes = np.diff(offsets)
-    from_left, from_right = np.nonzero((100 + percent) * common >= percent * (sizes[left, None] + sizes[right]))
+    both_sizes = sizes[left, None] + sizes[right]
+    from_left, from_right = np.nonzero((100 + percent) * common >= percent * both_sizes)
     labels, nodes = np.unique(tile["label"].to_numpy(), return_inverse=True)
     roots = _least_connected(nodes[left[from_left]], nodes[right[from_right]], len(labels))
     joined = np.flatnonzero(roots != np.arange(len(labels)))

@@ -73,7 +73,8 @@ def find_benchmark_hits(
     items = benchmark.select(text_of("item_id").alias("item_id"), text_of().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
-    earlier = F.lit(None).cast(from_arrow_type(HITS))
+    hits_type = from_arrow_type(HITS)
+    earlier = F.lit(None).cast(hits_type)
     for block in range(blocks):
         if block:
             documents, earlier = materialize(documents, "benchmark-hits"), F.col(into)
@@ -81,7 +82,7 @@ def find_benchmark_hits(
         # A plain dictionary, since executors need not have this package to unpickle a broadcast with.
         phrases = documents.sparkSession.sparkContext.broadcast(vars(_phrases_of(chosen.toArrow(), window)))
         # Marked so that Spark does not search once more for each filter on the result.
-        search = text_udf(partial(_search_shard, phrases), from_arrow_type(HITS), SHARD_BYTES).asNondeterministic()
+        search = text_udf(partial(_search_shard, phrases), hits_type, SHARD_BYTES).asNondeterministic()
         documents = documents.withColumn(into, search(text_of(), earlier))
     return documents
 
@@ -91,7 +92,9 @@ def is_contaminated(hits: Column, percent: int = CONTAMINATED_PERCENT) -> Column
     return (hits["n_hit"] > 0) & (100 * hits["n_hit"] >= percent * hits["n_words"])
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, percent: int = CONTAMINATED_PERCENT) -> DataFrame:
+def decontaminate(
+    documents: DataFrame, benchmark: DataFrame, percent: int = CONTAMINATED_PERCENT
+) -> DataFrame:
     """Drop the contaminated documents, and cut the quoted spans out of those that quote less.
 
     Rows without a hit, null texts among them, stay as they are, and so do all other columns.
@@ -108,7 +111,7 @@ def _phrases_of(items: pa.Table, window: int) -> _Phrases:
     rows = np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
     starts, lengths = ranges(words.offsets[:-1], counts), np.minimum(sizes, window)[rows]
     return _Phrases(
-        words.vocabulary, words.ids, starts.astype(np.int32), lengths.astype(np.int32), rows, items["item_id"].to_pylist()
+        words.vocabulary, words.ids, np.int32(starts), np.int32(lengths), rows, items["item_id"].to_pylist()
     )
 
 
@@ -122,7 +125,8 @@ def _search_shard(phrases: Broadcast, texts: pa.Array, earlier: pa.StructArray)
             covered[first_symbols[row] + span["first_word"] : first_symbols[row] + span["end_word"]] = True
             items[row].update(found["items"])
 
-    hits = [{"n_words": size, "n_hit": 0, "items": [], "spans": []} for size in np.diff(words.offsets).tolist()]
+    sizes = np.diff(words.offsets).tolist()
+    hits = [{"n_words": size, "n_hit": 0, "items": [], "spans": []} for size in sizes]
     for row, quoted in items.items():
         is_hit = covered[first_symbols[row] : first_symbols[row + 1]]
         hits[row] |= {"items": sorted(quoted), **_merge_spans(texts[row].as_py(), words.spans(row), is_hit)}
@@ -145,7 +149,8 @@ def _find_phrases(
     positions = index.locate(ranges(first, occurrences))
     match = np.repeat(np.arange(len(matches)), occurrences)
 
-    opened, closed = (np.bincount(at, minlength=first_symbols[-1]) for at in (positions, positions + lengths[match]))
+    edges = positions, positions + lengths[match]
+    opened, closed = (np.bincount(at, minlength=first_symbols[-1]) for at in edges)
     sources, items = defaultdict(set), defaultdict(set)
     for number, item_row in zip(match_of_phrase.tolist(), phrases.item_rows[found].tolist()):
         sources[number].add(phrases.item_ids[item_row])

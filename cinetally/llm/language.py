@@ -19,6 +19,7 @@ from cinetally.llm.frames import text_of, text_udf
 from cinetally.operators.ranking import top_k_per_group
 
 UNDETERMINED = "und"
+PREDICTION_SCHEMA = "lang_pred string, score double, probabilities array<double>"
 LETTER = r"\p{L}"
 # Texts are cut into windows that run side by side, so a very long text takes no more steps than a short one.
 WINDOW_BYTES = 64
@@ -72,13 +73,14 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     Probabilities follow ``model.languages``, and a tie goes to the first. A text without a letter is
     ``und`` with score 0, and so is every text if the model knows no language.
     """
-    identify = text_udf(partial(_identify, model), "lang_pred string, score double, probabilities array<double>")
+    identify = text_udf(partial(_identify, model), PREDICTION_SCHEMA)
     return identify(text, text.rlike(LETTER))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id`` with the fields of :func:`language_of`. A null text is ``und``."""
-    return documents.select("doc_id", language_of(text_of(), model).alias("found")).select("doc_id", "found.*")
+    found = language_of(text_of(), model).alias("found")
+    return documents.select("doc_id", found).select("doc_id", "found.*")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.33) -> DataFrame:
@@ -106,7 +108,7 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def _training_batches(
     texts: pa.Array, examples: np.ndarray, rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random windows of ``texts``, which are sorted by language. A quarter are cut short, as a text's end is."""
+    """Random windows of ``texts``, which are sorted by language. A quarter end early, as a text does."""
     data, offsets = flat_bytes(texts)
     while True:
         labels = rng.integers(len(examples), size=TRAINING_WINDOWS)
@@ -151,4 +153,5 @@ def _label_runs(model: LanguageModel, texts: pa.Array) -> pa.ListArray:
     first_runs = np.searchsorted(edges, offsets)
     origins = np.repeat(offsets[:-1], np.diff(first_runs))
     langs = pa.array(model.languages).take(labels[edges[:-1]])
-    return list_column(struct_column(start=edges[:-1] - origins, end=edges[1:] - origins, lang=langs), first_runs)
+    runs = struct_column(start=edges[:-1] - origins, end=edges[1:] - origins, lang=langs)
+    return list_column(runs, first_runs)

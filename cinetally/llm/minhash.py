@@ -43,7 +43,9 @@ class MinHash:
             least[:, present] = np.minimum(least[:, present], found)
         return least.T.astype(np.uint16)
 
-    def may_reach(self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    def may_reach(
+        self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float
+    ) -> np.ndarray:
         """Hoeffding's bound on how far the share of equal values can fall below the similarity."""
         slack = math.sqrt(-math.log(MISS_PROBABILITY) / (2 * self.size))
         return (left == right).mean(axis=1) >= similarity - slack
@@ -61,11 +63,15 @@ def likeness(left: Column, right: Column) -> Column:
     return 2 * F.size(equal) / F.length(left)
 
 
-def fingerprints(documents: DataFrame, rule: LinkRule = LinkRule(), minhash: MinHash = MinHash()) -> DataFrame:
+def fingerprints(
+    documents: DataFrame, rule: LinkRule = LinkRule(), minhash: MinHash = MinHash()
+) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint``. A null text is empty."""
     return documents.select("doc_id", fingerprint_of(text_of(), rule, minhash).alias("fingerprint"))
 
 
-def fingerprint_classes(documents: DataFrame, rule: LinkRule = LinkRule(), minhash: MinHash = MinHash()) -> DataFrame:
+def fingerprint_classes(
+    documents: DataFrame, rule: LinkRule = LinkRule(), minhash: MinHash = MinHash()
+) -> DataFrame:
     """Join documents on bands of their fingerprints and verify the links: see :func:`duplicate_classes`."""
     return duplicate_classes(documents, minhash, rule)

@@ -39,7 +39,7 @@ class LinkRule:
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
+            raise ValueError("a shingle needs a word or more, and the similarity is from 1 to 100 percent")
 
     def band_width(self, sketch_size: int) -> int:
         """The most values per band with which linked texts still share a bucket almost surely."""
@@ -57,7 +57,9 @@ class Sketcher(Protocol):
     def sketch(self, sets: ShingleSets) -> np.ndarray:
         """One row of values for each set."""
 
-    def may_reach(self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    def may_reach(
+        self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, similarity: float
+    ) -> np.ndarray:
         """False for the pairs of sketches whose sets are almost surely less similar than that."""
 
 
@@ -94,7 +96,8 @@ def _classes(texts: DataFrame, sketcher: Sketcher, rule: LinkRule) -> DataFrame:
 
     members = materialize(_bucket_members(originals, sketcher.size, rule), "buckets")
     spokes = materialize(_spokes(members.where(F.col("members") > SMALL_BUCKET)), "spokes")
-    pairs = _pairs_within(members.where(F.col("members") <= SMALL_BUCKET)).union(spokes.select("hub", "doc_id"))
+    in_small_buckets = _pairs_within(members.where(F.col("members") <= SMALL_BUCKET))
+    pairs = in_small_buckets.union(spokes.select("hub", "doc_id"))
     likely = materialize(_likely(pairs.distinct(), originals, sketcher, rule), "likely-pairs")
     involved = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).union(spokes.select("doc_id"))
     sets = materialize(_full_sets(texts, materialize(involved.distinct(), "involved"), rule), "sets")
@@ -106,7 +109,7 @@ def _classes(texts: DataFrame, sketcher: Sketcher, rule: LinkRule) -> DataFrame:
         if not links.isEmpty():
             labels = component_labels(labels.union(links))
 
-    classes = _labelled(sketches.select("doc_id", "n_shingles"), labels).withColumnRenamed("label", "component_id")
+    classes = _labelled(sketches, labels).select("doc_id", "n_shingles", F.col("label").alias("component_id"))
     return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -153,7 +156,8 @@ def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
 def _likely(pairs: DataFrame, originals: DataFrame, sketcher: Sketcher, rule: LinkRule) -> DataFrame:
     @F.arrow_udf("boolean")
     def may_reach(left: pa.Array, right: pa.Array) -> pa.Array:
-        sketches = [flat_bytes(side.field("sketch"))[0].view(np.uint16).reshape(-1, sketcher.size) for side in (left, right)]
+        packed = (flat_bytes(side.field("sketch"))[0] for side in (left, right))
+        sketches = [side.view(np.uint16).reshape(-1, sketcher.size) for side in packed]
         sizes = np.stack([side.field("n_shingles") for side in (left, right)])
         return pa.array(sketcher.may_reach(*sketches, sizes, rule.percent / 100))
 
@@ -178,7 +182,8 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, rule: LinkRule) -> DataFrame
 def _verified(pairs: DataFrame, sets: DataFrame, rule: LinkRule) -> DataFrame:
     common = F.size(F.array_intersect("left", "right")).cast("bigint")
     sizes = F.size("left").cast("bigint") + F.size("right")
-    return _with_both(pairs, sets).where((100 + rule.percent) * common >= rule.percent * sizes).select("a", "b")
+    is_linked = (100 + rule.percent) * common >= rule.percent * sizes
+    return _with_both(pairs, sets).where(is_linked).select("a", "b")
 
 
 def _unsettled(spokes: DataFrame) -> DataFrame:

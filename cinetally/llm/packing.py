@@ -80,7 +80,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with the ``doc_ids`` and ``lengths`` of its pieces and their ``ids`` end to end."""
+    """Each ``sequence_id`` with its pieces' ``doc_ids`` and ``lengths``, and their ``ids`` end to end."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")

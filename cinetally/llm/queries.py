@@ -110,7 +110,7 @@ def chat_read_back(conversations: DataFrame, template: ChatTemplate = ChatTempla
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document quotes the benchmark, which items it quotes and whether it is contaminated."""
+    """How much of each document quotes the benchmark, from which items, and whether that contaminates it."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_benchmark_hits(documents.select("doc_id", "text"), benchmark).select(
         "doc_id",

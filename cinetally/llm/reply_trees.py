@@ -12,6 +12,8 @@ from cinetally.llm.frames import text_of
 from cinetally.operators.ranking import best_per_key, top_k_per_group
 from cinetally.store.scratch import materialize, materialize_steps
 
+BRANCH_COLUMNS = ["branch", "leaf_id", "branch_score"]
+
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the one before.
@@ -20,7 +22,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     and null turns come last. Rows without a ``conv_id`` form one conversation.
     """
     turns = conversations.select("conv_id", "turn", text_of("role").alias("role"), text_of().alias("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    number = F.row_number().over(in_order)
     return turns.withColumn("message_id", number).select(
         F.col("conv_id").alias("tree_id"),
         "message_id",
@@ -55,7 +58,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     paths = materialize_steps(messages.sparkSession, lambda: _best_paths(nodes, per_tree), "paths")
     contents = best_per_key(keyed, ["tree", "node"], [*preference, "role", "text"])
     return paths.join(contents, ["tree", "node"]).select(
-        "tree.tree_id", "branch", "leaf_id", "branch_score", "position", F.col("node").alias("message_id"), "role", "text"
+        "tree.tree_id", *BRANCH_COLUMNS, "position", F.col("node").alias("message_id"), "role", "text"
     )
 
 
@@ -80,7 +83,7 @@ def _best_paths(nodes: DataFrame, per_tree: int) -> DataFrame:
         both = F.inline(F.array(F.struct("node", "position"), above))
         paths = (
             paths.join(table.select("tree", "node", "ancestor"), ["tree", "node"])
-            .select("tree", "branch", "leaf_id", "branch_score", both)
+            .select("tree", *BRANCH_COLUMNS, both)
             .where(F.col("position") >= 0)
         )
     return paths
@@ -92,7 +95,8 @@ def _jump_tables(nodes: DataFrame) -> list[DataFrame]:
     It also has the ``length`` and total ``score`` of the walk. In the last table, only walks into a cycle
     are unfinished.
     """
-    first = nodes.select("tree", "node", F.col("parent_id").alias("ancestor"), "score", F.lit(1).cast("bigint").alias("length"))
+    one_step = F.lit(1).cast("bigint").alias("length")
+    first = nodes.select("tree", "node", F.col("parent_id").alias("ancestor"), "score", one_step)
     jumps = [materialize(first, "jumps")]
     unfinished = jumps[-1].where(F.isnotnull("ancestor")).count()
     while unfinished:

@@ -83,7 +83,7 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy(), into: st
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """All rows, with personal data masked in ``text``. Texts without any, and other columns, stay as they are."""
+    """All rows, with personal data masked in ``text``. Other texts and columns stay as they are."""
     name = unused_name(documents, "findings")
     return with_text(find_personal_data(documents, policy, name), F.col(name)["sanitised"]).drop(name)
 
@@ -95,9 +95,11 @@ def _revealing_terms(documents: DataFrame, exposed: DataFrame, policy: Policy) -
     contents = distinct.select(F.xxhash64("text").alias("key"), "copies", read("text").alias("found"))
     contents = materialize(contents.select("key", "copies", "found.*"), "contents")
 
-    contexts = contents.select("key", "copies", F.inline("contexts")).withColumn("entity", F.xxhash64("entity"))
+    contexts = contents.select("key", "copies", F.inline("contexts"))
+    contexts = contexts.withColumn("entity", F.xxhash64("entity"))
     disclosures = materialize(_disclosures(documents, contexts, policy), "disclosures")
-    terms = contents.select("key", F.explode("terms").alias("spelling")).withColumn("term", F.xxhash64("spelling"))
+    spellings = contents.select("key", F.explode("terms").alias("spelling"))
+    terms = spellings.withColumn("term", F.xxhash64("spelling"))
     return (
         terms.join(broadcast_if_few(disclosures), "term")
         .join(contexts.select("key", "entity"), ["key", "entity"], "left_semi")
@@ -145,8 +147,10 @@ def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for batch in batches:
         for part in slices_by_size(batch["text"], COUNTED_BYTES):
             words = split_words(batch["text"][part], ALPHANUMERIC_OR_NOT_ASCII)
-            terms = pa.concat_arrays([words.vocabulary, policy.generalise(words.vocabulary)]).dictionary_encode()
-            held = row_of_each(words.offsets) << 32 | terms.indices.to_numpy().reshape(2, -1).take(words.ids, 1)
+            broader = policy.generalise(words.vocabulary)
+            terms = pa.concat_arrays([words.vocabulary, broader]).dictionary_encode()
+            terms_of_words = terms.indices.to_numpy().reshape(2, -1).take(words.ids, axis=1)
+            held = row_of_each(words.offsets) << 32 | terms_of_words
             held = np.sort(held, axis=None)
             counts = np.bincount(held[run_starts(held)] & 0xFFFFFFFF)
             yield pa.record_batch({"term": terms.dictionary, "documents": counts})
@@ -184,7 +188,8 @@ def _contents(policy: Policy, texts: pa.Array) -> pa.Array:
         for mention, place in zip(text.mentions, places):
             window = slice(max(place - policy.context_words, 0), place + policy.context_words)
             nearby[mention.entity].update(text.words[window], text.broader[window])
-        contents.append(([(entity, list(near)) for entity, near in nearby.items()], list({*text.words, *text.broader})))
+        contexts = [(entity, list(terms)) for entity, terms in nearby.items()]
+        contents.append((contexts, list({*text.words, *text.broader})))
     return pa.array(contents, CONTENTS)
 
 
@@ -195,7 +200,8 @@ def _rewrite(policy: Policy, texts: pa.Array, revealing: pa.Array) -> pa.Array:
         terms = set(terms or ())
         for span, word, broader in zip(text.spans.tolist(), text.words, text.broader) if terms else ():
             if word in terms:
-                edits.append(("removed", *span, "[REMOVED]") if broader in terms else ("generalised", *span, broader))
+                is_safe = broader not in terms
+                edits.append(("generalised", *span, broader) if is_safe else ("removed", *span, "[REMOVED]"))
         edits.sort(key=lambda edit: edit[1])
 
         parts, done = [], 0

@@ -47,6 +47,6 @@ def assign_shards(records: DataFrame, weights: Weights, key: str = "doc_id") ->
 
 
 def moved_records(records: DataFrame, before: Weights, after: Weights, key: str = "doc_id") -> DataFrame:
-    """The records that a change of shards moves, with ``from_shard`` and ``to_shard``. It shuffles nothing."""
+    """The records that a change of shards moves, with ``from_shard`` and ``to_shard``. Needs no shuffle."""
     shards = {"from_shard": shard_of(F.col(key), before), "to_shard": shard_of(F.col(key), after)}
     return records.withColumns(shards).where(F.col("from_shard") != F.col("to_shard"))

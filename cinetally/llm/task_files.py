@@ -24,7 +24,9 @@ BUFFER_BYTES = 1 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
-def write_files(rows: DataFrame, path: str, write: Callable[[str, Batches], Batches], report: str) -> DataFrame:
+def write_files(
+    rows: DataFrame, path: str, write: Callable[[str, Batches], Batches], report: str
+) -> DataFrame:
     """Run ``write(folder, batches)`` on each partition, and commit and return the manifest.
 
     ``write`` yields rows of the schema ``report``, whose column ``file`` is a name within the folder. A

@@ -96,7 +96,7 @@ def write_token_shards(
 
 
 def read_token_shards(manifest: DataFrame) -> DataFrame:
-    """The pieces in the shards, as ``token_pieces`` gives them, with ``shard``, ``sequence`` and ``offset``."""
+    """The shards' pieces as ``token_pieces`` gives them, with ``shard``, ``sequence`` and ``offset``."""
     return read_files(manifest, _read_shard, f"{PIECE_SCHEMA}, shard string, sequence bigint, offset bigint")
 
 
@@ -123,7 +123,8 @@ def _write_shards(
             np.save(stream, matrix)
         with create_file(f"{folder}/{file}{SEGMENTS_SUFFIX}") as stream:
             stream.write(_describe_segments(pieces, places, matrix.shape))
-        yield pa.record_batch({"shard": [shard], "file": [file], "sequences": [len(matrix)], "tokens": [lengths.sum()]})
+        entry = {"shard": shard, "file": file, "sequences": len(matrix), "tokens": lengths.sum()}
+        yield pa.RecordBatch.from_pylist([entry])
 
 
 def _fill_shards(pieces: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:

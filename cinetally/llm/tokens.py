@@ -65,7 +65,7 @@ class Encoder:
         self._by_word = _splits_at_words(json.loads(vocabulary.definition))
         self._known: dict[str, bytes] = {}
         self.end_id = vocabulary.end_id
-        self.id_type = np.uint16 if max(self._tokenizer.get_vocab_size(), self.end_id) < 1 << 16 else np.uint32
+        self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size() - 1, self.end_id))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets."""
@@ -78,7 +78,8 @@ class Encoder:
         words = binary_column(data, cuts).view(pa.string()).dictionary_encode()
         id_bytes, word_offsets = flat_bytes(self._look_up(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // 4
-        return np.insert(id_bytes.view(np.uint32), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        ids = np.insert(id_bytes.view(np.uint32), offsets[1:], self.end_id)
+        return ids, offsets + np.arange(len(offsets))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._known) > CACHED_WORDS or not self._by_word:

@@ -31,6 +31,7 @@ SUFFIX = ".warc.zst"
 PAGE_URN = "urn:cinetally:page:"
 # The identifier that the standard gives to revisits of an identical payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 ARCHIVE_BYTES = 1 << 30
@@ -62,7 +63,9 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(literal_path(str(path))).select("path")
 
 
-def read_archives(archives: DataFrame, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_archives(
+    archives: DataFrame, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per record of the archives at each ``path``, with its place, header ``fields`` and payload.
 
     A damaged frame or a record with a wrong header, length or digest fails the job if ``strict``.
@@ -86,7 +89,8 @@ def write_archives(
     are responses and the others revisit them. Null HTML is empty, a missing address is replaced by the
     record's id, and a page without an id is always a response. Repeated rows are written again.
     """
-    pages = pages.select(F.col("page_id").cast("bigint"), text_of("url").alias("url"), text_of("html").alias("html"))
+    texts = (text_of(name).alias(name) for name in ("url", "html"))
+    pages = pages.select(F.col("page_id").cast("bigint"), *texts)
     pages = pages.withColumn("digest", F.unhex(F.sha2("html", 256)))
     repeated = (
         pages.where(F.octet_length("html") >= min_revisit_bytes)
@@ -96,7 +100,8 @@ def write_archives(
     )
     originals = broadcast_if_few(materialize(repeated.drop("last_id"), "repeated-payloads"))
     refers_to = F.when(F.col("first_id") < F.col("page_id"), F.col("first_id")).alias("refers_to")
-    records = pages.join(originals, "digest", "left").select("page_id", "url", F.col("html").cast("binary"), refers_to)
+    payload = F.col("html").cast("binary")
+    records = pages.join(originals, "digest", "left").select("page_id", "url", payload, refers_to)
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archives, date, archive_bytes)
@@ -131,7 +136,8 @@ def _describe(frame: Frame) -> dict:
         record = parse_record(frame.content)
     except WarcError as error:
         return {"error": str(error)}
-    return {"record_id": record.fields["warc-record-id"], "record_type": record.fields["warc-type"], **record._asdict()}
+    fields = record.fields
+    return {"record_id": fields["warc-record-id"], "record_type": fields["warc-type"], **record._asdict()}
 
 
 def _write_archives(date: str, archive_bytes: int, folder: str, batches: Batches) -> Batches:
@@ -178,8 +184,9 @@ def _page_record(date: str, page_id: int | None, url: str, html: bytes, refers_t
         "WARC-Payload-Digest": digest,
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(html)
+    http = HTTP_HEADER % len(html)
     if refers_to is None:
         return format_record(fields, http + html)
-    fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": f"<{PAGE_URN}{refers_to}>"}
+    original = f"<{PAGE_URN}{refers_to}>"
+    fields |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": original}
     return format_record(fields, http)

@@ -43,7 +43,8 @@ def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     words_and_gaps = binary_column(data, np.append(edges, len(data))).view(pa.string())
     words = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
     offsets = np.searchsorted(edges, text_offsets) // 2
-    return Words(words.dictionary, words.indices.to_numpy(), offsets, data, text_offsets, edges.reshape(-1, 2))
+    ids = words.indices.to_numpy()
+    return Words(words.dictionary, ids, offsets, data, text_offsets, edges.reshape(-1, 2))
 
 
 @dataclass(frozen=True)
