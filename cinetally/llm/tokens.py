@@ -20,7 +20,7 @@ from cinetally.llm.frames import text_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 4_096
 
