@@ -20,11 +20,13 @@ def decode_objects(text: Column, fields: Mapping[str, str]) -> Column:
     members = (f"`{name}`: {'variant' if kind == 'string' else kind}" for name, kind in fields.items())
     entry = f"struct<{', '.join(members)}>"
     # One element that is no object fails the whole typed decoding, so such lists are decoded again
-    # element by element.
-    one_by_one = F.transform(
-        _decode_list(text, "variant"), lambda element: F.from_json(F.to_json(element), entry)
+    # from each element's own text. Its variant tells an object from a string that looks like one.
+    one_by_one = F.zip_with(
+        _decode_list(text, "string"),
+        _decode_list(text, "variant"),
+        lambda raw, value: F.when(F.schema_of_variant(value).startswith("OBJECT"), F.from_json(raw, entry)),
     )
-    return F.coalesce(_decode_list(text, entry), one_by_one)
+    return F.when(_is_one_value(text), F.coalesce(_decode_list(text, entry), one_by_one))
 
 
 def object_field(entry: Column, name: str, kind: str) -> Column:
@@ -36,8 +38,12 @@ def object_field(entry: Column, name: str, kind: str) -> Column:
 
 
 def _decode_list(text: Column, element_type: str) -> Column:
-    # At the top level Spark takes a lone object for a list and ignores what follows the closing
-    # bracket. As the value of a field, the text has to be exactly one list.
+    # At the top level Spark would take a lone object for a list. As the value of a field it does not.
     wrapped = F.concat(F.lit('{"list":'), text, F.lit("}"))
-    decoded = F.from_json(wrapped, f"list array<{element_type}>", STANDARD_JSON)["list"]
-    return F.when(F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("]"), decoded)
+    return F.from_json(wrapped, f"list array<{element_type}>", STANDARD_JSON)["list"]
+
+
+def _is_one_value(text: Column) -> Column:
+    """Rules out what may follow a value in an object, a brace or another field: neither may in a list."""
+    in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("]") & (in_list == 1)

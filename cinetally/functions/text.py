@@ -21,12 +21,17 @@ def last_number(name: Column) -> Column:
     return F.regexp_substr(name, F.lit(r"(?<!\d)\d++(?=\D*+\z)")).try_cast("bigint")
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """Split at every separator outside double quotes. Fields keep their padding and quotes."""
+def split_fields(line: Column, separator: str, padding: str = PADDING) -> Column:
+    """Split at every separator outside double quotes. Fields keep their padding and quotes.
+
+    A quote opens only at the start of a field, after any ``padding``. Elsewhere it is ordinary text.
+    """
     if len(separator) != 1 or separator in (QUOTE, " "):
         raise ValueError(f"a separator is one character other than a quote or space: {separator!r}")
     mark = rf"\x{{{ord(separator):x}}}"
-    field = rf'{mark}((?:[^{mark}"]++|"[^"]*+"?+)*+)'
+    padding = padding.replace(separator, "")
+    indent = f"[{padding}]*+" if padding else ""
+    field = rf'{mark}({indent}(?:"[^"]*+"?+)*+[^{mark}]*+)'
     quote_aware = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
     plain = F.split(line, separator if separator in ",;\t" else mark)
     return F.when(line.contains(QUOTE), quote_aware).otherwise(plain)

@@ -56,7 +56,7 @@ def parsed_lines(table: str, separator: str) -> str:
                 CASE WHEN trim(field) LIKE '"%"' THEN replace(trim(field)[2:-2], '""', '"')
                      ELSE trim(field) END
                 FOR field IN regexp_extract_all(
-                    '{separator}' || line_text, '{separator}((?:"[^"]*"?|[^{separator}"])*)', 1)
+                    '{separator}' || line_text, '{separator}( *(?:"[^"]*"?)*[^{separator}]*)', 1)
             ] AS fields
             FROM {table}))"""
 

@@ -54,12 +54,15 @@ def tables(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Sets options below ``spark.sql.`` until the test ends."""
-    changed = []
+    before = {}
 
     def set_option(name: str, value: object) -> None:
-        changed.append(f"spark.sql.{name}")
-        spark.conf.set(changed[-1], value)
+        before.setdefault(f"spark.sql.{name}", spark.conf.get(f"spark.sql.{name}", None))
+        spark.conf.set(f"spark.sql.{name}", value)
 
     yield set_option
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -56,6 +56,7 @@ def test_lines_split_only_outside_quotes(check):
         ' "a, ""b""" , c': ['a, "b"', "c"],
         '" a ",""': [" a ", ""],
         'a,"b,c': ["a", '"b,c'],
+        'a"b,12" c,"d"e,f': ['a"b', '12" c', '"d"e', "f"],
         "": [""],
         '"x"' * 50_000: ['x"' * 49_999 + "x"],
     }
@@ -89,11 +90,14 @@ def test_json_lists_keep_good_fields_beside_bad_ones(check):
 
     # The broken lists are made up for this test.
     invalid = [None, "", "words", '[{"id": 1}', '{"id": 1}', "[] []", "[{'id': 1}]", "[]}"]
+    invalid += ['[{"id":1}]' + rest for rest in ("} junk ]", ',"x":[]', "]", ",[]", '],"x":[[]')]
     cases = {
         " [] ": [],
         r'[{"id": 1, "name": "Bø \"x\"", "extra": true}]': [(1, 'Bø "x"')],
         '[{"id": "1", "name": "a"}, {"id": 2, "name": 5}]': [(None, "a"), (2, None)],
         '[{"id": 3000000000}, {"id": 1.5, "name": null}]': [(None, None), (None, None)],
         '[7, {"id": 1}, null]': [(None, None), (1, None), (None, None)],
+        '[{"id": 4.0}]': [(None, None)],
+        r'[{"id": 4.0, "name": "a"}, 7, "{\"id\": 5}", [{"id": 6}]]': [(None, "a"), *[(None, None)] * 3],
     }
     check(decode, cases | dict.fromkeys(invalid))

@@ -19,6 +19,7 @@ MALFORMED = {
     'u,m,x,""': "empty_field",
     "user_id,movie_id,rating,ts": "bad_rating",
     "u,m,NaN,1": "bad_rating",
+    'u1,m,4"0,7': "bad_rating",
     'u,m,"4,5",1': "bad_rating",
     "u,m,4.0,1.5": "bad_ts",
     "u,m,4.0," + "9" * 22: "bad_ts",
@@ -82,6 +83,13 @@ def test_lenient_reading_nulls_only_the_bad_fields(spark, tmp_path):
     assert_rows(one_file.select("day_label"), [("d2",), ("d2",)])
 
 
+def test_a_stray_quote_spoils_no_other_field(spark, tmp_path):
+    write_lines(tmp_path / "d/a.csv", 'u1,m,4"0,7', 'u"2,m,4.0,8', 'u3,12" single,4.0,9')
+    valid = [('u"2', "m", 4.0, 8, "d"), ("u3", '12" single', 4.0, 9, "d")]
+    assert_rows(read_votes(spark, tmp_path), valid)
+    assert_rows(read_votes_leniently(spark, tmp_path), [("u1", "m", None, 7, "d"), *valid])
+
+
 def test_a_line_with_a_huge_number_of_fields_fails_neither_reader(spark, tmp_path):
     write_lines(tmp_path / "d/a.csv", "u,m,1.0,1" + ",x" * 30_000, "v,m,2.0,2")
     assert_rows(read_votes(spark, tmp_path), [("v", "m", 2.0, 2, "d")])
