@@ -1,9 +1,13 @@
-"""The NumPy steps that the similarity operators run inside Spark tasks."""
+"""The NumPy steps that the correlation of movies runs inside Spark tasks.
+
+A pair's ratings are summed as differences from those of one of its own voters, its origin. That keeps
+their spread exact enough however large they are, and exactly zero where they are constant.
+"""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +17,11 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PACKED_VOTE = np.dtype([("voter", "<i4"), ("slot", "<i2"), ("rating", "<f8")])
-STRIP_SCHEMA = "left_block int, right_block int, chunk bigint, left binary, right binary"
-MOMENTS = ("n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
-MOMENT_SCHEMA = "left_no bigint, right_no bigint, " + ", ".join(f"{m} double" for m in MOMENTS)
+STRIP_SCHEMA = "left_block bigint, right_block bigint, chunk bigint, left binary, right binary"
+BAND_SCHEMA = "left_block bigint, right_block bigint, band bigint, cells binary, moments binary"
+PAIR_SCHEMA = "left_no bigint, right_no bigint, common_voters bigint, similarity double"
+MOMENTS = ("origin_x", "origin_y", "n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
+BAND_CELLS = 1 << 16
 PRODUCTS_PER_STEP = 1 << 15
 
 
@@ -24,43 +30,80 @@ def pack_strips(chunk: int, votes: pa.Table, block_movies: int) -> Iterator[pa.R
     voter = votes["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
     block, slot = np.divmod(votes["movie_no"].to_numpy(), block_movies)
     order = np.lexsort((slot, voter, block))
+    order = order[np.bincount(voter)[voter[order]] > 1]
     packed = np.rec.fromarrays([voter, slot, votes["rating"].to_numpy()], dtype=PACKED_VOTE)
     numbers, starts = np.unique(block[order], return_index=True)
-    blocks = list(zip(numbers, np.split(np.asarray(packed)[order], starts[1:])))
+    blocks = list(zip(numbers.tolist(), np.split(np.asarray(packed)[order], starts[1:])))
     for position, (left_block, left) in enumerate(blocks):
         left_votes = np.bincount(left["voter"], minlength=len(voter))
+        strips = []
         for right_block, right in blocks[position:]:
             diagonal = left_block == right_block
             right = right[left_votes[right["voter"]] >= (2 if diagonal else 1)]
             if len(right):
                 shared = right[:0] if diagonal else left[np.isin(left["voter"], right["voter"])]
-                yield pa.record_batch(
-                    {
-                        "left_block": pa.array([left_block], pa.int32()),
-                        "right_block": pa.array([right_block], pa.int32()),
-                        "chunk": [chunk],
-                        "left": [shared.tobytes()],
-                        "right": [right.tobytes()],
-                    }
-                )
+                strips.append((left_block, right_block, chunk, shared.tobytes(), right.tobytes()))
+        if strips:
+            yield pa.record_batch(list(zip(*strips)), ["left_block", "right_block", "chunk", "left", "right"])
 
 
 def tile_moments(
-    tile: tuple[int, int], strips: Iterator[pa.RecordBatch], block_movies: int, min_common: int
-) -> pa.RecordBatch:
-    """Add up a tile's strips into the moments of its movie pairs with ``min_common`` voters."""
-    left_block, right_block = tile
+    tile: tuple[int, int], strips: Iterable[pa.RecordBatch], block_movies: int, min_common: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up strips into the moments of the pairs with ``min_common`` voters, as one row per band."""
     totals = np.zeros((len(MOMENTS), block_movies * block_movies))
+    origin_x, origin_y, n = totals[:3]
     for batch in strips:
         for strip in zip(batch["left"], batch["right"]):
             left, right = (np.frombuffer(side.as_buffer(), PACKED_VOTE) for side in strip)
-            for cell, x, y in _co_ratings(left, right, left_block == right_block, block_movies):
-                for total, term in zip(totals, (1.0, x, y, x * x, y * y, x * y)):
+            for cell, x, y in _co_ratings(left, right, tile[0] == tile[1], block_movies):
+                new = np.flatnonzero(n[cell] == 0)
+                origin_x[cell[new]], origin_y[cell[new]] = x[new], y[new]
+                x, y = x - origin_x[cell], y - origin_y[cell]
+                for total, term in zip(totals[2:], (1.0, x, y, x * x, y * y, x * y)):
                     np.add.at(total, cell, term)
-    cells = np.flatnonzero(totals[0] >= min_common)
-    left_slot, right_slot = np.divmod(cells, block_movies)
-    numbers = [left_block * block_movies + left_slot, right_block * block_movies + right_slot]
-    return pa.record_batch([*numbers, *totals[:, cells]], ["left_no", "right_no", *MOMENTS])
+    for band, first in enumerate(range(0, len(n), BAND_CELLS)):
+        if len(cells := np.flatnonzero(n[first : first + BAND_CELLS] >= min_common)):
+            row = (*tile, band, cells.astype("<u2").tobytes(), totals[:, first + cells].tobytes())
+            names = ["left_block", "right_block", "band", "cells", "moments"]
+            yield pa.record_batch([[value] for value in row], names)
+
+
+def band_correlations(
+    band: tuple[int, int, int], shares: Iterable[pa.RecordBatch], block_movies: int, min_common: int
+) -> pa.RecordBatch:
+    """Merge what several tasks found for one band into its pairs that are frequent and not constant."""
+    totals = np.zeros((len(MOMENTS), BAND_CELLS))
+    for batch in shares:
+        for cells, moments in zip(batch["cells"], batch["moments"]):
+            cells = np.frombuffer(cells.as_buffer(), "<u2")
+            more = np.frombuffer(moments.as_buffer()).reshape(len(MOMENTS), -1)
+            totals[:, cells] = _merged(totals[:, cells], more)
+
+    n, sum_xx, sum_yy = (totals[MOMENTS.index(name)] for name in ("n", "sum_xx", "sum_yy"))
+    cells = np.flatnonzero((n >= min_common) & (sum_xx > 0) & (sum_yy > 0))
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = totals[2:, cells]
+    spreads = np.sqrt(n * sum_xx - sum_x * sum_x) * np.sqrt(n * sum_yy - sum_y * sum_y)
+    left_block, right_block, number = band
+    left_slot, right_slot = np.divmod(number * BAND_CELLS + cells, block_movies)
+    return pa.record_batch(
+        {
+            "left_no": left_block * block_movies + left_slot,
+            "right_no": right_block * block_movies + right_slot,
+            "common_voters": n.astype(np.int64),
+            "similarity": np.clip((n * sum_xy - sum_x * sum_y) / spreads, -1, 1),
+        }
+    )
+
+
+def _merged(held: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """The moments of two sets of voters together, about the origins of the first unless that is empty."""
+    origins = np.where(held[2] > 0, held[:2], more[:2])
+    (dx, dy), (n, x, y, xx, yy, xy) = more[:2] - origins, more[2:]
+    moved_x, moved_y = x + n * dx, y + n * dy
+    squares = xx + dx * (x + moved_x), yy + dy * (y + moved_y)
+    moved = [n, moved_x, moved_y, *squares, xy + dx * y + dy * moved_x]
+    return np.vstack([origins, held[2:] + moved])
 
 
 def _co_ratings(
@@ -83,19 +126,3 @@ def _co_ratings(
         skipped = np.cumsum(repeats) - repeats
         other = np.arange(repeats.sum()) + np.repeat(first[step] - skipped, repeats)
         yield np.repeat(rows[step], repeats) + columns[other], np.repeat(x[step], repeats), y[other]
-
-
-def band_keys(samples: pa.ListArray, bins: int, bands: int, band_voters: int) -> pa.ListArray:
-    """Locality-sensitive keys of audience samples that hold the least voter hash of each bin.
-
-    Each band ranks the bins in its own fixed random order and combines the first ``band_voters``
-    that are filled. These are different voters, so a bot that votes on everything matches nothing.
-    """
-    preference = np.random.RandomState(0).random_sample((bands, bins))
-    keys = np.empty((len(samples), bands), np.int64)
-    for row, sample in enumerate(samples):
-        hashes = sample.values.to_numpy()
-        taken = min(band_voters, len(hashes))
-        first = np.argpartition(preference[:, hashes % bins], taken - 1)[:, :taken]
-        keys[row] = hashes[first].sum(axis=1) + np.arange(bands)
-    return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, np.int32), keys.ravel())

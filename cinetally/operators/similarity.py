@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators import kernels
-from cinetally.operators.candidates import match_candidates
 from cinetally.operators.ranking import number_rows, top_k_per_group
+from cinetally.operators.skew import join_splittable
 from cinetally.operators.votes import valid_votes
 from cinetally.session import task_slots
 from cinetally.store.scratch import materialize
@@ -18,16 +18,15 @@ from cinetally.store.scratch import materialize
 GroupKey = tuple[pa.Scalar, ...]
 Batches = Iterator[pa.RecordBatch]
 
-# A tile keeps six totals for each pair of its two blocks of movies: 200 MB at the largest.
+# A tile keeps eight numbers for each pair of its two blocks of movies: 270 MB at the largest.
 MAX_BLOCK_MOVIES = 2_048
 VOTES_PER_CHUNK = 200_000
 VOTES_PER_TASK = 20_000_000
-# A variance this small against the squared ratings is floating-point noise on a constant.
-CONSTANT_TOLERANCE = 1e-12
 
 AUDIENCE_BINS = 2_048
-# Audiences that overlap by 0.4 share a band at least 98% of the time, and by 0.05 about 1% at most.
-BANDS, BAND_VOTERS = 96, 3
+# Four standard errors of an overlap that is estimated from so many bins.
+ESTIMATE_SLACK = 0.045
+PROBES_PER_TASK = 512
 
 
 def similar_movies(
@@ -47,10 +46,8 @@ def similar_movies(
     movies = materialize(numbered.select("movie_no", "movie_id", "votes"), "movies")
 
     tiling = _choose_tiling(movies, votes_per_task)
-    moments = _pair_moments(votes.join(movies, "movie_id"), tiling, min_common)
     pairs = (
-        moments.where(F.col("n") >= min_common)
-        .select("left_no", "right_no", F.col("n").cast("bigint").alias("common_voters"), _pearson())
+        _correlations(_tile_moments(votes.join(movies, "movie_id"), tiling, min_common), tiling, min_common)
         .withColumn("strength", F.rint(F.col("similarity") * 1e9))
         .where((F.col("strength") > 0) & ~F.isnan("strength"))
     )
@@ -92,7 +89,7 @@ def _choose_tiling(movies: DataFrame, votes_per_task: int) -> _Tiling:
     return _Tiling(block_movies, voter_chunks, shards, tasks)
 
 
-def _pair_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFrame:
+def _tile_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFrame:
     """Sums over the common voters of movie pairs, as a blocked sparse matrix product.
 
     No row is made for a pair of one voter's movies. Movies are cut into blocks, and each tile of two
@@ -107,82 +104,102 @@ def _pair_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFra
     def add_up(key: GroupKey, rows: Batches) -> Batches:
         left, right, _ = (part.as_py() for part in key)
         sees_all_voters = shards[left] == shards[right] == 1
-        yield kernels.tile_moments((left, right), rows, block_movies, min_common if sees_all_voters else 1)
+        needed = min_common if sees_all_voters else 1
+        yield from kernels.tile_moments((left, right), rows, block_movies, needed)
 
     chunk = F.pmod(F.xxhash64("user_id"), F.lit(tiling.voter_chunks)).alias("chunk")
     shards_of = F.lit(shards).cast("array<int>")
     tile_shards = F.greatest(shards_of[F.col("left_block")], shards_of[F.col("right_block")])
     task_key = ["left_block", "right_block", "shard"]
-    moments = (
+    return (
         votes.select("user_id", "movie_no", "rating", chunk)
         .groupBy("chunk")
         .applyInArrow(pack, kernels.STRIP_SCHEMA)
         .withColumn("shard", F.pmod("chunk", tile_shards))
         .repartition(tiling.tasks, *task_key)
         .groupBy(task_key)
-        .applyInArrow(add_up, kernels.MOMENT_SCHEMA)
+        .applyInArrow(add_up, kernels.BAND_SCHEMA)
     )
-    if max(shards, default=1) == 1:
-        return moments
-    return moments.groupBy("left_no", "right_no").agg(*(F.sum(m).alias(m) for m in kernels.MOMENTS))
 
 
-def _pearson() -> Column:
-    """The correlation from the moments; null if either side is constant."""
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = map(F.col, kernels.MOMENTS)
-    spread_x, spread_y = n * sum_xx - sum_x * sum_x, n * sum_yy - sum_y * sum_y
-    varies = (spread_x > CONSTANT_TOLERANCE * n * sum_xx) & (spread_y > CONSTANT_TOLERANCE * n * sum_yy)
-    correlation = F.try_divide(n * sum_xy - sum_x * sum_y, F.sqrt(spread_x * spread_y))
-    return F.when(varies, correlation).alias("similarity")
+def _correlations(bands: DataFrame, tiling: _Tiling, min_common: int) -> DataFrame:
+    """Merge the tasks' packed sums. Only pairs with ``min_common`` voters ever become rows."""
+    block_movies, band_key = tiling.block_movies, ["left_block", "right_block", "band"]
+
+    def correlate(key: GroupKey, rows: Batches) -> Batches:
+        yield kernels.band_correlations(tuple(part.as_py() for part in key), rows, block_movies, min_common)
+
+    by_band = bands.repartition(tiling.tasks, *band_key).groupBy(band_key)
+    return by_band.applyInArrow(correlate, kernels.PAIR_SCHEMA)
 
 
-def audience_overlap(votes: DataFrame, min_voters: int = 10, min_overlap: float = 0.3) -> DataFrame:
-    """Pairs of movies whose common voters are an estimated ``min_overlap`` of the voters of either.
+def audience_overlap(votes: DataFrame, min_voters: int = 10, min_percent: int = 40) -> DataFrame:
+    """Pairs of movies whose common voters are about ``min_percent`` of the voters of either, or more.
 
-    Each audience is reduced to a bounded sample by one-permutation hashing (Li, Owen and Zhang,
-    2012), at one hash per vote. Only movies that share a band of their signatures are compared.
+    Only the :func:`overlap_candidates` are compared. Their overlap is estimated from a bounded sample of
+    each audience, taken by one-permutation hashing (Li, Owen and Zhang, 2012).
     """
-    audiences = materialize(_audience_samples(votes, min_voters), "audiences")
-
-    @F.arrow_udf("array<bigint>")
-    def bands_of(samples: pa.Array) -> pa.Array:
-        return kernels.band_keys(samples, AUDIENCE_BINS, BANDS, BAND_VOTERS)
-
-    banded = audiences.select("movie_id", "voters", F.explode(bands_of("sample")).alias("band"))
-    banded = materialize(banded, "bands")
-    shared = materialize(_shared_bands(banded), "shared-bands")
-    sizes = ("a.voters", "b.voters")
-    candidates = (
-        match_candidates(banded.join(shared, "band"), "band", "movie_id", "movies")
-        .where(F.least(*sizes) >= min_overlap * F.greatest(*sizes))
-        .select(F.col("a.movie_id").alias("movie_a"), F.col("b.movie_id").alias("movie_b"))
-        .distinct()
-    )
+    voters = valid_votes(votes).select("movie_id", F.xxhash64("user_id").alias("voter")).distinct()
+    voters = materialize(voters, "voters")
+    audiences = materialize(_audience_samples(voters, min_voters), "audiences")
+    members = voters.join(audiences.select("movie_id", "voters"), "movie_id")
     samples = audiences.select("movie_id", "bins", "sample")
     overlap = F.size(F.array_intersect("sample_a", "sample_b")) / F.size(F.array_union("bins_a", "bins_b"))
     return (
-        candidates.join(samples.toDF("movie_a", "bins_a", "sample_a"), "movie_a")
+        overlap_candidates(members, min_percent)
+        .join(samples.toDF("movie_a", "bins_a", "sample_a"), "movie_a")
         .join(samples.toDF("movie_b", "bins_b", "sample_b"), "movie_b")
         .select("movie_a", "movie_b", overlap.alias("approx_overlap"))
-        .where(F.col("approx_overlap") >= min_overlap)
+        .where(F.col("approx_overlap") >= min_percent / 100 - ESTIMATE_SLACK)
     )
 
 
-def _shared_bands(banded: DataFrame) -> DataFrame:
-    """The bands that several ``movies`` share, one for each set of movies.
+def overlap_candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``movie_a, movie_b`` that include all whose audiences overlap by ``percent``.
 
-    Copies of an audience share all their bands, and would otherwise be matched once for each.
+    ``members`` has each ``movie_id`` and ``voter`` once, with the movie's number of ``voters``. Two movies
+    meet only through a voter who could be the least active one that they share, so accounts that vote on
+    everything bring no movies together unless they alone make up the overlap (Xiao et al., 2008).
     """
-    bands = banded.groupBy("band").agg(
-        F.count("*").alias("movies"), F.bit_xor(F.xxhash64("movie_id")).alias("fingerprint")
+    rare = materialize(_rarest_voters(members, percent), "rarest-voters")
+
+    def allows(at_most: str, size: str, other_size: str) -> Column:
+        return (100 + percent) * F.col(at_most) >= percent * (F.col(size) + F.col(other_size))
+
+    # The movies of a very active voter are matched in several tasks.
+    lanes = F.ceil(F.col("activity") / PROBES_PER_TASK)
+    movie = F.struct("voters", "movie_id", "at_most")
+    smaller = rare.where(allows("at_most", "voters", "voters"))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+    smaller = smaller.select("voter", every_lane, movie.alias("a"))
+    larger = rare.select("voter", F.pmod(F.xxhash64("movie_id"), lanes).alias("lane"), movie.alias("b"))
+    ids = ("a.movie_id", "b.movie_id")
+    return (
+        smaller.join(larger, ["voter", "lane"])
+        .where(F.col("a") < F.col("b"))
+        .where(allows("a.at_most", "a.voters", "b.voters") & allows("b.at_most", "a.voters", "b.voters"))
+        .select(F.least(*ids).alias("movie_a"), F.greatest(*ids).alias("movie_b"))
+        .distinct()
+    )
+
+
+def _rarest_voters(members: DataFrame, percent: int) -> DataFrame:
+    """The members with whom enough of their audience, ``at_most`` voters, is at least as active."""
+    activity = members.groupBy("voter").agg(F.count("*").alias("activity")).where(F.col("activity") > 1)
+    shared = materialize(join_splittable(members, activity, "voter"), "shared-voters")
+    # The window sees one row per level of activity, however large the audience is.
+    as_active = F.sum("count").over(Window.partitionBy("movie_id").orderBy(F.desc("activity")))
+    levels = (
+        shared.groupBy("movie_id", "voters", "activity")
+        .count()
+        .withColumn("at_most", as_active)
+        .where(100 * F.col("at_most") >= percent * F.col("voters"))
     )
-    distinct_sets = bands.where(F.col("movies") > 1).groupBy("movies", "fingerprint")
-    return distinct_sets.agg(F.min("band").alias("band")).select("band", "movies")
+    return shared.join(levels.select("movie_id", "activity", "at_most"), ["movie_id", "activity"])
 
 
-def _audience_samples(votes: DataFrame, min_voters: int) -> DataFrame:
+def _audience_samples(voters: DataFrame, min_voters: int) -> DataFrame:
     """Each movie's ``voters``, its filled ``bins`` and the least voter hash of each as ``sample``."""
-    voters = valid_votes(votes).select("movie_id", F.xxhash64("user_id").alias("voter")).distinct()
     return (
         voters.groupBy("movie_id", F.pmod("voter", F.lit(AUDIENCE_BINS)).cast("int").alias("bin"))
         .agg(F.min("voter").alias("least"), F.count("*").alias("voters"))

@@ -1,9 +1,10 @@
-import numpy as np
+from itertools import permutations
+
 import pyarrow as pa
 import pytest
 
 from cinetally.operators import kernels
-from cinetally.operators.similarity import similar_movies
+from cinetally.operators.similarity import overlap_candidates, similar_movies
 from cinetally.plans import audience_sql, estimates, ratings
 from cinetally.plans.common_sql import COUNTED
 from cinetally.schemas import VOTE_SCHEMA
@@ -39,10 +40,41 @@ def test_constant_opposed_and_rarely_shared_movies_are_not_similar(spark):
     )
 
 
-def test_two_bots_in_every_audience_make_no_candidates():
-    bots, *audiences = np.random.default_rng(0).integers(-(2**63), 2**63, (501, 8)).tolist()
-    keys = kernels.band_keys(pa.array([bots[:2] + voters for voters in audiences]), 2_048, 96, 3)
-    assert len(keys.flatten().unique()) == 500 * 96
+@pytest.mark.parametrize("votes_per_task", [1_000, 3], ids=["whole tiles", "shared tiles"])
+def test_shifted_and_barely_varying_ratings_still_correlate(spark, votes_per_task):
+    scales = {"plain": (0, 1), "shifted": (1e7, 1), "faint": (4, 1e-6), "constant where shared": (0.1, 0)}
+    given = list(enumerate([1, 2, 3, 4, 5, 1, 2]))
+    votes = [(str(u), movie, base + r * step, 1) for movie, (base, step) in scales.items() for u, r in given]
+    votes.append(("outsider", "constant where shared", 5.0, 1))
+
+    similar = similar_movies(frame(spark, VOTE_SCHEMA, votes), votes_per_task=votes_per_task)
+
+    assert_rows(similar.drop("place"), [(*pair, 7, 1.0) for pair in permutations(list(scales)[:3], 2)])
+
+
+def test_a_shared_tile_sends_packed_bands_and_rare_pairs_never_become_rows():
+    def share(users, movies):
+        votes = [{"user_id": str(u), "movie_no": m, "rating": float(u)} for u in users for m in range(movies)]
+        strips = kernels.pack_strips(0, pa.Table.from_pylist(votes), 200)
+        return list(kernels.tile_moments((0, 0), strips, 200, min_common=1))
+
+    shares = share([1, 2, 3], 200) + share([4, 5], 2)
+
+    assert sum(batch.num_rows for batch in shares) == 2
+    pairs = kernels.band_correlations((0, 0, 0), shares, 200, min_common=5)
+    assert_rows(map(dict.values, pairs.to_pylist()), [(0, 1, 5, 1.0)])
+
+
+@pytest.mark.parametrize(("bots", "movies"), [(3, 1_000), (5, 2_000)])
+def test_accounts_in_every_audience_make_no_candidates(spark, bots, movies):
+    # Besides the bots, each movie shares eleven voters with one sequel.
+    members = [
+        (f"{movie:04}", voter, bots + 11)
+        for movie in range(movies)
+        for voter in (*range(-bots, 0), *range(movie // 2 * 11, movie // 2 * 11 + 11))
+    ]
+    candidates = overlap_candidates(frame(spark, "movie_id string, voter bigint, voters bigint", members), 40)
+    assert_rows(candidates, [(f"{movie:04}", f"{movie + 1:04}") for movie in range(0, movies, 2)])
 
 
 def test_large_overlaps_are_found_and_small_ones_are_not(spark, tables):
