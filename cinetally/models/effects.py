@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetally.operators.skew import HOT_KEY_ROWS, is_hot_key
+from cinetally.operators.skew import HOT_KEY_ROWS, join_splittable, split_hot_keys
 from cinetally.operators.votes import movie_averages
 from cinetally.schemas import VOTE_KEY
 from cinetally.session import task_slots
@@ -58,12 +58,11 @@ def fit_effects(
         effect = (beyond_movie / (F.count("*") + damping)).alias("user_effect")
         return rows.join(movies, "movie_id").groupBy("user_id").agg(effect)
 
-    is_hot = is_hot_key(centred, ["user_id"], hot_key_rows)
-    hot = centred.where(is_hot)
+    ordinary, hot = split_hot_keys(centred, ["user_id"], hot_key_rows)
     if not hot.isEmpty():
         hot = materialize(hot, "hot-votes")
     tasks = max(task_slots(votes.sparkSession), size // VOTES_PER_TASK)
-    by_user = centred.where(~is_hot).repartition(tasks, "user_id").sortWithinPartitions("user_id")
+    by_user = ordinary.repartition(tasks, "user_id").sortWithinPartitions("user_id")
     own_votes = Window.partitionBy("user_id")
     in_place = beyond_movie.over(own_votes) / (F.count("*").over(own_votes) + damping)
 
@@ -71,8 +70,7 @@ def fit_effects(
     with cached(by_user):
         for _ in range(iterations - 1):
             of_ordinary = by_user.join(movies, "movie_id").withColumn("user_effect", in_place)
-            # There are never more than MAX_HOT_KEYS hot users.
-            of_hot = hot.join(F.broadcast(user_effects(hot, movies)), "user_id")
+            of_hot = join_splittable(hot, user_effects(hot, movies), "user_id")
             movies = movie_effects(of_ordinary.drop("movie_effect").unionByName(of_hot))
     return Effects(mean, movies, user_effects(centred, movies))
 

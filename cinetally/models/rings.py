@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.dates import SECONDS_PER_DAY
 from cinetally.functions.numbers import floor_div
 from cinetally.operators.graph import connected_components
+from cinetally.operators.skew import join_splittable
 from cinetally.store.scratch import materialize
 
 PUSH_KEY = ["movie_id", "epoch_day", "direction"]
@@ -81,11 +82,12 @@ def find_rings(votes: DataFrame, rules: RingRules = DEFAULT_RING_RULES) -> DataF
     pushes = materialize(find_pushes(votes, rules).select(PUSH_KEY), "pushes")
     pushed = _directed(votes, rules).join(pushes, PUSH_KEY)
     pushed = materialize(pushed.select("user_id", F.struct(PUSH_KEY).alias("push")), "pushed")
+    involved = pushed.groupBy("user_id").agg(F.count("*").alias("targets"))
+    repeaters = materialize(involved.where(F.col("targets") >= rules.min_targets), "repeaters")
     suspects = (
-        pushed.groupBy("user_id")
-        .agg(F.count("*").alias("targets"))
-        .where(F.col("targets") >= rules.min_targets)
-        .join(votes.groupBy("user_id").count(), "user_id")
+        join_splittable(votes, repeaters, "user_id")
+        .groupBy("user_id", "targets")
+        .count()
         .where(F.col("targets") >= rules.min_push_share * F.col("count"))
     )
     suspects = materialize(suspects.select("user_id", "targets"), "suspects")

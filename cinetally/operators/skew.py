@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.numbers import floor_div
+from cinetally.store.scratch import materialize
 
 HOT_KEY_ROWS = 20_000
 SAMPLED_ROWS_PER_HOT_KEY = 40
-MAX_HOT_KEYS = 10_000
 
 # A block spans 2**bits consecutive positions. In epoch seconds, the smaller is about twelve days.
 BLOCK_BITS = (20, 42)
@@ -34,18 +34,20 @@ def join_splittable(rows: DataFrame, other: DataFrame, *keys: str, how: str = "i
     return rows.join(other.withColumns(same_keys), list(keys), how).withColumns(same_keys)
 
 
-def is_hot_key(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> Column:
-    """A test for the heaviest keys with about ``min_rows`` rows or more, judged from a sample.
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of all keys with about ``min_rows`` rows or more.
 
-    It only routes rows between a direct and a blockwise computation that give the same result, so a
-    misjudged key costs time and never accuracy.
+    Keys are judged from a sample. That only routes rows between a direct and a blockwise computation
+    that give the same result, so a misjudged key costs time and never accuracy.
     """
-    fingerprint = F.xxhash64(*keys)
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    heavy = counts.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"))
-    hot = [row.key for row in heavy.take(MAX_HOT_KEYS)]
-    return fingerprint.isin(hot) if hot else F.lit(False)
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    hot = materialize(counts.where(F.col("count") >= fraction * min_rows).select(*keys), "hot-keys")
+    if hot.isEmpty():
+        return rows, rows.limit(0)
+    return rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi")
 
 
 def with_neighbours(rows: DataFrame, keys: Sequence[str], position: str, value: Column) -> DataFrame:

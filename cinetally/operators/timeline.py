@@ -61,14 +61,14 @@ def validity_intervals(votes: DataFrame, hot_key_rows: int = skew.HOT_KEY_ROWS)
     ``hot_key_rows`` votes, as a bot produces, is spread over tasks by time.
     """
     votes = valid_votes(votes).select(*VOTE_KEY, "ts", "rating")
-    is_hot = skew.is_hot_key(votes, VOTE_KEY, hot_key_rows)
+    ordinary, hot = skew.split_hot_keys(votes, VOTE_KEY, hot_key_rows)
 
     def one_per_time(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*VOTE_KEY, "ts").agg(F.max("rating").alias("rating"))
 
     # For ordinary pairs one shuffle serves both the aggregate and the window.
-    ordinary = one_per_time(votes.where(~is_hot).repartition(*VOTE_KEY))
-    hot = one_per_time(votes.where(is_hot))
+    ordinary = one_per_time(ordinary.repartition(*VOTE_KEY))
+    hot = one_per_time(hot)
     linked = skew.with_neighbours(ordinary, VOTE_KEY, "ts", vote_order()).unionByName(
         skew.with_neighbours_blockwise(hot, VOTE_KEY, "ts", vote_order())
     )

@@ -33,6 +33,11 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, configure):
     assert outcome(skew.join_splittable(rows, totals, "key")) == (expected, True)
 
 
+def test_any_number_of_keys_can_be_hot(spark):
+    rows = spark.range(45_500).selectExpr("if(id < 45000, id % 15000, id) AS key")
+    assert [part.count() for part in skew.split_hot_keys(rows, ["key"], min_rows=3)] == [500, 45_000]
+
+
 def test_a_hot_pair_gets_the_same_intervals_blockwise(spark):
     random = Random(1)
     times = {random.randrange(-(2**bits), 2**bits) for bits in (8, 22, 44, 63) for _ in range(100)}
@@ -40,7 +45,7 @@ def test_a_hot_pair_gets_the_same_intervals_blockwise(spark):
     bot = [("bot", "m", rating - lower, ts) for ts, rating in history for lower in (0, 1)]
     votes = frame(spark, VOTE_SCHEMA, [*bot, ("u", "m", 1.0, 5), ("u", "m", 2.0, 9)])
 
-    assert votes.where(skew.is_hot_key(votes, VOTE_KEY, 100)).count() == len(bot)
+    assert skew.split_hot_keys(votes, VOTE_KEY, 100)[1].count() == len(bot)
     padded = [(None, None), *history, (None, None)]
     expected = [
         ("m", "bot", ts, after[0], rating, before[1])
