@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.dates import parse_date
+from cinetally.models import vectors
 from cinetally.operators.credits import DEFAULT_RULES, RankingRules
 from cinetally.operators.films import coerce_numeric, listed_names
 from cinetally.store.scratch import materialize
 
 # Films whose id ends in one of these are held out, so that the estimates can be judged on them.
 TEST_ID_ENDINGS = ("0", "5")
-TAG_DIMENSIONS = 512
 # The ridge penalty weighs as much as this many films, which keeps rare tags from being overfitted.
 PRIOR_FILMS = 10.0
 GREATEST_BUDGET = 2.0**63
@@ -29,7 +29,7 @@ def impute_budgets(films: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Dat
     budget from the ``train`` films' revenue, reach, runtime, year, genres and companies.
     """
     measures = _measures()
-    films = materialize(_describe_films(films, measures, rules), "film-features")
+    films = _with_tags(_describe_films(films, measures, rules), films)
     is_train = F.col("sample_role") == "train"
     summary = films.where(is_train).select(F.count("*"), *map(F.avg, measures)).first()
     size, means = summary[0], dict(zip(measures, summary[1:]))
@@ -38,7 +38,7 @@ def impute_budgets(films: DataFrame, rules: RankingRules = DEFAULT_RULES) -> Dat
         estimated = films.withColumn("prediction", F.lit(0.0))
     else:
         features = _features(films, means).withColumn("label", F.log("known_budget"))
-        ridge = LinearRegression(regParam=PRIOR_FILMS / size, standardization=False, solver="normal")
+        ridge = LinearRegression(regParam=PRIOR_FILMS / size, standardization=False, solver="l-bfgs")
         estimated = ridge.fit(features.where(is_train)).transform(features)
     budget = F.exp(F.least("prediction", F.lit(math.log(GREATEST_BUDGET))))
     plausible = F.greatest(budget, F.lit(float(rules.min_budget)))
@@ -59,13 +59,11 @@ def _measures() -> dict[str, Column]:
 
 
 def _describe_films(films: DataFrame, measures: dict[str, Column], rules: RankingRules) -> DataFrame:
-    lists = [F.coalesce(listed_names(F.col(c)), F.array()) for c in ("genres", "production_companies")]
     merged = (
         coerce_numeric(films)
         .groupBy("id")
         .agg(
             F.max(F.when(rules.has_plausible_budget(), F.col("budget"))).alias("known_budget"),
-            F.max(F.concat(*lists)).alias("tags"),
             *(F.max(value).alias(name) for name, value in measures.items()),
         )
     )
@@ -77,8 +75,17 @@ def _describe_films(films: DataFrame, measures: dict[str, Column], rules: Rankin
     return merged.withColumn("sample_role", role)
 
 
+def _with_tags(described: DataFrame, films: DataFrame) -> DataFrame:
+    """Store the films with ``tag_flags``: one dimension for each genre or company in any of their rows."""
+    lists = [F.coalesce(listed_names(F.col(c)), F.array()) for c in ("genres", "production_companies")]
+    tagged = materialize(films.select("id", F.explode(F.concat(*lists)).alias("tag")).distinct(), "tags")
+    tags = vectors.with_dimensions(tagged.select("tag").distinct(), "tag")
+    flags = tagged.join(tags, "tag").groupBy("id").agg(vectors.entries(F.lit(1)))
+    return vectors.store_vectors(described.join(flags, "id", "left"), max(tags.count(), 1), "tag_flags")
+
+
 def _features(films: DataFrame, means: dict[str, float | None]) -> DataFrame:
-    """Centred measures, flags for missing ones, and hashed tags.
+    """Centred measures, flags for missing ones, and tags.
 
     Revenue says the most. Where it is unknown, the other measures get a second set of weights.
     """
@@ -89,6 +96,5 @@ def _features(films: DataFrame, means: dict[str, float | None]) -> DataFrame:
         columns[f"{name}_centred"] = centred
         columns[f"{name}_missing"] = F.isnull(name).cast("double")
         columns[f"{name}_without_revenue"] = centred * no_revenue
-    hashing = HashingTF(numFeatures=TAG_DIMENSIONS, binary=True, inputCol="tags", outputCol="tag_flags")
     assembler = VectorAssembler(inputCols=[*columns, "tag_flags"], outputCol="features")
-    return assembler.transform(hashing.transform(films.withColumns(columns)))
+    return assembler.transform(films.withColumns(columns))

@@ -4,23 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.models.effects import Effects, fit_effects
-from cinetally.operators.ranking import number_rows
-from cinetally.session import task_slots
+from cinetally.models.factors import factorize
 from cinetally.store.scratch import materialize
-from cinetally.store.table import no_rows
 
 RATING_SCALE = (0.5, 5.0)
 EFFECT_ITERATIONS = 2
-# Fewer votes than this say too little about a taste to be worth factorizing.
-MIN_VOTES_FOR_FACTORS = 5
-VOTES_PER_REPLICA = 200_000
-# The factorization uses one block per core, as far as that keeps a block within these sizes.
-MIN_BLOCK_VOTES, MAX_BLOCK_VOTES = 100_000, 20_000_000
 
 
 def hold_out(latest: DataFrame, one_in: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -53,58 +45,16 @@ class RatingModel:
 
 
 def fit_rating_model(
-    votes: DataFrame, rank: int = 8, regularization: float = 0.12, iterations: int = 6
+    votes: DataFrame, rank: int = 8, penalty: float = 5.0, penalty_per_vote: float = 0.03, iterations: int = 5
 ) -> RatingModel:
-    """Learn from a stored table with one vote per movie and user, by alternating least squares."""
+    """Learn from every vote of a stored table with one per movie and user."""
     effects = fit_effects(votes, EFFECT_ITERATIONS)
     effects = replace(effects, users=materialize(effects.users, "user-effects"))
-    users, movies = _replicas(votes, "user_id"), _replicas(votes, "movie_id")
-    residuals = effects.expect(votes).withColumn("rating", F.col("rating") - F.col("expected"))
-    numbered = _with_number(residuals, movies, "movie_id", "user_id", "item")
-    numbered = _with_number(numbered, users, "user_id", "movie_id", "user")
     # No taste moves a rating by more than the scale is wide; junk ratings must not either.
     width = RATING_SCALE[1] - RATING_SCALE[0]
-    clipped = F.greatest(F.lit(-width), F.least(F.lit(width), "rating")).alias("rating")
-    training = materialize(numbered.select("user", "item", clipped), "residuals")
-    als = ALS(rank=rank, regParam=regularization, maxIter=iterations, seed=0)
-    user_features, movie_features = _factorize(training, als)
-    return RatingModel(
-        effects,
-        _mean_factors(user_features, users, "user_id", rank).toDF("user_id", "user_factors"),
-        _mean_factors(movie_features, movies, "movie_id", rank).toDF("movie_id", "movie_factors"),
-    )
-
-
-def _factorize(training: DataFrame, als: ALS) -> tuple[DataFrame, DataFrame]:
-    """The ``id, features`` of the users and of the items; none if there is nothing to learn from."""
-    spark, size = training.sparkSession, training.count()
-    if size == 0:
-        nothing = no_rows(spark, "id int, features array<float>")
-        return nothing, nothing
-    blocks = min(size // MIN_BLOCK_VOTES + 1, task_slots(spark))
-    model = als.setNumBlocks(max(blocks, size // MAX_BLOCK_VOTES)).fit(training)
-    return model.userFactors, model.itemFactors
-
-
-def _replicas(votes: DataFrame, key: str) -> DataFrame:
-    """Number the ids with enough votes. A hot id gets several numbers, which share its votes.
-
-    The factorization solves each number in one task. Every replica still has far more votes than it
-    needs, and their factors are averaged afterwards.
-    """
-    counts = votes.groupBy(key).count().where(F.col("count") >= MIN_VOTES_FOR_FACTORS)
-    replicas = counts.select(key, F.ceil(F.col("count") / VOTES_PER_REPLICA).alias("replicas"))
-    each = replicas.withColumn("replica", F.explode(F.sequence(F.lit(1), "replicas")))
-    return materialize(number_rows(each, [key, "replica"]), "replicas")
-
-
-def _with_number(votes: DataFrame, replicas: DataFrame, key: str, salt: str, name: str) -> DataFrame:
-    firsts = replicas.where(F.col("replica") == 1)
-    number = F.col("row_no") + F.pmod(F.xxhash64(salt), "replicas")
-    return votes.join(firsts, key).select(*votes.columns, number.alias(name))
-
-
-def _mean_factors(features: DataFrame, replicas: DataFrame, key: str, rank: int) -> DataFrame:
-    mean = F.array([F.avg(F.get("features", i)) for i in range(rank)]).alias("factors")
-    named = features.join(replicas.withColumnRenamed("row_no", "id"), "id")
-    return materialize(named.groupBy(key).agg(mean), "factors")
+    residual = F.greatest(F.lit(-width), F.least(F.lit(width), F.col("rating") - F.col("expected")))
+    residuals = effects.expect(votes).select("user_id", "movie_id", residual.alias("rating"))
+    residuals = materialize(residuals, "residuals")
+    users, movies = factorize(residuals, rank, penalty, penalty_per_vote, iterations)
+    factors = users.toDF("user_id", "user_factors"), movies.toDF("movie_id", "movie_factors")
+    return RatingModel(effects, *factors)

@@ -7,23 +7,23 @@ not with users times movies.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.models import vectors
 from cinetally.operators.ranking import number_rows, top_k_per_group
 from cinetally.schemas import VOTE_KEY
+from cinetally.session import task_slots
 from cinetally.store.scratch import materialize
 from cinetally.store.table import no_rows
 
 RECOMMENDATION_SCHEMA = "user_id string, place int, movie_id string, score double"
 LIKED_RATING = 3.5
-# Movies are hashed into this many dimensions, which bounds a voter's vector and the model.
-TASTE_DIMENSIONS = 1 << 15
 # A cluster's chart leans on the chart of all regulars as if this many of them had joined it.
 PRIOR_VOTERS = 20
+PLACES_PER_ROW = 1_000
+PLACES_PER_TASK = 5_000_000
 
 
 def recommend(votes: DataFrame, k: int = 10, min_votes: int = 10, tastes: int = 16) -> DataFrame:
@@ -31,39 +31,42 @@ def recommend(votes: DataFrame, k: int = 10, min_votes: int = 10, tastes: int =
 
     ``score`` estimates the share of like-minded voters who watched and liked the movie.
     """
-    dimension = F.pmod(F.xxhash64("movie_id"), F.lit(TASTE_DIMENSIONS))
-    voters = votes.groupBy("user_id").agg(
-        F.count("*").alias("seen"), F.collect_set(dimension).alias("chosen")
-    )
+    voters = votes.groupBy("user_id").agg(F.count("*").alias("seen"))
     regulars = materialize(voters.where(F.col("seen") >= min_votes), "regulars")
     if regulars.isEmpty():
         return no_rows(votes.sparkSession, RECOMMENDATION_SCHEMA)
-    members = materialize(_cluster_voters(regulars, tastes), "tastes")
+    members = materialize(_cluster_voters(votes, regulars, tastes), "tastes")
     charts = materialize(_charts(votes, members), "charts")
-
-    # Among its first k + seen movies, a chart has at least k that the user has not seen.
-    reach = F.explode(F.sequence(F.lit(1), F.col("seen") + k)).alias("row_no")
-    unseen = (
-        members.select("user_id", "taste", reach)
-        .join(charts, ["taste", "row_no"])
-        .join(votes, VOTE_KEY, "left_anti")
-    )
+    unseen = _places_to_try(members, k).join(charts, ["taste", "row_no"]).join(votes, VOTE_KEY, "left_anti")
     best = top_k_per_group(unseen, ["user_id"], ["row_no"], k)
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _cluster_voters(regulars: DataFrame, tastes: int) -> DataFrame:
+def _cluster_voters(votes: DataFrame, regulars: DataFrame, tastes: int) -> DataFrame:
     """Each user's ``taste`` cluster. Rare movies tell more about a voter than blockbusters."""
+    chosen = votes.join(regulars, "user_id")
+    movies = vectors.with_dimensions(chosen.groupBy("movie_id").count(), "movie_id")
+    # Always positive, which gives a direction even to a voter who chose only what everyone chose.
+    rarity = F.log((regulars.count() + 2) / (F.col("count") + 1))
+    choices = chosen.join(movies, "movie_id").groupBy("user_id", "seen").agg(vectors.entries(rarity))
+    choices = vectors.store_vectors(choices, movies.count())
     kmeans = KMeans(k=tastes, initMode="random", maxIter=10, distanceMeasure="cosine", seed=0)
-    stages = [
-        HashingTF(numFeatures=TASTE_DIMENSIONS, binary=True, inputCol="chosen", outputCol="raw"),
-        IDF(inputCol="raw", outputCol="weighted"),
-        # The small constant gives a direction even to a voter who chose only what everyone chose.
-        VectorAssembler(inputCols=["weighted", "constant"], outputCol="features"),
-        kmeans.setPredictionCol("taste"),
-    ]
-    regulars = regulars.withColumn("constant", F.lit(1e-6))
-    return Pipeline(stages=stages).fit(regulars).transform(regulars).select("user_id", "seen", "taste")
+    return kmeans.setPredictionCol("taste").fit(choices).transform(choices).select("user_id", "seen", "taste")
+
+
+def _places_to_try(members: DataFrame, k: int) -> DataFrame:
+    """Each user's first ``k + seen`` places of the chart, among which at least ``k`` are new to them.
+
+    They are dealt out in stretches before they become rows, so a bot's are made by many tasks.
+    """
+    reach = F.col("seen") + k
+    tasks = max(task_slots(members.sparkSession), members.select(F.sum(reach)).first()[0] // PLACES_PER_TASK)
+    last = F.least(F.col("first") + PLACES_PER_ROW - 1, reach)
+    return (
+        members.withColumn("first", F.explode(F.sequence(F.lit(1), reach, F.lit(PLACES_PER_ROW))))
+        .repartition(tasks, "user_id", "first")
+        .select("user_id", "taste", F.explode(F.sequence("first", last)).alias("row_no"))
+    )
 
 
 def _charts(votes: DataFrame, members: DataFrame) -> DataFrame:

@@ -3,45 +3,44 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.models import vectors
+from cinetally.operators.skew import join_splittable
 from cinetally.operators.votes import valid_votes
 from cinetally.schemas import VOTE_KEY
 from cinetally.store.scratch import materialize
 from cinetally.store.table import no_rows
 
 SEGMENT_SCHEMA = "user_id string, movie_count bigint, segment int"
-# The commonest genres each get a dimension of the profile. Any others share one more.
-MAX_GENRES = 255
 
 
 def voter_profiles_by_genre(votes: DataFrame, genres: DataFrame, min_movies: int = 10) -> DataFrame:
-    """Each regular voter's ``movie_count`` and, as ``features``, each genre's share of those movies.
+    """A stored table of each regular voter's ``movie_count`` and each genre's share of those movies.
 
-    ``genres`` has distinct ``movie_id, genre`` rows. Movies without a genre do not count.
+    The shares are a sparse vector ``features`` over all genres. ``genres`` has distinct
+    ``movie_id, genre`` rows. Movies without a genre do not count.
     """
     genres = materialize(genres, "genres")
-    commonest = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_GENRES)
-    names = [row.genre for row in commonest]
-    tests = [F.col("genre") == name for name in names] + [~F.col("genre").isin(names)]
-    flags = F.array([F.max(test.cast("int")) for test in tests]).alias("flags")
-    shares = F.array([F.sum(F.col("flags")[i]) / F.count("*") for i in range(len(tests))])
-    return (
-        valid_votes(votes)
-        .select(VOTE_KEY)
-        .distinct()
-        .join(materialize(genres.groupBy("movie_id").agg(flags), "genre-flags"), "movie_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("movie_count"), shares.alias("features"))
-        .where(F.col("movie_count") >= min_movies)
+    numbered = vectors.with_dimensions(genres.select("genre").distinct(), "genre")
+    movies = genres.join(numbered, "genre").groupBy("movie_id").agg(F.collect_list("dimension").alias("own"))
+    chosen = valid_votes(votes).select(VOTE_KEY).distinct().join(materialize(movies, "movies"), "movie_id")
+    chosen = materialize(chosen.select("user_id", "own"), "chosen")
+    voters = chosen.groupBy("user_id").agg(F.count("*").alias("movie_count"))
+    profiles = (
+        join_splittable(chosen, voters.where(F.col("movie_count") >= min_movies), "user_id")
+        .withColumn("dimension", F.explode("own"))
+        .groupBy("user_id", "movie_count", "dimension")
+        .count()
+        .groupBy("user_id", "movie_count")
+        .agg(vectors.entries(F.col("count") / F.col("movie_count")))
     )
+    return vectors.store_vectors(profiles, numbered.count())
 
 
 def voter_segments(profiles: DataFrame, segments: int = 8, attempts: int = 3) -> DataFrame:
     """Each profile's ``segment`` by k-means: the best of several attempts, as one can get stuck."""
-    profiles = materialize(profiles, "profiles").withColumn("features", array_to_vector("features"))
     if profiles.isEmpty():
         return no_rows(profiles.sparkSession, SEGMENT_SCHEMA)
     models = [KMeans(k=segments, maxIter=30, tol=0.005, seed=seed).fit(profiles) for seed in range(attempts)]

@@ -5,8 +5,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from cinetally.models import budgets, prediction, rings
+from cinetally.models import budgets, prediction, recommendation, rings, segments
 from cinetally.models.effects import fit_effects
+from cinetally.models.factors import factorize
 from cinetally.models.recommendation import recommend
 from cinetally.plans import estimates, ratings
 from cinetally.plans.common_sql import BUDGETS, COUNTED, json_entries, json_text
@@ -42,9 +43,20 @@ def test_effects_are_the_same_when_some_users_count_as_hot(spark, odd_tables):
     assert_rows(fit_effects(votes, 3, hot_key_rows=24).movies, fit_effects(votes, 3).movies)
 
 
-@pytest.mark.parametrize("votes_per_replica", [prediction.VOTES_PER_REPLICA, 300])
-def test_predictions_beat_the_movie_mean(spark, sample_tables, monkeypatch, votes_per_replica):
-    monkeypatch.setattr(prediction, "VOTES_PER_REPLICA", votes_per_replica)
+def test_every_id_is_fitted_once_from_all_its_votes_however_they_are_spread(spark):
+    random = Random(5)
+    votes = [("bot", str(movie), random.uniform(-2, 2), 1) for movie in range(60)] + [("once", "7", 1.0, 1)]
+    fitted = factorize(frame(spark, VOTE_SCHEMA, votes).repartition(6), 2, 0.1, 0.01, iterations=1)
+
+    users, movies = (dict(side.collect()) for side in fitted)
+    assert len(movies) == 60
+    for user in ("bot", "once"):
+        x, y = map(np.array, zip(*((movies[movie], r) for voter, movie, r, _ in votes if voter == user)))
+        penalties = (0.1 + 0.01 * len(y)) * np.eye(2)
+        assert users[user] == pytest.approx(np.linalg.solve(x.T @ x + penalties, x.T @ y))
+
+
+def test_predictions_beat_the_movie_mean(spark, sample_tables):
     training, held_out = split_votes(sample_tables)
     rows = estimates.predict_ratings(spark, sample_tables).toPandas()
 
@@ -92,7 +104,8 @@ def test_recommendations_hit_more_often_than_the_most_voted_movies(spark, sample
     assert len(liked & set(map(tuple, rows[PAIR].values))) > 1.3 * len(liked & baseline)
 
 
-def test_voters_with_few_candidates_get_all_of_them(spark, odd_tables):
+def test_voters_with_few_candidates_get_all_of_them(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(recommendation, "PLACES_PER_ROW", 3)
     rows = estimates.recommend_movies(spark, odd_tables).toPandas()
     check_recommendations(rows, split_votes(odd_tables)[0])
 
@@ -126,6 +139,15 @@ def test_every_film_gets_an_estimate_that_ignores_test_budgets(spark, odd_tables
     assert_rows(again, [(row.id, row.estimated_budget) for row in rows])
 
 
+def test_budgets_are_learned_from_the_tags_in_all_of_a_films_rows(spark):
+    rows = [(f"{n}1", str(10**8 if n % 2 else 10**4), f'[{{"name": "studio{n % 2}"}}]') for n in range(400)]
+    rows += [("new", None, '[{"name": "studio1"}]'), ("new", None, '[{"name": "unheard of"}]')]
+    absent = ["genres", "release_date", "revenue", "vote_count", "runtime", "popularity", "vote_average"]
+    films = frame(spark, "id string, budget string, production_companies string", rows)
+    films = films.selectExpr("*", *(f"string(NULL) AS {name}" for name in absent))
+    assert budgets.impute_budgets(films).where("id = 'new'").first().estimated_budget > 5e7
+
+
 def test_segments_are_tight_and_settled(spark, sample_tables):
     movies, profiles = genre_profiles(sample_tables)
     rows = estimates.voter_segments(spark, sample_tables).toPandas().set_index("user_id")
@@ -139,6 +161,18 @@ def test_segments_are_tight_and_settled(spark, sample_tables):
     assert own.sum() <= 0.7 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_audiences_that_differ_only_in_rare_genres_are_told_apart(spark):
+    genres = [(f"unseen{n}", f"common{genre}") for genre in range(300) for n in range(11)]
+    genres += [(f"{audience}-{n}", f"rare{audience}") for audience in range(8) for n in range(10)]
+    votes = [(f"{user % 8}:{user}", f"{user % 8}-{n}", 3.0, 1) for user in range(800) for n in range(10)]
+    profiles = segments.voter_profiles_by_genre(
+        frame(spark, VOTE_SCHEMA, votes), frame(spark, "movie_id string, genre string", genres)
+    )
+
+    found = {(row.user_id[0], row.segment) for row in segments.voter_segments(profiles).collect()}
+    assert len(found) == len({segment for _, segment in found}) == 8
+
+
 def test_every_regular_voter_gets_a_segment(spark, odd_tables):
     rows = estimates.voter_segments(spark, odd_tables).collect()
     assert_rows([row[:2] for row in rows], genre_profiles(odd_tables)[0].to_dict().items())
