@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import inspect
 import logging
 import re
@@ -21,6 +22,7 @@ from cinetally.operators.credits import RankingRules
 from cinetally.operators.queries import PredicateError, best_rated_first, filter_by_predicate
 from cinetally.plans import actors, audience, estimates, quality, ratings, storage
 from cinetally.session import open_session
+from cinetally.sources.header_csv import read_header_csv
 from cinetally.sources.json_output import json_array_lines, write_json_array
 from cinetally.sources.tables import read_lookup
 from cinetally.sources.vote_files import watch_vote_lines
@@ -71,6 +73,25 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         Quarantine(spark, args.quarantine).check_files(args.votes, args.days, args.separator)
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Load the day folders that are new or were rewritten, and publish if any were."""
+    job = RatingsJob(spark, args.store, args.incremental, args.buckets)
+    lookup = read_lookup(spark, args.lookup) if args.lookup else None
+    _deliver(job.sync(args.votes, lookup, args.days, args.separator).orderBy("day_label"), args)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that no kept version or pending refresh needs, one per line, for deletion."""
+    for folder in RatingsJob(spark, args.store).release(args.keep):
+        print(folder)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase accounts, and print the superseded folders that must be deleted to complete that."""
+    for folder in RatingsJob(spark, args.store).erase(read_header_csv(spark, args.accounts)):
+        print(folder)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Append new vote files to the stored history, each exactly once."""
     lines = watch_vote_lines(spark, args.votes, args.files_per_batch)
@@ -125,7 +146,9 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(args.rows, truncate=False)
+        printer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+        printer.writerow(rows.columns)
+        printer.writerows((rows if args.rows is None else rows.limit(args.rows)).toLocalIterator())
 
 
 def reports() -> dict[str, Report]:
@@ -145,9 +168,9 @@ def _shared_options() -> tuple[ArgumentParser, ...]:
     votes.add_argument("--separator", default=",", type=_separator, help="a character, or 'tab'")
     days.add_argument("--days", default=".*", type=_pattern, help="regular expression for whole day labels")
     refresh.add_argument("--incremental", action="store_true", help="read only changed days")
-    refresh.add_argument("--buckets", type=int, help="buckets of the incremental state")
+    refresh.add_argument("--buckets", type=int, help="buckets that the incremental state starts with")
     output.add_argument("--output", help="new folder for the whole result, instead of printing")
-    output.add_argument("--rows", type=int, default=50, help="rows of a printed table")
+    output.add_argument("--rows", type=int, help="print only so many rows, instead of all")
     output.add_argument("--explain", action="store_true", help="print the plan first")
     query.add_argument("predicate", nargs="?", default="true", help="one SQL expression")
     query.add_argument("--json", action="store_true", help="give all rows as one JSON array")
@@ -176,6 +199,13 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--resume", action="store_true", help="commit day by day, skipping held days")
     load.add_argument("--quarantine", help="folder of a table for the malformed lines")
 
+    sync = command("sync", _sync, store, votes, days, refresh, output)
+    sync.add_argument("--lookup", help="header CSV; by default the last published lookup")
+    release = command("release", _release, store)
+    release.add_argument("--keep", type=_positive, default=2, help="versions to keep; default: %(default)s")
+    erase = command("erase", _erase, store)
+    erase.add_argument("--accounts", required=True, help="header CSV with user_id")
+
     ingest = command("ingest", _ingest, store, votes)
     ingest.add_argument("--interval", help="keep running with this pause, such as '1 minute'")
     ingest.add_argument("--files-per-batch", type=int, help="most files to take at once")
@@ -204,6 +234,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError(f"{text!r} is not at least 1")
+    return int(text)
+
+
 def _pattern(text: str) -> str:
     try:
         return re.compile(text).pattern

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.actors import top_actors
-from cinetally.operators.credits import DEFAULT_RULES, RankingRules, eligible_credits, upsert_credits
+from cinetally.operators.credits import DEFAULT_RULES, RankingRules, eligible_credits, revised_credits
 from cinetally.operators.films import film_budgets
+from cinetally.operators.ranking import best_per_key
 from cinetally.sources.header_csv import read_credits, read_credits_in_order, read_header_csv
+from cinetally.sources.listing import delivery_fingerprints, list_files
+from cinetally.store.keyed_table import KeyedTable
 from cinetally.store.snapshot_table import SnapshotTable
 
 CREDIT_COLUMNS = ("movie_id", "title", "cast_json", "crew_json")
+CREDIT_SCHEMA = ", ".join(f"{name} string" for name in CREDIT_COLUMNS)
 
 
 def top_actors_from_files(
@@ -22,18 +26,46 @@ def top_actors_from_files(
     return top_actors(eligible_credits(read_credits(spark, credits_path), budgets, rules), rules)
 
 
-class CreditsTable(SnapshotTable):
-    """Credit records, each with the ``merge_action`` that the last write took on it."""
+class CreditsTable:
+    """Credit records as they were loaded, and beside them the newest record of each film revised since.
+
+    A merge reads only files that it has not merged before, and writes only their films.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = ", ".join(f"{name} string" for name in (*CREDIT_COLUMNS, "merge_action"))
-        super().__init__(spark, path, schema)
+        self.spark = spark
+        self._path = path
+        self._loaded = SnapshotTable(spark, f"{path}/loaded", CREDIT_SCHEMA)
 
     def load(self, credits: DataFrame) -> None:
         """Start over from ``credits``, keeping repeated records."""
-        self.write(credits.select(*CREDIT_COLUMNS, F.lit("inserted").alias("merge_action")))
+        self._loaded.write(credits.select(*CREDIT_COLUMNS))
+
+    def merge_files(self, folder: str) -> list[str]:
+        """Let each film's last record in the CSV files of ``folder`` replace its stored ones.
+
+        A file that arrives after one with a greater number does not undo that one. Returns the names of
+        the files or subfolders that were new or rewritten.
+        """
+        revisions = self._revisions()
+        merged = revisions.notes().get("merged_files", {})
+        present = delivery_fingerprints(list_files(self.spark, folder))
+        due = sorted(name for name in present if merged.get(name) != present[name])
+        if due:
+            arrived = read_credits_in_order(self.spark, folder, due).where(F.isnotnull("movie_id"))
+            newest = best_per_key(arrived, ["movie_id"], [F.desc("arrival")])
+            is_older = (F.col("file_no") < F.col("stored.file_no")).eqNullSafe(True)
+            revisions.merge(
+                newest.select(*CREDIT_COLUMNS, "arrival.file_no"),
+                lambda matched: matched.where(~is_older),
+                merged_files=merged | present,
+            )
+        return due
+
+    def read(self) -> DataFrame:
+        """The current records, each ``inserted``, ``updated`` or ``unchanged`` since the load."""
+        return revised_credits(self._loaded.read(), self._revisions().read().drop("file_no"))
 
-    def merge_files(self, folder: str) -> None:
-        """Let each film's last record in the CSV files of ``folder`` replace its stored ones."""
-        stored = self.read().select(*CREDIT_COLUMNS)
-        self.write(upsert_credits(stored, read_credits_in_order(self.spark, folder)))
+    def _revisions(self) -> KeyedTable:
+        path = f"{self._path}/revisions-{self._loaded.version()}"
+        return KeyedTable(self.spark, path, f"{CREDIT_SCHEMA}, file_no bigint", ["movie_id"])

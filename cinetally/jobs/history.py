@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.votes import day_labels, valid_votes
 from cinetally.schemas import VOTE_COLUMNS, VOTE_SCHEMA
+from cinetally.sources.listing import FILE_SCHEMA, delivery_fingerprints, list_files
 from cinetally.sources.vote_files import list_days, read_votes
 from cinetally.store.day_table import DayTable, StoredDay
+from cinetally.store.snapshot_table import SnapshotTable
 
 
 class Resend(NamedTuple):
@@ -91,11 +93,42 @@ class VoteHistory(DeliveryTable):
     """Every valid vote of every loaded day, repeats and superseded votes included.
 
     Superseded votes are needed: replacing a day can withdraw a vote and bring an older one back.
-    Loading shuffles nothing, so a day is written by as many tasks as read it.
+    Loading shuffles nothing, so a day is written by as many tasks as read it. It drops the votes of
+    the ``erased`` accounts. ``sources`` lists the files behind each day that :meth:`sync_files` loaded.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, VOTE_SCHEMA)
+        self.erased = SnapshotTable(spark, f"{path}/erased", "user_id string")
+        self.sources = DayTable(spark, f"{path}/sources", FILE_SCHEMA)
+
+    def derive(self, votes: DataFrame) -> DataFrame:
+        return votes.join(self.erased.read(), "user_id", "left_anti") if self.erased.version() else votes
+
+    def erase(self, accounts: DataFrame) -> None:
+        """Record any number of ``user_id`` as erased, and rewrite the days that hold votes of theirs."""
+        self.erased.write(self.erased.read().union(accounts.select("user_id")).distinct())
+        # A load that began before the accounts were recorded may commit during the rewrite.
+        while days := day_labels(self.read().join(self.erased.read(), "user_id", "left_semi")):
+            self.rewrite_days(days, self.derive)
+
+    def sync_files(self, votes_root: str, day_pattern: str = ".*", separator: str = ",") -> dict[str, str]:
+        """Load just the day folders whose files differ in name, size or time from when they were last synced.
+
+        Returns whether each matching day was ``added``, ``replaced`` or ``unchanged``. A held day whose
+        folder is gone stays.
+        """
+        labels, held = list_days(self.spark, votes_root, day_pattern), self.days()
+        files = list_files(self.spark, votes_root)
+        fingerprints = dict.fromkeys(labels, 0) | delivery_fingerprints(files)
+        due = [day for day in labels if held.get(day, StoredDay()).fingerprint != fingerprints[day]]
+        if due:
+            listed = files.where(F.col("delivery").isin(due)).withColumnRenamed("delivery", "day_label")
+            self.sources.replace_days(listed.hint("rebalance", "day_label"), due)
+            votes = read_votes(self.spark, votes_root, due, separator)
+            self.replace_days(self.derive(votes), due, fingerprints=fingerprints)
+        loaded = {day: "replaced" if day in held else "added" for day in due}
+        return dict.fromkeys(labels, "unchanged") | loaded
 
     def summary(self) -> DataFrame:
         """One row per held day, empty ones included: its origin, ``stored_votes`` and ``rating_sum``."""
@@ -107,3 +140,8 @@ class VoteHistory(DeliveryTable):
             .agg(F.count("*").alias("stored_votes"), F.sum("rating").alias("rating_sum"))
         )
         return origins.join(figures, "day_label", "left").fillna(0, ["stored_votes", "rating_sum"])
+
+    def stored_deliveries(self) -> DataFrame:
+        """The ``stored_votes`` and ``rating_sum`` that remain of what each ``version`` brought for a day."""
+        deliveries = self.read_all_versions().groupBy("day_label", "version")
+        return deliveries.agg(F.count("*").alias("stored_votes"), F.sum("rating").alias("rating_sum"))

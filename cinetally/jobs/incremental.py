@@ -128,5 +128,10 @@ class RatingTally(SnapshotTable):
         tally = rows.groupBy("movie_id", "rating").agg(F.sum("votes").alias("votes"))
         self.write(tally.where(F.col("votes") > 0), latest_version=version)
 
+    def release_with(self, latest: KeyedTable, keep_versions: int) -> list[str]:
+        """Release older versions of this table and of ``latest``, except upserts that are not counted yet."""
+        uncounted = range(self.notes().get("latest_version", 0) + 1, latest.version() + 1)
+        return latest.release(keep_versions, uncounted) + self.release(keep_versions)
+
     def averages(self) -> DataFrame:
         return averages_from_tally(self.read())

@@ -63,6 +63,20 @@ class RatingsTable:
         averages = self.averages.read(self.publications.notes(version).get("averages_version", 0))
         return attach_lookup(averages, self.publications.read(version))
 
+    def is_published(self) -> bool:
+        """Whether the last publication shows the newest stored averages."""
+        return self.publications.notes().get("averages_version") == self.averages.version()
+
+    def release(self, keep_versions: int) -> list[str]:
+        """Free older lookup copies, and older averages unless a kept publication shows them.
+
+        Returns the folders that were left because another run wrote them.
+        """
+        with self._publishing:
+            kept = range(self.publications.version(), 0, -1)[:keep_versions]
+            shown = {self.publications.notes(version)["averages_version"] for version in kept}
+            return self.publications.release(keep_versions) + self.averages.release(keep_versions, shown)
+
     def view(self) -> DataFrame:
         """What the application-wide view shows at this moment."""
         database = self.spark.conf.get("spark.sql.globalTempDatabase")

@@ -8,6 +8,7 @@ from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinetally.jobs.history import VoteHistory
 from cinetally.jobs.incremental import RatingTally, ReplaceableLatestVotes
@@ -43,8 +44,9 @@ class RatingsJob:
         self.root = root
         self.history = VoteHistory(spark, f"{root}/votes")
         self.ratings = RatingsTable(spark, root, view)
-        self.latest = ReplaceableLatestVotes(spark, f"{root}/latest", buckets) if incremental else None
+        self.latest = ReplaceableLatestVotes(spark, f"{root}/latest", buckets)
         self.stopwatch = Stopwatch()
+        self._incremental = incremental
         self._tally = RatingTally(spark, f"{root}/tally")
         self._refreshing = threading.Lock()
 
@@ -78,27 +80,83 @@ class RatingsJob:
             self.refresh()
             return self.publish(read_lookup(self.spark, lookup_path))
 
+    def sync(
+        self, votes_root: str, lookup: DataFrame | None = None, day_pattern: str = ".*", separator: str = ","
+    ) -> DataFrame:
+        """The scheduled run: load the new and rewritten day folders, and publish if anything is unpublished.
+
+        Returns each day found with its ``sync_action``, its stored figures and all ``published_votes``.
+        """
+        with self.stopwatch.measure("load"):
+            actions = self.history.sync_files(votes_root, day_pattern, separator)
+        self.refresh()
+        if not self.ratings.is_published():
+            self.publish(lookup)
+        labels, done = (F.lit(list(side)).cast("array<string>") for side in (actions, actions.values()))
+        published = self.ratings.averages.read().select(F.zeroifnull(F.sum("number_of_votes"))).scalar()
+        report = self.history.summary().select(
+            "day_label",
+            F.map_from_arrays(labels, done)[F.col("day_label")].alias("sync_action"),
+            "stored_votes",
+            "rating_sum",
+            published.alias("published_votes"),
+        )
+        return report.where(F.isnotnull("sync_action"))
+
+    def release(self, keep_versions: int = 2) -> list[str]:
+        """Free what neither the newest versions of each table nor the next incremental refresh need.
+
+        Returns the folders that were left, for the operator to delete, because another run wrote them.
+        """
+        with self._refreshing:
+            compared_next = self.latest.notes().get("history_version", 0)
+            return [
+                *self.history.release(keep_versions, [compared_next]),
+                *self._tally.release_with(self.latest, keep_versions),
+                *self.ratings.release(keep_versions),
+            ]
+
+    def erase(self, accounts: DataFrame) -> list[str]:
+        """Remove all votes of the ``user_id`` in ``accounts``, now and from later loads, and refresh.
+
+        All earlier versions are released, so the erasure is complete once the folders that this returns
+        are deleted too. Queries see it from the next publication on.
+        """
+        self.history.erase(accounts)
+        with self._refreshing:
+            if self.latest.version():
+                self.latest.follow(self.history, self.history.version())
+                self._tally.follow(self.latest)
+                self.latest.rewrite()
+        self.refresh()
+        return self.release(keep_versions=1)
+
     def publish_during(
-        self, loads: Sequence[Callable[[], object]], lookup: DataFrame | None = None, threads: int = 4
+        self,
+        loads: Sequence[Callable[[], object]],
+        lookup: DataFrame | None = None,
+        threads: int = 4,
+        interval_seconds: float = 60.0,
     ) -> Iterator[DataFrame]:
-        """Run ``loads`` into the history side by side, and yield a publication whenever some finish.
+        """Run ``loads`` into the history side by side, and yield publications meanwhile.
 
-        Each publication covers whole days only, and the last covers every load. If a load fails,
-        the others still finish and its error is raised.
+        The first comes at once. Another follows whenever a load finishes or the interval has passed. Each
+        covers whole days only, and the last covers every load. If a load fails, the others still finish
+        and its error is raised.
         """
         with ThreadPoolExecutor(threads, thread_name_prefix="load") as pool:
             running = {pool.submit(inheritable_thread_target(self.spark)(load)) for load in loads}
             while True:
-                finished, running = wait(running, return_when=FIRST_COMPLETED)
-                for load in finished:
-                    load.result()
                 self.refresh()
                 yield self.publish(lookup)
                 if not running:
                     return
+                finished, running = wait(running, interval_seconds, FIRST_COMPLETED)
+                for load in finished:
+                    load.result()
 
     def _averages(self, history_version: int) -> DataFrame:
-        if self.latest is None:
+        if not self._incremental:
             return movie_averages(latest_votes(self.history.read(history_version)))
         self.latest.follow(self.history, history_version)
         self._tally.follow(self.latest)

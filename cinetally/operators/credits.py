@@ -100,17 +100,14 @@ def crew_jobs(credits: DataFrame) -> DataFrame:
     return entries.select("job", *CREDIT_KEY).dropna().distinct()
 
 
-def upsert_credits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Replace each film's stored records by its record with the greatest ``arrival``.
+def revised_credits(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Replace each film's stored records by its one record in ``revisions``, if it has one.
 
     ``merge_action`` says whether a row was ``inserted``, ``updated`` or left ``unchanged``.
     """
-    identified = arrived.where(F.col("movie_id").isNotNull())
-    newest = best_per_key(identified, ["movie_id"], [F.desc("arrival")]).select(stored.columns)
     known = stored.select("movie_id").distinct().withColumn("merge_action", F.lit("updated"))
-    merged = newest.join(known, "movie_id", "left").fillna({"merge_action": "inserted"})
-    replaced = identified.select("movie_id").distinct()
-    untouched = join_splittable(stored, replaced, "movie_id", how="left_anti")
+    merged = revisions.join(known, "movie_id", "left").fillna({"merge_action": "inserted"})
+    untouched = join_splittable(stored, revisions.select("movie_id"), "movie_id", how="left_anti")
     return merged.unionByName(untouched.withColumn("merge_action", F.lit("unchanged")))
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.jobs.catalogue import CatalogueTables
 from cinetally.operators import actors, co_stars, credits, films
 from cinetally.sources.tables import read_table
+from cinetally.store.scratch import scratch_path
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +17,13 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select("id", *films.NUMERIC_COLUMNS, "bad_fields")
 
 
+def normalize_film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalogue's lists as tables, and return each film's genres, keywords and other items."""
+    tables = CatalogueTables(spark, scratch_path(spark, "catalogue"))
+    tables.load(read_table(spark, data_dir, "films"))
+    return tables.film_items()
+
+
 def join_credits_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credit record's title with the budget of its film."""
     return credits.with_budgets(*_records_and_budgets(spark, data_dir)).drop("cast_json", "crew_json")

@@ -185,3 +185,19 @@ reached(id, hops) USING KEY (id) AS (
     SELECT DISTINCT other, hops + 1 FROM reached JOIN neighbours USING (id)
     WHERE other NOT IN (SELECT id FROM recurring.reached))
 SELECT id, (SELECT id FROM source) AS source_id, hops FROM degrees LEFT JOIN reached USING (id)"""
+
+FILM_ITEMS = f"""
+WITH lists AS (
+    UNPIVOT (SELECT id AS movie_id, genres, keywords, production_companies, production_countries,
+                    spoken_languages FROM films)
+    ON COLUMNS(* EXCLUDE (movie_id)) INTO NAME list_name VALUE text),
+entries AS (
+    SELECT movie_id, list_name, {json_text("name")} AS name,
+           CASE WHEN list_name = 'production_countries' THEN {json_text("iso_3166_1")}
+                WHEN list_name = 'spoken_languages' THEN {json_text("iso_639_1")}
+                WHEN json_type(entry, '$.id') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(entry ->> '$.id' AS BIGINT)::VARCHAR END AS item_code
+    FROM (SELECT movie_id, list_name, {json_entries("text")} AS entry FROM lists))
+SELECT movie_id, list_name, item_code, min(min(name)) OVER item AS item_name, count(*) OVER item AS film_count
+FROM entries WHERE item_code IS NOT NULL GROUP BY movie_id, list_name, item_code
+WINDOW item AS (PARTITION BY list_name, item_code)"""

@@ -118,8 +118,8 @@ def query_ratings_json(
 def filter_adhoc(
     spark: SparkSession, data_dir: str, predicates: Sequence[str] = EXAMPLE_PREDICATES
 ) -> DataFrame:
-    """The answers to several predicates from one publication, under their ``predicate_no``."""
-    ratings = _published_ratings(spark, data_dir)
+    """The answers to several predicates from one cached publication, under their ``predicate_no``."""
+    ratings = _published_ratings(spark, data_dir, cache=True)
     answers = [
         queries.filter_by_predicate(ratings, text).select(F.lit(number).alias("predicate_no"), "*")
         for number, text in enumerate(predicates, start=1)
@@ -165,5 +165,5 @@ def _stored_ratings(spark: SparkSession, data_dir: str) -> RatingsTable:
     return table
 
 
-def _published_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored_ratings(spark, data_dir).publish(read_table(spark, data_dir, "movie_lookup"))
+def _published_ratings(spark: SparkSession, data_dir: str, cache: bool = False) -> DataFrame:
+    return _stored_ratings(spark, data_dir).publish(read_table(spark, data_dir, "movie_lookup"), cache)

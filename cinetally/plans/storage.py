@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinetally.jobs.history import Resend, VoteHistory, list_resends
 from cinetally.jobs.ratings import RatingsJob
@@ -13,14 +15,16 @@ from cinetally.jobs.side_tables import CompactHistory
 from cinetally.operators import resends
 from cinetally.operators.lookup import LOOKUP_COLUMNS, prefix_columns
 from cinetally.operators.queries import well_rated
-from cinetally.operators.votes import valid_votes
+from cinetally.operators.votes import latest_votes, movie_averages, valid_votes
 from cinetally.sources import layout
-from cinetally.sources.filesystem import unique_name
 from cinetally.sources.tables import read_table
-from cinetally.store.scratch import scratch_path
+from cinetally.store.scratch import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
+EXAMPLE_MOVIES = ("417305", "0417305", "0", "417305")
+EXAMPLE_ERASED_ENDING = "17"
+
 
 def store_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid votes by day, and report what each day holds."""
@@ -60,6 +64,46 @@ def refresh_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.ratings.published()
 
 
+def release_replaced_days(spark: SparkSession, data_dir: str, keep_versions: int = 2) -> DataFrame:
+    """What is left of each delivery when storage is released while a refresh is pending.
+
+    The last refresh follows the first resend. ``version_no`` counts the resends up to a delivery.
+    """
+    job = RatingsJob(spark, scratch_path(spark, "ratings"), incremental=True)
+    job.history.load_votes(read_table(spark, data_dir, "daily_votes"))
+    notices, resent_votes = _read_resends(spark, data_dir)
+    for notice in notices:
+        job.history.apply_resends([notice], resent_votes)
+        if notice == notices[0]:
+            job.refresh()
+    before = materialize(job.history.stored_deliveries().drop("rating_sum"), "deliveries")
+    job.release(keep_versions)
+    after = job.history.stored_deliveries().withColumnRenamed("stored_votes", "remaining_votes")
+    return before.join(after, ["day_label", "version"], "left").select(
+        "day_label",
+        (F.col("version") - 1).alias("version_no"),
+        "stored_votes",
+        F.isnull("remaining_votes").alias("released"),
+        *(F.zeroifnull(name).alias(name) for name in ("remaining_votes", "rating_sum")),
+    )
+
+
+def erase_voters(spark: SparkSession, data_dir: str, id_ending: str = EXAMPLE_ERASED_ENDING) -> DataFrame:
+    """The stored averages after erasing some accounts, and again after resends that still hold them."""
+    job = RatingsJob(spark, scratch_path(spark, "ratings"), incremental=True)
+    votes = read_table(spark, data_dir, "daily_votes")
+    job.history.load_votes(votes)
+    job.refresh()
+    notices, resent_votes = _read_resends(spark, data_dir)
+    accounts = votes.select("user_id").union(resent_votes.select("user_id"))
+
+    job.erase(accounts.where(F.col("user_id").endswith(id_ending)))
+    erased = job.ratings.averages.read().select(F.lit(1).alias("stage"), "*")
+    job.history.apply_resends(notices, resent_votes)
+    job.refresh()
+    return erased.union(job.ratings.averages.read().select(F.lit(2), "*"))
+
+
 def replacement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies whose ratings the resends would change."""
     return resends.replacement_impact(_vote_lifetimes(spark, data_dir))
@@ -79,10 +123,23 @@ def compact_vote_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid votes stored in buckets by movie, each with its bucket."""
-    table = f"votes_by_movie_{unique_name()}"
-    votes = valid_votes(read_table(spark, data_dir, "daily_votes"))
-    layout.write_by_movie(votes, table, scratch_path(spark, "votes-by-movie"))
-    return layout.read_with_buckets(spark, table)
+    return _votes_by_movie(spark, data_dir).withColumn("bucket_no", layout.bucket_of_file())
+
+
+def refresh_from_clusters(
+    spark: SparkSession, data_dir: str, movie_ids: Sequence[str] = EXAMPLE_MOVIES
+) -> DataFrame:
+    """From the votes stored by movie, the averages of ``all`` movies and of some ``chosen`` ones.
+
+    Neither shuffles a vote, and the second reads only the buckets of its movies. One task reads each
+    bucket, so a blockbuster is better served by the ordinary refresh.
+    """
+    stored = _votes_by_movie(spark, data_dir)
+    everything, chosen = (
+        movie_averages(latest_votes(votes)).select(F.lit(scope).alias("scope"), "*")
+        for scope, votes in (("all", stored), ("chosen", stored.where(F.col("movie_id").isin(*movie_ids))))
+    )
+    return everything.union(chosen)
 
 
 def compact_small_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +150,11 @@ def compact_small_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.read_numbered(spark, path)
 
 
+def _votes_by_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    votes = valid_votes(read_table(spark, data_dir, "daily_votes"))
+    return layout.store_by_movie(votes, scratch_path(spark, "votes-by-movie"))
+
+
 def _read_resends(spark: SparkSession, data_dir: str) -> tuple[list[Resend], DataFrame]:
     notices = list_resends(read_table(spark, data_dir, "resend_log"))
     return notices, read_table(spark, data_dir, "resent_votes")

@@ -1,6 +1,6 @@
 """The results of :mod:`cinetally.plans.storage` in DuckDB SQL."""
 
-from cinetally.plans.common_sql import IS_VALID, MEASURES, RATING_COLUMNS, REPLACED, VALID, latest
+from cinetally.plans.common_sql import AVERAGES, IS_VALID, MEASURES, RATING_COLUMNS, REPLACED, VALID, latest
 
 STORED_DAYS = f"""
 SELECT day_label, count(*) FILTER ({IS_VALID}) AS stored_votes,
@@ -56,3 +56,35 @@ NUMBERED_LOOKUP = """
 SELECT row_number() OVER (ORDER BY id, title NULLS FIRST, runtime NULLS FIRST) AS row_no,
        id AS movie_id, title AS movie_title, runtime AS movie_runtime
 FROM movie_lookup"""
+
+AVERAGES_BY_SCOPE = f"""
+WITH {AVERAGES}
+SELECT 'all' AS scope, * FROM averages
+UNION ALL SELECT 'chosen', * FROM averages WHERE movie_id IN ('417305', '0417305', '0')"""
+
+DELIVERIES_AFTER_RELEASE = f"""
+WITH {VALID},
+resends AS (SELECT *, row_number() OVER (ORDER BY resend_id)::INTEGER AS version_no FROM resend_log),
+delivered AS (
+    SELECT day_label, 0 AS version_no, rating FROM valid
+    UNION ALL
+    SELECT day_label, version_no, rating FROM resent_votes JOIN resends USING (resend_id) WHERE {IS_VALID}),
+deliveries AS (
+    SELECT day_label, version_no, count(*) AS stored_votes, sum(rating) AS total FROM delivered GROUP BY ALL),
+lifetimes AS (
+    SELECT *, (SELECT min(r.version_no) FROM resends r
+               WHERE r.day_label = d.day_label AND r.version_no > d.version_no) AS replaced_in
+    FROM deliveries d),
+decided AS (
+    SELECT *, coalesce(replaced_in < (SELECT count(*) FROM resends)
+                       AND NOT (version_no <= 1 AND replaced_in > 1), false) AS released
+    FROM lifetimes)
+SELECT day_label, version_no, stored_votes, released, if(released, 0, stored_votes) AS remaining_votes,
+       if(released, 0, total) AS rating_sum
+FROM decided"""
+
+AVERAGES_WITHOUT_ERASED_VOTERS = f"""
+WITH {REPLACED},
+staged AS (SELECT 1 AS stage, * FROM valid UNION ALL BY NAME SELECT 2 AS stage, * FROM replaced)
+SELECT stage, movie_id, {MEASURES}
+FROM ({latest("staged", "stage, movie_id, user_id")}) WHERE NOT ends_with(user_id, '17') GROUP BY ALL"""

@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +29,14 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, MIN_CLUSTER_TASKS)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and cached tables that ``rows`` is computed from, without running a job."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for the length of a block. Other threads see it, so it must not affect results."""

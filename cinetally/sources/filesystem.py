@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The folders that this run made. Nothing else is ever removed.
+_made_here: set[str] = set()
+
 
 def literal_path(path: str) -> str:
     """Escape ``path`` so that Spark's readers do not take any part of it for a glob."""
@@ -32,6 +35,17 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def new_name(self, prefix: str) -> str:
+        """A name for a new subfolder, which this run may later :meth:`remove_own`."""
+        name = prefix + unique_name()
+        _made_here.add(self.child(name))
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove ``name`` if it is, or lies in, a subfolder that this run made. Otherwise do nothing."""
+        if self.child(name.partition("/")[0]) in _made_here and ".." not in name.split("/"):
+            self._fs.delete(self._resolve(name), True)
+
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._resolve(name))
 
@@ -79,7 +93,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new folder under ``parent``. Only folders made this way can be removed."""
+    """A new folder under ``parent`` that can be removed whole."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}-{unique_name()}")

@@ -2,50 +2,66 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.functions.text import QUOTE, last_number
-from cinetally.sources.filesystem import Folder, literal_path
+from cinetally.functions.text import last_number, split_fields, unquote
+from cinetally.sources.filesystem import Folder, literal_path, unique_name
 
-CREDIT_FILE_SCHEMA = "movie_id string, title string, cast string, crew string"
+CREDIT_FILE_COLUMNS = ("movie_id", "title", "cast", "crew")
 CREDIT_RENAMES = {"cast": "cast_json", "crew": "crew_json"}
 
 
-def read_header_csv(spark: SparkSession, path: str, schema_if_no_files: str | None = None) -> DataFrame:
-    """Read a file or a folder of files, plain or gzip, with every column as text.
+def read_header_csv(spark: SparkSession, *paths: str, columns_if_no_files: Sequence[str] = ()) -> DataFrame:
+    """Read files or folders of files, plain or gzip, with every column as text.
 
     Inner quotes are doubled and a backslash is an ordinary character. Nothing is trimmed. Empty or
-    missing fields are null; extra fields and blank lines are ignored. Files whose headers differ
-    fail the read instead of putting values under the wrong names.
+    missing fields are null; any number of extra fields and blank lines are ignored. Files whose header
+    lines differ fail the read instead of putting values under the wrong names.
     """
+    # Spark's reader fails on a record with very many fields. With a separator that never occurs it only
+    # finds the records and checks the headers.
     reader = spark.read.options(
-        header=True, quote=QUOTE, escape=QUOTE, enforceSchema=False, recursiveFileLookup=True
+        header=True, sep=f"\x01{unique_name()}", quote="", enforceSchema=False, recursiveFileLookup=True
     )
+    paths = [literal_path(str(path)) for path in paths]
     try:
-        return reader.csv(literal_path(str(path)))
+        lines = reader.csv(paths)
+        names = next(csv.reader(lines.columns))
     except AnalysisException as error:
-        if schema_if_no_files is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+        if not columns_if_no_files or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return reader.csv(literal_path(str(path)), schema=schema_if_no_files)
+        lines, names = reader.csv(paths, schema="line string"), columns_if_no_files
+    values = [
+        F.nullif(unquote(F.get("fields", position)), F.lit("")).alias(name or f"_c{position}")
+        for position, name in enumerate(names)
+    ]
+    # The generator keeps later filters from splitting the line again.
+    fields = F.explode(F.array(split_fields(F.col("line"), ",", padding=""))).alias("fields")
+    return lines.toDF("line").select(fields).select(values)
 
 
-def read_credits(spark: SparkSession, path: str) -> DataFrame:
+def read_credits(spark: SparkSession, *paths: str) -> DataFrame:
     """Credit records as ``movie_id, title, cast_json, crew_json``; none from an empty folder."""
-    return read_header_csv(spark, path, CREDIT_FILE_SCHEMA).withColumnsRenamed(CREDIT_RENAMES)
+    records = read_header_csv(spark, *paths, columns_if_no_files=CREDIT_FILE_COLUMNS)
+    return records.withColumnsRenamed(CREDIT_RENAMES)
 
 
-def read_credits_in_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Credit records with a column ``arrival`` that is greater for later ones.
+def read_credits_in_order(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The credit records under some ``names`` in a folder, with a column ``arrival`` that orders them.
 
     Files, or the subfolders that hold them, are ordered by the last number in their name, and
     records by their position in the file.
     """
+    root = Folder(spark, folder)
     arrival = F.struct(
-        last_number(Folder(spark, folder).source_name(1)).alias("file_no"),
+        last_number(root.source_name(1)).alias("file_no"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("position"),
     )
-    return read_credits(spark, folder).withColumn("arrival", arrival)
+    return read_credits(spark, *map(root.child, names)).withColumn("arrival", arrival)

@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinetally.sources.filesystem import Folder, literal_path
+from cinetally.sources.filesystem import Folder, literal_path, unique_name
 
-SINGLE_FILE_ROWS = 2_000_000
 MOVIE_BUCKETS = 200
 
 
-def write_compact(
-    rows: DataFrame, order: Sequence[Column | str], path: str, rows_per_file: int = SINGLE_FILE_ROWS
-) -> None:
+def write_compact(rows: DataFrame, order: Sequence[Column | str], path: str, files: int = 1) -> None:
     """Write a small table into a new folder as one sorted file.
 
-    The rows are counted first. A table that has outgrown ``rows_per_file`` is not forced through
-    one task but becomes several files that are sorted from first to last.
+    A caller with more rows than one task should sort can ask for ``files`` that are sorted from first
+    to last.
     """
-    files = max(1, math.ceil(rows.count() / rows_per_file))
     write_in_order(rows.repartitionByRange(files, *order).sortWithinPartitions(*order), path)
 
 
@@ -63,7 +58,16 @@ def write_by_movie(votes: DataFrame, table: str, path: str, buckets: int = MOVIE
     writer.saveAsTable(table, format="parquet", path=Folder(votes.sparkSession, path).path)
 
 
-def read_with_buckets(spark: SparkSession, table: str) -> DataFrame:
-    """Read a bucketed table, with the ``bucket_no`` that Spark put in the name of each row's file."""
+def store_by_movie(votes: DataFrame, path: str, buckets: int = MOVIE_BUCKETS) -> DataFrame:
+    """:func:`write_by_movie` without leaving a name in the catalog. The result still knows its buckets."""
+    spark, table = votes.sparkSession, f"cinetally_{unique_name()}"
+    write_by_movie(votes, table, path, buckets)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def bucket_of_file() -> Column:
+    """For rows of a bucketed table, the bucket in their file's name. Filters on it skip whole files."""
     stem = F.substring_index("_metadata.file_name", ".", 1)
-    return spark.table(table).withColumn("bucket_no", F.substring_index(stem, "_", -1).cast("int"))
+    return F.substring_index(stem, "_", -1).try_cast("int")

@@ -1,6 +1,6 @@
 """Parquet tables that change atomically.
 
 Data is written once, into a new folder, and becomes visible when a small commit file names that
-folder. Nothing is overwritten or deleted, so a DataFrame keeps returning the version it was opened
-on, and a job that dies leaves the table as it was.
+folder. Nothing is overwritten, so a DataFrame keeps returning the version it was opened on until that
+is explicitly released, and a job that dies leaves the table as it was.
 """

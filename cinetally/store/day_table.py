@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cinetally.sources.filesystem import literal_path, unique_name
+from cinetally.sources.filesystem import literal_path
 from cinetally.store.commits import State
 from cinetally.store.table import VersionedTable, no_rows
 
@@ -22,11 +22,12 @@ MAX_FOLDERS_PER_DAY = 16
 
 @dataclass(frozen=True)
 class StoredDay:
-    """Where a day's rows are, and which resend or load run put them there."""
+    """Where a day's rows are, and which resend, load run or state of its files put them there."""
 
     folders: list[str] = field(default_factory=list)
     resend_id: int | None = None
     run: int | None = None
+    fingerprint: int | None = None
 
     def covers(self, resend_id: int | None) -> bool:
         """Whether this day already holds that resend or a later one."""
@@ -66,12 +67,18 @@ class DayTable(VersionedTable):
         """All days, or only ``days``; the folders of the others are not even listed."""
         held = self.days(version)
         chosen = held if days is None else held.keys() & set(days)
-        paths = [self._folder.child(folder) for day in sorted(chosen) for folder in held[day].folders]
-        if not paths:
-            return no_rows(self.spark, self._schema)
-        reader = self.spark.read.schema(f"{self._schema}, write_id string")
-        rows = reader.option("basePath", self._folder.path).parquet(*map(literal_path, paths))
-        return rows.drop("write_id")
+        return self._read([folder for day in sorted(chosen) for folder in held[day].folders]).drop("write_id")
+
+    def read_all_versions(self) -> DataFrame:
+        """Every row that is still in storage, replaced or not, with the ``version`` that brought it."""
+        brought_by = {}
+        for version in range(self.version(), 0, -1):
+            brought_by |= dict.fromkeys(self._data_folders(self._log.state(version)), version)
+        writes = {folder.partition("/")[0].removeprefix("write_id="): n for folder, n in brought_by.items()}
+        versions = pa.array(writes.values(), pa.int32())
+        columns = {"write_id": pa.array(writes.keys(), pa.string()), "version": versions}
+        rows = self._read(list(filter(self._folder.exists, brought_by)))
+        return rows.join(self.spark.createDataFrame(pa.table(columns)), "write_id").drop("write_id")
 
     def read_matching(self, day_pattern: str) -> DataFrame:
         """The days whose whole label matches a regular expression."""
@@ -84,6 +91,7 @@ class DayTable(VersionedTable):
         days: Iterable[str] = (),
         resend_ids: Mapping[str, int] | None = None,
         run: int | None = None,
+        fingerprints: Mapping[str, int] | None = None,
     ) -> None:
         """Add or wholly replace the days in ``rows``, all in one commit.
 
@@ -97,7 +105,7 @@ class DayTable(VersionedTable):
             for day, folders in written.items():
                 resend_id = (resend_ids or {}).get(day)
                 if not held.get(day, StoredDay()).covers(resend_id):
-                    held[day] = StoredDay(folders, resend_id, run)
+                    held[day] = StoredDay(folders, resend_id, run, (fingerprints or {}).get(day))
             return _with_days(state, held)
 
         self._log.commit(swap)
@@ -125,25 +133,36 @@ class DayTable(VersionedTable):
         version = self._log.commit(extend)
         for label, day in self.days(version).items():
             if label not in written and len(day.folders) > MAX_FOLDERS_PER_DAY:
-                self._consolidate(label, version)
+                self.rewrite_days([label], lambda rows: rows)
 
     def add_notes(self, **notes: object) -> None:
         """Commit ``notes`` without changing any day."""
         self._log.commit(lambda state: _with_notes(state, notes))
 
-    def _consolidate(self, label: str, version: int) -> None:
-        scattered = self.days(version)[label]
-        merged = replace(scattered, folders=self._write(self.read(version, [label]))[label])
+    def rewrite_days(self, labels: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``change`` makes of some days' rows, except for a day that changes meanwhile."""
+        version = self.version()
+        before, written = self.days(version), self._write(change(self.read(version, labels)))
 
         def swap(state: State) -> State:
             held = _stored_days(state)
-            return _with_days(state, held | {label: merged}) if held[label] == scattered else state
+            for label in labels:
+                if held[label] == before[label]:
+                    held[label] = replace(held[label], folders=written.get(label, []))
+            return _with_days(state, held)
 
         self._log.commit(swap)
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = f"{self._schema}, write_id string"
+        if not folders:
+            return no_rows(self.spark, schema)
+        paths = [literal_path(self._folder.child(folder)) for folder in folders]
+        return self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write ``rows`` where no reader looks yet, and return the new folders by day."""
-        folder = f"write_id={unique_name()}"
+        folder = self._folder.new_name("write_id=")
         typed = rows.to(StructType.fromDDL(self._schema))
         typed.write.partitionBy("day_label").parquet(self._folder.child(folder))
         written = {

@@ -9,22 +9,25 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.session import task_slots
-from cinetally.sources.filesystem import unique_name
+from cinetally.session import input_bytes, task_slots
+from cinetally.sources.filesystem import literal_path
+from cinetally.sources.layout import bucket_of_file
 from cinetally.store.commits import ConcurrentUpdateError, State
 from cinetally.store.scratch import cached
 from cinetally.store.table import VersionedTable, no_rows
 
+BUCKET_BYTES = 256 << 20
 MAX_HASHED_KEYS_PER_BUCKET = 1_000_000
 
 
 class KeyedTable(VersionedTable):
-    """A Spark table bucketed by ``keys``, with one partition, or layer, per upsert.
+    """A Spark table bucketed and sorted by ``keys``, with one partition, or layer, per upsert.
 
     A key's newest layer holds its row. All layers share the bucketing, so finding that row and
     joining on the keys need no shuffle of the table, and since a layer has one row per key no bucket
-    is hot. ``buckets`` is fixed by the first write and defaults to one per task slot; aim at a
-    few hundred megabytes each. More than ``max_layers`` layers are folded together.
+    is hot. The table starts with ``buckets``, by default as many as the size of its first input calls
+    for, and is rewritten with more whenever it has outgrown them twice over. More than ``max_layers``
+    layers are folded together.
 
     One writer at a time: a second one gets :class:`ConcurrentUpdateError`.
     """
@@ -39,33 +42,28 @@ class KeyedTable(VersionedTable):
         max_layers: int = 16,
     ) -> None:
         super().__init__(spark, path)
+        self._schema = schema
         self._empty = no_rows(spark, schema)
         self._keys = list(keys)
+        self._first_buckets = buckets
         self._max_layers = max_layers
-        stored_buckets = self._log.state().get("buckets")
-        self._buckets = stored_buckets or buckets or task_slots(spark)
-        identity = f"{self._folder.path} {schema} {self._keys} {self._buckets}"
-        self._name = f"cinetally_{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
-        self._registered: set[str] = set()
-        # The catalog entry only tells Spark about the bucketing. The commits say what the table
-        # holds, so any application can declare the entry anew.
-        location = self._folder.path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._name} ({schema}, is_deleted boolean, layer string)
-                USING parquet
-                PARTITIONED BY (layer)
-                CLUSTERED BY ({", ".join(keys)}) INTO {self._buckets} BUCKETS
-                LOCATION '{location}'"""
-        )
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self._live_rows(self._log.state(version).get("layers", []))
+        self._declared: dict[str, set[str]] = {}
+
+    def buckets(self) -> int | None:
+        """The number of buckets of the newest version; None before the first write."""
+        return self._log.state().get("buckets")
+
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or only those whose keys agree with a row of ``matching`` in the columns it has."""
+        state = self._log.state(version)
+        return self._live_rows(state, F.lit(True), matching)
 
     def changes(self, since: int, until: int) -> DataFrame:
         """Every row given to :meth:`upsert` after version ``since``, deleting ones included."""
         states = (self._log.state(version) for version in range(since + 1, until + 1))
-        layers = [layer for state in states for layer in state["upserted"]]
-        return self._scan(layers).select(self._empty.columns)
+        paths = [self._folder.child(f"layer={layer}") for state in states for layer in state["upserted"]]
+        reader = self.spark.read.schema(self._schema)
+        return reader.parquet(*map(literal_path, paths)) if paths else self._empty
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, **notes: Any) -> None:
         """Insert or replace ``rows``, one per key. Those matching ``delete_where`` remove theirs."""
@@ -78,7 +76,7 @@ class KeyedTable(VersionedTable):
         delete_where: Column | None = None,
         **notes: Any,
     ) -> None:
-        """Upsert rows that depend on what is stored.
+        """Upsert rows that depend on what is stored, reading only the buckets that they fall in.
 
         ``resolve`` gets ``incoming``, one row per non-null key, with the key's current row in a
         struct column ``stored`` that is null for a new key. It returns the rows to upsert.
@@ -88,48 +86,62 @@ class KeyedTable(VersionedTable):
             matched = incoming.withColumn("stored", F.lit(None).cast(self._empty.schema))
             self._add_layer(before, resolve(matched), delete_where, notes)
             return
-        with cached(self._by_bucket(incoming)) as incoming:
+        bucket, leading = F.pmod(F.hash(*self._keys), F.lit(before["buckets"])), F.col(self._keys[0])
+        with cached(incoming.repartition(before["buckets"], *self._keys)) as incoming:
+            extent = incoming.select(F.count("*"), F.collect_set(bucket), F.min(leading), F.max(leading))
+            ((size, touched, least, greatest),) = extent.collect()
+            if size == 0:
+                self._commit(before, upserted=[], notes=notes)
+                return
             # Hashing a bucket's incoming keys saves sorting the whole table, as long as they fit.
-            fits = incoming.count() <= self._buckets * MAX_HASHED_KEYS_PER_BUCKET
-            strategy = "shuffle_hash" if fits else "merge"
-            current = self._live_rows(before["layers"], incoming.select(self._keys).hint(strategy))
+            strategy = "shuffle_hash" if size <= len(touched) * MAX_HASHED_KEYS_PER_BUCKET else "merge"
+            within = bucket_of_file().isin(touched) & leading.between(least, greatest)
+            current = self._live_rows(before, within, incoming.select(self._keys).hint(strategy))
             stored = current.select(*self._keys, F.struct(*current.columns).alias("stored"))
             matched = incoming.join(stored.hint(strategy), self._keys, "left")
             self._add_layer(before, resolve(matched), delete_where, notes)
 
+    def rewrite(self, buckets: int | None = None) -> None:
+        """Write the current rows as one layer without a trace of others, optionally in new ``buckets``."""
+        before = self._log.state()
+        if before.get("layers"):
+            buckets = buckets or before["buckets"]
+            layers = self._write_layer(self._live_rows(before, F.lit(True)), F.lit(False), buckets)
+            self._commit(before, layers=layers, upserted=[], buckets=buckets)
+
     def _add_layer(
         self, before: State, rows: DataFrame, delete_where: Column | None, notes: dict[str, Any]
     ) -> None:
+        buckets = before.get("buckets") or self._first_buckets
+        buckets = buckets or max(task_slots(self.spark), input_bytes(rows) // BUCKET_BYTES)
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        new = self._write_layer(self._by_bucket(rows).withColumn("is_deleted", deleted))
+        new = self._write_layer(rows, deleted, buckets)
         layers = before.get("layers", []) + new
-        self._commit(before, layers=layers, upserted=new, notes=notes)
-        if len(layers) > self._max_layers:
-            self._fold_layers()
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        """One partition per bucket. Spark skips the shuffle for rows that are already so."""
-        return rows.repartition(self._buckets, *self._keys)
-
-    def _fold_layers(self) -> None:
-        """Merge the later layers, and the first too once they have grown to a quarter of its size."""
-        before = self._log.state()
-        first, *later = before["layers"]
-        first_size, *later_sizes = (self._folder.size(f"layer={name}") for name in before["layers"])
-        if 4 * sum(later_sizes) < first_size:
-            layers = [first, *self._write_layer(self._newest(self._scan(later)))]
-        else:
-            everything = self._newest(self._scan([first, *later]))
-            layers = self._write_layer(everything.where(~F.col("is_deleted")))
-        self._commit(before, layers=layers, upserted=[])
-
-    def _live_rows(self, layers: list[str], wanted: DataFrame | None = None) -> DataFrame:
-        if not layers:
+        self._commit(before, layers=layers, upserted=new, notes=notes, buckets=buckets)
+        self._keep_in_shape()
+
+    def _keep_in_shape(self) -> None:
+        """Add buckets or fold layers. The first stays until the others reach a quarter of its size."""
+        state = self._log.state()
+        sizes = [self._folder.size(folder) for folder in self._data_folders(state)]
+        needed = sum(sizes) // BUCKET_BYTES
+        if needed >= 2 * state["buckets"]:
+            self.rewrite(needed)
+        elif len(sizes) > self._max_layers and 4 * sum(sizes[1:]) >= sizes[0]:
+            self.rewrite()
+        elif len(sizes) > self._max_layers:
+            first, *later = state["layers"]
+            folded = self._newest(self._scan(later, state["buckets"]))
+            layers = [first, *self._write_layer(folded, F.col("is_deleted"), state["buckets"])]
+            self._commit(state, layers=layers, upserted=[])
+
+    def _live_rows(self, state: State, within: Column, wanted: DataFrame | None = None) -> DataFrame:
+        if not state.get("layers"):
             return self._empty
-        rows = self._scan(layers)
+        rows = self._scan(state["layers"], state["buckets"]).where(within)
         if wanted is not None:
-            rows = rows.join(wanted, self._keys, "left_semi")
-        if len(layers) > 1:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        if len(state["layers"]) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col("is_deleted")).select(self._empty.columns)
 
@@ -138,26 +150,50 @@ class KeyedTable(VersionedTable):
         newest = rows.groupBy(self._keys).agg(F.max_by(values, "layer").alias("newest"))
         return newest.select(*self._keys, "newest.*")
 
-    def _scan(self, layers: list[str]) -> DataFrame:
-        if unknown := set(layers) - self._registered:
+    def _declare(self, buckets: int) -> str:
+        """The name of a catalog entry that tells Spark about the bucketing.
+
+        The commits say what the table holds, so any application can declare the entry anew.
+        """
+        identity = f"{self._folder.path} {self._schema} {self._keys} {buckets}"
+        name = f"cinetally_{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
+        if name not in self._declared:
+            keys = ", ".join(self._keys)
+            location = self._folder.path.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(
+                f"""CREATE TABLE IF NOT EXISTS {name} ({self._schema}, is_deleted boolean, layer string)
+                    USING parquet
+                    PARTITIONED BY (layer)
+                    CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS
+                    LOCATION '{location}'"""
+            )
+            self._declared[name] = set()
+        return name
+
+    def _scan(self, layers: list[str], buckets: int) -> DataFrame:
+        name = self._declare(buckets)
+        if unknown := set(layers) - self._declared[name]:
             partitions = " ".join(f"PARTITION (layer = '{layer}')" for layer in unknown)
-            self.spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {partitions}")
-            self._registered |= unknown
-        return self.spark.table(self._name).where(F.col("layer").isin(layers))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+            self._declared[name] |= unknown
+        return self.spark.table(name).where(F.col("layer").isin(layers))
 
-    def _write_layer(self, rows: DataFrame) -> list[str]:
+    def _write_layer(self, rows: DataFrame, deleted: Column, buckets: int) -> list[str]:
         """Write a layer that sorts after all earlier ones. Returns its name, unless it is empty."""
-        layer = f"{self.version() + 1:012d}-{unique_name()}"
-        insert = f"INSERT INTO {self._name} PARTITION (layer = '{layer}') SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(insert, rows=rows.select(*self._empty.columns, "is_deleted"))
-        self._registered.add(layer)
-        return [layer] if self._folder.exists(f"layer={layer}") else []
+        name, folder = self._declare(buckets), self._folder.new_name(f"layer={self.version() + 1:012d}-")
+        layer = folder.removeprefix("layer=")
+        # Spark skips this shuffle for rows that already come one partition per bucket.
+        by_bucket = rows.repartition(buckets, *self._keys).select(*self._empty.columns, deleted)
+        insert = f"INSERT INTO {name} PARTITION (layer = '{layer}') SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(insert, rows=by_bucket)
+        self._declared[name].add(layer)
+        return [layer] if self._folder.exists(folder) else []
 
     def _commit(self, before: State, **changed: Any) -> None:
         def apply(state: State) -> State:
             if state != before:
                 raise ConcurrentUpdateError(self._folder.path)
-            return state | changed | {"buckets": self._buckets}
+            return state | changed
 
         self._log.commit(apply)
 

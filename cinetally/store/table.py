@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +40,30 @@ class VersionedTable(ABC):
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version``, by default the newest. Later commits do not change them."""
 
-    def superseded_folders(self, keep_from: int) -> list[str]:
-        """Data folders that only versions before ``keep_from`` use, for a retention job to delete."""
+    def superseded_folders(self, keep_from: int, also_keep: Collection[int] = ()) -> list[str]:
+        """The data folders still there that no version from ``keep_from`` on, or in ``also_keep``, uses."""
+        return [self._folder.child(name) for name in self._superseded(keep_from, also_keep)]
+
+    def release(self, keep_versions: int, also_keep: Collection[int] = ()) -> list[str]:
+        """Free the data that neither the newest ``keep_versions`` nor those in ``also_keep`` use.
+
+        Only folders that this run wrote are deleted. Those of other runs are returned, for whoever
+        operates the store to delete. A write that is not committed yet is left alone.
+        """
+        if keep_versions < 1:
+            raise ValueError("at least the newest version must be kept")
+        superseded = self._superseded(self.version() - keep_versions + 1, also_keep)
+        for name in superseded:
+            self._folder.remove_own(name)
+        return [self._folder.child(name) for name in superseded if self._folder.exists(name)]
+
+    def _superseded(self, keep_from: int, also_keep: Collection[int]) -> list[str]:
         newest = self.version()
-        keep_from = min(keep_from, newest)
         old, kept = set(), set()
         for version in range(1, newest + 1):
-            folders = self._data_folders(self._log.state(version))
-            (old if version < keep_from else kept).update(folders)
-        return [self._folder.child(folder) for folder in sorted(old - kept)]
+            is_kept = version >= min(keep_from, newest) or version in also_keep
+            (kept if is_kept else old).update(self._data_folders(self._log.state(version)))
+        return list(filter(self._folder.exists, sorted(old - kept)))
 
     @abstractmethod
     def _data_folders(self, state: State) -> list[str]:

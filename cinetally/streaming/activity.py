@@ -18,6 +18,8 @@ from cinetally.store.keyed_table import KeyedTable
 from cinetally.streaming.base import StreamJob
 
 HOUR_SCHEMA = "movie_id string, hour_start bigint, vote_count bigint, avg_rating double"
+SESSION_SCHEMA = "user_id string, start_ts bigint, end_ts bigint, vote_count bigint, avg_rating double"
+SESSION_KEY = ["user_id", "start_ts"]
 
 
 class HourlyVoteStream(StreamJob):
@@ -47,7 +49,8 @@ class VotingSessionStream(StreamJob):
 
     Spark's session windows need a watermark and hold a user's state in one task. This job keeps
     slots of one gap instead. They never have to be merged or split, so a vote that is years late
-    updates one row and can still join two sittings.
+    updates one row and can still join two sittings. Only the users that a batch touched have their slots
+    chained again, and only the sittings that changed are written.
     """
 
     def __init__(
@@ -59,6 +62,7 @@ class VotingSessionStream(StreamJob):
     ) -> None:
         super().__init__(spark, root, "sessions")
         self._slots = KeyedTable(spark, f"{root}/slots", SLOT_SCHEMA, ["user_id", "slot"], buckets)
+        self._sessions = KeyedTable(spark, f"{root}/sessions", SESSION_SCHEMA, SESSION_KEY, buckets)
         self._gap = gap
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -67,8 +71,16 @@ class VotingSessionStream(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._slots.upsert(batch)
 
+        seen, version = self._sessions.notes().get("slots_version", 0), self._slots.version()
+        users = self._slots.changes(seen, version).select("user_id").distinct()
+        figures = F.struct("end_ts", "vote_count", "avg_rating")
+        stored = self._sessions.read(matching=users).select(*SESSION_KEY, figures.alias("stored"))
+        current = sessions_from_slots(self._slots.read(version, matching=users), self._gap)
+        changed = current.join(stored, SESSION_KEY, "full").where(~figures.eqNullSafe(F.col("stored")))
+        self._sessions.upsert(changed, delete_where=F.isnull("end_ts"), slots_version=version)
+
     def read(self) -> DataFrame:
-        return sessions_from_slots(self._slots.read(), self._gap)
+        return self._sessions.read()
 
 
 def _distinct_votes(votes: DataFrame) -> DataFrame:

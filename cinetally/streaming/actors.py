@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cinetally.operators.actors import budget_measures
 from cinetally.operators.credits import CREDIT_KEY, DEFAULT_RULES, RankingRules, eligible_credits
 from cinetally.operators.films import film_budgets
-from cinetally.operators.skew import join_splittable
 from cinetally.store.keyed_table import KeyedTable
 from cinetally.store.scratch import materialize
 from cinetally.streaming.base import StreamJob
@@ -44,7 +43,7 @@ class ActorBudgetStream(StreamJob):
 
         seen, version = self._stats.notes().get("credits_version", 0), self._credits.version()
         touched = self._credits.changes(seen, version).select("id").distinct()
-        careers = join_splittable(self._credits.read(version), touched, "id")
+        careers = self._credits.read(version, matching=touched)
         stats = careers.groupBy("id").agg(*budget_measures()).where(self._rules.has_enough_movies())
         self._stats.upsert(stats, credits_version=version)
 

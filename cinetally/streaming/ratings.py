@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.jobs.history import list_resends
+from cinetally.jobs.history import VoteHistory, list_resends
 from cinetally.jobs.incremental import LatestVotes, RatingTally
 from cinetally.jobs.publishing import RATINGS_VIEW, RatingsTable
 from cinetally.jobs.ratings import RatingsJob
@@ -28,6 +28,7 @@ class VoteIngest(StreamJob):
     def __init__(self, spark: SparkSession, root: str, separator: str = ",") -> None:
         super().__init__(spark, root, "ingest")
         self._votes = DayTable(spark, f"{root}/votes", f"{VOTE_SCHEMA}, file_no bigint")
+        self._history = VoteHistory(spark, f"{root}/votes")
         self._separator = separator
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ class VoteIngest(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self._votes.append_batch(batch, stream_id, batch_id)
+        self._votes.append_batch(self._history.derive(batch), stream_id, batch_id)
 
     def read(self) -> DataFrame:
         """What is stored of each file."""
@@ -73,6 +74,7 @@ class MovieRatingStream(StreamJob):
 
     A changed vote has to take the earlier rating out of the mean, and a streaming aggregate never
     tells what it replaced. So each batch is merged into a stored table of latest votes instead.
+    With ``keep_versions``, the stream frees the older tallies, averages and lookup copies that it wrote.
     """
 
     def __init__(
@@ -82,18 +84,23 @@ class MovieRatingStream(StreamJob):
         read_lookup: Callable[[], DataFrame],
         buckets: int | None = None,
         view: str = RATINGS_VIEW,
+        keep_versions: int | None = None,
     ) -> None:
         super().__init__(spark, root, "movie_ratings")
         self.ratings = RatingsTable(spark, root, view)
         self._latest = LatestVotes(spark, f"{root}/streamed_latest", buckets)
         self._tally = RatingTally(spark, f"{root}/streamed_tally")
         self._read_lookup = read_lookup
+        self._keep_versions = keep_versions
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._latest.merge_votes(batch)
         self._tally.follow(self._latest)
         self.ratings.store(self._tally.averages())
         self.ratings.publish(self._read_lookup())
+        if self._keep_versions:
+            self._tally.release_with(self._latest, self._keep_versions)
+            self.ratings.release(self._keep_versions)
 
     def read(self) -> DataFrame:
         return self.ratings.published()

@@ -56,7 +56,8 @@ EDITION_SCHEMA = (
 )
 FILM_SCHEMA = (
     "id string, budget string, release_date string, genres string, production_companies string, "
-    "revenue string, vote_count string, runtime string, popularity string, vote_average string"
+    "revenue string, vote_count string, runtime string, popularity string, vote_average string, "
+    "keywords string, production_countries string, spoken_languages string"
 )
 
 
@@ -82,7 +83,8 @@ def _tables(random: Random) -> dict[str, tuple[str, list]]:
 
     def film() -> tuple:
         numbers = [pick(NUMBERS) for _ in range(5)]
-        return pick(MOVIES), pick(BUDGETS), pick(DATES), _names(random), _names(random), *numbers
+        row = pick(MOVIES), pick(BUDGETS), pick(DATES), _names(random), _names(random), *numbers
+        return *row, *(_coded_items(Random(f"{row} {n}")) for n in range(3))
 
     def credit_file() -> list[str]:
         records = [csv_line(*_credit(random)) for _ in range(8)]
@@ -138,6 +140,12 @@ def _names(random: Random) -> str | None:
     return _json_list(random, {"name": ["Drama", "drama", "Fable", "Épopée", 5, None]}, 3)
 
 
+def _coded_items(random: Random) -> str | None:
+    values = [1, -1, 2**40, 2**63, 1.0, "1", "fr", "FR", None]
+    codes = dict.fromkeys(["id", "iso_3166_1", "iso_639_1"], values)
+    return _json_list(random, codes | {"name": ["Drama", "Épopée", 5, None]}, 3)
+
+
 def _credit(random: Random) -> tuple:
     people = [-3, 0, *range(1, 30), "4", 4.5, 2**31, None]
     cast = {

@@ -77,3 +77,19 @@ def test_a_films_last_record_replaces_all_its_stored_ones(spark, tmp_path):
     expected = [("1", "last", None, None, "updated"), ("3", "new", "[]", "[]", "inserted")]
     assert_rows(merged, expected + [("2", "twice", None, None, "unchanged")] * 2)
     assert_rows(table.read().drop("merge_action"), merged.drop("merge_action"))
+
+
+def test_a_merge_reads_only_new_files_and_writes_only_their_films(spark, tmp_path):
+    header = "movie_id,title,cast,crew"
+    table = CreditsTable(spark, tmp_path / "credits")
+    table.load(frame(spark, CREDITS_SCHEMA, [(str(n), "stored") for n in range(4)]))
+    write_lines(tmp_path / "new/credits5.csv", header, "1,five", "2,five")
+    table.merge_files(tmp_path / "new")
+    before = set(tmp_path.rglob("part-*"))
+
+    write_lines(tmp_path / "new/credits4.csv", header, "2,late", "3,late")
+    assert table.merge_files(tmp_path / "new") == ["credits4.csv"]
+
+    (written,) = set(tmp_path.rglob("part-*")) - before
+    assert_rows(spark.read.parquet(str(written)).select("movie_id"), [("3",)])
+    assert_rows(table.read().select("movie_id", "title"), zip("0123", ["stored", "five", "five", "late"]))

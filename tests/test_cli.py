@@ -66,6 +66,20 @@ def test_the_steps_run_as_separate_commands(spark, command, tmp_path, caplog):
     assert "refresh took" in caplog.text
 
 
+def test_a_synced_store_prints_whole_answers_and_can_be_cleaned(command, tmp_path):
+    write_lines(tmp_path / "votes/d1/a.csv", "banned,own,1.0,1", *(f"u,{n},4.0,1" for n in range(340)))
+    store = ("--store", tmp_path / "store")
+
+    assert "d1\tadded\t341" in command("sync", *store, "--votes", tmp_path / "votes")
+    accounts = write_lines(tmp_path / "closed.csv", "user_id", "banned")
+    assert command("erase", *store, "--accounts", accounts) == ""
+    assert "d1\tunchanged\t340" in command("sync", *store, "--votes", tmp_path / "votes")
+    assert command("release", *store, "--keep", 1) == ""
+
+    assert len(command("query", *store).splitlines()) == 1 + 340
+    assert len(command("query", *store, "--rows", 7).splitlines()) == 1 + 7
+
+
 def test_mistakes_are_reported_without_a_traceback(command, tmp_path):
     store = ("--store", tmp_path)
     assert "no folder" in command("load", *store, "--votes", tmp_path / "typo", status=2)

@@ -47,11 +47,12 @@ def test_json_objects_decode_back_to_the_ratings(spark, tables):
     assert_rows([[entry.get(name) for name in rated.columns] for entry in objects], rated)
 
 
-@pytest.mark.parametrize(("rows_per_file", "files"), [(100, 1), (2, 3)])
-def test_compact_export_is_one_sorted_file_until_it_is_too_large(spark, tmp_path, rows_per_file, files):
+@pytest.mark.parametrize(("options", "files"), [({}, 1), ({"files": 3}, 3)])
+def test_compact_export_is_one_sorted_file_unless_asked_otherwise(spark, configure, tmp_path, options, files):
+    configure("files.maxRecordsPerFile", 1)
     ids = [None, "01", "1", "10", "10", "2"]
     rows = frame(spark, "id string", [(value,) for value in reversed(ids)])
-    layout.write_compact(rows, ["id"], tmp_path / "out", rows_per_file)
+    layout.write_compact(rows, ["id"], tmp_path / "out", **options)
 
     assert len(list((tmp_path / "out").glob("part-*"))) == files
     assert_rows(layout.read_numbered(spark, tmp_path / "out"), enumerate(ids, start=1))

@@ -17,6 +17,14 @@ def test_values_lose_only_their_quoting(spark, tmp_path):
     assert_rows(table, titles.items())
 
 
+def test_any_number_of_extra_fields_is_ignored(spark, tmp_path):
+    records = "1,One" + ",x" * 30_000, '2,12" Two' + ',"x"' * 30_000
+    path = write_lines(tmp_path / "a.csv", '"id","a, b"', *records)
+    table = read_header_csv(spark, path)
+    assert table.columns == ["id", "a, b"]
+    assert_rows(table, [("1", "One"), ("2", '12" Two')])
+
+
 def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_lines(tmp_path / "a.csv", "id,title", "1,One")
     write_lines(tmp_path / "b.csv", "title,id", "Two,2")

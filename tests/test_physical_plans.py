@@ -52,6 +52,20 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample_tabl
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(plan(spark, sample_tables)))
 
 
+def test_a_series_of_predicates_is_answered_from_one_cached_publication(spark, odd_tables):
+    plan = ratings.filter_adhoc(spark, odd_tables)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert [plan.apply(n).nodeName() for n in range(plan.size())] == ["InMemoryRelation"] * 4
+
+
+def test_clustered_votes_are_refreshed_in_place_and_by_bucket(spark, odd_tables):
+    tables = spark.sql("SHOW TABLES").count()
+    plan = plan_of(storage.refresh_from_clusters(spark, odd_tables, ["1", "2", "1"]))
+
+    assert "Exchange" not in plan
+    assert re.findall(r"SelectedBucketsCount: (\d+) out of 200", plan) == ["200", "2"]
+    assert spark.sql("SHOW TABLES").count() == tables
+
+
 def test_the_actor_ranking_reads_only_what_it_needs(spark, sample_tables):
     plan = plan_of(actors.top_actors_per_gender(spark, sample_tables))
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -39,6 +39,9 @@ STATEMENTS = {
     storage.replacement_impact: storage_sql.REPLACEMENT_IMPACT,
     storage.latest_vote_changes: storage_sql.LATEST_VOTE_CHANGES,
     storage.compact_vote_days: storage_sql.DAILY_LATEST_VOTES,
+    storage.refresh_from_clusters: storage_sql.AVERAGES_BY_SCOPE,
+    storage.release_replaced_days: storage_sql.DELIVERIES_AFTER_RELEASE,
+    storage.erase_voters: storage_sql.AVERAGES_WITHOUT_ERASED_VOTERS,
     storage.compact_small_table: storage_sql.NUMBERED_LOOKUP,
     quality.filter_complete_votes: quality_sql.COMPLETE_VOTES,
     quality.drop_malformed_votes: quality_sql.WELL_FORMED_VOTES,
@@ -53,6 +56,7 @@ STATEMENTS = {
     quality.metadata_coverage: quality_sql.LOOKUP_PROBLEMS,
     quality.metadata_changes: quality_sql.LOOKUP_CHANGES,
     actors.coerce_numeric: actors_sql.TYPED_FILMS,
+    actors.normalize_film_catalog: actors_sql.FILM_ITEMS,
     actors.join_credits_movies: actors_sql.RECORD_BUDGETS,
     actors.parse_cast_json: actors_sql.CAST_SIZES,
     actors.flatten_cast: actors_sql.CAST_ENTRIES,
@@ -91,6 +95,7 @@ SENSITIVE_TO_EMPTY_INPUT = [
     ratings.query_ratings,
     storage.incremental_refresh,
     storage.compact_small_table,
+    storage.release_replaced_days,
     quality.stage_row_counts,
     quality.distinct_movies,
     quality.user_vote_history,
@@ -112,3 +117,16 @@ def test_result_equals_sql(spark, tables, plan):
 @pytest.mark.parametrize("plan", SENSITIVE_TO_EMPTY_INPUT)
 def test_result_equals_sql_without_input(spark, empty_tables, plan):
     assert_matches_sql(plan(spark, empty_tables), STATEMENTS[plan], empty_tables)
+
+
+@pytest.mark.parametrize(
+    ("plan", "measure", "key"),
+    [
+        (ratings.order_by_measure, "avg_movie_rating", "movie_id"),
+        (ratings.filter_rating_thresholds, "avg_movie_rating", "movie_id"),
+        (actors.having_min_movies, "avg_budget", "id"),
+    ],
+)
+def test_rankings_come_best_first_with_ties_by_id(spark, sample_tables, plan, measure, key):
+    places = [(-row[measure], row[key]) for row in plan(spark, sample_tables).collect()]
+    assert len(places) > 10 and places == sorted(places)

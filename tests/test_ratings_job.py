@@ -159,7 +159,7 @@ def test_publications_during_loads_show_whole_days_only(spark, job, monkeypatch)
 
     job.history.load_votes(day("slow", 2))
     slow_history = VoteHistory(spark, f"{job.root}/votes")
-    written, may_commit = threading.Event(), threading.Event()
+    written, may_start, may_commit = (threading.Event() for _ in range(3))
 
     def write_and_stall(rows, write=slow_history._write):
         folders = write(rows)
@@ -168,16 +168,27 @@ def test_publications_during_loads_show_whole_days_only(spark, job, monkeypatch)
         return folders
 
     def quick_load():
-        assert written.wait(120)
+        assert written.wait(120) and may_start.wait(120)
         job.history.load_votes(day("quick", 3))
 
     monkeypatch.setattr(slow_history, "_write", write_and_stall)
     seen = []
     for ratings in job.publish_during([partial(slow_history.load_votes, day("slow", 5)), quick_load]):
         seen.append(dict(ratings.select("movie_id", "number_of_votes").collect()))
-        may_commit.set()
+        (may_commit if may_start.is_set() else may_start).set()
 
-    assert seen == [{"slow": 2, "quick": 3}, {"slow": 5, "quick": 3}]
+    assert seen == [{"slow": 2}, {"slow": 2, "quick": 3}, {"slow": 5, "quick": 3}]
+
+
+def test_held_days_are_served_and_refreshed_while_the_only_load_is_stalled(spark, tmp_path):
+    job, may_finish = RatingsJob(spark, tmp_path), threading.Event()
+    publications = job.publish_during([partial(may_finish.wait, 120)], interval_seconds=0.01)
+    for voters, day in enumerate(("d1", "d2"), start=1):
+        job.history.load_votes(frame(spark, DAILY_VOTE_SCHEMA, [(day, "m", 3.0, 1, day)]))
+        next(publications)
+        assert_rows(job.query("true"), [("m", None, None, 3.0, voters)])
+    may_finish.set()
+    assert list(publications)
 
 
 def test_merging_new_days_in_any_order_and_twice_gives_the_same(spark, tmp_path):

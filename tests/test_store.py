@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cinetally.store import day_table, keyed_table
 from cinetally.store.commits import CommitLog, ConcurrentUpdateError
 from cinetally.store.day_table import DayTable
 from cinetally.store.keyed_table import KeyedTable
-from cinetally.store.scratch import materialize, remove_scratch, shared_folder
+from cinetally.store.scratch import materialize, materialize_steps, remove_scratch, shared_folder
 from cinetally.store.snapshot_table import SnapshotTable
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of
@@ -155,6 +156,49 @@ def test_a_merge_shuffles_only_the_incoming_rows(spark, tmp_path, monkeypatch, m
     assert_rows(table.read(), [("a", 21), ("b", 2), ("c", 10)])
 
 
+def test_a_small_merge_opens_only_its_own_bucket_and_an_empty_one_none(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, KEYED, ["key"], buckets=6)
+    table.upsert(frame(spark, KEYED, [(str(n), n) for n in range(100)]))
+    others = [file for file in tmp_path.glob("*/part-*") if 7 not in pq.read_table(file)["value"].to_pylist()]
+    for file in others:
+        file.write_text("made unreadable for this test")
+
+    table.merge(frame(spark, KEYED, []), lambda matched: 1 / 0, note="kept")
+    assert table.notes() == {"note": "kept"}
+    negated = -F.col("stored.value")
+    table.merge(frame(spark, KEYED, [("7", 0)]), lambda matched: matched.withColumn("value", negated))
+
+    assert len(others) == 5
+    assert_rows(table.changes(1, table.version()), [("7", -7)])
+
+
+def test_buckets_follow_the_first_input_and_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(keyed_table, "task_slots", lambda _: 1)
+    rows = spark.range(30_000).selectExpr("string(id) AS key", "xxhash64(id) AS value")
+    table = KeyedTable(spark, tmp_path, KEYED, ["key"])
+
+    table.upsert(materialize(rows.limit(6_000), "first"))
+    first_buckets = table.buckets()
+    table.upsert(rows)
+
+    assert 1 < first_buckets <= table.buckets() / 2
+    table.merge(frame(spark, KEYED, [("7", 0), ("new", 0)]), lambda matched: matched.where("stored IS NULL"))
+    assert_rows(table.read(), [*rows.collect(), ("new", 0)])
+    assert table.read(1).count() == 6_000
+
+
+def test_matching_rows_are_picked_before_their_layers_are_resolved(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, f"{KEYED}, part int", ["key", "part"], buckets=2)
+    for value in (1, 2):
+        rows = [(key, value, part) for key in "ab" for part in (0, value)]
+        table.upsert(frame(spark, f"{KEYED}, part int", rows))
+    found = table.read(matching=frame(spark, "key string", [("a",)]))
+
+    assert plan_of(found).rindex("max_by") < plan_of(found).index("LeftSemi")
+    assert_rows(found, [("a", 2, 0), ("a", 1, 1), ("a", 2, 2)])
+
+
 def test_a_merge_on_outdated_rows_is_refused(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, KEYED, ["key"], buckets=2)
 
@@ -180,6 +224,24 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert materialize(spark.range(3), "test").count() == 3
 
 
+def test_steps_leave_only_their_result_behind(spark):
+    files = []
+
+    def steps():
+        halfway = materialize(spark.range(3), "halfway")
+        files.extend(Path(urlparse(file).path) for file in halfway.inputFiles())
+        return halfway.groupBy().count()
+
+    assert_rows(materialize_steps(spark, steps, "test"), [(3,)])
+    assert files and not any(file.exists() for file in files)
+
+
+def test_a_single_machine_gets_a_temporary_folder_and_its_context_is_left_alone():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert Path(urlparse(shared_folder(session)).path).is_dir()
+
+
 @pytest.fixture
 def starting_cluster():
     context = SimpleNamespace(master="yarn", defaultParallelism=2, getCheckpointDir=lambda: None)

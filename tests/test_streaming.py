@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cinetally.jobs.ratings import RatingsJob
+from cinetally.operators.sessions import sessions_from_slots, vote_slots
 from cinetally.schemas import DAILY_VOTE_SCHEMA, VOTE_COLUMNS, VOTE_SCHEMA
 from cinetally.sources.vote_files import watch_vote_lines
 from cinetally.sources.watch import watch_parquet
+from cinetally.streaming import activity
 from cinetally.streaming.activity import HourlyVoteStream, VotingSessionStream
 from cinetally.streaming.actors import ActorBudgetStream
 from cinetally.streaming.base import STATE_SETTINGS
@@ -102,6 +104,21 @@ def test_stateful_streams_take_votes_however_late(spark, tmp_path, deliver, stre
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_a_batch_chains_and_writes_only_the_sittings_of_its_own_users(spark, tmp_path, monkeypatch):
+    job, chained = VotingSessionStream(spark, tmp_path, buckets=2), []
+    job.store_batch(vote_slots(frame(spark, VOTE_SCHEMA, EARLY)), 0)
+
+    def watched(slots, gap):
+        chained.extend(row.user_id for row in slots.collect())
+        return sessions_from_slots(slots, gap)
+
+    monkeypatch.setattr(activity, "sessions_from_slots", watched)
+    job.store_batch(vote_slots(frame(spark, VOTE_SCHEMA, LATE[1:2])), 1)
+
+    assert chained == ["u"] * 3
+    assert_rows(job._sessions.changes(1, 2), [("u", 0, 3_600, 3, 10 / 3), ("u", 3_600, None, None, None)])
+
+
 def test_each_batch_is_published_with_the_lookup_of_that_moment(spark, tmp_path, deliver):
     def job(title):
         read_lookup = partial(frame, spark, LOOKUP_SCHEMA, [("m", title, "90")])
@@ -114,6 +131,15 @@ def test_each_batch_is_published_with_the_lookup_of_that_moment(spark, tmp_path,
     assert_rows(spark.table("global_temp.ratings"), [("m", "New", "90", 3.5, 3), ("n", None, None, 3.0, 1)])
 
 
+def test_a_stream_can_free_the_publications_that_it_superseded(spark, tmp_path):
+    job = MovieRatingStream(spark, tmp_path, partial(frame, spark, LOOKUP_SCHEMA, []), 2, keep_versions=1)
+    for batch_id, batch in enumerate((EARLY, LATE)):
+        job.store_batch(frame(spark, VOTE_SCHEMA, batch), batch_id)
+
+    assert len(list(tmp_path.glob("*/snapshot-*"))) == 3
+    assert_rows(job.read().drop("movie_title", "movie_runtime"), brute_force.averages(EARLY + LATE))
+
+
 def test_resend_notices_may_arrive_out_of_order(spark, tmp_path, deliver):
     ratings = RatingsJob(spark, tmp_path / "store")
     original = [(day, "m", 1.0, 1, day) for day in ("d1", "d2", "d3")] + [(*INVALID[0], "d4")]
