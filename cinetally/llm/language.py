@@ -87,7 +87,10 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     """The rows, unchanged, in which some language reaches a positive ``min_score``.
 
     Null, empty and letterless texts go. The default keeps a text that mixes up to three known languages.
+    A model that knows no language cannot judge, and keeps every text with a letter.
     """
+    if not model.languages:
+        return documents.where(text_of().rlike(LETTER))
     return documents.where(language_of(text_of(), model)["score"] >= min_score)
 
 

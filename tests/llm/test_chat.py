@@ -56,8 +56,8 @@ def test_orphans_cycles_and_repeats_have_defined_branches(spark):
         ("orphan", 2, 1, "assistant", "worse copy", 1.0),
         ("orphan", 2, 1, "assistant", "a\\b</s>", 4.0),
         ("orphan", None, 2, "user", "no id", 9.0),
-        ("cycle", 1, 2, "user", "round", 1.0),
-        ("cycle", 2, 1, "user", "and round", 1.0),
+        ("cycle", 1, 2, "user", "there", 1.0),
+        ("cycle", 2, 1, "user", "and back", 1.0),
         ("cycle", 3, 2, "user", "into it", 1.0),
         ("cycle", 4, 4, "user", "itself", 1.0),
         ("cycle", 5, None, None, None, math.nan),

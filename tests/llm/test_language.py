@@ -99,6 +99,7 @@ def test_fewer_than_two_languages_need_no_training(spark, labelled, expected):
     model = language.train_language_model(frame(spark, LABELLED_SCHEMA, labelled))
     assert language.identify_languages(documents(spark, [(1, "text")]), model).first()[1:3] == expected
     assert language.identify_languages(documents(spark, []), model).isEmpty()
+    assert_rows(language.keep_identified(documents(spark, [(1, "text"), (2, "42")]), model), [(1, "text")])
 
 
 def test_held_out_documents_are_identified(spark, sample_tables):
