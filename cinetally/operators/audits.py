@@ -21,13 +21,12 @@ SPECIFIED_RATINGS = (1.0, 5.0)
 
 def votes_per_key(votes: DataFrame) -> DataFrame:
     """Per movie and user: ``raw_rows``, ``distinct_votes`` and the ``kept_rows`` of deduplication."""
-    votes = complete_votes(votes)
-    distinct = votes.groupBy(*VOTE_COLUMNS).agg(F.count("*").alias("copies"))
-    both = distinct.unionByName(latest_votes(votes), allowMissingColumns=True)
-    return both.groupBy("movie_id", "user_id").agg(
+    distinct = complete_votes(votes).groupBy(*VOTE_COLUMNS).agg(F.count("*").alias("copies"))
+    return distinct.groupBy("movie_id", "user_id").agg(
         F.sum("copies").alias("raw_rows"),
-        F.count("copies").alias("distinct_votes"),
-        F.count_if(F.isnull("copies")).alias("kept_rows"),
+        F.count("*").alias("distinct_votes"),
+        # Distinct votes differ in time or rating, so exactly one of them is the latest.
+        F.lit(1).cast("bigint").alias("kept_rows"),
     )
 
 
@@ -84,44 +83,34 @@ def feed_quality(votes: DataFrame) -> DataFrame:
     Those are ``out_of_range``, ``repeated_rows`` within the day, ``seen_earlier`` on a previous day,
     and ``late_rows`` or ``future_rows`` that were cast before or after the labelled UTC day.
     """
-    counts = ["row_count", "invalid_rows", "out_of_range", "repeated_rows", "seen_earlier"]
-    report = _row_checks(votes).join(_copy_checks(votes), "day_label", "left").fillna(0)
-    return report.select("day_label", *counts, "late_rows", "future_rows")
-
-
-def _row_checks(votes: DataFrame) -> DataFrame:
-    kinds = votes.groupBy(
-        "day_label",
-        is_valid().alias("valid"),
-        F.col("rating").between(*SPECIFIED_RATINGS).alias("in_range"),
-        floor_div(F.col("ts"), SECONDS_PER_DAY).alias("vote_day"),
-    ).agg(F.count("*").alias("copies"))
-    valid, delay = F.col("valid"), label_day(F.col("day_label")) - F.col("vote_day")
-    return kinds.groupBy("day_label").agg(
-        F.sum("copies").alias("row_count"),
-        _copies_where(~valid).alias("invalid_rows"),
-        _copies_where(valid & ~F.col("in_range")).alias("out_of_range"),
-        _copies_where(valid & (delay > 0)).alias("late_rows"),
-        _copies_where(valid & (delay < 0)).alias("future_rows"),
-    )
-
-
-def _copy_checks(votes: DataFrame) -> DataFrame:
     # Copies are merged first, which leaves the window at most one row per day for each vote.
-    daily = valid_votes(votes).groupBy(*VOTE_COLUMNS, "day_label").agg(F.count("*").alias("copies"))
+    daily = votes.groupBy(*VOTE_COLUMNS, "day_label").agg(F.count("*").alias("copies"))
     delivery_no = F.row_number().over(Window.partitionBy("ts", *VOTE_KEY, "rating").orderBy("day_label"))
-    return (
-        daily.withColumn("delivery_no", delivery_no)
-        .groupBy("day_label")
-        .agg(
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            _copies_where(F.col("delivery_no") > 1).alias("seen_earlier"),
+    kinds = (
+        daily.withColumn("redelivered", delivery_no > 1)
+        .groupBy(
+            "day_label",
+            "redelivered",
+            is_valid().alias("valid"),
+            F.col("rating").between(*SPECIFIED_RATINGS).alias("in_range"),
+            floor_div(F.col("ts"), SECONDS_PER_DAY).alias("vote_day"),
         )
+        .agg(F.sum("copies").alias("copies"), F.sum(F.col("copies") - 1).alias("repeats"))
+    )
+    valid, delay = F.col("valid"), label_day(F.col("day_label")) - F.col("vote_day")
+    return kinds.groupBy("day_label").agg(
+        F.sum("copies").alias("row_count"),
+        _sum_where(~valid).alias("invalid_rows"),
+        _sum_where(valid & ~F.col("in_range")).alias("out_of_range"),
+        _sum_where(valid, "repeats").alias("repeated_rows"),
+        _sum_where(valid & F.col("redelivered")).alias("seen_earlier"),
+        _sum_where(valid & (delay > 0)).alias("late_rows"),
+        _sum_where(valid & (delay < 0)).alias("future_rows"),
     )
 
 
-def _copies_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("copies")))
+def _sum_where(condition: Column, rows: str = "copies") -> Column:
+    return F.sum(F.when(condition, F.col(rows)).otherwise(0))
 
 
 def _raw_rows_per_key(votes: DataFrame) -> DataFrame:
