@@ -24,7 +24,7 @@ from cinetally.store.scratch import materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 BENCHMARK_BLOCK_BYTES = 32 << 20
 # Symbols of an indexed shard: one that closes each document, then the words.
 DOCUMENT_END, FIRST_WORD = 1, 2

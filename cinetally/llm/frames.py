@@ -3,13 +3,23 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.llm.arrays import slices_by_size
 
 KERNEL_BYTES = 2 << 20
 BROADCAST_ROWS = 1_000_000
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a kernel's worth at a time, unless the session says otherwise.
+
+    Its default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, KERNEL_BYTES)
 
 
 def text_of(name: str = "text") -> Column:

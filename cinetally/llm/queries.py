@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm import decontamination, language, sanitisation, setsketch, sharding, token_shards, warc
 from cinetally.llm.chat import ChatTemplate, format_reply_trees
-from cinetally.llm.frames import text_of
+from cinetally.llm.frames import prefer_small_batches, text_of
 from cinetally.llm.identifiers import IDENTIFIERS
 from cinetally.llm.near_duplicates import LinkRule
 from cinetally.llm.packing import pack_pieces
@@ -21,7 +21,7 @@ CLOSE_COPIES = LinkRule(shingle_words=3, percent=85)
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among sixteen equal shards, and its shard once one more is added."""
     text = text_of().cast("binary")
-    sized = read_table(spark, data_dir, "documents").select(
+    sized = _read_texts(spark, data_dir, "documents").select(
         "doc_id", (F.length(text).cast("bigint") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.equal_weights(SHARDS + 1))
@@ -32,7 +32,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, from a model that never saw the ``held_out`` third of them."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _read_texts(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     model = language.train_language_model(documents.where(~held_out))
     found = language.identify_languages(documents, model)
@@ -41,7 +41,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, storing each payload once, and list what the archives hold when read back."""
-    archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    archives = warc.write_archives(_read_texts(spark, data_dir, "pages"), scratch_path(spark, "archives"))
     fields = F.col("fields")
     return warc.read_archives(archives).select(
         warc.page_id_of(F.col("record_id")).alias("page_id"),
@@ -63,7 +63,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings.spans", lambda span: span["kind"].isin(*kinds))
 
     kinds = [kind.name for kind in IDENTIFIERS]
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = _read_texts(spark, data_dir, "documents").select("doc_id", "text")
     return sanitisation.find_personal_data(documents).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
@@ -74,13 +74,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies when the whole corpus is packed by best fit."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load())
+    pieces = token_pieces(_read_texts(spark, data_dir, "documents"), Vocabulary.load())
     return pack_pieces(_with_checksum(pieces))
 
 
 def token_shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary training shards, and list the pieces that the files hold."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = _read_texts(spark, data_dir, "documents")
     manifest = token_shards.write_token_shards(documents, scratch_path(spark, "shards"), Vocabulary.load())
     return _with_checksum(token_shards.read_token_shards(manifest))
 
@@ -111,7 +111,7 @@ def chat_read_back(conversations: DataFrame, template: ChatTemplate = ChatTempla
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document quotes the benchmark, from which items, and whether that contaminates it."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (_read_texts(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_benchmark_hits(documents.select("doc_id", "text"), benchmark).select(
         "doc_id",
         "hits.n_words",
@@ -124,4 +124,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class when those that share 85% of their three-word shingles are linked."""
-    return setsketch.near_duplicate_classes(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+    return setsketch.near_duplicate_classes(_read_texts(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+def _read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, table)

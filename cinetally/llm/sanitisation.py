@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cinetally.llm.arrays import row_of_each, run_starts, slices_by_size
-from cinetally.llm.frames import broadcast_if_few, text_of, text_udf, unused_name, with_text
+from cinetally.llm.frames import KERNEL_BYTES, broadcast_if_few, text_of, text_udf, unused_name, with_text
 from cinetally.llm.identifiers import Mention, find_mentions, kinds_to_protect
 from cinetally.llm.words import ALPHANUMERIC_OR_NOT_ASCII, split_words
 from cinetally.operators.skew import join_splittable
 from cinetally.store.scratch import materialize, materialize_steps
 
-COUNTED_BYTES = 8 << 20
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 FINDINGS = pa.struct({"spans": pa.list_(SPAN), "sanitised": pa.string()})
 CONTEXT = pa.struct({"entity": pa.string(), "nearby": pa.list_(pa.string())})
@@ -145,7 +144,7 @@ def _mention_any(policy: Policy, texts: pa.Array) -> pa.Array:
 def _count_terms(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of each slice hold each term. A text holds its words and their generalisations."""
     for batch in batches:
-        for part in slices_by_size(batch["text"], COUNTED_BYTES):
+        for part in slices_by_size(batch["text"], KERNEL_BYTES):
             words = split_words(batch["text"][part], ALPHANUMERIC_OR_NOT_ASCII)
             broader = policy.generalise(words.vocabulary)
             terms = pa.concat_arrays([words.vocabulary, broader]).dictionary_encode()

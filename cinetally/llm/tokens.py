@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinetally.llm.arrays import binary_column, flat_bytes, ranges, slices_by_size
-from cinetally.llm.frames import text_of
+from cinetally.llm.frames import KERNEL_BYTES, text_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-ENCODED_BYTES = 4 << 20
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 4_096
 
@@ -39,12 +38,14 @@ class Vocabulary:
 
     definition: str = field(repr=False)
     end_id: int
+    splits_at_words: bool
 
     @classmethod
     def load(cls, path: str | None = None, end_id: int = 0) -> Self:
         """Read ``path``, by default the byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        return cls(file.read_text(encoding="utf-8"), end_id)
+        definition = file.read_text(encoding="utf-8")
+        return cls(definition, end_id, _splits_at_words(json.loads(definition)))
 
 
 class Encoder:
@@ -62,7 +63,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(vocabulary.definition))
+        self._by_word = vocabulary.splits_at_words
         self._known: dict[str, bytes] = {}
         self.end_id = vocabulary.end_id
         self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size() - 1, self.end_id))
@@ -138,7 +139,7 @@ def cut_into_pieces(
 ) -> Iterator[pa.RecordBatch]:
     """What :func:`token_pieces` does in one task to rows of :func:`texts_to_encode`."""
     for batch in batches:
-        for part in slices_by_size(batch["text"], ENCODED_BYTES):
+        for part in slices_by_size(batch["text"], KERNEL_BYTES):
             ids, offsets = encoder.encode(batch["text"][part])
             sizes = np.diff(offsets)
             counts = -(-sizes // capacity)
