@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.llm.decontamination import decontaminate
+from cinetally.llm.frames import prefer_small_batches
 from cinetally.llm.language import keep_identified, train_language_model
 from cinetally.llm.packing import pack_pieces
 from cinetally.llm.sanitisation import sanitise
@@ -20,26 +21,31 @@ from cinetally.store.scratch import materialize_steps
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts in none of them or without letters."""
+    prefer_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of the documents that share 80% of their five-word shingles, directly or in a chain."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth quotes the benchmark, and cut lesser quotations out."""
+    prefer_small_batches(spark)
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask direct identifiers and the terms that reveal them. No document is dropped."""
+    prefer_small_batches(spark)
     return sanitise(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a 2048-token sequence."""
+    prefer_small_batches(spark)
     return pack_pieces(token_pieces(docs, Vocabulary.load()))
 
 
