@@ -3,9 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.llm import decontamination, language, sanitisation, setsketch, sharding, token_shards, warc
+from cinetally.llm import (
+    decontamination,
+    language,
+    minhash,
+    sanitisation,
+    setsketch,
+    sharding,
+    token_shards,
+    warc,
+)
 from cinetally.llm.chat import ChatTemplate, format_reply_trees
-from cinetally.llm.frames import prefer_small_batches, text_of
+from cinetally.llm.frames import broadcast_if_few, prefer_small_batches, text_of
 from cinetally.llm.identifiers import IDENTIFIERS
 from cinetally.llm.near_duplicates import LinkRule
 from cinetally.llm.packing import pack_pieces
@@ -52,6 +61,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fingerprint_changes(versions: DataFrame, classes: DataFrame) -> DataFrame:
+    """How alike each document's ``fingerprint`` is to its ``edited`` text's and to ``next_fingerprint``.
+
+    ``component_id`` is the document's class of near duplicates among ``classes``.
+    """
+    duplicates = broadcast_if_few(classes.where("NOT kept").select("doc_id", "component_id"))
+    return (
+        versions.withColumn("edited_fingerprint", minhash.fingerprint_of(F.col("edited")))
+        .select(
+            "doc_id",
+            F.length("text").cast("bigint").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            "fingerprint",
+            "edited_fingerprint",
+            minhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+            minhash.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        )
+        .join(duplicates, "doc_id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        .withColumns({name: F.hex(name) for name in ("fingerprint", "edited_fingerprint")})
+    )
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's direct identifiers as counts and a digest, and all spans that sanitising changes."""
 
