@@ -4,6 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of i
 return the columns they were given, whatever else is among them, and give no rows for no rows.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from cinetally.llm.packing import pack_pieces
 from cinetally.llm.sanitisation import sanitise
 from cinetally.llm.setsketch import drop_near_duplicates
 from cinetally.llm.tokens import Vocabulary, token_pieces
+from cinetally.session import open_session
 from cinetally.sources.tables import read_table
-from cinetally.store.scratch import materialize_steps
+from cinetally.store.scratch import materialize_steps, remove_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("--tables", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    with open_session() as spark:
+        try:
+            run(spark, args.tables).write.parquet(args.output)
+        finally:
+            remove_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
