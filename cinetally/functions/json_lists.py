@@ -46,4 +46,6 @@ def _decode_list(text: Column, element_type: str) -> Column:
 def _is_one_value(text: Column) -> Column:
     """Rules out what may follow a value in an object, a brace or another field: neither may in a list."""
     in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("]") & (in_list == 1)
+    # Nothing can follow a list whose only closing bracket ends the text, which saves most a second parse.
+    closes_once = F.substring_index(text, "]", 2) == text
+    return F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("]") & (closes_once | (in_list == 1))

@@ -12,7 +12,7 @@ from cinetally.functions.dates import SECONDS_PER_DAY, label_day
 from cinetally.functions.numbers import floor_div
 from cinetally.operators.lookup import prefix_columns
 from cinetally.operators.ranking import number_rows, top_k
-from cinetally.operators.votes import complete_votes, is_valid, latest_votes, valid_votes
+from cinetally.operators.votes import complete_votes, is_valid, latest_votes
 from cinetally.schemas import VOTE_COLUMNS, VOTE_KEY
 
 ALL_DAYS = "ALL"

@@ -30,7 +30,7 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and cached tables that ``rows`` is computed from, without running a job."""
+    """The known size of the tables that ``rows`` is computed from, without running a job."""
     unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
