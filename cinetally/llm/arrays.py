@@ -66,7 +66,12 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 
 def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Runs of whole texts that exceed ``max_bytes`` by at most their last text."""
+    """Runs of whole texts that exceed ``max_bytes`` by at most their last text.
+
+    After each, Arrow's freed memory goes back to the system. Workers are reused, and would keep it.
+    """
     _, offsets = flat_bytes(texts)
     starts = np.flatnonzero(run_starts(offsets[:-1] // max_bytes))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
+    for start, end in pairwise([*starts.tolist(), len(texts)]):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()

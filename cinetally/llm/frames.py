@@ -10,16 +10,19 @@ from cinetally.llm.arrays import slices_by_size
 
 KERNEL_BYTES = 2 << 20
 BROADCAST_ROWS = 1_000_000
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_SETTINGS = {
+    # Every running task holds the default of 64 MB several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(KERNEL_BYTES),
+    # Each reading thread keeps a buffer as large as a column chunk, and one text column gains nothing by it.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark send texts to Python a kernel's worth at a time, unless the session says otherwise.
-
-    Its default of 64 MB is held several times over, outside the heap, by every running task.
-    """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, KERNEL_BYTES)
+    """Have Spark hold little text outside the heap at a time, unless the session says otherwise."""
+    for name, value in SMALL_BATCH_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def text_of(name: str = "text") -> Column:
@@ -79,5 +82,6 @@ def with_rank(rows: DataFrame, group: str, identity: Sequence[str], name: str) -
     laned = rows.withColumn(lane, F.shiftright(order, 64 - lane_bits))
     earlier_lanes = F.sum(before).over(Window.partitionBy(group).orderBy(lane)) - F.col(before)
     lanes = laned.groupBy(group, lane).agg(F.count("*").alias(before)).withColumn(before, earlier_lanes)
-    in_lane = F.row_number().over(Window.partitionBy(group, lane).orderBy(order, *identity)) - 1
-    return laned.join(lanes, [group, lane]).withColumn(name, F.col(before) + in_lane).drop(lane, before)
+    # Sorting by lane first leaves the groups mixed. Parquet misjudges its pages if rows come ever larger.
+    in_lane = F.row_number().over(Window.partitionBy(lane, group).orderBy(order, *identity)) - 1
+    return laned.join(lanes, [lane, group]).withColumn(name, F.col(before) + in_lane).drop(lane, before)

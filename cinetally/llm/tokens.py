@@ -10,6 +10,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,8 +21,8 @@ from cinetally.llm.frames import KERNEL_BYTES, text_of
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2_048
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-CACHED_WORDS = 1_000_000
-WORDS_PER_CALL = 4_096
+CACHED_WORDS = 500_000
+WORDS_PER_CALL = 1_024
 
 # Tables that map a byte to 1 if it is of the named kind. The lead bytes C2 and E1 to E3 may open white space.
 ASCII_LETTER = bytes(byte < 0x80 and chr(byte).isalpha() for byte in range(256))
@@ -64,7 +65,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = vocabulary.splits_at_words
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.end_id = vocabulary.end_id
         self.id_type = np.min_scalar_type(max(self._tokenizer.get_vocab_size() - 1, self.end_id))
 
@@ -83,15 +84,24 @@ class Encoder:
         return ids, offsets + np.arange(len(offsets))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > CACHED_WORDS or not self._by_word:
-            self._known.clear()
-        words = words.to_numpy(zero_copy_only=False).tolist()
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            batch = unknown[first : first + WORDS_PER_CALL]
-            encoded = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            self._known.update(zip(batch, (array("I", word.ids).tobytes() for word in encoded)))
-        return pa.array([self._known[word] for word in words], pa.large_binary())
+        """The ids of distinct words, as bytes. When too many are known, those that came first are kept."""
+        kept = CACHED_WORDS if self._by_word else 0
+        self._words, self._ids = self._words[:kept], self._ids[:kept]
+        # Looking the known words up among these, and not the reverse, needs only a small hash table.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+
+        unknown = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+        calls = (unknown[first : first + WORDS_PER_CALL] for first in range(0, len(unknown), WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        self._words = pa.concat_arrays([self._words, unknown])
+        return self._ids.take(places)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([array("I", word.ids).tobytes() for word in encoded], pa.binary())
 
 
 def _splits_at_words(definition: dict) -> bool:
