@@ -17,6 +17,7 @@ from cinetally.llm import gru
 from cinetally.llm.arrays import flat_bytes, list_column, offsets_of, ranges, run_starts, struct_column
 from cinetally.llm.frames import text_of, text_udf
 from cinetally.operators.ranking import top_k_per_group
+from cinetally.store.scratch import materialize
 
 UNDETERMINED = "und"
 PREDICTION_SCHEMA = "lang_pred string, score double, probabilities array<double>"
@@ -45,17 +46,11 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``, skipping rows without a language or without a letter.
 
-    The sample is one excerpt each from at most ``per_language`` rows of a language and ``max_examples``
-    in all. It is chosen by a hash of the text, so row order and partitioning do not change the model.
+    The sample is one excerpt each from at most ``per_language`` texts of a language and ``max_examples``
+    in all. It is chosen by a hash of the text, so copies, row order and partitioning do not change the model.
     Languages weigh alike, however common they are. Without any example the model knows no language.
     """
-    texts = labelled.select(text_of().alias("text"), F.col("lang").cast("string"))
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = texts.where(F.isnotnull("lang") & F.col("text").rlike(LETTER)).select(
-        "lang", draw.alias("draw"), F.substring("text", start, EXCERPT_CHARS).alias("text")
-    )
-    sample = top_k_per_group(excerpts, ["lang"], ["draw"], per_language)
+    sample = _sample_excerpts(labelled, per_language, seed)
     sample = sample.orderBy("place", "lang").limit(max_examples).toArrow().sort_by("lang")
 
     languages, examples = np.unique(sample["lang"].to_numpy(), return_counts=True)
@@ -103,6 +98,28 @@ def language_spans(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.where(F.lit(bool(model.languages))).select("doc_id", F.inline(runs(text_of())))
 
 
+def _sample_excerpts(labelled: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """For each ``lang``, a stretch of ``text`` from those with the least hashes, numbered by ``place``.
+
+    A first pass estimates each language's number of texts. That tells below which hash about twice the
+    wanted number lie, so only those are shuffled, however large the language is.
+    """
+    texts = labelled.select(text_of().alias("text"), F.col("lang").cast("string"))
+    texts = texts.where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
+    drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
+    limit = (2.0**63 * (2 * per_language + 50) / F.approx_count_distinct("draw")).alias("limit")
+    limits = materialize(drawn.groupBy("lang").agg(limit), "sample-limits")
+
+    start = (F.col("draw") % F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
+    excerpts = (
+        drawn.join(limits, "lang")
+        .where(F.col("draw") < F.col("limit"))
+        .select("lang", "draw", F.substring("text", start, EXCERPT_CHARS).alias("text"))
+        .distinct()
+    )
+    return top_k_per_group(excerpts, ["lang"], ["draw"], per_language)
+
+
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     positions = starts[:, None] + np.arange(WINDOW_BYTES)
     return np.where(positions < ends[:, None], data.take(positions, mode="clip"), np.int16(gru.PAD))
