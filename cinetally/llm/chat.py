@@ -1,6 +1,7 @@
 """Formatting conversations for training and reading them back, with DataFrame operations only."""
 
 import re
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,13 +52,21 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.end)), ""), read)
 
     def trained_text(self, formatted: Column, loss_spans: Column) -> Column:
-        """The original text under the loss mask, end to end."""
+        """The original text under the loss mask, end to end.
 
-        def covered(span: Column) -> Column:
-            return F.substr(formatted, span["start"] + 1, span["end"] - span["start"])
+        Spans are cut from a copy with four bytes per code point. In UTF-8, each would be sought from the
+        start of the text, which is quadratic in the number of turns.
+        """
 
-        spans = F.transform(loss_spans, covered)
-        return self.unescape(F.array_join(spans, ""))
+        def covered(encoded: Column) -> Column:
+            def cut(span: Column) -> Column:
+                part = F.substr(encoded, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
+                return F.decode(F.concat(F.lit(BOM_UTF32_BE), part), "UTF-32")
+
+            return F.array_join(F.transform(loss_spans, cut), "")
+
+        # As the argument of a lambda, the copy is made once and not for every span.
+        return self.unescape(F.transform(F.array(F.encode(formatted, "UTF-32")), covered)[0])
 
 
 def format_reply_trees(

@@ -93,6 +93,21 @@ def test_any_text_is_restored_and_none_can_forge_a_turn(spark):
         assert [text.count(control) for control in template.controls] == [len(turns)] * 3 + [0] * 7
 
 
+def test_the_mask_of_a_conversation_of_very_many_turns_is_read_back(spark):
+    said, turns = "\ufeffé😀 " + "word " * 20, 60_000
+    width = len(said) + 1
+
+    def span(turn):
+        return F.struct((width * turn).alias("start"), (width * turn + len(said)).alias("end"))
+
+    conversation = spark.range(turns, turns + 1).select(
+        F.repeat(F.lit(said + "|"), F.col("id").cast("int")).alias("formatted"),
+        F.transform(F.sequence(F.lit(0), F.lit(turns - 1)), span).alias("spans"),
+    )
+    trained = ChatTemplate().trained_text(F.col("formatted"), F.col("spans"))
+    assert conversation.select(trained == said * turns).first()[0]
+
+
 def test_tied_repeated_and_null_turns_all_stay_in_a_fixed_order(spark):
     turns = [(None, "a", "last"), (5, "b", "x"), (5, "a", "y"), (5, "a", "y"), (-1, "z", None)]
     rows = [(None, *turn) for turn in turns]
