@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators.resends import changed_winners
@@ -93,7 +93,9 @@ def _edits(deliveries: DataFrame, days: list[str]) -> DataFrame:
         edited = changed_winners(deliveries.groupBy(VOTE_KEY), *sides)
         return edited.withColumn("day_label", F.lit(days[0])).select(*VOTE_KEY, F.array(edit).alias("edits"))
     edited = changed_winners(deliveries.groupBy(*VOTE_KEY, "day_label"), *sides)
-    return edited.groupBy(VOTE_KEY).agg(F.collect_list(edit).alias("edits"))
+    # A pair now has one row per day at most. A window gathers them without a futile partial aggregate.
+    gathered = edited.withColumn("edits", F.collect_list(edit).over(Window.partitionBy(VOTE_KEY)))
+    return gathered.where(F.col("day_label") == F.col("edits")[0]["day_label"]).select(*VOTE_KEY, "edits")
 
 
 def _apply_edits(matched: DataFrame) -> DataFrame:

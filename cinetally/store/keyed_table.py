@@ -95,7 +95,10 @@ class KeyedTable(VersionedTable):
                 return
             # Hashing a bucket's incoming keys saves sorting the whole table, as long as they fit.
             strategy = "shuffle_hash" if size <= len(touched) * MAX_HASHED_KEYS_PER_BUCKET else "merge"
-            within = bucket_of_file().isin(touched) & leading.between(least, greatest)
+            within = leading.between(least, greatest)
+            # Spark tests the file name again for every row, which pays only if it skips some files.
+            if len(touched) < before["buckets"]:
+                within &= bucket_of_file().isin(touched)
             current = self._live_rows(before, within, incoming.select(self._keys).hint(strategy))
             stored = current.select(*self._keys, F.struct(*current.columns).alias("stored"))
             matched = incoming.join(stored.hint(strategy), self._keys, "left")
