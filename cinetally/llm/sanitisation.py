@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -26,8 +26,7 @@ from cinetally.store.scratch import materialize, materialize_steps
 
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 FINDINGS = pa.struct({"spans": pa.list_(SPAN), "sanitised": pa.string()})
-CONTEXT = pa.struct({"entity": pa.string(), "nearby": pa.list_(pa.string())})
-CONTENTS = pa.struct({"contexts": pa.list_(CONTEXT), "terms": pa.list_(pa.string())})
+CONTENTS = pa.struct({"entities": pa.list_(pa.string()), "terms": pa.list_(pa.string())})
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ class Policy:
     """What to protect, and how strictly.
 
     E-mail addresses, IP addresses, card and phone numbers are always protected, and so are any
-    ``protected_terms``. A term co-occurs with an entity if it lies within ``context_words`` of a mention.
+    ``protected_terms``. A term co-occurs with an entity if one text holds both, however far apart.
     To rule out chance, that must happen in ``min_texts`` different texts, which together give
     ``min_evidence_bits``. A term is generalised to its entry in ``taxonomy``, whose keys are in lower
     case, or else to its first ``stem_chars`` characters and an asterisk.
@@ -43,7 +42,6 @@ class Policy:
 
     protected_terms: Collection[str] = ()
     strictness: float = 1.5
-    context_words: int = 50
     min_texts: int = 3
     min_evidence_bits: float = 16.0
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -94,45 +92,76 @@ def _revealing_terms(documents: DataFrame, exposed: DataFrame, policy: Policy) -
     contents = distinct.select(F.xxhash64("text").alias("key"), "copies", read("text").alias("found"))
     contents = materialize(contents.select("key", "copies", "found.*"), "contents")
 
-    contexts = contents.select("key", "copies", F.inline("contexts"))
-    contexts = contexts.withColumn("entity", F.xxhash64("entity"))
-    disclosures = materialize(_disclosures(documents, contexts, policy), "disclosures")
-    spellings = contents.select("key", F.explode("terms").alias("spelling"))
+    entities = materialize(_recurring_entities(contents, policy), "recurring-entities")
+    relevant = contents.join(broadcast_if_few(entities.select("key")), "key", "left_semi")
+    spellings = relevant.select("key", "copies", F.explode("terms").alias("spelling"))
     terms = spellings.withColumn("term", F.xxhash64("spelling"))
+    disclosures = materialize(_disclosures(documents, entities, terms, policy), "disclosures")
     return (
         terms.join(broadcast_if_few(disclosures), "term")
-        .join(contexts.select("key", "entity"), ["key", "entity"], "left_semi")
+        .join(entities, ["key", "entity"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("spelling").alias("terms"))
     )
 
 
-def _disclosures(documents: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """The hashes of each ``entity`` and ``term`` whose mutual information exceeds the threshold."""
-    pairs = (
-        contexts.select("entity", "copies", F.explode("nearby").alias("term"))
-        .groupBy("entity", F.xxhash64("term").alias("term"))
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+def _recurring_entities(contents: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each text's ``key`` and each ``entity`` of it that is in enough texts, with its counts.
+
+    Entities that are in the very same texts are revealed by the same terms, so one stands for them all.
+    """
+    mentions = contents.select("key", "copies", F.explode("entities").alias("entity"))
+    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
+    counts = (
+        mentions.groupBy("entity")
+        .agg(
+            F.sum("copies").alias("with_entity"),
+            F.count("*").alias("entity_texts"),
+            F.bit_xor("key").alias("texts_hash"),
+        )
+        .where(F.col("entity_texts") >= policy.min_texts)
+        .groupBy("texts_hash", "with_entity", "entity_texts")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_splittable(mentions, counts, "entity").select("key", "entity", "with_entity", "entity_texts")
+
+
+def _recurring_terms(documents: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that enough texts of ``terms`` hold, counted among those and among all documents."""
+    candidates = (
+        terms.groupBy("term")
+        .agg(F.sum("copies").alias("term_copies"), F.count("*").alias("term_texts"))
+        .where(F.col("term_texts") >= policy.min_texts)
     )
-    pairs = materialize(pairs, "co-occurrences")
-    candidates = broadcast_if_few(materialize(pairs.select("term").distinct(), "candidate-terms"))
-    term_counts = (
+    candidates = broadcast_if_few(materialize(candidates, "candidate-terms"))
+    return (
         documents.select(text_of().alias("text"))
         .mapInArrow(partial(_count_terms, policy), "term string, documents bigint")
         .withColumn("term", F.xxhash64("term"))
-        .join(candidates, "term", "left_semi")
-        .groupBy("term")
+        .join(candidates, "term")
+        .groupBy(candidates.columns)
         .agg(F.sum("documents").alias("with_term"))
     )
-    entity_counts = contexts.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
 
+
+def _disclosures(documents: DataFrame, entities: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """The hashes of each ``entity`` and ``term`` whose mutual information exceeds the threshold."""
     content = -F.log2(F.col("with_entity") / max(documents.count(), 1))
-    disclosed = F.log2(F.col("with_both") / F.col("with_term")) + content
+
+    def reveals(with_both: Column, texts: Column) -> Column:
+        disclosed = F.log2(with_both / F.col("with_term")) + content
+        return (disclosed * policy.strictness >= content) & (disclosed * texts >= policy.min_evidence_bits)
+
+    term_counts = broadcast_if_few(materialize(_recurring_terms(documents, terms, policy), "term-counts"))
+    # A pair is no more common than its rarer half. One that would fail even then need not be counted.
+    may_reveal = reveals(F.least("with_entity", "term_copies"), F.least("entity_texts", "term_texts"))
     return (
-        join_splittable(join_splittable(pairs, term_counts, "term"), entity_counts, "entity")
-        .where(disclosed * policy.strictness >= content)
-        .where(disclosed * F.col("texts") >= policy.min_evidence_bits)
+        terms.join(term_counts, "term")
+        .join(entities, "key")
+        .where(may_reveal)
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+        .where(reveals(F.col("with_both"), F.col("texts")))
         .select("entity", "term")
     )
 
@@ -182,13 +211,8 @@ def _read(policy: Policy, texts: pa.Array) -> Iterator[_Reading]:
 def _contents(policy: Policy, texts: pa.Array) -> pa.Array:
     contents = []
     for text in _read(policy, texts):
-        nearby = {mention.entity: set() for mention in text.mentions}
-        places = np.searchsorted(text.spans[:, 0], [mention.start for mention in text.mentions])
-        for mention, place in zip(text.mentions, places):
-            window = slice(max(place - policy.context_words, 0), place + policy.context_words)
-            nearby[mention.entity].update(text.words[window], text.broader[window])
-        contexts = [(entity, list(terms)) for entity, terms in nearby.items()]
-        contents.append((contexts, list({*text.words, *text.broader})))
+        entities = {mention.entity for mention in text.mentions}
+        contents.append((list(entities), list({*text.words, *text.broader})))
     return pa.array(contents, CONTENTS)
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from math import log2
 from random import Random
 
 import pyarrow as pa
@@ -89,6 +90,42 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark, backgroun
     ]
 
 
+def test_a_term_reveals_an_entity_from_any_distance(spark, background):
+    fillers = ["the " * words for words in (51, 200, 5_000)]
+    texts = [f"Zyxqué {filler}ann@example.org" for filler in fillers]
+    findings = sanitised(spark, texts, background)
+    assert [entry.sanitised for entry in findings] == [f"[REMOVED] {filler}[EMAIL]" for filler in fillers]
+
+
+def test_revealing_terms_are_those_found_by_counting_every_pair(spark, background):
+    random, texts = Random(3), []
+    for _ in range(70):
+        people = random.sample(range(25), random.randint(1, 2))
+        names = [f"{n:02}q{random.choice('ab')}" for n in [*people, random.randrange(25)]]
+        addresses = [f"p{n}@{host}.example" for n in people for host in ("home", "work")[: 1 + n % 2]]
+        texts += [" ".join([*names, *["the"] * 60, *addresses])] * random.randint(1, 3)
+    corpus = [*texts, *background]
+    held = {text: {*text.split(), *(f"{word[:3]}*" for word in text.split())} for text in corpus}
+
+    def reveals(term, entity):
+        with_term = [text for text in corpus if term in held[text]]
+        with_both = [text for text in with_term if entity in held[text]]
+        content = -log2(sum(entity in held[text] for text in texts) / len(corpus))
+        disclosed, support = log2(len(with_both) / len(with_term)) + content, len(set(with_both))
+        return support >= 3 and disclosed * 1.5 >= content and disclosed * support >= 16
+
+    def revealing(text):
+        entities = {word for word in text.split() if word.endswith(".example")}
+        return {word for word in set(text.split()) - entities if any(reveals(word, e) for e in entities)}
+
+    found = [
+        {text[start:end] for kind, start, end in entry.spans if kind != "email"}
+        for text, entry in zip(texts, sanitised(spark, texts, background))
+    ]
+    assert found == list(map(revealing, texts))
+    assert any(found) and not all(found)
+
+
 @pytest.mark.parametrize(("strictness", "expected"), [(1.3, "Quorn"), (1.5, "town")])
 def test_strictness_sets_the_share_of_information_that_may_leak(spark, background, strictness, expected):
     # The entity holds log2(616 / 4) = 7.3 bits, of which the place discloses all but log2(16 / 4) = 2.
