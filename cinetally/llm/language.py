@@ -10,12 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm import gru
 from cinetally.llm.arrays import flat_bytes, list_column, offsets_of, ranges, run_starts, struct_column
 from cinetally.llm.frames import text_of, text_udf
+from cinetally.llm.spelling import Spelling
 from cinetally.operators.ranking import top_k_per_group
 from cinetally.store.scratch import materialize
 
@@ -34,6 +36,7 @@ LEARNING_RATE = 0.04
 class LanguageModel:
     languages: tuple[str, ...]
     network: gru.ByteGru
+    spelling: Spelling
 
 
 def train_language_model(
@@ -54,12 +57,13 @@ def train_language_model(
     sample = sample.orderBy("place", "lang").limit(max_examples).toArrow().sort_by("lang")
 
     languages, examples = np.unique(sample["lang"].to_numpy(), return_counts=True)
-    rng = np.random.default_rng(seed)
+    texts, rng = sample["text"].combine_chunks(), np.random.default_rng(seed)
     network = gru.ByteGru.random(units, len(languages), rng)
     if len(languages) > 1:
-        batches = _training_batches(sample["text"].combine_chunks(), examples, rng)
+        batches = _training_batches(texts, examples, rng)
         gru.fit(network, batches, np.linspace(LEARNING_RATE, 0, steps, endpoint=False))
-    return LanguageModel(tuple(languages), network)
+    spelling = Spelling.learn(map(texts.slice, offsets_of(examples), examples))
+    return LanguageModel(tuple(languages), network, spelling)
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -79,14 +83,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.33) -> DataFrame:
-    """The rows, unchanged, in which some language reaches a positive ``min_score``.
+    """The rows, unchanged, whose spelling is familiar and in which a language has a positive ``min_score``.
 
-    Null, empty and letterless texts go. The default keeps a text that mixes up to three known languages.
+    Null, empty and letterless texts go, and so do junk and unknown languages, unless they are spelt much
+    like known ones. The default keeps a text that mixes up to three known languages.
     A model that knows no language cannot judge, and keeps every text with a letter.
     """
     if not model.languages:
         return documents.where(text_of().rlike(LETTER))
-    return documents.where(language_of(text_of(), model)["score"] >= min_score)
+    is_known = text_udf(partial(_is_known, model, min_score), "boolean")
+    return documents.where(is_known(text_of(), text_of().rlike(LETTER)))
 
 
 def language_spans(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -165,6 +171,12 @@ def _identify(model: LanguageModel, texts: pa.Array, has_letter: pa.Array) -> pa
     )
 
 
+def _is_known(model: LanguageModel, min_score: float, texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+    found = _identify(model, texts, has_letter)
+    likeliest = pc.index_in(found.field("lang_pred"), pa.array(model.languages)).fill_null(0).to_numpy()
+    return pa.array((found.field("score").to_numpy() >= min_score) & model.spelling.fits(texts, likeliest))
+
+
 def _label_runs(model: LanguageModel, texts: pa.Array) -> pa.ListArray:
     _, offsets = flat_bytes(texts)
     by_window = [found.argmax(axis=0).T[found.any(axis=0).T] for _, found in _scan(model, texts)]

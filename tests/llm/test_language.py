@@ -83,6 +83,16 @@ def test_the_filter_keeps_identified_rows_as_they_are(spark, model):
     assert_rows(language.keep_identified(rows, model, min_score=0.8), [(*kept[0], "own")])
 
 
+def test_the_filter_drops_junk_and_unknown_languages(spark, model):
+    mixed = " ".join(map(speech, SYLLABLES))
+    kept = [*map(speech, SYLLABLES), mixed, speech("up", 1), f"{speech('down', 2)} {'😀 404 ' * 50}"]
+    # The junk and the foreign text are made up for the test.
+    junk = prose(Random(0), 300)
+    dropped = [junk, prose(Random(0), 30, "жщыюя"), "aaaa bbbb " * 20, f"{speech('up', 5)} {junk}"]
+    rows = documents(spark, enumerate([*kept, *dropped]))
+    assert_rows(language.keep_identified(rows, model), list(enumerate(kept)))
+
+
 def test_the_sample_is_bounded_and_independent_of_row_order(spark):
     rows = [(speech(lang, seed=seed), lang) for lang in ("up", "down") for seed in range(30)]
     rows.append(("αβ", "rare"))
