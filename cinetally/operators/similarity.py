@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from cinetally.operators.ranking import number_rows, top_k_per_group
 from cinetally.operators.skew import join_splittable
 from cinetally.operators.votes import valid_votes
 from cinetally.session import task_slots
-from cinetally.store.scratch import materialize
+from cinetally.store.scratch import materialize, materialize_steps
 
 GroupKey = tuple[pa.Scalar, ...]
 Batches = Iterator[pa.RecordBatch]
@@ -26,6 +27,10 @@ VOTES_PER_TASK = 20_000_000
 AUDIENCE_BINS = 2_048
 # Four standard errors of an overlap that is estimated from so many bins.
 ESTIMATE_SLACK = 0.045
+# A pair that is this many percent short of an overlap cannot reach it with that slack and an error as large.
+HOPELESS_PERCENT = 9
+# Common voters are counted this many percent further down, so that meeting once by chance is not enough.
+EVIDENCE_PERCENT = 3
 PROBES_PER_TASK = 512
 
 
@@ -139,6 +144,11 @@ def audience_overlap(votes: DataFrame, min_voters: int = 10, min_percent: int =
     Only the :func:`overlap_candidates` are compared. Their overlap is estimated from a bounded sample of
     each audience, taken by one-permutation hashing (Li, Owen and Zhang, 2012).
     """
+    steps = partial(_estimate_overlaps, votes, min_voters, min_percent)
+    return materialize_steps(votes.sparkSession, steps, "overlaps")
+
+
+def _estimate_overlaps(votes: DataFrame, min_voters: int, min_percent: int) -> DataFrame:
     voters = valid_votes(votes).select("movie_id", F.xxhash64("user_id").alias("voter")).distinct()
     voters = materialize(voters, "voters")
     audiences = materialize(_audience_samples(voters, min_voters), "audiences")
@@ -160,26 +170,44 @@ def overlap_candidates(members: DataFrame, percent: int) -> DataFrame:
     ``members`` has each ``movie_id`` and ``voter`` once, with the movie's number of ``voters``. Two movies
     meet only through a voter who could be the least active one that they share, so accounts that vote on
     everything bring no movies together unless they alone make up the overlap (Xiao et al., 2008).
+
+    A pair must also meet through a number of voters in proportion to its audiences. Comparing the candidates
+    therefore costs no more than a multiple of finding them, however large the audiences are.
     """
-    rare = materialize(_rarest_voters(members, percent), "rarest-voters")
+    hopeless = max(0, percent - HOPELESS_PERCENT)
+    counted = max(0, hopeless - EVIDENCE_PERCENT)
+    rare = materialize(_rarest_voters(members, counted), "rarest-voters")
 
-    def allows(at_most: str, size: str, other_size: str) -> Column:
-        return (100 + percent) * F.col(at_most) >= percent * (F.col(size) + F.col(other_size))
+    def needed(overlap: int, both_audiences: Column) -> Column:
+        return F.ceil(overlap * both_audiences / (100 + overlap))
 
     # The movies of a very active voter are matched in several tasks.
     lanes = F.ceil(F.col("activity") / PROBES_PER_TASK)
-    movie = F.struct("voters", "movie_id", "at_most")
-    smaller = rare.where(allows("at_most", "voters", "voters"))
-    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
-    smaller = smaller.select("voter", every_lane, movie.alias("a"))
-    larger = rare.select("voter", F.pmod(F.xxhash64("movie_id"), lanes).alias("lane"), movie.alias("b"))
-    ids = ("a.movie_id", "b.movie_id")
+    movie = ["voters", "movie_id", "at_most"]
+    smaller = rare.where(F.col("at_most") >= needed(counted, 2 * F.col("voters")))
+    smaller = smaller.select("voter", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), *movie)
+    larger = rare.select("voter", F.pmod(F.xxhash64("movie_id"), lanes).alias("lane"), *movie)
+    size_a, size_b, id_a, id_b = map(F.col, ("a.voters", "b.voters", "a.movie_id", "b.movie_id"))
+    sizes, at_most = F.col("sizes"), F.col("at_most")
+    meetings = (
+        smaller.alias("a")
+        .join(larger.alias("b"), ["voter", "lane"])
+        .where((size_a < size_b) | ((size_a == size_b) & (id_a < id_b)))
+        .select(
+            F.least(id_a, id_b).alias("movie_a"),
+            F.greatest(id_a, id_b).alias("movie_b"),
+            (size_a + size_b).alias("sizes"),
+            F.least("a.at_most", "b.at_most").alias("at_most"),
+        )
+        .where(at_most >= needed(counted, sizes))
+    )
+    most_uncounted = F.greatest(needed(counted, sizes) - 1, F.lit(0))
     return (
-        smaller.join(larger, ["voter", "lane"])
-        .where(F.col("a") < F.col("b"))
-        .where(allows("a.at_most", "a.voters", "b.voters") & allows("b.at_most", "a.voters", "b.voters"))
-        .select(F.least(*ids).alias("movie_a"), F.greatest(*ids).alias("movie_b"))
-        .distinct()
+        meetings.groupBy("movie_a", "movie_b", "sizes")
+        .agg(F.max(at_most).alias("at_most"), F.count("*").alias("met"))
+        .where(at_most >= needed(percent, sizes))
+        .where(F.col("met") + most_uncounted >= needed(hopeless, sizes))
+        .select("movie_a", "movie_b")
     )
 
 

@@ -77,6 +77,18 @@ def test_accounts_in_every_audience_make_no_candidates(spark, bots, movies):
     assert_rows(candidates, [(f"{movie:04}", f"{movie + 1:04}") for movie in range(0, movies, 2)])
 
 
+def test_audiences_that_meet_by_chance_are_not_compared(spark):
+    # Any two movies share two voters of their own. Only the remake shares more, exactly 40% of either's.
+    audiences = {f"{movie:02}": [] for movie in range(36)}
+    for voter, pair in enumerate(permutations(audiences, 2)):
+        for movie in pair:
+            audiences[movie].append(voter)
+    audiences["remake"] = [*audiences["00"][:40], *range(-30, 0)]
+    members = [(movie, voter, len(voters)) for movie, voters in audiences.items() for voter in voters]
+    candidates = overlap_candidates(frame(spark, "movie_id string, voter bigint, voters bigint", members), 40)
+    assert_rows(candidates, [("00", "remake")])
+
+
 def test_large_overlaps_are_found_and_small_ones_are_not(spark, tables):
     exact = {(a, b): overlap for a, b, overlap in connect(tables).sql(EXACT_OVERLAPS).fetchall()}
     rows = estimates.approx_audience_overlap(spark, tables).collect()
