@@ -13,7 +13,7 @@ from cinetally.schemas import VOTE_KEY
 from cinetally.session import task_slots
 from cinetally.store.scratch import cached, materialize
 
-VOTES_PER_TASK = 10_000_000
+VOTES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)

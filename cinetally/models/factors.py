@@ -20,7 +20,8 @@ def factorize(
     ``votes`` is a stored table. The fixed ``penalty`` keeps the factors of rarely seen ids near zero.
     """
     start = F.array([F.hash("movie_id", F.lit(i)) / 2.0**32 for i in range(rank)]).alias("factors")
-    movies = votes.select("movie_id").distinct().select("movie_id", start)
+    # Stored, because a join that shares its shuffle with an aggregate cannot split a blockbuster's votes.
+    movies = materialize(votes.select("movie_id").distinct().select("movie_id", start), "movie-factors")
     for _ in range(iterations):
         users = best_factors(votes.join(movies, "movie_id"), "user_id", rank, penalty, penalty_per_vote)
         movies = best_factors(votes.join(users, "user_id"), "movie_id", rank, penalty, penalty_per_vote)

@@ -14,7 +14,7 @@ from cinetally.operators.films import film_genres
 from cinetally.operators.similarity import audience_overlap
 from cinetally.plans.ratings import latest_vote
 from cinetally.sources.tables import read_table
-from cinetally.store.scratch import materialize, scratch_path
+from cinetally.store.scratch import materialize, materialize_steps, scratch_path
 
 
 def approx_movie_voters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,12 @@ def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out vote beside the rating that a model of the other votes predicts."""
-    training, held_out = hold_out(latest_vote(spark, data_dir))
-    return fit_rating_model(training).predict(held_out.select("user_id", "movie_id", "rating"))
+
+    def fit_and_predict() -> DataFrame:
+        training, held_out = hold_out(latest_vote(spark, data_dir))
+        return fit_rating_model(training).predict(held_out.select("user_id", "movie_id", "rating"))
+
+    return materialize_steps(spark, fit_and_predict, "predictions")
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +19,19 @@ DEFAULT_SETTINGS = {
 }
 MIN_CLUSTER_TASKS = 200
 
+# Narrow rows such as votes take over ten times their stored size once a task sorts or groups them.
+TASK_BYTES = 16 << 20
+TASK_SIZE_FACTORS = {
+    "spark.sql.files.maxPartitionBytes": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 2,
+}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_bounding = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
@@ -48,6 +63,46 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Enough partitions that none grows with the input of ``rows``, whose size a shuffle about doubles."""
+    return 2 * input_bytes(rows) // TASK_BYTES
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within a block that computes ``rows``, a larger input makes more tasks instead of larger ones.
+
+    Stricter settings of the session stay. Blocks may overlap, also in different threads, and the last to
+    end gives the session its own settings back.
+    """
+    spark, tasks = rows.sparkSession, shuffle_tasks(rows)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+
+    def change(name: str, value: int) -> None:
+        _own_settings.setdefault(spark, {}).setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    try:
+        with _bounding:
+            _open_blocks[spark] += 1
+            for name, factor in TASK_SIZE_FACTORS.items():
+                if as_bytes(spark.conf.get(name)) > factor * TASK_BYTES:
+                    change(name, factor * TASK_BYTES)
+            if int(spark.conf.get(SHUFFLE_PARTITIONS)) < tasks:
+                change(SHUFFLE_PARTITIONS, tasks)
+        yield
+    finally:
+        with _bounding:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                for name, value in _own_settings.pop(spark, {}).items():
+                    if value is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
+
+
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. ``settings`` and those of ``spark-submit`` beat the defaults.
 

@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.session import is_local, setting
+from cinetally.session import bounded_tasks, is_local, setting
 from cinetally.sources.filesystem import TemporaryFolder, literal_path, unique_name
 
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -73,7 +73,8 @@ def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], purpo
 
 
 def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with bounded_tasks(rows):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
