@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 MAX_BLOCK_MOVIES = 2_048
 VOTES_PER_CHUNK = 200_000
 VOTES_PER_TASK = 20_000_000
+PAIRS_PER_TASK = 1_000_000
 
 AUDIENCE_BINS = 2_048
 # Four standard errors of an overlap that is estimated from so many bins.
@@ -41,6 +42,11 @@ def similar_movies(
 
     The result is exact and includes every voter, however many movies they rated.
     """
+    steps = partial(_most_similar, latest, k, min_common, votes_per_task)
+    return materialize_steps(latest.sparkSession, steps, "similar-movies")
+
+
+def _most_similar(latest: DataFrame, k: int, min_common: int, votes_per_task: int) -> DataFrame:
     votes = materialize(latest.select("user_id", "movie_id", "rating"), "votes")
     comparable = (
         votes.groupBy("movie_id")
@@ -89,8 +95,9 @@ def _choose_tiling(movies: DataFrame, votes_per_task: int) -> _Tiling:
 
     voter_chunks = sum(block_votes) // min(VOTES_PER_CHUNK, votes_per_task) + 1
     shards = [votes // votes_per_task + 1 for votes in block_votes]
-    # Every block's votes go to one tile per block.
-    tasks = max(2 * cores, sum(block_votes) * len(block_votes) // votes_per_task)
+    # Every block's votes go to one tile per block. Tiles are dealt by hash, so tasks need room for several.
+    filled = sum(block_votes) * len(block_votes) // votes_per_task
+    tasks = max(2 * cores, min(4 * filled, sum(shards) * len(shards)))
     return _Tiling(block_movies, voter_chunks, shards, tasks)
 
 
@@ -128,13 +135,20 @@ def _tile_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFra
 
 
 def _correlations(bands: DataFrame, tiling: _Tiling, min_common: int) -> DataFrame:
-    """Merge the tasks' packed sums. Only pairs with ``min_common`` voters ever become rows."""
+    """Merge the tasks' packed sums. Only pairs with ``min_common`` voters ever become rows.
+
+    Such pairs can grow much faster than the votes, so they are counted before they are dealt to tasks.
+    """
     block_movies, band_key = tiling.block_movies, ["left_block", "right_block", "band"]
 
     def correlate(key: GroupKey, rows: Batches) -> Batches:
         yield kernels.band_correlations(tuple(part.as_py() for part in key), rows, block_movies, min_common)
 
-    by_band = bands.repartition(tiling.tasks, *band_key).groupBy(band_key)
+    bands = materialize(bands, "bands")
+    # A pair's cell number takes two bytes.
+    pairs = bands.select(F.zeroifnull(F.sum(F.length("cells")))).first()[0] // 2
+    tasks = max(task_slots(bands.sparkSession), math.ceil(pairs / PAIRS_PER_TASK))
+    by_band = bands.repartition(tasks, *band_key).groupBy(band_key)
     return by_band.applyInArrow(correlate, kernels.PAIR_SCHEMA)
 
 

@@ -3,7 +3,7 @@ from itertools import permutations
 import pyarrow as pa
 import pytest
 
-from cinetally.operators import kernels
+from cinetally.operators import kernels, similarity
 from cinetally.operators.similarity import overlap_candidates, similar_movies
 from cinetally.plans import audience_sql, estimates, ratings
 from cinetally.plans.common_sql import COUNTED
@@ -52,6 +52,22 @@ def test_shifted_and_barely_varying_ratings_still_correlate(spark, votes_per_tas
     assert_rows(similar.drop("place"), [(*pair, 7, 1.0) for pair in permutations(list(scales)[:3], 2)])
 
 
+def test_pairs_are_ranked_in_as_many_tasks_as_their_number_calls_for(spark, monkeypatch):
+    tasks, rank = [], similarity.top_k_per_group
+
+    def watched(pairs, *ranking):
+        tasks.append(pairs.rdd.getNumPartitions())
+        return rank(pairs, *ranking)
+
+    monkeypatch.setattr(similarity, "top_k_per_group", watched)
+    monkeypatch.setattr(similarity, "task_slots", lambda _: 1)
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 5, raising=False)
+    votes = [(str(user), str(movie), float(user), 1) for user in range(5) for movie in range(10)]
+
+    assert similar_movies(frame(spark, VOTE_SCHEMA, votes)).count() == 90
+    assert tasks == [45 // 5]
+
+
 def test_a_shared_tile_sends_packed_bands_and_rare_pairs_never_become_rows():
     def share(users, movies):
         votes = [{"user_id": str(u), "movie_no": m, "rating": float(u)} for u in users for m in range(movies)]
