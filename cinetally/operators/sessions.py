@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.numbers import floor_div
+from cinetally.schemas import VOTE_COLUMNS
 
 SESSION_GAP_SECONDS = 1_800
 SLOTS_PER_BLOCK = 4_096
@@ -19,12 +20,16 @@ def vote_slots(votes: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
 
     The votes of a slot always belong to one sitting, so sittings can be built from slots alone.
     """
-    return votes.groupBy("user_id", floor_div(F.col("ts"), gap).alias("slot")).agg(
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count("*").alias("vote_count"),
-        F.sum("rating").alias("rating_sum"),
-    )
+    return _sum_up(votes.groupBy("user_id", floor_div(F.col("ts"), gap).alias("slot")))
+
+
+def updated_slots(votes: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The slots that the ``arrived`` votes fall in, summed up over all ``votes`` without their copies."""
+    slot = floor_div(F.col("ts"), gap).alias("slot")
+    key = ["user_id", "slot"]
+    touched = votes.select(*VOTE_COLUMNS, slot).join(arrived.select("user_id", slot), key, "left_semi")
+    # Keeping the join's columns lets its shuffle serve both aggregates.
+    return _sum_up(touched.distinct().groupBy(key))
 
 
 def sessions_from_slots(
@@ -45,6 +50,15 @@ def sessions_from_slots(
     return sessions.select("user_id", "start_ts", "end_ts", "vote_count", mean)
 
 
+def _sum_up(votes: GroupedData) -> DataFrame:
+    return votes.agg(
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count("*").alias("vote_count"),
+        F.sum("rating").alias("rating_sum"),
+    )
+
+
 def _chain(spans: DataFrame, gap: int, *within: str) -> DataFrame:
     """Join disjoint spans of a user that are at most ``gap`` apart."""
     in_time = Window.partitionBy("user_id", *within).orderBy("start_ts")

@@ -10,10 +10,11 @@ from cinetally.operators.sessions import (
     SESSION_GAP_SECONDS,
     SLOT_SCHEMA,
     sessions_from_slots,
-    vote_slots,
+    updated_slots,
 )
 from cinetally.operators.votes import valid_votes
-from cinetally.schemas import VOTE_COLUMNS
+from cinetally.schemas import VOTE_COLUMNS, VOTE_SCHEMA
+from cinetally.store.day_table import DayTable
 from cinetally.store.keyed_table import KeyedTable
 from cinetally.streaming.base import StreamJob
 
@@ -51,6 +52,9 @@ class VotingSessionStream(StreamJob):
     slots of one gap instead. They never have to be merged or split, so a vote that is years late
     updates one row and can still join two sittings. Only the users that a batch touched have their slots
     chained again, and only the sittings that changed are written.
+
+    A copy may come at any time, so every vote has to be remembered. The votes are kept by their day of
+    arrival in Parquet, which is far cheaper to scan than a state store is to ask about each of them.
     """
 
     def __init__(
@@ -61,12 +65,19 @@ class VotingSessionStream(StreamJob):
         buckets: int | None = None,
     ) -> None:
         super().__init__(spark, root, "sessions")
+        self._votes = DayTable(spark, f"{root}/session_votes", VOTE_SCHEMA)
         self._slots = KeyedTable(spark, f"{root}/slots", SLOT_SCHEMA, ["user_id", "slot"], buckets)
         self._sessions = KeyedTable(spark, f"{root}/sessions", SESSION_SCHEMA, SESSION_KEY, buckets)
         self._gap = gap
 
     def transform(self, source: DataFrame) -> DataFrame:
-        return vote_slots(_distinct_votes(source), self._gap)
+        return valid_votes(source).select(*VOTE_COLUMNS)
+
+    def prepare_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        today = F.date_format(F.current_date(), "yyyyMMdd")
+        self._votes.append_batch(batch.withColumn("day_label", today), stream_id, batch_id)
+        return updated_slots(self._votes.read(), batch, self._gap)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._slots.upsert(batch)

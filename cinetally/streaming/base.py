@@ -35,9 +35,13 @@ class StreamJob(ABC):
         self._checkpoint = f"{root}/_checkpoints/{name}"
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job. Its new and updated rows go to :meth:`store_batch`."""
+        """The streaming part of the job. Its new and updated rows go to :meth:`prepare_batch`."""
         return source
 
+    def prepare_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows to give to :meth:`store_batch`. It may be called again with the same batch."""
+        return batch
+
     @abstractmethod
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. It may be called again with the same batch."""
@@ -48,10 +52,14 @@ class StreamJob(ABC):
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or else until the source is dry."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.store_batch(self.prepare_batch(batch, batch_id), batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode("update").trigger(**trigger)
         with _starting, _stream_defaults(source.sparkSession):
-            return writer.foreachBatch(self.store_batch).start(checkpointLocation=self._checkpoint)
+            return writer.foreachBatch(process).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived so far, then stop."""

@@ -119,6 +119,17 @@ def test_a_batch_chains_and_writes_only_the_sittings_of_its_own_users(spark, tmp
     assert_rows(job._sessions.changes(1, 2), [("u", 0, 3_600, 3, 10 / 3), ("u", 3_600, None, None, None)])
 
 
+def test_sittings_ignore_copies_without_a_state_entry_for_each_vote(spark, tmp_path, deliver):
+    job = VotingSessionStream(spark, tmp_path / "store", buckets=2)
+    stream = job.start(deliver(VOTE_SCHEMA, EARLY * 2))
+    stream.awaitTermination()
+
+    assert stream.lastProgress.stateOperators == []
+    assert_rows(job.read(), brute_force.sessions(EARLY))
+    arrived = frame(spark, VOTE_SCHEMA, [EARLY[0], ("u", "n", 1.0, 9)])
+    assert_rows(job.prepare_batch(arrived, 1), [("u", 0, 0, 9, 2, 3.0)])
+
+
 def test_each_batch_is_published_with_the_lookup_of_that_moment(spark, tmp_path, deliver):
     def job(title):
         read_lookup = partial(frame, spark, LOOKUP_SCHEMA, [("m", title, "90")])
