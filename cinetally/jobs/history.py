@@ -12,7 +12,7 @@ from cinetally.operators.votes import day_labels, valid_votes
 from cinetally.schemas import VOTE_COLUMNS, VOTE_SCHEMA
 from cinetally.sources.listing import FILE_SCHEMA, delivery_fingerprints, list_files
 from cinetally.sources.vote_files import list_days, read_votes
-from cinetally.store.day_table import DayTable, StoredDay
+from cinetally.store.day_table import DayTable, Rewrites, StoredDay
 from cinetally.store.snapshot_table import SnapshotTable
 
 
@@ -105,12 +105,14 @@ class VoteHistory(DeliveryTable):
     def derive(self, votes: DataFrame) -> DataFrame:
         return votes.join(self.erased.read(), "user_id", "left_anti") if self.erased.version() else votes
 
-    def erase(self, accounts: DataFrame) -> None:
+    def erase(self, accounts: DataFrame) -> Rewrites:
         """Record any number of ``user_id`` as erased, and rewrite the days that hold votes of theirs."""
         self.erased.write(self.erased.read().union(accounts.select("user_id")).distinct())
+        rewrites = {}
         # A load that began before the accounts were recorded may commit during the rewrite.
         while days := day_labels(self.read().join(self.erased.read(), "user_id", "left_semi")):
-            self.rewrite_days(days, self.derive)
+            rewrites |= self.rewrite_days(days, self.derive)
+        return rewrites
 
     def sync_files(self, votes_root: str, day_pattern: str = ".*", separator: str = ",") -> dict[str, str]:
         """Load just the day folders whose files differ in name, size or time from when they were last synced.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinetally.jobs.history import VoteHistory
 from cinetally.operators.resends import changed_winners
 from cinetally.operators.votes import (
     averages_from_tally,
@@ -14,7 +15,7 @@ from cinetally.operators.votes import (
 )
 from cinetally.schemas import TALLY_SCHEMA, VOTE_KEY, VOTE_SCHEMA
 from cinetally.sources.vote_files import list_days, read_votes
-from cinetally.store.day_table import DayTable
+from cinetally.store.day_table import DayTable, Rewrites, StoredDay
 from cinetally.store.keyed_table import KeyedTable
 from cinetally.store.snapshot_table import SnapshotTable
 
@@ -80,11 +81,27 @@ class ReplaceableLatestVotes(KeyedTable):
             return
         old = history.read(seen, days).withColumn("is_new", F.lit(False))
         new = history.read(version, days).withColumn("is_new", F.lit(True))
-        edits = _edits(old.unionByName(new), days)
+        deliveries = old.unionByName(new)
+        edits = _edits(deliveries, days, self.buckets_for(deliveries))
         self.merge(edits, _apply_edits, delete_where=F.isnull("ts"), history_version=version)
 
+    def follow_erasure(self, history: VoteHistory, rewrites: Rewrites) -> None:
+        """Catch up with a ``history`` that ``rewrites`` have just rid of its erased accounts.
 
-def _edits(deliveries: DataFrame, days: list[str]) -> DataFrame:
+        An erasure touches nearly every day but no other voter's rows. So unless something else has changed
+        as well, the accounts' rows are deleted without comparing the days.
+        """
+        seen, version = self.notes().get("history_version", 0), history.version()
+        old, new, days = history.days(seen), history.days(version), history.changed_days(seen, version)
+        if any(rewrites.get(day) != (old.get(day, StoredDay()).folders, new[day].folders) for day in days):
+            self.follow(history, version)
+        elif days:
+            withdrawn = {"previous_rating": F.col("rating"), "rating": F.lit(None).cast("double")}
+            rows = self.read(matching=history.erased.read()).withColumns(withdrawn)
+            self.upsert(rows, delete_where=F.lit(True), history_version=version)
+
+
+def _edits(deliveries: DataFrame, days: list[str], buckets: int) -> DataFrame:
     """Per pair, its new best vote on each day where that changed; one without a time if it is gone."""
     sides = ~F.col("is_new"), F.col("is_new")
     edit = F.struct("new.ts", "new.rating", "day_label")
@@ -93,6 +110,8 @@ def _edits(deliveries: DataFrame, days: list[str]) -> DataFrame:
         edited = changed_winners(deliveries.groupBy(VOTE_KEY), *sides)
         return edited.withColumn("day_label", F.lit(days[0])).select(*VOTE_KEY, F.array(edit).alias("edits"))
     edited = changed_winners(deliveries.groupBy(*VOTE_KEY, "day_label"), *sides)
+    # Dealt as the table is, so that this one shuffle also serves the merge and the write.
+    edited = edited.repartition(buckets, *VOTE_KEY)
     # A pair now has one row per day at most. A window gathers them without a futile partial aggregate.
     gathered = edited.withColumn("edits", F.collect_list(edit).over(Window.partitionBy(VOTE_KEY)))
     return gathered.where(F.col("day_label") == F.col("edits")[0]["day_label"]).select(*VOTE_KEY, "edits")

@@ -122,10 +122,10 @@ class RatingsJob:
         All earlier versions are released, so the erasure is complete once the folders that this returns
         are deleted too. Queries see it from the next publication on.
         """
-        self.history.erase(accounts)
+        rewrites = self.history.erase(accounts)
         with self._refreshing:
             if self.latest.version():
-                self.latest.follow(self.history, self.history.version())
+                self.latest.follow_erasure(self.history, rewrites)
                 self._tally.follow(self.latest)
                 self.latest.rewrite()
         self.refresh()

@@ -19,6 +19,8 @@ from cinetally.store.table import VersionedTable, no_rows
 UNLABELLED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MAX_FOLDERS_PER_DAY = 16
 
+Rewrites = dict[str, tuple[list[str], list[str]]]
+
 
 @dataclass(frozen=True)
 class StoredDay:
@@ -139,8 +141,11 @@ class DayTable(VersionedTable):
         """Commit ``notes`` without changing any day."""
         self._log.commit(lambda state: _with_notes(state, notes))
 
-    def rewrite_days(self, labels: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what ``change`` makes of some days' rows, except for a day that changes meanwhile."""
+    def rewrite_days(self, labels: list[str], change: Callable[[DataFrame], DataFrame]) -> Rewrites:
+        """Store what ``change`` makes of some days' rows, except for a day that changes meanwhile.
+
+        Returns the folders that were read and those that were written for each day.
+        """
         version = self.version()
         before, written = self.days(version), self._write(change(self.read(version, labels)))
 
@@ -152,6 +157,7 @@ class DayTable(VersionedTable):
             return _with_days(state, held)
 
         self._log.commit(swap)
+        return {label: (before[label].folders, written.get(label, [])) for label in labels}
 
     def _read(self, folders: list[str]) -> DataFrame:
         schema = f"{self._schema}, write_id string"

@@ -53,6 +53,11 @@ class KeyedTable(VersionedTable):
         """The number of buckets of the newest version; None before the first write."""
         return self._log.state().get("buckets")
 
+    def buckets_for(self, rows: DataFrame) -> int:
+        """The number of buckets that ``rows`` would be written in."""
+        chosen = self.buckets() or self._first_buckets
+        return chosen or max(task_slots(self.spark), input_bytes(rows) // BUCKET_BYTES)
+
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those whose keys agree with a row of ``matching`` in the columns it has."""
         state = self._log.state(version)
@@ -115,8 +120,7 @@ class KeyedTable(VersionedTable):
     def _add_layer(
         self, before: State, rows: DataFrame, delete_where: Column | None, notes: dict[str, Any]
     ) -> None:
-        buckets = before.get("buckets") or self._first_buckets
-        buckets = buckets or max(task_slots(self.spark), input_bytes(rows) // BUCKET_BYTES)
+        buckets = before.get("buckets") or self.buckets_for(rows)
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         new = self._write_layer(rows, deleted, buckets)
         layers = before.get("layers", []) + new

@@ -4,7 +4,9 @@ import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from cinetally.jobs import incremental
 from cinetally.jobs.catalogue import ITEM_CODES, CatalogueTables
 from cinetally.jobs.history import Resend
 from cinetally.jobs.ratings import RatingsJob
@@ -101,6 +103,27 @@ def test_erased_accounts_leave_no_vote_on_disk_and_stay_out(spark, tmp_path):
     assert_rows(job.ratings.averages.read(), [("m", 4.5, 2)])
 
 
+@pytest.mark.parametrize(("pending", "average"), [([], 4.0), ([("u", "m", 2.0, 2, "d2")], 2.0)])
+def test_an_erasure_compares_days_only_if_a_load_is_pending(spark, tmp_path, monkeypatch, pending, average):
+    job, compared = RatingsJob(spark, tmp_path, incremental=True, buckets=2), []
+    banned = [("banned", "m", 1.0, 1, "d1"), ("banned", "m", 3.0, 2, "d2"), ("banned", "n", 1.0, 1, "d2")]
+    job.history.load_votes(votes(spark, *banned, ("u", "m", 4.0, 1, "d1")))
+    job.refresh()
+    if pending:
+        job.history.load_votes(votes(spark, *banned[1:], *pending))
+
+    def watched(*sides, compare=incremental.changed_winners):
+        compared.append(sides)
+        return compare(*sides)
+
+    monkeypatch.setattr(incremental, "changed_winners", watched)
+    job.erase(frame(spark, "user_id string", [("banned",)]))
+
+    assert bool(compared) == bool(pending)
+    assert values_on_disk(tmp_path / "latest", "user_id") == {"u"}
+    assert_rows(job.ratings.averages.read(), [("m", average, 1)])
+
+
 def test_an_undecodable_list_is_set_aside_and_spoils_no_other(spark, tmp_path):
     # The broken list is made up for this test.
     films = [
