@@ -66,9 +66,13 @@ def actor_credits(credits: DataFrame, *fields: str) -> DataFrame:
     return cast_entries(credits, ["id", *fields]).where(F.col("id").isNotNull()).drop("title")
 
 
-def with_budgets(rows: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Add each row's film ``budget``. Rows without a film stay, with null."""
-    return join_splittable(rows, budgets, "movie_id", how="left")
+def with_budgets(rows: DataFrame, budgets: DataFrame, how: str = "left") -> DataFrame:
+    """Add each row's film ``budget``. Rows without a film stay, with null, unless ``how`` is ``inner``.
+
+    Both sides are shuffled. Spark takes a few columns of a wide, compressed table for far smaller than they
+    are once decoded, and would send all budgets or all credits through the driver to broadcast them.
+    """
+    return join_splittable(rows, budgets.hint("merge"), "movie_id", how=how)
 
 
 def best_billed(entries: DataFrame, *tie_breaks: str) -> DataFrame:
@@ -86,7 +90,7 @@ def eligible_credits(
     """
     top_billed = actor_credits(credits, "order", "gender", "name").where(rules.is_top_billed())
     plausible = budgets.where(rules.has_plausible_budget())
-    return join_splittable(best_billed(top_billed, "name"), plausible, "movie_id")
+    return with_budgets(best_billed(top_billed, "name"), plausible, how="inner")
 
 
 def film_leads(credits: DataFrame, rules: RankingRules = DEFAULT_RULES) -> DataFrame:

@@ -18,6 +18,12 @@ def shuffle_keys(rows):
     return [re.sub(r"#\d+L?", "", key) for key in keys]
 
 
+def final_plan(rows):
+    """The plan as adaptive execution left it."""
+    rows.collect()
+    return plan_of(rows)
+
+
 def test_votes_are_shuffled_once_and_never_by_movie_alone(spark, sample_tables):
     rated = ratings.join_metadata(spark, sample_tables)
     plan = plan_of(rated)
@@ -88,3 +94,8 @@ def test_the_actor_ranking_reads_only_what_it_needs(spark, sample_tables):
 )
 def test_plans_stay_in_the_jvm_and_join_only_on_keys(spark, sample_tables, plan):
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(plan(spark, sample_tables)))
+
+
+@pytest.mark.parametrize("plan", [actors.filter_eligible_credits, actors.join_credits_movies])
+def test_budgets_reach_the_credits_without_passing_through_the_driver(spark, odd_tables, plan):
+    assert "Broadcast" not in final_plan(plan(spark, odd_tables))
