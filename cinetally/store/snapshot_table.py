@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.session import bounded_tasks
 from cinetally.sources.filesystem import literal_path
 from cinetally.store.commits import State
 from cinetally.store.table import VersionedTable, no_rows
@@ -32,7 +33,8 @@ class SnapshotTable(VersionedTable):
     def write(self, rows: DataFrame, **notes: Any) -> int:
         """Replace the contents with ``rows`` and return the new version."""
         folder = self._folder.new_name("snapshot-")
-        rows.write.parquet(self._folder.child(folder))
+        with bounded_tasks(rows):
+            rows.write.parquet(self._folder.child(folder))
         state = {"folder": folder, "schema": rows.schema.toDDL(), "notes": notes}
         return self._log.commit(lambda _: state)
 

@@ -3,10 +3,13 @@
 import pytest
 
 from cinetally import session
+from cinetally.jobs.ratings import RatingsJob
 from cinetally.models.prediction import hold_out
 from cinetally.operators.votes import counted_votes
+from tests.compare import assert_rows
 
 TASKS = 24
+AVERAGES = [(str(movie), 1.0 + movie % 5, 6) for movie in range(1_000)]
 
 
 @pytest.fixture
@@ -33,3 +36,12 @@ def test_training_votes_are_grouped_in_tasks_of_a_bounded_size(spark, votes):
     assert (training.count(), held_out.count()) == (5_400, 600)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_a_refresh_runs_in_tasks_of_a_bounded_size(spark, tmp_path, votes):
+    job = RatingsJob(spark, tmp_path / "store")
+    job.history.load_votes(votes)
+    job.refresh()
+
+    assert len(job.ratings.averages.read().inputFiles()) > 2
+    assert_rows(job.ratings.averages.read(), AVERAGES)
