@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cinetally.session import bounded_tasks
 from cinetally.sources.filesystem import literal_path
 from cinetally.store.commits import State
 from cinetally.store.table import VersionedTable, no_rows
@@ -170,7 +171,8 @@ class DayTable(VersionedTable):
         """Write ``rows`` where no reader looks yet, and return the new folders by day."""
         folder = self._folder.new_name("write_id=")
         typed = rows.to(StructType.fromDDL(self._schema))
-        typed.write.partitionBy("day_label").parquet(self._folder.child(folder))
+        with bounded_tasks(typed):
+            typed.write.partitionBy("day_label").parquet(self._folder.child(folder))
         written = {
             unquote(name.removeprefix("day_label=")): [f"{folder}/{name}"]
             for name in self._folder.subfolders(folder)

@@ -1,5 +1,7 @@
 """A larger input must make more tasks, not larger ones. Tiny tasks stand in for a large input here."""
 
+from functools import partial
+
 import pytest
 
 from cinetally import session
@@ -45,3 +47,13 @@ def test_a_refresh_runs_in_tasks_of_a_bounded_size(spark, tmp_path, votes):
 
     assert len(job.ratings.averages.read().inputFiles()) > 2
     assert_rows(job.ratings.averages.read(), AVERAGES)
+
+
+def test_loads_beside_refreshes_are_bounded_and_leave_the_session_as_it_was(spark, tmp_path, votes):
+    job, before = RatingsJob(spark, tmp_path / "store"), spark.conf.getAll
+    loads = [partial(job.history.load_votes, votes.replace("d1", day, "day_label")) for day in ("d2", "d3")]
+    list(job.publish_during(loads))
+
+    assert all(len(job.history.read(days=[day]).inputFiles()) >= TASKS / 4 for day in ("d2", "d3"))
+    assert_rows(job.ratings.averages.read(), AVERAGES)
+    assert spark.conf.getAll == before
