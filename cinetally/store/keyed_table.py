@@ -9,14 +9,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.session import input_bytes, task_slots
+from cinetally.session import bounded_tasks, input_bytes, task_slots
 from cinetally.sources.filesystem import literal_path
 from cinetally.sources.layout import bucket_of_file
 from cinetally.store.commits import ConcurrentUpdateError, State
 from cinetally.store.scratch import cached
 from cinetally.store.table import VersionedTable, no_rows
 
-BUCKET_BYTES = 256 << 20
+# One task sorts a whole bucket, which takes over ten times its stored size.
+BUCKET_BYTES = 8 << 20
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
 MAX_HASHED_KEYS_PER_BUCKET = 1_000_000
 
 
@@ -26,7 +29,7 @@ class KeyedTable(VersionedTable):
     A key's newest layer holds its row. All layers share the bucketing, so finding that row and
     joining on the keys need no shuffle of the table, and since a layer has one row per key no bucket
     is hot. The table starts with ``buckets``, by default as many as the size of its first input calls
-    for, and is rewritten with more whenever it has outgrown them twice over. More than ``max_layers``
+    for, and is rewritten with more whenever it has outgrown them fourfold. More than ``max_layers``
     layers are folded together.
 
     One writer at a time: a second one gets :class:`ConcurrentUpdateError`.
@@ -56,7 +59,7 @@ class KeyedTable(VersionedTable):
     def buckets_for(self, rows: DataFrame) -> int:
         """The number of buckets that ``rows`` would be written in."""
         chosen = self.buckets() or self._first_buckets
-        return chosen or max(task_slots(self.spark), input_bytes(rows) // BUCKET_BYTES)
+        return chosen or max(task_slots(self.spark), min(MAX_BUCKETS, input_bytes(rows) // BUCKET_BYTES))
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those whose keys agree with a row of ``matching`` in the columns it has."""
@@ -92,7 +95,8 @@ class KeyedTable(VersionedTable):
             self._add_layer(before, resolve(matched), delete_where, notes)
             return
         bucket, leading = F.pmod(F.hash(*self._keys), F.lit(before["buckets"])), F.col(self._keys[0])
-        with cached(incoming.repartition(before["buckets"], *self._keys)) as incoming:
+        incoming = incoming.repartition(before["buckets"], *self._keys)
+        with bounded_tasks(incoming), cached(incoming):
             extent = incoming.select(F.count("*"), F.collect_set(bucket), F.min(leading), F.max(leading))
             ((size, touched, least, greatest),) = extent.collect()
             if size == 0:
@@ -131,8 +135,8 @@ class KeyedTable(VersionedTable):
         """Add buckets or fold layers. The first stays until the others reach a quarter of its size."""
         state = self._log.state()
         sizes = [self._folder.size(folder) for folder in self._data_folders(state)]
-        needed = sum(sizes) // BUCKET_BYTES
-        if needed >= 2 * state["buckets"]:
+        needed = min(MAX_BUCKETS, sum(sizes) // BUCKET_BYTES)
+        if needed >= 4 * state["buckets"]:
             self.rewrite(needed)
         elif len(sizes) > self._max_layers and 4 * sum(sizes[1:]) >= sizes[0]:
             self.rewrite()
@@ -192,7 +196,8 @@ class KeyedTable(VersionedTable):
         # Spark skips this shuffle for rows that already come one partition per bucket.
         by_bucket = rows.repartition(buckets, *self._keys).select(*self._empty.columns, deleted)
         insert = f"INSERT INTO {name} PARTITION (layer = '{layer}') SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(insert, rows=by_bucket)
+        with bounded_tasks(rows):
+            rows.sparkSession.sql(insert, rows=by_bucket)
         self._declared[name].add(layer)
         return [layer] if self._folder.exists(folder) else []
 

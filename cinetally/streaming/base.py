@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cinetally.session import task_slots
+from cinetally.session import bounded_tasks, task_slots
 
 # Without a watermark, state grows with the history, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -58,12 +58,14 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode("update").trigger(**trigger)
-        with _starting, _stream_defaults(source.sparkSession):
+        with _starting, _stream_defaults(source.sparkSession), bounded_tasks(source):
             return writer.foreachBatch(process).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived so far, then stop."""
-        self.start(source).awaitTermination()
+        # Files are split by the settings of the source's own session, not by the stream's copy of them.
+        with bounded_tasks(source):
+            self.start(source).awaitTermination()
 
 
 @contextmanager

@@ -8,6 +8,9 @@ from cinetally import session
 from cinetally.jobs.ratings import RatingsJob
 from cinetally.models.prediction import hold_out
 from cinetally.operators.votes import counted_votes
+from cinetally.sources.watch import watch_parquet
+from cinetally.streaming.ratings import MovieRatingStream
+from tests.builders import LOOKUP_SCHEMA, frame
 from tests.compare import assert_rows
 
 TASKS = 24
@@ -57,3 +60,18 @@ def test_loads_beside_refreshes_are_bounded_and_leave_the_session_as_it_was(spar
     assert all(len(job.history.read(days=[day]).inputFiles()) >= TASKS / 4 for day in ("d2", "d3"))
     assert_rows(job.ratings.averages.read(), AVERAGES)
     assert spark.conf.getAll == before
+
+
+def test_a_large_batch_of_a_stream_is_read_in_tasks_of_a_bounded_size(spark, tmp_path, votes):
+    job, tasks = MovieRatingStream(spark, tmp_path / "store", partial(frame, spark, LOOKUP_SCHEMA, [])), []
+
+    def watched(batch, batch_id, store=job.store_batch):
+        tasks.append((batch.rdd.getNumPartitions(), session.shuffle_tasks(batch)))
+        store(batch, batch_id)
+
+    job.store_batch = watched
+    job.catch_up(watch_parquet(spark, tmp_path / "input", votes.schema))
+
+    ((reading, grouping),) = tasks
+    assert reading >= TASKS / 2 and grouping >= TASKS
+    assert_rows(job.read().drop("movie_title", "movie_runtime"), AVERAGES)
