@@ -12,8 +12,10 @@ from cinetally.functions.dates import SECONDS_PER_DAY, label_day
 from cinetally.functions.numbers import floor_div
 from cinetally.operators.lookup import prefix_columns
 from cinetally.operators.ranking import number_rows, top_k
+from cinetally.operators.skew import split_hot_keys
 from cinetally.operators.votes import complete_votes, is_valid, latest_votes
 from cinetally.schemas import VOTE_COLUMNS, VOTE_KEY
+from cinetally.session import shuffle_tasks, task_slots
 
 ALL_DAYS = "ALL"
 SPECIFIED_RATINGS = (1.0, 5.0)
@@ -84,7 +86,7 @@ def feed_quality(votes: DataFrame) -> DataFrame:
     and ``late_rows`` or ``future_rows`` that were cast before or after the labelled UTC day.
     """
     # Copies are merged first, which leaves the window at most one row per day for each vote.
-    daily = votes.groupBy(*VOTE_COLUMNS, "day_label").agg(F.count("*").alias("copies"))
+    daily = _daily_copies(votes)
     delivery_no = F.row_number().over(Window.partitionBy("ts", *VOTE_KEY, "rating").orderBy("day_label"))
     kinds = (
         daily.withColumn("redelivered", delivery_no > 1)
@@ -109,6 +111,19 @@ def feed_quality(votes: DataFrame) -> DataFrame:
     )
 
 
+def _daily_copies(votes: DataFrame) -> DataFrame:
+    """Each vote's ``copies`` per day, with all its days in one partition of a bounded size.
+
+    Most votes come once, and merging before the shuffle would only hold them all in memory. So only
+    those that come in masses are merged there.
+    """
+    columns = [*VOTE_COLUMNS, "day_label"]
+    ordinary, hot = split_hot_keys(votes.select(*columns, F.xxhash64(*VOTE_COLUMNS).alias("vote")), ["vote"])
+    rows = ordinary.select(*columns, F.lit(1).alias("count")).union(hot.groupBy(columns).count())
+    tasks = max(task_slots(votes.sparkSession), shuffle_tasks(votes))
+    return rows.repartition(tasks, "ts", *VOTE_KEY).groupBy(columns).agg(F.sum("count").alias("copies"))
+
+
 def _sum_where(condition: Column, rows: str = "copies") -> Column:
     return F.sum(F.when(condition, F.col(rows)).otherwise(0))
 

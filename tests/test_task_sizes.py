@@ -1,5 +1,6 @@
 """A larger input must make more tasks, not larger ones. Tiny tasks stand in for a large input here."""
 
+import re
 from functools import partial
 
 import pytest
@@ -7,11 +8,12 @@ import pytest
 from cinetally import session
 from cinetally.jobs.ratings import RatingsJob
 from cinetally.models.prediction import hold_out
+from cinetally.operators.audits import feed_quality
 from cinetally.operators.votes import counted_votes
 from cinetally.sources.watch import watch_parquet
 from cinetally.streaming.ratings import MovieRatingStream
 from tests.builders import LOOKUP_SCHEMA, frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 TASKS = 24
 AVERAGES = [(str(movie), 1.0 + movie % 5, 6) for movie in range(1_000)]
@@ -75,3 +77,17 @@ def test_a_large_batch_of_a_stream_is_read_in_tasks_of_a_bounded_size(spark, tmp
     ((reading, grouping),) = tasks
     assert reading >= TASKS / 2 and grouping >= TASKS
     assert_rows(job.read().drop("movie_title", "movie_runtime"), AVERAGES)
+
+
+def test_the_feed_is_checked_in_one_shuffle_of_bounded_partitions(votes):
+    quality = feed_quality(votes)
+
+    assert re.findall(r"Exchange hashpartitioning\(.*user_id.*, (\d+)\)", plan_of(quality)) == [str(TASKS)]
+    assert_rows(quality, [("d1", 6_000, 0, 0, 0, 0, 0, 0)])
+
+
+def test_a_mass_of_copies_is_counted_like_any_other_vote(spark):
+    vote = ["'u' AS user_id", "'m' AS movie_id", "3D AS rating", "greatest(id, 59999) AS ts"]
+    copies = spark.range(60_002).selectExpr(*vote, "concat('d', id % 2) AS day_label")
+    expected = [("d0", 30_001, 0, 0, 29_999, 0, 0, 0), ("d1", 30_001, 0, 0, 29_999, 30_000, 0, 0)]
+    assert_rows(feed_quality(copies), expected)
