@@ -99,3 +99,7 @@ def test_plans_stay_in_the_jvm_and_join_only_on_keys(spark, sample_tables, plan)
 @pytest.mark.parametrize("plan", [actors.filter_eligible_credits, actors.join_credits_movies])
 def test_budgets_reach_the_credits_without_passing_through_the_driver(spark, odd_tables, plan):
     assert "Broadcast" not in final_plan(plan(spark, odd_tables))
+
+
+def test_qualifying_actors_are_found_without_a_broadcast(spark, odd_tables):
+    assert "Broadcast" not in final_plan(actors.having_min_movies(spark, odd_tables))
