@@ -103,3 +103,7 @@ def test_budgets_reach_the_credits_without_passing_through_the_driver(spark, odd
 
 def test_qualifying_actors_are_found_without_a_broadcast(spark, odd_tables):
     assert "Broadcast" not in final_plan(actors.having_min_movies(spark, odd_tables))
+
+
+def test_billing_cutoffs_are_compared_without_a_broadcast(spark, odd_tables):
+    assert "Broadcast" not in final_plan(actors.billing_sensitivity(spark, odd_tables))
