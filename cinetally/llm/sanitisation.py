@@ -97,9 +97,19 @@ def _revealing_terms(documents: DataFrame, exposed: DataFrame, policy: Policy) -
     spellings = relevant.select("key", "copies", F.explode("terms").alias("spelling"))
     terms = spellings.withColumn("term", F.xxhash64("spelling"))
     disclosures = materialize(_disclosures(documents, entities, terms, policy), "disclosures")
+    return _terms_beside_their_entities(terms, entities, disclosures)
+
+
+def _terms_beside_their_entities(terms: DataFrame, entities: DataFrame, disclosures: DataFrame) -> DataFrame:
+    """For each text's ``key``, its ``terms`` that disclose one of its own entities.
+
+    A term is paired only with the entities of its text, not with all that it reveals anywhere in the corpus.
+    """
+    disclosures = broadcast_if_few(disclosures)
     return (
-        terms.join(broadcast_if_few(disclosures), "term")
-        .join(entities, ["key", "entity"], "left_semi")
+        terms.join(disclosures.select("term"), "term", "left_semi")
+        .join(entities, "key")
+        .join(disclosures, ["entity", "term"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("spelling").alias("terms"))
     )
@@ -134,13 +144,13 @@ def _recurring_terms(documents: DataFrame, terms: DataFrame, policy: Policy) ->
         .where(F.col("term_texts") >= policy.min_texts)
     )
     candidates = broadcast_if_few(materialize(candidates, "candidate-terms"))
+    # The slices are added up first, so that a candidate is joined once and not once per slice.
     return (
         documents.select(text_of().alias("text"))
         .mapInArrow(partial(_count_terms, policy), "term string, documents bigint")
-        .withColumn("term", F.xxhash64("term"))
-        .join(candidates, "term")
-        .groupBy(candidates.columns)
+        .groupBy(F.xxhash64("term").alias("term"))
         .agg(F.sum("documents").alias("with_term"))
+        .join(candidates, "term")
     )
 
 

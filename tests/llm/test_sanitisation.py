@@ -8,7 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from cinetally.llm import queries
+from cinetally.llm import queries, sanitisation
 from cinetally.llm.identifiers import IDENTIFIERS, find_mentions
 from cinetally.llm.sanitisation import Policy, find_personal_data, sanitise
 from cinetally.sources.tables import read_table
@@ -126,6 +126,39 @@ def test_revealing_terms_are_those_found_by_counting_every_pair(spark, backgroun
     assert any(found) and not all(found)
 
 
+def most_joined_rows(rows):
+    """Compute ``rows``, and tell how many rows the largest join on the way made."""
+
+    def counts(node):
+        if "Join" in node.nodeName():
+            yield node.metrics().apply("numOutputRows").value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        for child in [node.plan()] if "QueryStage" in node.nodeName() else children:
+            yield from counts(child)
+
+    rows.collect()
+    return max(counts(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_a_recurring_term_is_joined_once_however_many_slices_hold_it(spark):
+    texts = spark.range(40, numPartitions=8).selectExpr("'quorn' AS text")
+    terms = texts.selectExpr("xxhash64(text) AS term", "1 AS copies").localCheckpoint()
+    counted = sanitisation._recurring_terms(texts, terms, Policy())
+
+    assert most_joined_rows(counted) == 1
+    assert_rows(counted.select("with_term", "term_texts"), [(40, 40)])
+
+
+def test_a_term_that_reveals_many_entities_meets_only_those_of_its_own_text(spark):
+    terms = frame(spark, "key bigint, spelling string, term bigint", [(key, "quorn", 7) for key in range(90)])
+    entities = frame(spark, "key bigint, entity bigint", [(key, key // 3) for key in range(90)])
+    disclosures = frame(spark, "entity bigint, term bigint", [(entity, 7) for entity in range(20)])
+    revealing = sanitisation._terms_beside_their_entities(terms, entities, disclosures)
+
+    assert most_joined_rows(revealing) == 90
+    assert_rows(revealing, [(key, ["quorn"]) for key in range(60)])
+
+
 @pytest.mark.parametrize(("strictness", "expected"), [(1.3, "Quorn"), (1.5, "town")])
 def test_strictness_sets_the_share_of_information_that_may_leak(spark, background, strictness, expected):
     # The entity holds log2(616 / 4) = 7.3 bits, of which the place discloses all but log2(16 / 4) = 2.
