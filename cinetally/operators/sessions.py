@@ -23,13 +23,15 @@ def vote_slots(votes: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     return _sum_up(votes.groupBy("user_id", floor_div(F.col("ts"), gap).alias("slot")))
 
 
-def updated_slots(votes: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The slots that the ``arrived`` votes fall in, summed up over all ``votes`` without their copies."""
+def updated_slots(earlier: DataFrame, arrived: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The slots that the ``arrived`` votes fall in, summed up with the ``earlier`` ones, without copies."""
     slot = floor_div(F.col("ts"), gap).alias("slot")
     key = ["user_id", "slot"]
-    touched = votes.select(*VOTE_COLUMNS, slot).join(arrived.select("user_id", slot), key, "left_semi")
-    # Keeping the join's columns lets its shuffle serve both aggregates.
-    return _sum_up(touched.distinct().groupBy(key))
+    earlier, arrived = (votes.select(*VOTE_COLUMNS, slot) for votes in (earlier, arrived))
+    touched = earlier.join(arrived.select(key), key, "left_semi")
+    # With both parts dealt by the join's columns, neither aggregate needs a shuffle of its own.
+    votes = touched.repartition(*key).unionByName(arrived.repartition(*key))
+    return _sum_up(votes.distinct().groupBy(key))
 
 
 def sessions_from_slots(
@@ -38,14 +40,16 @@ def sessions_from_slots(
     """Each user's sittings with their first and last time, votes and mean rating.
 
     A user's slots are chained block by block, so a bot's history is shared among tasks. Only chains
-    that touch the edge of a block can go on in the next one, and only they are chained again.
+    that touch the edge of a block can go on in the next one, and only they meet across blocks.
     """
     block_seconds = gap * slots_per_block
-    chains = _chain(slots.withColumn("block", floor_div(F.col("slot"), slots_per_block)), gap, "block")
+    chains = _chain(slots.withColumn("block", floor_div(F.col("slot"), slots_per_block)), gap)
     at_edge = (F.pmod("start_ts", F.lit(block_seconds)) < gap) | (
         F.pmod("end_ts", F.lit(block_seconds)) >= block_seconds - gap
     )
-    sessions = chains.where(~at_edge).unionByName(_chain(chains.where(at_edge), gap))
+    # The others stay in their block and pass through unchanged. Filtering them out into a branch of
+    # their own would compute ``slots`` and ``chains`` twice.
+    sessions = _chain(chains.withColumn("block", F.when(~at_edge, F.col("block"))), gap)
     mean = (F.col("rating_sum") / F.col("vote_count")).alias("avg_rating")
     return sessions.select("user_id", "start_ts", "end_ts", "vote_count", mean)
 
@@ -59,19 +63,19 @@ def _sum_up(votes: GroupedData) -> DataFrame:
     )
 
 
-def _chain(spans: DataFrame, gap: int, *within: str) -> DataFrame:
-    """Join disjoint spans of a user that are at most ``gap`` apart."""
-    in_time = Window.partitionBy("user_id", *within).orderBy("start_ts")
+def _chain(spans: DataFrame, gap: int) -> DataFrame:
+    """Join disjoint spans of a user and ``block`` that are at most ``gap`` apart."""
+    in_time = Window.partitionBy("user_id", "block").orderBy("start_ts")
     pause = F.try_subtract("start_ts", F.lag("end_ts").over(in_time))
     opens = F.when(pause <= gap, 0).otherwise(1)
     return (
         spans.withColumn("chain", F.sum(opens).over(in_time))
-        .groupBy("user_id", *within, "chain")
+        .groupBy("user_id", "block", "chain")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
             F.sum("vote_count").alias("vote_count"),
             F.sum("rating_sum").alias("rating_sum"),
         )
-        .drop(*within, "chain")
+        .drop("chain")
     )

@@ -16,6 +16,7 @@ from cinetally.operators.votes import valid_votes
 from cinetally.schemas import VOTE_COLUMNS, VOTE_SCHEMA
 from cinetally.store.day_table import DayTable
 from cinetally.store.keyed_table import KeyedTable
+from cinetally.store.scratch import cached
 from cinetally.streaming.base import StreamJob
 
 HOUR_SCHEMA = "movie_id string, hour_start bigint, vote_count bigint, avg_rating double"
@@ -73,11 +74,18 @@ class VotingSessionStream(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return valid_votes(source).select(*VOTE_COLUMNS)
 
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is both remembered and summed up, and each use would fetch it from the source again.
+        with cached(batch):
+            super().process_batch(batch, batch_id)
+
     def prepare_batch(self, batch: DataFrame, batch_id: int) -> DataFrame:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         today = F.date_format(F.current_date(), "yyyyMMdd")
+        # After a crash these may hold the batch already. Its votes are then copies like any others.
+        earlier = self._votes.read()
         self._votes.append_batch(batch.withColumn("day_label", today), stream_id, batch_id)
-        return updated_slots(self._votes.read(), batch, self._gap)
+        return updated_slots(earlier, batch, self._gap)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._slots.upsert(batch)

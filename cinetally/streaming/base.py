@@ -46,20 +46,20 @@ class StreamJob(ABC):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. It may be called again with the same batch."""
 
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Prepare and store one batch of the stream."""
+        self.store_batch(self.prepare_batch(batch, batch_id), batch_id)
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last stored batch."""
 
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or else until the source is dry."""
-
-        def process(batch: DataFrame, batch_id: int) -> None:
-            self.store_batch(self.prepare_batch(batch, batch_id), batch_id)
-
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(source).writeStream.outputMode("update").trigger(**trigger)
         with _starting, _stream_defaults(source.sparkSession), bounded_tasks(source):
-            return writer.foreachBatch(process).start(checkpointLocation=self._checkpoint)
+            return writer.foreachBatch(self.process_batch).start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, source: DataFrame) -> None:
         """Process what has arrived so far, then stop."""

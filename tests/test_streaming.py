@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cinetally.jobs.ratings import RatingsJob
-from cinetally.operators.sessions import sessions_from_slots, vote_slots
+from cinetally.operators.sessions import sessions_from_slots, updated_slots, vote_slots
 from cinetally.schemas import DAILY_VOTE_SCHEMA, VOTE_COLUMNS, VOTE_SCHEMA
 from cinetally.sources.vote_files import watch_vote_lines
 from cinetally.sources.watch import watch_parquet
@@ -35,7 +35,7 @@ from tests.builders import (
     frame,
     write_lines,
 )
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 EARLY = [("u", "m", 2.0, 0), ("u", "n", 3.0, 3_600), ("v", "m", 4.0, 10**12), ("w", "m", 1.0, 7)]
 # A copy, a changed vote that also bridges two sittings, a very late vote and a tie.
@@ -130,6 +130,44 @@ def test_sittings_ignore_copies_without_a_state_entry_for_each_vote(spark, tmp_p
     assert_rows(job.prepare_batch(arrived, 1), [("u", 0, 0, 9, 2, 3.0)])
 
 
+def test_a_batch_of_votes_is_read_once_and_not_read_back(spark, tmp_path, deliver, monkeypatch):
+    job, remembered, batches = VotingSessionStream(spark, tmp_path / "store", buckets=2), [], []
+
+    def watched(earlier, arrived, gap):
+        remembered.append(earlier.count())
+        batches.append(arrived)
+        return updated_slots(earlier, arrived, gap)
+
+    monkeypatch.setattr(activity, "updated_slots", watched)
+    for votes in (EARLY, LATE):
+        stream = job.start(deliver(VOTE_SCHEMA, votes))
+        stream.awaitTermination()
+        assert stream.lastProgress.numInputRows == len(votes)
+
+    assert remembered == [0, len(EARLY)]
+    assert not any(batch.storageLevel.useDisk for batch in batches)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [-1, "10m"], ids=["shuffled", "broadcast"])
+def test_empty_invalid_and_repeated_votes_change_no_sitting(
+    spark, tmp_path, deliver, configure, broadcast_bytes
+):
+    configure("autoBroadcastJoinThreshold", broadcast_bytes)
+    job = partial(VotingSessionStream, spark, tmp_path / "store", buckets=2)
+
+    assert_rows(run(job, deliver(VOTE_SCHEMA, [*INVALID, ("u", None, 1.0, 1)])), [])
+    for votes in (EARLY * 2 + LATE, [], LATE + INVALID):
+        assert_rows(run(job, deliver(VOTE_SCHEMA, votes)), brute_force.sessions(EARLY + LATE))
+
+
+def test_slots_are_chained_in_one_pass_over_them(spark, tmp_path):
+    vote_slots(frame(spark, VOTE_SCHEMA, EARLY)).write.parquet(str(tmp_path / "slots"))
+    sittings = sessions_from_slots(spark.read.parquet(str(tmp_path / "slots")))
+
+    assert plan_of(sittings).count("FileScan") == 1
+    assert_rows(sittings, brute_force.sessions(EARLY))
+
+
 def test_each_batch_is_published_with_the_lookup_of_that_moment(spark, tmp_path, deliver):
     def job(title):
         read_lookup = partial(frame, spark, LOOKUP_SCHEMA, [("m", title, "90")])
