@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,54 +17,95 @@ from pyspark import cloudpickle
 # These functions travel with the tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PACKED_VOTE = np.dtype([("voter", "<i4"), ("slot", "<i2"), ("rating", "<f8")])
-STRIP_SCHEMA = "left_block bigint, right_block bigint, chunk bigint, left binary, right binary"
+STRIP_COLUMNS = {
+    "left_block": "bigint",
+    "right_block": "bigint",
+    "chunk": "bigint",
+    "left_counts": "array<int>",
+    "left_slots": "array<smallint>",
+    "left_ratings": "array<double>",
+    "right_counts": "array<int>",
+    "right_slots": "array<smallint>",
+    "right_ratings": "array<double>",
+}
+STRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STRIP_COLUMNS.items())
 BAND_SCHEMA = "left_block bigint, right_block bigint, band bigint, cells binary, moments binary"
 PAIR_SCHEMA = "left_no bigint, right_no bigint, common_voters bigint, similarity double"
 MOMENTS = ("origin_x", "origin_y", "n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 BAND_CELLS = 1 << 16
 PRODUCTS_PER_STEP = 1 << 15
+# Correlations are ranked to nine decimals.
+STRENGTH_SCALE = 1e9
+
+
+class BlockVotes(NamedTuple):
+    """Votes for one block of movies, voter after voter. ``counts`` says how many each voter has."""
+
+    counts: np.ndarray
+    slots: np.ndarray
+    ratings: np.ndarray
+
+    def of_voters(self, chosen: np.ndarray) -> BlockVotes:
+        kept = np.repeat(chosen, self.counts)
+        return BlockVotes(self.counts[chosen], self.slots[kept], self.ratings[kept])
 
 
 def pack_strips(chunk: int, votes: pa.Table, block_movies: int) -> Iterator[pa.RecordBatch]:
-    """Cut one chunk of voters into a strip for each tile: the votes of those active in both blocks."""
+    """Cut one chunk of voters into a strip for each tile: the votes of those active in both blocks.
+
+    Both sides list the same voters in the same order, so neither names them. On the diagonal the right
+    side stands for both.
+    """
     voter = votes["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
     block, slot = np.divmod(votes["movie_no"].to_numpy(), block_movies)
+    rating = votes["rating"].to_numpy().astype(np.float64)
     order = np.lexsort((slot, voter, block))
     order = order[np.bincount(voter)[voter[order]] > 1]
-    packed = np.rec.fromarrays([voter, slot, votes["rating"].to_numpy()], dtype=PACKED_VOTE)
     numbers, starts = np.unique(block[order], return_index=True)
-    blocks = list(zip(numbers.tolist(), np.split(np.asarray(packed)[order], starts[1:])))
-    for position, (left_block, left) in enumerate(blocks):
-        left_votes = np.bincount(left["voter"], minlength=len(voter))
+    blocks = []
+    for number, rows in zip(numbers.tolist(), np.split(order, starts[1:])):
+        voters, counts = np.unique(voter[rows], return_counts=True)
+        listed = BlockVotes(counts.astype(np.int32), slot[rows].astype(np.int16), rating[rows])
+        blocks.append((number, voters, listed))
+    for position, (left_block, left_voters, left) in enumerate(blocks):
         strips = []
-        for right_block, right in blocks[position:]:
-            diagonal = left_block == right_block
-            right = right[left_votes[right["voter"]] >= (2 if diagonal else 1)]
-            if len(right):
-                shared = right[:0] if diagonal else left[np.isin(left["voter"], right["voter"])]
-                strips.append((left_block, right_block, chunk, shared.tobytes(), right.tobytes()))
+        for right_block, right_voters, right in blocks[position:]:
+            if left_block == right_block:
+                on_left, on_right = np.zeros(len(left_voters), bool), right.counts > 1
+            else:
+                on_left, on_right = np.isin(left_voters, right_voters), np.isin(right_voters, left_voters)
+            if on_right.any():
+                sides = *left.of_voters(on_left), *right.of_voters(on_right)
+                strips.append((left_block, right_block, chunk, *sides))
         if strips:
-            yield pa.record_batch(list(zip(*strips)), ["left_block", "right_block", "chunk", "left", "right"])
+            yield pa.record_batch(list(zip(*strips)), list(STRIP_COLUMNS))
 
 
 def tile_moments(
-    tile: tuple[int, int], strips: Iterable[pa.RecordBatch], block_movies: int, min_common: int
+    tile: tuple[int, int],
+    strips: Iterable[pa.RecordBatch],
+    block_movies: int,
+    min_common: int,
+    k: int | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Add up strips into the moments of the pairs with ``min_common`` voters, as one row per band."""
+    """Add up strips into the moments of the pairs with ``min_common`` voters, as one row per band.
+
+    If the strips hold all voters, ``k`` leaves out the pairs that are among the first ``k`` of neither movie.
+    """
     totals = np.zeros((len(MOMENTS), block_movies * block_movies))
     origin_x, origin_y, n = totals[:3]
     for batch in strips:
-        for strip in zip(batch["left"], batch["right"]):
-            left, right = (np.frombuffer(side.as_buffer(), PACKED_VOTE) for side in strip)
+        for left, right in zip(_sides(batch, "left"), _sides(batch, "right")):
             for cell, x, y in _co_ratings(left, right, tile[0] == tile[1], block_movies):
                 new = np.flatnonzero(n[cell] == 0)
                 origin_x[cell[new]], origin_y[cell[new]] = x[new], y[new]
                 x, y = x - origin_x[cell], y - origin_y[cell]
                 for total, term in zip(totals[2:], (1.0, x, y, x * x, y * y, x * y)):
                     np.add.at(total, cell, term)
+    if k is not None:
+        _forget_beaten(totals.reshape(len(MOMENTS), block_movies, block_movies), min_common, k)
     for band, first in enumerate(range(0, len(n), BAND_CELLS)):
-        if len(cells := np.flatnonzero(n[first : first + BAND_CELLS] >= min_common)):
+        if len(cells := np.flatnonzero(n[first : first + BAND_CELLS] >= max(min_common, 1))):
             row = (*tile, band, cells.astype("<u2").tobytes(), totals[:, first + cells].tobytes())
             names = ["left_block", "right_block", "band", "cells", "moments"]
             yield pa.record_batch([[value] for value in row], names)
@@ -80,22 +122,59 @@ def band_correlations(
             more = np.frombuffer(moments.as_buffer()).reshape(len(MOMENTS), -1)
             totals[:, cells] = _merged(totals[:, cells], more)
 
-    n, sum_xx, sum_yy = (totals[MOMENTS.index(name)] for name in ("n", "sum_xx", "sum_yy"))
-    cells = np.flatnonzero((n >= min_common) & (sum_xx > 0) & (sum_yy > 0))
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = totals[2:, cells]
-    spreads = np.sqrt(n * sum_xx - sum_x * sum_x) * np.sqrt(n * sum_yy - sum_y * sum_y)
+    comparable, similarity = _pearson(totals, min_common)
+    cells = np.flatnonzero(comparable)
     left_block, right_block, number = band
     left_slot, right_slot = np.divmod(number * BAND_CELLS + cells, block_movies)
     return pa.record_batch(
         {
             "left_no": left_block * block_movies + left_slot,
             "right_no": right_block * block_movies + right_slot,
-            "common_voters": n.astype(np.int64),
-            "similarity": np.clip((n * sum_xy - sum_x * sum_y) / spreads, -1, 1),
+            "common_voters": totals[MOMENTS.index("n"), cells].astype(np.int64),
+            "similarity": similarity,
         }
     )
 
 
+def _pearson(totals: np.ndarray, min_common: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are frequent and not constant, and the correlations of those."""
+    n, sum_xx, sum_yy = (totals[MOMENTS.index(name)] for name in ("n", "sum_xx", "sum_yy"))
+    comparable = (n >= min_common) & (sum_xx > 0) & (sum_yy > 0)
+    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = totals[2:, comparable]
+    spreads = np.sqrt(n * sum_xx - sum_x * sum_x) * np.sqrt(n * sum_yy - sum_y * sum_y)
+    return comparable, np.clip((n * sum_xy - sum_x * sum_y) / spreads, -1, 1)
+
+
+def _strengths(totals: np.ndarray, min_common: int) -> np.ndarray:
+    """The rounded correlation that each pair is ranked by; zero unless it qualifies."""
+    comparable, similarity = _pearson(totals, min_common)
+    strengths = np.zeros(comparable.shape, np.int32)
+    strengths[comparable] = np.rint(np.fmax(similarity, 0) * STRENGTH_SCALE)
+    return strengths
+
+
+def _forget_beaten(tile: np.ndarray, min_common: int, k: int) -> None:
+    """Zero the count of each pair that does not qualify, or whose movies both have ``k`` stronger ones.
+
+    Ties stay, for the final ranking to break. The tile is gone through a few rows at a time, not copied.
+    """
+    movies = tile.shape[1]
+    k = min(max(k, 1), movies)
+    parts = np.array_split(tile, movies * movies // BAND_CELLS + 1, axis=1)
+    right_best = np.zeros((movies, k), np.int32)
+    for rows in parts:
+        right_best = np.sort(np.hstack([right_best, _strengths(rows, min_common).T]))[:, -k:]
+    for rows in parts:
+        strengths = _strengths(rows, min_common)
+        needed = np.minimum.outer(np.sort(strengths)[:, -k], right_best[:, 0])
+        rows[MOMENTS.index("n")][(strengths == 0) | (strengths < needed)] = 0
+
+
+def _sides(strips: pa.RecordBatch, side: str) -> Iterator[BlockVotes]:
+    for lists in zip(*(strips[f"{side}_{name}"] for name in BlockVotes._fields)):
+        yield BlockVotes(*(listed.values.to_numpy() for listed in lists))
+
+
 def _merged(held: np.ndarray, more: np.ndarray) -> np.ndarray:
     """The moments of two sets of voters together, about the origins of the first unless that is empty."""
     origins = np.where(held[2] > 0, held[:2], more[:2])
@@ -107,19 +186,18 @@ def _merged(held: np.ndarray, more: np.ndarray) -> np.ndarray:
 
 
 def _co_ratings(
-    left: np.ndarray, right: np.ndarray, diagonal: bool, block_movies: int
+    left: BlockVotes, right: BlockVotes, diagonal: bool, block_movies: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The terms of a strip's sparse product, a bounded number at a time: cell and two ratings."""
     left = right if diagonal else left
-    right_ends = np.cumsum(np.bincount(right["voter"] + 1))
-    first = np.arange(1, len(left) + 1) if diagonal else right_ends[left["voter"]]
-    partners = right_ends[left["voter"] + 1] - first
+    last = np.repeat(np.cumsum(right.counts), left.counts)
+    first = np.arange(1, len(last) + 1) if diagonal else last - np.repeat(right.counts, left.counts)
+    partners = last - first
     # Going through the tile row by row keeps the totals that are being added to in the cache.
-    by_row = np.argsort(left["slot"], kind="stable")
+    by_row = np.argsort(left.slots, kind="stable")
     ends = np.cumsum(partners[by_row])
-    # The ratings are converted because np.add.at is ten times slower on a dtype that was pickled.
-    rows, x = left["slot"].astype(np.intp) * block_movies, left["rating"].astype(np.float64)
-    columns, y = right["slot"].astype(np.intp), right["rating"].astype(np.float64)
+    rows, x = left.slots.astype(np.intp) * block_movies, left.ratings
+    columns, y = right.slots.astype(np.intp), right.ratings
     cuts = np.searchsorted(ends, np.arange(PRODUCTS_PER_STEP, ends[-1], PRODUCTS_PER_STEP))
     for step in np.split(by_row, cuts):
         repeats = partners[step]

@@ -23,7 +23,8 @@ Batches = Iterator[pa.RecordBatch]
 MAX_BLOCK_MOVIES = 2_048
 VOTES_PER_CHUNK = 200_000
 VOTES_PER_TASK = 20_000_000
-PAIRS_PER_TASK = 1_000_000
+# Every pair that a whole tile passes on qualifies, and is sorted once for each of its movies.
+PAIRS_PER_TASK = 500_000
 
 AUDIENCE_BINS = 2_048
 # Four standard errors of an overlap that is estimated from so many bins.
@@ -57,9 +58,10 @@ def _most_similar(latest: DataFrame, k: int, min_common: int, votes_per_task: in
     movies = materialize(numbered.select("movie_no", "movie_id", "votes"), "movies")
 
     tiling = _choose_tiling(movies, votes_per_task)
+    bands = _tile_moments(votes.join(movies, "movie_id"), tiling, min_common, k)
     pairs = (
-        _correlations(_tile_moments(votes.join(movies, "movie_id"), tiling, min_common), tiling, min_common)
-        .withColumn("strength", F.rint(F.col("similarity") * 1e9))
+        _correlations(bands, tiling, min_common)
+        .withColumn("strength", F.rint(F.col("similarity") * kernels.STRENGTH_SCALE))
         .where((F.col("strength") > 0) & ~F.isnan("strength"))
     )
     directed = pairs.withColumn("movie_no", F.explode(F.array("left_no", "right_no"))).withColumn(
@@ -101,12 +103,13 @@ def _choose_tiling(movies: DataFrame, votes_per_task: int) -> _Tiling:
     return _Tiling(block_movies, voter_chunks, shards, tasks)
 
 
-def _tile_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFrame:
+def _tile_moments(votes: DataFrame, tiling: _Tiling, min_common: int, k: int) -> DataFrame:
     """Sums over the common voters of movie pairs, as a blocked sparse matrix product.
 
     No row is made for a pair of one voter's movies. Movies are cut into blocks, and each tile of two
     blocks adds up packed votes in place, which spreads even the busiest voter over all tiles. A tile
-    with too many votes, as around a blockbuster, is shared among tasks by voter.
+    with too many votes, as around a blockbuster, is shared among tasks by voter. Any other knows its
+    pairs' final sums, and passes on only those that can be among the first ``k`` of a movie.
     """
     block_movies, shards = tiling.block_movies, tiling.shards
 
@@ -116,8 +119,8 @@ def _tile_moments(votes: DataFrame, tiling: _Tiling, min_common: int) -> DataFra
     def add_up(key: GroupKey, rows: Batches) -> Batches:
         left, right, _ = (part.as_py() for part in key)
         sees_all_voters = shards[left] == shards[right] == 1
-        needed = min_common if sees_all_voters else 1
-        yield from kernels.tile_moments((left, right), rows, block_movies, needed)
+        needed, best = (min_common, k) if sees_all_voters else (1, None)
+        yield from kernels.tile_moments((left, right), rows, block_movies, needed, best)
 
     chunk = F.pmod(F.xxhash64("user_id"), F.lit(tiling.voter_chunks)).alias("chunk")
     shards_of = F.lit(shards).cast("array<int>")

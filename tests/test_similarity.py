@@ -1,4 +1,5 @@
 from itertools import permutations
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ from cinetally.operators import kernels, similarity
 from cinetally.operators.similarity import overlap_candidates, similar_movies
 from cinetally.plans import audience_sql, estimates, ratings
 from cinetally.plans.common_sql import COUNTED
-from cinetally.schemas import VOTE_SCHEMA
+from cinetally.schemas import DAILY_VOTE_SCHEMA, VOTE_SCHEMA
 from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_rows, connect
 
@@ -81,6 +82,39 @@ def test_a_shared_tile_sends_packed_bands_and_rare_pairs_never_become_rows():
     assert_rows(map(dict.values, pairs.to_pylist()), [(0, 1, 5, 1.0)])
 
 
+def test_a_strip_counts_each_voters_votes_instead_of_naming_the_voter():
+    rated = {"both": [0, 1, 2], "left only": [0, 1], "once": [3], "both too": [1, 2, 3]}
+    votes = [{"user_id": u, "movie_no": m, "rating": m + 0.5} for u in rated for m in rated[u]]
+    strips = pa.Table.from_batches(kernels.pack_strips(7, pa.Table.from_pylist(votes), 2))
+
+    assert [tuple(strip.values()) for strip in strips.to_pylist()] == [
+        (0, 0, 7, [], [], [], [2, 2], [0, 1, 0, 1], [0.5, 1.5, 0.5, 1.5]),
+        (0, 1, 7, [2, 1], [0, 1, 1], [0.5, 1.5, 1.5], [1, 2], [0, 0, 1], [2.5, 2.5, 3.5]),
+        (1, 1, 7, [], [], [], [2], [0, 1], [2.5, 3.5]),
+    ]
+
+
+def test_beaten_pairs_stay_in_their_tile_and_ties_do_not(spark, tmp_path, monkeypatch):
+    ranked, rank, random = [], similarity.top_k_per_group, Random(4)
+
+    def watched(pairs, *ranking):
+        ranked.append(pairs.count())
+        return rank(pairs, *ranking)
+
+    monkeypatch.setattr(similarity, "top_k_per_group", watched)
+    monkeypatch.setattr(similarity, "task_slots", lambda _: 1)
+    # So few voters and ratings make many equal correlations.
+    pairs = [(str(user), str(movie)) for user in range(9) for movie in range(600) if random.random() < 0.9]
+    votes = [(*pair, float(random.randrange(3)), 1, "d") for pair in pairs]
+    votes += [*votes[:50], (None, "1", 1.0, 2, "d"), ("1", None, 1.0, 2, "d"), ("1", "1", None, 2, "d")]
+    frame(spark, DAILY_VOTE_SCHEMA, votes).write.parquet(str(tmp_path / "daily_votes.parquet"))
+
+    similar = similar_movies(ratings.latest_vote(spark, tmp_path))
+
+    assert_matches_sql(similar, audience_sql.SIMILAR_MOVIES, tmp_path)
+    assert ranked[0] < 600 * 599 / 8
+
+
 @pytest.mark.parametrize(("bots", "movies"), [(3, 1_000), (5, 2_000)])
 def test_accounts_in_every_audience_make_no_candidates(spark, bots, movies):
     # Besides the bots, each movie shares eleven voters with one sequel.
