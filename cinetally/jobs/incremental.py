incremental_refresh: scan the latest votes once per backlog

Symptom: Every resend scanned the whole table of latest votes, because a day's changes fall in all of its buckets.
Evidence: On 6.7 million votes and six resends, those six scans were 38.3 of the 71.9 million rows read.
Fix: RatingsJob.reprocess copies aside, in one scan, the pairs that the pending resends can touch. It still applies and refreshes them one at a time, and goes back to the whole table if another writer changes the history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1823 -> 1949 s, shuffle 4.10 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 5.54 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8775 -> 6973 s, shuffle 28.11 -> 31.27 GB, spill 0.00 -> 0.00 GB, read 53.57 -> 33.03 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1895 -> 1814 s, shuffle 3.31 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 6.04 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,7 +16,7 @@ from cinetally.operators.votes import (
 from cinetally.schemas import TALLY_SCHEMA, VOTE_KEY, VOTE_SCHEMA
 from cinetally.sources.vote_files import list_days, read_votes
 from cinetally.store.day_table import DayTable, Rewrites, StoredDay
-from cinetally.store.keyed_table import KeyedTable
+from cinetally.store.keyed_table import Excerpt, KeyedTable
 from cinetally.store.snapshot_table import SnapshotTable
 
 # Each row names the rating that it replaced, which makes the upserts a feed of tally changes.
@@ -73,7 +73,7 @@ class ReplaceableLatestVotes(KeyedTable):
         schema = f"{LATEST_SCHEMA}, day_label string, fallbacks {DAY_VOTES_TYPE}"
         super().__init__(spark, path, schema, VOTE_KEY, buckets)
 
-    def follow(self, history: DayTable, version: int) -> None:
+    def follow(self, history: DayTable, version: int, excerpt: Excerpt | None = None) -> None:
         """Catch up with ``version`` of ``history`` from the days that changed since the last call."""
         seen = self.notes().get("history_version", 0)
         days = history.changed_days(seen, version)
@@ -83,7 +83,7 @@ class ReplaceableLatestVotes(KeyedTable):
         new = history.read(version, days).withColumn("is_new", F.lit(True))
         deliveries = old.unionByName(new)
         edits = _edits(deliveries, days, self.buckets_for(deliveries))
-        self.merge(edits, _apply_edits, delete_where=F.isnull("ts"), history_version=version)
+        self.merge(edits, _apply_edits, delete_where=F.isnull("ts"), excerpt=excerpt, history_version=version)
 
     def follow_erasure(self, history: VoteHistory, rewrites: Rewrites) -> None:
         """Catch up with a ``history`` that ``rewrites`` have just rid of its erased accounts.

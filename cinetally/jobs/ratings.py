@@ -5,18 +5,21 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from contextlib import ExitStack
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.jobs.history import VoteHistory
+from cinetally.jobs.history import Resend, VoteHistory
 from cinetally.jobs.incremental import RatingTally, ReplaceableLatestVotes
 from cinetally.jobs.publishing import RATINGS_VIEW, RatingsTable
 from cinetally.operators.lookup import attach_lookup
 from cinetally.operators.votes import complete_votes, latest_votes, movie_averages
+from cinetally.schemas import VOTE_KEY
 from cinetally.sources.tables import read_lookup
 from cinetally.sources.vote_files import read_votes_leniently
+from cinetally.store.day_table import StoredDay
 from cinetally.timing import Stopwatch
 
 REPORT_VIEW = "ratings_report"
@@ -62,6 +65,21 @@ class RatingsJob:
             if self.ratings.averages.notes().get("history_version") != version:
                 self.ratings.store(self._averages(version), history_version=version)
 
+    def reprocess(self, resends: Sequence[Resend], resent_votes: DataFrame) -> None:
+        """Apply a backlog of resends one at a time, refreshing after each.
+
+        A day's changes fall in all buckets of the latest votes, so every incremental refresh would scan
+        them all. Several resends share one scan instead, which picks out the pairs that they can touch.
+        """
+        held = self.history.days()
+        due = [r for r in resends if not held.get(r.day_label, StoredDay()).covers(r.resend_id)]
+        if self._incremental and len(due) > 1:
+            self._reprocess_in_one_scan(due, resent_votes)
+            return
+        for resend in resends:
+            self.history.apply_resends([resend], resent_votes)
+            self.refresh()
+
     def publish(self, lookup: DataFrame | None = None, cache: bool = False) -> DataFrame:
         """Show the refreshed averages to queries, with ``lookup`` or else the last one."""
         with self.stopwatch.measure("publish"):
@@ -155,6 +173,27 @@ class RatingsJob:
                 for load in finished:
                     load.result()
 
+    def _reprocess_in_one_scan(self, resends: Sequence[Resend], resent_votes: DataFrame) -> None:
+        ids, days = map(list, zip(*resends))
+        with ExitStack() as stack:
+            with self._refreshing, self.stopwatch.measure("pick resent pairs"):
+                expected = self.history.version()
+                self.latest.follow(self.history, expected)
+                replaced = self.history.read(expected, days).select(VOTE_KEY)
+                resent = resent_votes.where(F.col("resend_id").isin(ids)).to(replaced.schema)
+                excerpt = stack.enter_context(self.latest.excerpt(replaced.union(resent)))
+            for resend in resends:
+                expected += len(self.history.apply_resends([resend], resent_votes))
+                with self._refreshing, self.stopwatch.measure("refresh"):
+                    version = self.history.version()
+                    # Another writer may have added a commit, or overtaken this one, with any other pairs.
+                    in_force = self.history.days(version)[resend.day_label].resend_id
+                    if version != expected or in_force not in ids:
+                        excerpt = None
+                    self.latest.follow(self.history, version, excerpt)
+                    if self.ratings.averages.notes().get("history_version") != version:
+                        self.ratings.store(self._averages(version), history_version=version)
+
     def _averages(self, history_version: int) -> DataFrame:
         if not self._incremental:
             return movie_averages(latest_votes(self.history.read(history_version)))

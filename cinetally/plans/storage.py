@@ -47,9 +47,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     job.history.load_votes(read_table(spark, data_dir, "daily_votes"))
     job.refresh()
     notices, resent_votes = _read_resends(spark, data_dir)
-    for notice in notices:
-        job.history.apply_resends([notice], resent_votes)
-        job.refresh()
+    job.reprocess(notices, resent_votes)
     return job.ratings.averages.read()
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,20 @@ MAX_BUCKETS = 100_000
 MAX_HASHED_KEYS_PER_BUCKET = 1_000_000
 
 
+class Excerpt(NamedTuple):
+    """Uncommitted ``layers`` that hold the same rows as the ``source_layers``, but only for some keys."""
+
+    source_layers: list[str]
+    layers: list[str]
+
+    def narrow(self, state: State) -> State:
+        """``state`` with this excerpt in place of its source layers, unless they were rewritten since."""
+        covered = len(self.source_layers)
+        if state["layers"][:covered] != self.source_layers:
+            return state
+        return state | {"layers": self.layers + state["layers"][covered:]}
+
+
 class KeyedTable(VersionedTable):
     """A Spark table bucketed and sorted by ``keys``, with one partition, or layer, per upsert.
 
@@ -82,12 +97,14 @@ class KeyedTable(VersionedTable):
         incoming: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         delete_where: Column | None = None,
+        excerpt: Excerpt | None = None,
         **notes: Any,
     ) -> None:
         """Upsert rows that depend on what is stored, reading only the buckets that they fall in.
 
         ``resolve`` gets ``incoming``, one row per non-null key, with the key's current row in a
         struct column ``stored`` that is null for a new key. It returns the rows to upsert.
+        An ``excerpt`` is read instead of the whole table, and must have been taken for all incoming keys.
         """
         before = self._log.state()
         if not before.get("layers"):
@@ -102,17 +119,35 @@ class KeyedTable(VersionedTable):
             if size == 0:
                 self._commit(before, upserted=[], notes=notes)
                 return
-            # Hashing a bucket's incoming keys saves sorting the whole table, as long as they fit.
-            strategy = "shuffle_hash" if size <= len(touched) * MAX_HASHED_KEYS_PER_BUCKET else "merge"
+            strategy = _join_strategy(size, len(touched))
             within = leading.between(least, greatest)
             # Spark tests the file name again for every row, which pays only if it skips some files.
             if len(touched) < before["buckets"]:
                 within &= bucket_of_file().isin(touched)
-            current = self._live_rows(before, within, incoming.select(self._keys).hint(strategy))
+            searched = excerpt.narrow(before) if excerpt else before
+            current = self._live_rows(searched, within, incoming.select(self._keys).hint(strategy))
             stored = current.select(*self._keys, F.struct(*current.columns).alias("stored"))
             matched = incoming.join(stored.hint(strategy), self._keys, "left")
             self._add_layer(before, resolve(matched), delete_where, notes)
 
+    @contextmanager
+    def excerpt(self, keys: DataFrame) -> Iterator[Excerpt]:
+        """Copy the rows of ``keys`` aside for the length of a block, so that its merges share one scan."""
+        version, layers = self.version(), []
+        state = self._log.state(version)
+        if state.get("layers"):
+            buckets = state["buckets"]
+            wanted = keys.select(self._keys).distinct().repartition(buckets, *self._keys)
+            with bounded_tasks(wanted), cached(wanted):
+                strategy = _join_strategy(wanted.count(), buckets)
+                rows = self._live_rows(state, F.lit(True), wanted.hint(strategy))
+                layers = self._write_layer(rows, F.lit(False), buckets, version)
+        try:
+            yield Excerpt(state.get("layers", []), layers)
+        finally:
+            for layer in layers:
+                self._folder.remove_own(f"layer={layer}")
+
     def rewrite(self, buckets: int | None = None) -> None:
         """Write the current rows as one layer without a trace of others, optionally in new ``buckets``."""
         before = self._log.state()
@@ -189,9 +224,12 @@ class KeyedTable(VersionedTable):
             self._declared[name] |= unknown
         return self.spark.table(name).where(F.col("layer").isin(layers))
 
-    def _write_layer(self, rows: DataFrame, deleted: Column, buckets: int) -> list[str]:
-        """Write a layer that sorts after all earlier ones. Returns its name, unless it is empty."""
-        name, folder = self._declare(buckets), self._folder.new_name(f"layer={self.version() + 1:012d}-")
+    def _write_layer(
+        self, rows: DataFrame, deleted: Column, buckets: int, version: int | None = None
+    ) -> list[str]:
+        """Write a layer that sorts as ``version``, by default the next. Returns its name, unless empty."""
+        version = version or self.version() + 1
+        name, folder = self._declare(buckets), self._folder.new_name(f"layer={version:012d}-")
         layer = folder.removeprefix("layer=")
         # Spark skips this shuffle for rows that already come one partition per bucket.
         by_bucket = rows.repartition(buckets, *self._keys).select(*self._empty.columns, deleted)
@@ -211,3 +249,8 @@ class KeyedTable(VersionedTable):
 
     def _data_folders(self, state: State) -> list[str]:
         return [f"layer={layer}" for layer in state["layers"]]
+
+
+def _join_strategy(keys: int, buckets: int) -> str:
+    """Hashing a bucket's share of some keys saves sorting the whole table, as long as they fit."""
+    return "shuffle_hash" if keys <= buckets * MAX_HASHED_KEYS_PER_BUCKET else "merge"

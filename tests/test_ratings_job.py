@@ -135,6 +135,66 @@ def test_incremental_refresh_reads_no_other_day_and_recovers_midway(spark, tmp_p
     assert_rows(republish(open_job()), [("m", 2.5, 2)])
 
 
+def test_a_backlog_of_resends_scans_the_latest_votes_once(spark, tmp_path, monkeypatch):
+    days = {
+        "d1": [("u", "m", 2.0, 1), ("v", "m", 1.0, 5), ("bystander", "m", 3.0, 1)],
+        "d2": [("u", "m", 5.0, 2), ("u", "n", 4.0, 2)],
+    }
+    backlog = [("d2", []), ("d3", [("v", "m", 4.0, 4), ("w", "n", 1.0, 1)] * 2), ("d3", [("v", "m", 4.5, 6)])]
+    invalid = [(None, "m", 1.0, 9, 0), ("u", None, 1.0, 9, 1), ("u", "m", None, 9, 2)]
+    unlogged = ("u", "m", 1.0, 9, 7)
+    rows = [(*vote, n) for n, (_, votes) in enumerate(backlog) for vote in votes]
+    resent = frame(spark, RESENT_SCHEMA, [*rows, *invalid, unlogged])
+    resends = [Resend(n, day) for n, (day, _) in enumerate(backlog)]
+    job, stored = RatingsJob(spark, tmp_path, incremental=True, buckets=2), []
+    job.history.load_votes(frame(spark, DAILY_VOTE_SCHEMA, [(*v, day) for day in days for v in days[day]]))
+    job.refresh()
+    table = list(tmp_path.glob("latest/*/part-*"))
+
+    def spoil_table_and_apply(*resend, apply=job.history.apply_resends):
+        for file in table:
+            file.write_text("made unreadable for this test")
+        return apply(*resend)
+
+    monkeypatch.setattr(job.history, "apply_resends", spoil_table_and_apply)
+    for _ in range(2):
+        job.reprocess(resends, resent)
+        stored.append(job.ratings.averages.version())
+
+    assert stored == [4, 4] and len(list(tmp_path.glob("latest/layer=*"))) == 4
+    assert [time.step for time in job.stopwatch.steps].count("refresh") == 7
+    for version, (day, votes) in enumerate(backlog, 2):
+        days[day] = votes
+        assert_rows(job.ratings.averages.read(version), brute_force.averages(sum(days.values(), [])))
+
+
+@pytest.mark.parametrize("meanwhile", ["load", "later resend", "rewrite"])
+def test_a_backlog_of_resends_allows_for_other_writers(spark, tmp_path, monkeypatch, meanwhile):
+    job = RatingsJob(spark, tmp_path, incremental=True, buckets=2)
+    votes = [("u", "m", 2.0, 1, "d1"), ("bystander", "m", 5.0, 9, "d2")]
+    job.history.load_votes(frame(spark, DAILY_VOTE_SCHEMA, votes))
+    outdated = ("bystander", "m", 1.0, 1)
+    resent = frame(spark, RESENT_SCHEMA, [("u", "m", 3.0, 1, 1), (*outdated, 3)])
+
+    def interrupted(resends, resent_votes, apply=job.history.apply_resends):
+        if resends == [Resend(2, "d3")]:
+            if meanwhile == "load":
+                job.history.load_votes(frame(spark, DAILY_VOTE_SCHEMA, [(*outdated, "d4")]))
+            elif meanwhile == "later resend":
+                apply([Resend(3, "d3")], resent_votes)
+            else:
+                job.latest.rewrite(3)
+        apply(resends, resent_votes)
+        # A resend that is overtaken while it is being written still counts as written.
+        return resends
+
+    monkeypatch.setattr(job.history, "apply_resends", interrupted)
+    job.reprocess([Resend(1, "d1"), Resend(2, "d3")], resent)
+
+    assert_rows(job.ratings.averages.read(), [("m", 4.0, 2)])
+    assert_rows(job.latest.read()["user_id", "rating"], [("u", 3.0), ("bystander", 5.0)])
+
+
 def test_an_interrupted_load_resumes_with_the_unfinished_day(spark, tmp_path):
     lines = [f"user{n},m,2.0,{n}" for n in range(5_000)]
     for day in ("d1", "d2", "d3"):
